@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from usagerank.sources.schemas import STORED_SCHEMAS
 
@@ -78,10 +78,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -122,7 +122,7 @@ class _Run:
             return
         if not settings.second_order:
             self.base_log_odds = math.log(max(positives, 1e-9) / max(fit_users - positives, 1e-9))
-        previous = (yield from self._measure_losses()) if self.stops_early else None
+        previous = (yield from self._measure_losses()).holdout if self.stops_early else None
 
         for index, salt in enumerate(draw_salts(settings.seed, settings.trees)):
             growth = self._plant(index)
@@ -130,16 +130,17 @@ class _Run:
                 frontier = growth.frontier()
                 sample = (self.held_out, settings.rows_per_tree, salt)
                 histogram = yield partial(_histogram, frontier, self.base_log_odds, *sample)
-                growth.split(*frontier.best_splits(histogram))
+                filled = np.flatnonzero(histogram[0])
+                growth.split(*frontier.best_splits(filled, histogram[:, filled]))
             self.trees.append(growth.trees)
             self.gains += growth.gains
 
             if self.track_losses:
                 losses = yield from self._measure_losses()
                 self.losses.append(losses)
-                if self.stops_early and previous.holdout - losses.holdout < settings.min_improvement:
+                if self.stops_early and previous - losses.holdout < settings.min_improvement:
                     return
-                previous = losses
+                previous = losses.holdout
 
     def _plant(self, index: int) -> Growth:
         settings, seed = self.settings, (self.settings.seed, index)
@@ -192,6 +193,6 @@ def _histogram(
     rows = np.flatnonzero(users)
     live, slots = frontier.locate(block.bins, rows, np.zeros_like(rows))
     rows = rows.take(live)
-    users, p = users.take(rows).astype(np.float64), sigmoid(base + tree_sums.take(rows))
-    statistics = (users, users * (p - block.label.take(rows)), users * p * (1 - p))
+    users, p = users.take(rows), sigmoid(base + tree_sums.take(rows))
+    statistics = users * np.stack([np.ones_like(p), p - block.label.take(rows), p * (1 - p)])
     return frontier.histogram(block.bins, rows, slots, statistics)

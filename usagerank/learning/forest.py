@@ -8,7 +8,7 @@ reduce tasks choose the splits. Only the splits are collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -35,6 +35,18 @@ PAIRS_PER_GROUP = 131_072
 # this many bits up in the distribution's quantiles makes that draw.
 _DRAW_BITS = 12
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(10)])
+_POISSON_QUANTILES = np.searchsorted(
+    _POISSON_CDF * 2**_DRAW_BITS, np.arange(2**_DRAW_BITS) + 0.5
+).astype(np.int8)
+
+# Enough for the bootstrap copies of all rows of a shard.
+_COUNT_BITS = 21
+
+SparseHistogram = tuple[np.ndarray, np.ndarray]
+"""A bit mask of the filled cells, and for these the rows, positive copies and all copies.
+
+Most cells of deep nodes are empty and their counts are small, so this keeps the shuffle light.
+"""
 
 
 @dataclass(frozen=True)
@@ -104,54 +116,74 @@ class _BaggedGrowth(Growth):
 
 
 class _Request(NamedTuple):
+    """One level of one group of trees."""
+
     frontier: Frontier
     held_out: int
     salts: np.ndarray
 
-    def histogram(self, shard: Shard) -> np.ndarray:
-        quantiles = np.searchsorted(_POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS)
-        copies = quantiles.astype(np.int8).take(shard.uniform(self.salts, _DRAW_BITS))
+    def histogram(self, shard: Shard) -> SparseHistogram:
+        copies = _POISSON_QUANTILES.take(shard.uniform(self.salts, _DRAW_BITS))
         pairs = np.flatnonzero((copies > 0) & (shard.fold != self.held_out))
-        roots, rows = np.divmod(pairs, len(shard.key))
+        roots = pairs // len(shard.key)
+        rows = pairs - roots * len(shard.key)
         live, slots = self.frontier.locate(shard.bins, rows, roots)
-        rows, hessian = rows.take(live), copies.take(pairs.take(live)).astype(np.float64)
-        statistics = (None, -hessian * shard.label.take(rows), hessian)
-        return self.frontier.histogram(shard.bins, rows, slots, statistics, np.int32)
+        rows, copies = rows.take(live), copies.take(pairs.take(live)).astype(np.int64)
+
+        # The three counts share one 64-bit word, so that one scatter-add sums them all.
+        positives = copies * shard.label.take(rows)
+        words = 1 | positives << _COUNT_BITS | copies << 2 * _COUNT_BITS
+        (sums,) = self.frontier.histogram(shard.bins, rows, slots, words[np.newaxis])
+        filled = sums != 0
+        counts = sums.compress(filled) >> _COUNT_BITS * np.arange(3)[:, np.newaxis]
+        return _compact(filled, counts & (2**_COUNT_BITS - 1))
 
 
 def _grow_one_level(shards: RDD, groups: Sequence[_BaggedGrowth]) -> None:
-    context = shards.context
+    cores = shards.context.defaultParallelism
     frontiers = [group.frontier() for group in groups]
-    requests = [_Request(f, group.held_out, group.salts) for f, group in zip(frontiers, groups)]
+    requests = [
+        (index, _Request(frontier, group.held_out, group.salts))
+        for index, (frontier, group) in enumerate(zip(frontiers, groups))
+    ]
 
     for_memory = math.ceil(sum(len(frontier.nodes) for frontier in frontiers) / NODES_PER_TASK)
-    for_speed = min(MAX_TREE_SHARES, math.ceil(context.defaultParallelism / shards.getNumPartitions()))
+    for_speed = min(MAX_TREE_SHARES, math.ceil(cores / shards.getNumPartitions()))
     shares = min(len(groups), max(for_memory, for_speed))
-    reducers = min(len(groups), max(for_memory, context.defaultParallelism))
-
-    numbered = list(enumerate(requests))
-    histograms = context.union(
-        [shards.mapPartitions(partial(_histograms, numbered[n::shares])) for n in range(shares)]
+    histograms = shards.context.union(
+        [shards.flatMap(partial(_histograms, requests[n::shares])) for n in range(shares)]
     )
-    summed = histograms.reduceByKey(_add, reducers)
-    splits = summed.map(lambda pair: (pair[0], frontiers[pair[0]].best_splits(pair[1])))
-    for index, chosen in splits.collect():
-        groups[index].split(*chosen)
+    summed = histograms.reduceByKey(_add, min(len(groups), max(for_memory, cores)))
+    without_trees = [frontier._replace(trees=None) for frontier in frontiers]
+    for index, splits in summed.map(partial(_choose_splits, without_trees)).collect():
+        groups[index].split(*splits)
 
 
 def _histograms(
-    requests: Sequence[tuple[int, _Request]], partition: Iterable[tuple]
-) -> Iterator[tuple[int, np.ndarray]]:
-    for fields in partition:
-        for index, request in requests:
-            yield index, _narrowed(request.histogram(Shard(*fields)))
+    requests: Sequence[tuple[int, _Request]], fields: tuple
+) -> Iterator[tuple[int, SparseHistogram]]:
+    return ((index, request.histogram(Shard(*fields))) for index, request in requests)
+
+
+def _compact(filled: np.ndarray, counts: np.ndarray) -> SparseHistogram:
+    return np.packbits(filled), counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def _add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    largest = int(first[2].max()) + int(second[2].max())
-    return np.add(first, second, dtype=np.min_scalar_type(-largest - 1))
+def _add(*histograms: SparseHistogram) -> SparseHistogram:
+    masks = [np.unpackbits(bits).view(bool) for bits, _ in histograms]
+    filled = np.logical_or(*masks)
+    cells = np.flatnonzero(filled)
+    total = np.zeros((3, len(cells)), np.int64)
+    for mask, (_, counts) in zip(masks, histograms):
+        places = np.flatnonzero(mask.take(cells))
+        for line, amounts in zip(total, counts.astype(np.int64)):
+            np.add.at(line, places, amounts)
+    return _compact(filled, total)
 
 
-def _narrowed(histogram: np.ndarray) -> np.ndarray:
-    """The same counts in the smallest integer type, which keeps the shuffle small."""
-    return histogram.astype(np.min_scalar_type(-int(histogram[2].max()) - 1))
+def _choose_splits(
+    frontiers: Sequence[Frontier], summed: tuple[int, SparseHistogram]
+) -> tuple[int, tuple[np.ndarray, ...]]:
+    index, (bits, counts) = summed
+    cells = np.flatnonzero(np.unpackbits(bits).view(bool))
+    return index, frontiers[index].best_splits(cells, counts * np.array([[1.0], [-1.0], [1.0]]))

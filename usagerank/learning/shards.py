@@ -119,7 +119,7 @@ def pack_shards(rows: DataFrame, binning: Binning, partitions: int) -> RDD:
 
 
 def count_cells(rows: DataFrame, binning: Binning) -> CellTable:
-    """Aggregate the rows to a :class:`CellTable`. The caller checks that the bins allow few cells."""
+    """Aggregate the rows to cells. The caller has to check that the bins allow only few."""
 
     def binned(features: pa.Array) -> pa.Array:
         bins = binning.apply(features).astype(np.int32)

@@ -32,7 +32,9 @@ class BaseModels:
     fitted: Mapping[str, Fitted]
 
     @classmethod
-    def fit(cls, learners: Mapping[str, Learner], rows: DataFrame, folds: int = FOLDS) -> BaseModels:
+    def fit(
+        cls, learners: Mapping[str, Learner], rows: DataFrame, folds: int = FOLDS
+    ) -> BaseModels:
         """Fit every learner once per value of the rows' ``fold`` column."""
         return cls(dict(zip(learners, fit_all(list(learners.values()), rows, range(folds)))))
 

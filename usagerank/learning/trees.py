@@ -7,7 +7,6 @@ depends on the settings and never on the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +15,7 @@ from usagerank.learning.shards import Binning
 
 MIN_GAIN = 1e-6
 GAIN_TIE = 1e-9
+SUM_NOISE = 1e-10
 
 # Nodes that would make a histogram larger than this wait for the next pass.
 MAX_HISTOGRAM_CELLS = 2**22
@@ -37,10 +37,10 @@ class Trees(NamedTuple):
 
     def descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches from the matching entry of ``nodes``."""
-        cells, starts = bins.ravel(), rows * bins.shape[1]
+        matrix, starts = bins.ravel(), rows * bins.shape[1]
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
         for _ in range(self.depth):
-            goes_right = cells.take(starts + feature.take(nodes)) > self.last_bin.take(nodes)
+            goes_right = matrix.take(starts + feature.take(nodes)) > self.last_bin.take(nodes)
             nodes = left.take(nodes) + goes_right
         return nodes
 
@@ -76,10 +76,13 @@ class SplitRule(NamedTuple):
         _, gradient, hessian = sums
         return -self.shrinkage * gradient / np.maximum(hessian + self.l2, 1e-12)
 
-    def may_split(self, sums: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    def may_be_leaf(self, sums: np.ndarray) -> np.ndarray:
         count, _, hessian = sums
-        enough_rows = count >= max(self.min_split_rows, 2 * self.min_leaf_rows)
-        return (depth < self.max_depth) & enough_rows & (hessian >= 2 * self.min_leaf_hessian)
+        return (count >= self.min_leaf_rows) & (hessian >= self.min_leaf_hessian - SUM_NOISE)
+
+    def may_split(self, sums: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        large_enough = (sums[0] >= self.min_split_rows) & self.may_be_leaf(sums / 2)
+        return large_enough & (depth < self.max_depth)
 
 
 class Frontier(NamedTuple):
@@ -94,11 +97,11 @@ class Frontier(NamedTuple):
     seed: tuple[int, ...]
 
     def candidates(self) -> np.ndarray:
-        """For each node, a rising draw of ``tried`` features. Every task draws the same."""
-        if self.tried == len(self.columns):
-            return np.tile(self.columns, (len(self.nodes), 1))
-        lots = np.random.default_rng(self.seed).random((len(self.nodes), len(self.columns)))
-        return np.sort(self.columns[lots.argpartition(self.tried)[:, : self.tried]])
+        """For each node, a draw of ``tried`` features. Every task draws the same."""
+        choices = np.tile(self.columns, (len(self.nodes), 1))
+        if self.tried < len(self.columns):
+            np.random.default_rng(self.seed).permuted(choices, axis=1, out=choices)
+        return choices[:, : self.tried]
 
     def locate(
         self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray
@@ -111,46 +114,42 @@ class Frontier(NamedTuple):
         return live, reached.take(live)
 
     def histogram(
-        self,
-        bins: np.ndarray,
-        rows: np.ndarray,
-        slots: np.ndarray,
-        statistics: Sequence[np.ndarray | None],
-        dtype: type = np.float64,
+        self, bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, statistics: np.ndarray
     ) -> np.ndarray:
-        """Sums by statistic, candidate, node and bin. A statistic of ``None`` counts rows."""
-        cells, starts, first_bin = bins.ravel(), rows * bins.shape[1], slots * self.width
-        sums = np.empty((len(statistics), self.tried, len(self.nodes) * self.width), dtype)
+        """Sum each line of ``statistics`` into cells, ordered by candidate, node and bin."""
+        matrix, starts, first_bin = bins.ravel(), rows * bins.shape[1], slots * self.width
+        shape = (len(statistics), self.tried, len(self.nodes) * self.width)
+        sums = np.zeros(shape, statistics.dtype)
         for candidate, features in enumerate(self.candidates().T):
-            target = first_bin + cells.take(starts + features.take(slots))
-            for statistic, weights in enumerate(statistics):
-                sums[statistic, candidate] = np.bincount(target, weights, sums.shape[-1])
-        return sums.reshape(len(statistics), self.tried, len(self.nodes), self.width)
+            cells = first_bin + matrix.take(starts + features.take(slots))
+            for line, amounts in enumerate(statistics):
+                np.add.at(sums[line, candidate], cells, amounts)
+        return sums.reshape(len(statistics), -1)
 
-    def best_splits(self, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The arguments of :meth:`Growth.split`, from the histogram of all rows.
+    def best_splits(self, cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The arguments of :meth:`Growth.split`, from the filled cells of the whole histogram.
 
-        Gains within ``GAIN_TIE`` of the best tie. The first feature wins, then the lowest bin.
+        Gains within ``GAIN_TIE`` of the best tie. The first candidate wins, then the lowest bin.
         """
         rule, count = self.rule, len(self.nodes)
-        totals = histogram[:, 0].sum(axis=-1, dtype=np.float64)
-
-        # Only a filled bin can end a left side, and most bins of deep nodes are empty.
-        cells = np.flatnonzero(histogram[0] != 0)
-        below = histogram.cumsum(axis=-1, dtype=np.promote_types(histogram.dtype, np.int32))
-        node = cells // self.width % count
-        left = below.reshape(3, -1).take(cells, axis=1).astype(np.float64)
+        # A run is the filled bins of one candidate in one node.
+        bounds = np.searchsorted(cells, np.arange(self.tried * count + 1) * self.width)
+        run_lengths = np.diff(bounds)
+        node = np.tile(np.arange(count), self.tried).repeat(run_lengths)
+        running = np.cumulative_sum(sums, axis=1, dtype=np.float64, include_initial=True)
+        totals = np.diff(running[:, bounds[: count + 1]])
+        left = running[:, 1:] - running[:, bounds[:-1]].repeat(run_lengths, axis=1)
         right = totals.take(node, axis=1) - left
 
         gain = rule.strength(left) + rule.strength(right) - rule.strength(totals).take(node)
-        gain *= np.minimum(left[0], right[0]) >= rule.min_leaf_rows
-        gain *= np.minimum(left[2], right[2]) >= rule.min_leaf_hessian
+        large_enough = (totals[0] >= rule.min_split_rows).take(node)
+        gain *= large_enough & rule.may_be_leaf(left) & rule.may_be_leaf(right)
         best = np.zeros(count)
         np.maximum.at(best, node, gain)
         tied = np.flatnonzero((gain > MIN_GAIN) & (gain >= best.take(node) * (1 - GAIN_TIE)))
         split, first = np.unique(node[tied], return_index=True)
         chosen = tied[first]
-        candidate, _, last_bin = np.unravel_index(cells[chosen], histogram.shape[1:])
+        candidate, _, last_bin = np.unravel_index(cells[chosen], (self.tried, count, self.width))
         feature = self.candidates()[split, candidate]
         return totals, split, feature, last_bin, gain[chosen], left[:, chosen]
 

@@ -19,6 +19,7 @@ Logs = Mapping[str, DataFrame]
 """Logs by channel."""
 
 PIVOTS = {pivot.name: pivot for spec in SPECS.values() for pivot in spec.pivots}
+NO_HEAVY_USERS = HeavyKeys(("uid",), ())
 
 
 @dataclass(frozen=True)
@@ -74,27 +75,25 @@ def feature_matrix(
     users: DataFrame,
     logs: Logs,
     layout: Layout | None = None,
-    heavy: HeavyKeys | None = None,
-    repeated_users: bool = False,
+    heavy_in_logs: HeavyKeys | None = None,
+    heavy_in_users: HeavyKeys = NO_HEAVY_USERS,
 ) -> DataFrame:
     """The columns of ``users``, then the features. A user absent from a log has nulls for it.
 
-    Without a ``layout``, every category in the logs gets a column. ``heavy`` names the logs' heavy
-    users if they are known, and ``repeated_users`` says that ``users`` may be skewed as well.
+    Without a ``layout``, every category in the logs gets a column. The logs' heavy users are
+    searched for unless they are given. ``users`` is taken to have none unless they are given.
 
     Each log is aggregated in one go, so there are three joins, and they reuse the partitioning
     that the aggregation leaves behind.
     """
     categories = layout.categories if layout else None
-    tables = map_concurrently(
-        users.sparkSession,
-        lambda channel: SPECS[channel].compute(prepare_log(logs[channel]), categories, heavy),
-        logs,
-    )
-    repeated = HeavyKeys.find(users, ["uid"]) if repeated_users else HeavyKeys(("uid",), ())
+
+    def features_of(channel: str) -> DataFrame:
+        return SPECS[channel].compute(prepare_log(logs[channel]), categories, heavy_in_logs)
+
     matrix = users
-    for table in tables:
-        matrix = lookup_join(matrix, table, ["uid"], heavy=repeated)
+    for table in map_concurrently(users.sparkSession, features_of, logs):
+        matrix = lookup_join(matrix, table, ["uid"], heavy=heavy_in_users)
     return matrix.select(*users.columns, *matrix.columns[len(users.columns) :])
 
 

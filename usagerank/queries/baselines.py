@@ -22,8 +22,8 @@ from usagerank.operators.reshape import small_table, union_tagged
 from usagerank.plans.features import one_side, users_of_both_sides
 from usagerank.plans.telecom import FINAL_MODEL
 from usagerank.runtime import materialize, new_run_folder
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CONTACT_CHANNELS
-from usagerank.sources.tables import Inputs
 
 OUTGOING = 0
 AUC_TIE = 1e-9
@@ -55,14 +55,14 @@ def rate_model_fold_means(
 def best_grid_point(
     spark: SparkSession, data_dir: str, grid: Sequence[RateModel] = RATE_GRID
 ) -> DataFrame:
-    """The cross-validated AUC of baselines by channel and bucket width, with the best one marked."""
+    """The cross-validated AUC of baselines by channel and bucket width, with the best marked."""
     scores = cross_validate(grid, _labelled_users(spark, data_dir))
     best = best_of(scores, AUC_TIE)
     return small_table(
         spark,
         [
-            (index, model.column, model.bucket_width, len(score.aucs), score.mean_auc, score is best)
-            for index, (model, score) in enumerate(zip(grid, scores))
+            (index, rate.column, rate.bucket_width, len(score.aucs), score.mean_auc, score is best)
+            for index, (rate, score) in enumerate(zip(grid, scores))
         ],
         "grid_index int, channel string, bucket_width int, folds_used int, mean_auc double, "
         "is_best boolean",

@@ -12,8 +12,9 @@ from usagerank.operators.blocks import STATISTICS, FeatureSpec, Summary
 from usagerank.operators.reshape import melt, union_all, union_tagged
 from usagerank.plans.telecom import CARDINALITIES, SPECS, prepare_log, with_time_columns
 from usagerank.runtime import map_concurrently, materialize, new_run_folder
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CHANNELS, CONTACT_CHANNELS, PARTNER_COLUMNS, USAGE_COUNTERS
-from usagerank.sources.tables import Inputs, store, table_path
+from usagerank.sources.tables import store, table_path
 
 # The same operators, declared for a product's event log.
 EVENT_FEATURES = {

@@ -16,8 +16,9 @@ from usagerank.operators.reshape import union_all, union_tagged
 from usagerank.plans.telecom import CARDINALITIES, with_time_columns
 from usagerank.queries.matrices import training_design
 from usagerank.runtime import new_run_folder
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CONTACT_CHANNELS, USAGE_COUNTERS
-from usagerank.sources.tables import Inputs, store
+from usagerank.sources.tables import store
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

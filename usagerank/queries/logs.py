@@ -13,6 +13,7 @@ from usagerank.operators.aggregates import present
 from usagerank.operators.reshape import union_all, union_tagged
 from usagerank.runtime import map_concurrently, new_run_folder
 from usagerank.sources.csv_files import read_csv, write_csv
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import (
     CHANNELS,
     CONTACT_CHANNELS,
@@ -23,7 +24,7 @@ from usagerank.sources.schemas import (
     TABLE_SCHEMAS,
     USAGE_COUNTERS,
 )
-from usagerank.sources.tables import Inputs, table_path, write_by_load_day
+from usagerank.sources.tables import table_path, write_by_load_day
 
 _TIME_COLUMNS = {"voice": ("start_time", "end_time"), "sms": ("start_time",), "wa": ("date",)}
 
@@ -90,7 +91,7 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's rows per table, and the matrices they reach: 'train', 'score', 'both' or 'lost'."""
+    """Each user's rows per table, and which matrix has them: 'train', 'score', 'both' or 'lost'."""
     inputs = Inputs.from_tables(spark, data_dir)
     rows = union_tagged("table", {name: inputs.table(name) for name in TABLE_SCHEMAS})
     counts = (F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in LOG_TABLES)

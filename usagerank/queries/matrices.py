@@ -22,8 +22,9 @@ from usagerank.plans.refresh import FeatureTable
 from usagerank.plans.scoring_job import FEATURE_LIST, frozen_scoring_matrix
 from usagerank.runtime import map_concurrently, materialize, new_run_folder
 from usagerank.sources import files
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import SIDES
-from usagerank.sources.tables import Inputs, store
+from usagerank.sources.tables import store
 
 # A first load, the last regular days, the stragglers, and a retry that has to change nothing.
 REFRESH_RUNS = (
@@ -93,7 +94,7 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save and list the matrices' features in order, with the side on which each category occurs."""
+    """Save and list the features in matrix order, with the side on which each category occurs."""
     inputs = Inputs.from_tables(spark, data_dir)
     sides = map_concurrently(spark, lambda side: Layout.discover(inputs.user_logs([side])), SIDES)
     layout = Layout.union(*sides)
@@ -127,10 +128,9 @@ def score_matrix_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
 
     layout = Layout.load(spark, feature_list)
     packed = pack_features(frozen_scoring_matrix(spark, data_dir, layout, folder))
-    index = F.col("index")
-    return packed.select("uid", F.posexplode("features").alias("index", "value")).select(
-        "uid", (index + 1).alias("position"), F.lit(layout.features)[index].alias("feature"), "value"
-    )
+    cells = packed.select("uid", F.posexplode("features").alias("feature", "value"))
+    position = (F.col("feature") + 1).alias("position")
+    return cells.select("uid", position, feature_name(layout.features), "value")
 
 
 def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,8 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_tables(spark, data_dir)
     users = users_of_both_sides(inputs.roster(), inputs.scoring_roster())
     cohort = F.coalesce(F.concat(F.lit("label_"), "label"), "side").alias("cohort")
-    matrix = materialize(feature_matrix(users.select("uid", cohort), inputs.user_logs()).drop("uid"))
+    matrix = feature_matrix(users.select("uid", cohort), inputs.user_logs())
+    cells = melt(materialize(matrix.drop("uid")), ["cohort"])
     measures = [
         Mergeable("users", F.count("*")),
         Mergeable("null_count", F.count_if(F.isnull("value"))),
@@ -148,7 +149,7 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         Median("value_median", "value"),
         Mergeable("value_mean", F.avg("value")),
     ]
-    return aggregate_in_stages(melt(matrix, ["cohort"]), ["cohort", "feature"], measures)
+    return aggregate_in_stages(cells, ["cohort", "feature"], measures)
 
 
 def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ from usagerank.plans.telecom import BOOSTED_TREES, FINAL_MODEL, FOREST, STACK
 from usagerank.queries.matrices import Design, design_of, training_design
 from usagerank.runtime import materialize, new_run_folder
 from usagerank.sources import files
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CHANNELS
-from usagerank.sources.tables import Inputs, store
+from usagerank.sources.tables import store
 
 HOLDOUT_FOLD = 0
 
@@ -82,9 +83,9 @@ def grid_search_cv(
     return small_table(
         spark,
         [
-            (point.max_depth, point.trees, fold.fold, fold.auc, score.mean_auc, score is search.best)
+            (point.max_depth, point.trees, fold, auc, score.mean_auc, score is search.best)
             for point, score in zip(grid, search.scores)
-            for fold in score.folds
+            for fold, _, auc in score.folds
         ],
         "max_depth int, trees int, fold int, auc double, mean_auc double, is_best boolean",
     )

@@ -10,8 +10,8 @@ from usagerank.operators.aggregates import DistinctCount, Median, Mergeable, agg
 from usagerank.operators.reshape import union_tagged
 from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.plans.telecom import ROW_COUNT_NAMES, own_day, with_time_columns
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CONTACT_CHANNELS, PARTNER_COLUMNS
-from usagerank.sources.tables import Inputs
 
 NO_WEEK = -1
 _PARTNER_COUNT_NAMES = {"voice": "call_partners", "sms": "message_partners", "wa": "sites"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.plans.scoring_job import train_stack
 from usagerank.runtime import new_run_folder
-from usagerank.sources.tables import Inputs
+from usagerank.sources.inputs import Inputs
 from usagerank.streaming.activity import DailyActivityStream
 from usagerank.streaming.features import CallFeatureStream, MessagePivotStream, TopSiteStream
 from usagerank.streaming.ingest import TextIngestStream

@@ -6,12 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagerank.plans.feature_job import load_text_tables, run_feature_job
+from usagerank.plans.feature_job import run_feature_job
 from usagerank.plans.ingest import Warehouse, validate_roster
 from usagerank.queries.matrices import matrix_cells
 from usagerank.runtime import new_run_folder
+from usagerank.sources.inputs import Inputs, TextDelivery
 from usagerank.sources.schemas import SIDES, TEXT_SCHEMAS
-from usagerank.sources.tables import Inputs
 from usagerank.sources.text import write_text_tables
 
 
@@ -56,19 +56,19 @@ def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_files_to_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job on the seven text files, and list the cells of the written matrices."""
     delivery = _restore_files(spark, data_dir, TEXT_SCHEMAS)
-    written = run_feature_job(spark, delivery, new_run_folder(spark, "matrices"), text=True)
+    written = run_feature_job(spark, delivery, new_run_folder(spark, "matrices"))
     return matrix_cells(spark, written)
 
 
-def _restore_files(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+def _restore_files(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> TextDelivery:
     folder = new_run_folder(spark, "delivery")
     write_text_tables(Inputs.from_tables(spark, data_dir).table("raw_lines"), folder, tables)
-    return folder
+    return TextDelivery(folder)
 
 
 def _read_files(spark: SparkSession, data_dir: str, tables: list[str]) -> Inputs:
     delivery = _restore_files(spark, data_dir, tables)
-    return load_text_tables(spark, delivery, new_run_folder(spark, "quarantine"), tables)
+    return delivery.load(spark, tables, quarantine=new_run_folder(spark, "quarantine"))
 
 
 def _read_log(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:

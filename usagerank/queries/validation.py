@@ -10,7 +10,7 @@ from usagerank.operators import folds, metrics
 from usagerank.operators.aggregates import Median, aggregate
 from usagerank.plans.telecom import FINAL_MODEL, STACK
 from usagerank.queries.matrices import training_design
-from usagerank.sources.tables import Inputs
+from usagerank.sources.inputs import Inputs
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

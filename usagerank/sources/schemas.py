@@ -2,14 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    DataType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from usagerank.errors import InvalidInput
 

@@ -1,71 +1,18 @@
-"""The typed input tables, and pooling the two sides of a log."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from usagerank.operators.reshape import union_tagged
-from usagerank.runtime import map_concurrently
 from usagerank.sources import files
-from usagerank.sources.schemas import CHANNELS, SIDES, STORED_SCHEMAS, TABLE_SCHEMAS, require_schema
 
 
 def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
-class Inputs:
-    """The roster and the six logs, whether they come from tables, text files or streams."""
-
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self.table = cache(open_table)
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> Inputs:
-        """Open ``NAME.parquet`` tables with their declared schemas. This starts no job."""
-        return cls(
-            lambda name: spark.read.schema(STORED_SCHEMAS[name]).parquet(table_path(folder, name))
-        )
-
-    @classmethod
-    def from_checked_tables(
-        cls, spark: SparkSession, folder: str, names: Iterable[str] = TABLE_SCHEMAS
-    ) -> Inputs:
-        """Like :meth:`from_tables`, but first refuse tables that are stored with another schema."""
-
-        def check(name: str) -> None:
-            stored = spark.read.parquet(table_path(folder, name)).schema
-            require_schema(name, stored, TABLE_SCHEMAS[name])
-
-        map_concurrently(spark, check, names)
-        return cls.from_tables(spark, folder)
-
-    def roster(self) -> DataFrame:
-        return self.table("roster")
-
-    def scoring_roster(self) -> DataFrame:
-        """The users to score. Calls and messages alone do not put a user on this list."""
-        return self.table("wa_score").select("uid").where(F.col("uid").isNotNull()).distinct()
-
-    def log(self, channel: str, sides: Sequence[str] = SIDES) -> DataFrame:
-        """The given sides of one log appended, repeats kept, with a ``side`` column."""
-        tables = {side: self.table(f"{channel}_{side}") for side in sides}
-        for side in sides[1:]:
-            require_schema(f"{channel}_{side}", tables[side].schema, tables[sides[0]].schema)
-        return union_tagged("side", tables)
-
-    def user_log(self, channel: str, sides: Sequence[str] = SIDES) -> DataFrame:
-        """The rows of :meth:`log` that name a user."""
-        return self.log(channel, sides).where(F.col("uid").isNotNull())
-
-    def user_logs(self, sides: Sequence[str] = SIDES) -> dict[str, DataFrame]:
-        return {channel: self.user_log(channel, sides) for channel in CHANNELS}
-
-
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, and return it as read back."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from usagerank.errors import InvalidInput
 from usagerank.functions import delimited
+from usagerank.operators.reshape import union_all
 from usagerank.sources import files
 from usagerank.sources.schemas import TEXT_SCHEMAS
 
@@ -94,9 +96,12 @@ def read_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     return text.select(F.lit(file_name).alias("file_name"), F.col("value").alias("line"))
 
 
-def read_text_table(spark: SparkSession, folder: str, table: str) -> ParsedLines:
-    """Parse one of a delivery's seven files."""
-    return parse_lines(read_lines(spark, folder, FILE_NAMES[table]), TEXT_SCHEMAS[table])
+def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every file of a delivery, whether or not its name is one of the seven."""
+    names = [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]
+    if not names:
+        raise InvalidInput(f"{folder} holds no files")
+    return union_all(read_lines(spark, folder, name) for name in names)
 
 
 def write_text_tables(lines: DataFrame, folder: str, tables: Iterable[str] = FILE_NAMES) -> None:

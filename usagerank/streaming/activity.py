@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from usagerank.operators.reshape import union_tagged
 from usagerank.plans.telecom import ROW_COUNT_NAMES, own_day
 from usagerank.runtime import run_concurrently
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import LOG_TABLES
-from usagerank.sources.tables import Inputs
 from usagerank.sources.versioned import AppendTable
 from usagerank.streaming.job import StreamJob
 

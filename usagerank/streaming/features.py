@@ -14,7 +14,7 @@ from usagerank.operators.blocks import FeatureSpec, Pivot
 from usagerank.operators.reshape import union_all, union_tagged
 from usagerank.operators.skew import lookup_join
 from usagerank.plans.telecom import SPECS, with_time_columns
-from usagerank.sources.tables import Inputs
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.versioned import KeyedTable
 from usagerank.streaming.job import StreamJob, upsert_state_changes
 

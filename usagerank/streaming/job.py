@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from usagerank.sources import files
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import STORED_SCHEMAS
-from usagerank.sources.tables import Inputs, table_path
+from usagerank.sources.tables import table_path
 from usagerank.sources.versioned import KeyedTable
 
 

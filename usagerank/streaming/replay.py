@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from usagerank.operators.reshape import union_all
 from usagerank.runtime import map_concurrently
 from usagerank.sources import files
-from usagerank.sources.tables import Inputs, table_path
+from usagerank.sources.inputs import Inputs
+from usagerank.sources.tables import table_path
 from usagerank.streaming.job import StreamJob, open_inbox
 
 POLL_INTERVAL = "200 milliseconds"

@@ -9,7 +9,7 @@ from usagerank.operators.ranking import predicted_label
 from usagerank.operators.reshape import union_tagged
 from usagerank.plans.refresh import LogHistory
 from usagerank.plans.scoring_job import TrainedModel
-from usagerank.sources.tables import Inputs
+from usagerank.sources.inputs import Inputs
 from usagerank.sources.versioned import AppendTable, KeyedTable
 from usagerank.streaming.job import StreamJob
 
