@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -62,6 +65,12 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def csv_parts(folder: str | Path) -> list[list[list[str]]]:
+    """The rows of each part of a written CSV folder, in name order, headers included."""
+    paths = sorted(Path(folder).glob("part-*"))
+    return [list(csv.reader(io.StringIO(path.read_bytes().decode(), ""))) for path in paths]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     previous = {name: spark.conf.get(name, None) for name in settings}
@@ -77,6 +86,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_once(owner: type, method: str, afterwards: bool = False) -> Iterator[None]:
+    """Make the next call of a method raise, instead of doing its work or just after it."""
+    original = getattr(owner, method)
+
+    def fail(*arguments: Any, **options: Any) -> None:
+        setattr(owner, method, original)
+        if afterwards:
+            original(*arguments, **options)
+        raise OSError("simulated crash")
+
+    with patch.object(owner, method, fail):
+        yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
 

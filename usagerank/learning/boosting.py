@@ -175,7 +175,7 @@ def _finish(runs: Sequence[_Run], rows: DataFrame, binning: Binning) -> None:
 
 def _group_sums(base: float, held_out: int, block: Block, tree_sums: np.ndarray) -> np.ndarray:
     """Users, positives and summed loss: first of the fit rows, then of the held-out rows."""
-    users, group = block.sample(1.0, np.uint64(1)), block.fold == held_out
+    users, group = block.users, block.fold == held_out
     loss = np.logaddexp(0, (base + tree_sums) * (1 - 2 * block.label))
     return np.column_stack([np.bincount(group, users * x, 2) for x in (1.0, block.label, loss)])
 
@@ -189,7 +189,7 @@ def _histogram(
     block: Block,
     tree_sums: np.ndarray,
 ) -> np.ndarray:
-    users = block.sample(share, salt) * (block.fold != held_out)
+    users = block.sample(held_out, share, salt)
     rows = np.flatnonzero(users)
     live, slots = frontier.locate(block.bins, rows, np.zeros_like(rows))
     rows = rows.take(live)

@@ -98,6 +98,11 @@ class RandomForest(Learner):
         return TreeModels(tuple(held_out), binning, models)
 
 
+def bootstrap_copies(shard: Shard, salts: np.ndarray) -> np.ndarray:
+    """For each tree's salt and each row, how often the row is in that tree's sample."""
+    return _POISSON_QUANTILES.take(shard.uniform(salts, _DRAW_BITS))
+
+
 class _BaggedGrowth(Growth):
     """A group of one forest's trees, each with the salt of its bootstrap sample.
 
@@ -123,7 +128,7 @@ class _Request(NamedTuple):
     salts: np.ndarray
 
     def histogram(self, shard: Shard) -> SparseHistogram:
-        copies = _POISSON_QUANTILES.take(shard.uniform(self.salts, _DRAW_BITS))
+        copies = bootstrap_copies(shard, self.salts)
         pairs = np.flatnonzero((copies > 0) & (shard.fold != self.held_out))
         roots = pairs // len(shard.key)
         rows = pairs - roots * len(shard.key)

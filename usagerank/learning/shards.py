@@ -18,6 +18,10 @@ from usagerank.operators.quantiles import quantile_cuts
 SHARD_ROWS = 250_000
 MAX_EXACT_THRESHOLDS = 2_000_000
 
+# The last digits of a mean or deviation depend on the order of the log rows. Cutting just above
+# each quantile keeps that noise from moving a user into another bin.
+CUT_MARGIN = 1e-9
+
 
 class Binning:
     """Rising cuts per feature. A value's bin is the number of cuts below it."""
@@ -45,13 +49,17 @@ class Shard(NamedTuple):
     key: np.ndarray
     """A hash of each uid. Random draws derive from it, so a retried task draws the same."""
 
+    @property
+    def users(self) -> np.ndarray:
+        return np.ones(len(self.key))
+
     def uniform(self, salts: np.ndarray, bits: int) -> np.ndarray:
         """For each salt from :func:`draw_salts` and each row, a number below ``2**bits``."""
         return (np.multiply.outer(salts, self.key) >> np.uint64(64 - bits)).view(np.int64)
 
-    def sample(self, share: float, salt: np.uint64) -> np.ndarray:
-        """How many users each row adds to a random sample of this share: 0 or 1."""
-        return self.uniform(salt, 32) < share * 2**32
+    def sample(self, held_out: int, share: float, salt: np.uint64) -> np.ndarray:
+        """Whether each row is in a random sample of the users outside a fold."""
+        return (self.fold != held_out) & (self.uniform(salt, 32) < share * 2**32)
 
 
 class CellTable(NamedTuple):
@@ -62,9 +70,10 @@ class CellTable(NamedTuple):
     fold: np.ndarray
     users: np.ndarray
 
-    def sample(self, share: float, salt: np.uint64) -> np.ndarray:
-        """How many users each cell adds to a random sample of this share."""
-        return np.random.default_rng(salt).binomial(self.users, share) if share < 1 else self.users
+    def sample(self, held_out: int, share: float, salt: np.uint64) -> np.ndarray:
+        """How many of each cell's users are in a random sample of the users outside a fold."""
+        users = np.where(self.fold == held_out, 0, self.users)
+        return np.random.default_rng(salt).binomial(users, share) if share < 1 else users
 
 
 def draw_salts(seed: int, count: int) -> np.ndarray:
@@ -81,7 +90,8 @@ def find_binning(rows: DataFrame, max_bins: int | None, held_out: Sequence[int])
         rows = _with_fold(rows).where(F.col("fold") != held_out[0])
     cells = rows.select(F.posexplode("features").alias("feature", "value"))
     if max_bins is not None:
-        return Binning([cuts for _, cuts in sorted(quantile_cuts(cells, max_bins).collect())])
+        cuts = np.array([row.cuts for row in sorted(quantile_cuts(cells, max_bins).collect())])
+        return Binning(cuts + CUT_MARGIN * abs(cuts))
     distinct = cells.distinct().limit(MAX_EXACT_THRESHOLDS + 1).toArrow()
     if len(distinct) > MAX_EXACT_THRESHOLDS:
         raise InvalidInput(f"features take over {MAX_EXACT_THRESHOLDS} values; set max_bins")

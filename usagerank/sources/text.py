@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -92,7 +93,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> ParsedLines:
 
 def read_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     """``(file_name, line)`` for a file, or a folder of parts, cut at line feeds only."""
-    text = spark.read.text(files.join(folder, file_name), lineSep="\n")
+    without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_name)
+    text = spark.read.text(files.join(folder, without_wildcards), lineSep="\n")
     return text.select(F.lit(file_name).alias("file_name"), F.col("value").alias("line"))
 
 
