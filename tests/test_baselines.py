@@ -60,6 +60,6 @@ def test_the_final_model_on_top_of_the_baselines(spark, folder):
     assert users.prob.between(0.47, 0.53).all()
     assert (users.predicted == (users.prob > 0.5)).all()
     assert (users.groupby(["p_voice", "p_sms"]).prob.nunique() == 1).all()
-    train = users[users.side == "train"]
+    train = users[users.side == "train"].merge(run_sql("FROM roster", folder).to_pandas())
     weaker = min(pairwise_auc(train.label, train[name]) for name in ("p_voice", "p_sms"))
     assert pairwise_auc(train.label, train.prob) >= weaker - 0.02

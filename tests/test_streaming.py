@@ -50,10 +50,11 @@ def test_other_cuts_and_empty_deliveries_change_nothing(spark, worked_dir, tmp_p
     assert len(job.counts.batches()) == 5
 
 
-def test_rows_for_closed_days_are_kept_whole_in_the_side_table(spark, worked_dir, tmp_path):
+def test_rows_that_are_set_aside_are_kept_whole(spark, worked_dir, tmp_path):
     job = DailyActivityStream(spark, str(tmp_path))
     replay(job, Inputs.from_tables(spark, worked_dir), deliveries=1)
-    assert_same_rows(job.set_aside.read().select("channel", "uid", "opp_num"), [("sms", "u3", "E")])
+    undated = [("sms", "u3", "E"), ("wa", "u2", None)]
+    assert_same_rows(job.set_aside.read().select("channel", "uid", "opp_num"), undated)
     assert (tmp_path / "daily_counts" / "batch=0" / "day_index=45").is_dir()
 
 
