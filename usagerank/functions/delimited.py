@@ -17,7 +17,7 @@ MISSING_VALUES = ("", "NULL", "NA", "N/A", "NaN", "nan")
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _BARE_FIELD = r'(?!")[^\t]*+'
 _NEXT_FIELD = rf"\G({_QUOTED_FIELD}|{_BARE_FIELD})\t"
-_INTEGER = r"\A(-?[0-9]++)(?:\.0)?\z"
+_INTEGER = r"\A-?[0-9]++(?:\.0)?\z"
 
 
 def drop_carriage_return(line: Column) -> Column:
@@ -45,4 +45,4 @@ def field_text(field: Column) -> Column:
 
 def parse_integer(text: Column, integer_type: DataType) -> Column:
     """ASCII digits with an optional minus and trailing ``.0``; null if not, or if too large."""
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(integer_type)
+    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(integer_type))

@@ -59,9 +59,9 @@ def night_flag(time: Column | str) -> Column:
     return F.when(hour.between(FIRST_DAY_HOUR, LAST_DAY_HOUR), 0).otherwise(1)
 
 
-def day_of_date(date: Column | str) -> Column:
+def day_of_date(date: Column) -> Column:
     """The day index that a date of one or two ASCII digits names, otherwise null."""
-    return F.regexp_extract(date, r"\A[0-9]{1,2}\z", 0).try_cast("int")
+    return F.when(date.rlike(r"\A[0-9]{1,2}\z"), date.cast("int"))
 
 
 def week_of_day(day: Column) -> Column:

@@ -35,11 +35,12 @@ def pack_features(matrix: DataFrame, features: Sequence[str] | None = None) -> D
     ``imputed`` counts the cells that were null or NaN.
     """
     features = feature_columns(matrix) if features is None else features
-    cells = [f"nanvl(CAST({quoted(name)} AS double), NULL)" for name in features]
-    return matrix.selectExpr(
-        *(quoted(name) for name in matrix.columns if name not in features),
-        f"array({', '.join(f'coalesce({cell}, 0D)' for cell in cells)}) AS features",
-        f"{len(cells)} - size(array_compact(array({', '.join(cells)}))) AS imputed",
+    cells = ", ".join(f"CAST({quoted(name)} AS double)" for name in features)
+    others = [quoted(name) for name in matrix.columns if name not in features]
+    return matrix.selectExpr(*others, f"array({cells}) AS cells").selectExpr(
+        *others,
+        "transform(cells, x -> coalesce(nanvl(x, 0D), 0D)) AS features",
+        "size(filter(cells, x -> x IS NULL OR isnan(x))) AS imputed",
     )
 
 

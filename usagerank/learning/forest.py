@@ -27,6 +27,9 @@ from usagerank.learning.trees import Frontier, Growth, SplitRule
 PARTITION_ROWS = 2_000_000
 MAX_TREE_SHARES = 64
 
+# A level's tasks are long. The remaining cores let a booster's many short jobs run meanwhile.
+CORE_SHARE = 0.75
+
 # Bounds on one task's memory: the open nodes it sums, and the row-tree pairs it routes at a time.
 NODES_PER_TASK = 65_536
 PAIRS_PER_GROUP = 131_072
@@ -145,7 +148,7 @@ class _Request(NamedTuple):
 
 
 def _grow_one_level(shards: RDD, groups: Sequence[_BaggedGrowth]) -> None:
-    cores = shards.context.defaultParallelism
+    cores = math.ceil(CORE_SHARE * shards.context.defaultParallelism)
     frontiers = [group.frontier() for group in groups]
     requests = [
         (index, _Request(frontier, group.held_out, group.salts))

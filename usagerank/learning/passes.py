@@ -24,7 +24,7 @@ Request = Callable[[Block, np.ndarray], np.ndarray]
 MAX_BIN_COMBINATIONS = 65_536
 
 # Below the lower size a task costs more to start than to run.
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
 
 # No task, and not the application either, adds up more partial sums than this.

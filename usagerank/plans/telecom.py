@@ -102,7 +102,9 @@ STACK = Stack(base={"p_forest": FOREST, "p_boost": BOOSTED_TREES}, final_grid=(F
 
 def own_day(channel: str) -> Column:
     """The day on which a row of this log happened, or null if it is unreadable."""
-    return day_of_date("date") if channel == "wa" else decode_packed_time("start_time").day_index
+    if channel == "wa":
+        return day_of_date(F.col("date"))
+    return decode_packed_time("start_time").day_index
 
 
 def with_time_columns(log: DataFrame) -> DataFrame:

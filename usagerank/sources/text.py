@@ -57,36 +57,28 @@ def parse_lines(lines: DataFrame, schema: StructType) -> ParsedLines:
 
     Fields are never trimmed, and missing trailing fields are null.
     """
-    fields = F.col("_fields")
-    split = delimited.split_fields(delimited.drop_carriage_return(F.col("line")))
-    texts = [
-        delimited.field_text(F.get(fields, index)).alias(name)
-        for index, name in enumerate(schema.names)
-    ]
-    integers = {
-        field.name: delimited.parse_integer(F.col(field.name), field.dataType)
-        for field in schema
-        if isinstance(field.dataType, IntegralType)
-    }
-    unparsed = (F.col(name).isNotNull() & value.isNull() for name, value in integers.items())
+    line, fields = F.col("line"), F.col("_fields")
+    texts = {name: delimited.field_text(F.get(fields, n)) for n, name in enumerate(schema.names)}
+    types = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
+    integers = {f"_{name}": delimited.parse_integer(F.col(name), types[name]) for name in types}
+    unparsed = (F.isnotnull(name) & F.isnull(f"_{name}") for name in types)
     outcome = (
-        F.when(is_blank(F.col("line")), BLANK)
+        F.when(is_blank(line), BLANK)
         .when(fields.isNull(), BAD_QUOTE)
         .when(F.size(fields) > len(schema), EXTRA_FIELDS)
         .when(reduce(operator.or_, unparsed, F.lit(False)), BAD_INTEGER)
         .otherwise(ACCEPTED)
     )
-    record = F.struct(
-        outcome.alias("outcome"),
-        *(integers.get(name, F.col(name)).alias(name) for name in schema.names),
-    )
+    values = (F.col(f"_{name}" if name in types else name).alias(name) for name in schema.names)
     # Filters do not pass through a generator. Without it, a filter on the outcome or on a field
     # would be pushed down to the raw line and repeat the splitting for every field it mentions.
+    record = F.inline_outer(F.array(F.struct(outcome.alias("outcome"), *values)))
     parsed = (
-        lines.withColumn("_fields", split)
-        .select("*", *texts)
-        .select(*lines.columns, F.inline_outer(F.array(record)))
-        .withColumn("line", F.when(F.col("outcome") != ACCEPTED, F.col("line")))
+        lines.withColumn("_fields", delimited.split_fields(delimited.drop_carriage_return(line)))
+        .withColumns(texts)
+        .withColumns(integers)
+        .select(*lines.columns, record)
+        .withColumn("line", F.when(F.col("outcome") != ACCEPTED, line))
     )
     return ParsedLines(parsed, schema)
 
