@@ -128,7 +128,7 @@ def score_matrix_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
 
     layout = Layout.load(spark, feature_list)
     packed = pack_features(frozen_scoring_matrix(spark, data_dir, layout, folder))
-    cells = packed.select("uid", F.posexplode("features").alias("feature", "value"))
+    cells = packed.select("uid", F.posexplode_outer("features").alias("feature", "value"))
     position = (F.col("feature") + 1).alias("position")
     return cells.select("uid", position, feature_name(layout.features), "value")
 
