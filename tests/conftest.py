@@ -17,7 +17,15 @@ from usagerank.runtime import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            # The tests run thousands of tiny jobs, which these two make cheaper to start.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.python.unix.domain.socket.enabled": "true",
+        }
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -10,7 +10,7 @@ from usagerank.operators.ranking import rank_users
 from usagerank.operators.reshape import small_table
 from usagerank.sources.csv_files import read_csv, write_csv, write_ranking
 from usagerank.sources.inputs import Inputs
-from usagerank.sources.tables import write_by_load_day
+from usagerank.sources.tables import write_by_load_day, write_table
 from usagerank.sources.versioned import AppendTable, KeyedTable
 
 
@@ -35,6 +35,17 @@ def test_a_single_matrix_file_from_elsewhere(spark, tmp_path, line_end):
     assert_same_rows(matrix, [("007", 1, None), ("u2", 0, 3.0)])
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(1), f"{tmp_path}/output")
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_bad_cell_fails_instead_of_becoming_missing(spark, tmp_path):
     (tmp_path / "matrix.csv").write_text("uid,a\nu1,oops\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -15,6 +15,7 @@ from usagerank.learning.base import Fitted
 from usagerank.learning.shards import Binning
 from usagerank.learning.trees import Trees, sigmoid
 from usagerank.sources import files
+from usagerank.sources.tables import write_table
 
 _NODE_TYPES = {
     "feature": pa.int32(),
@@ -91,8 +92,7 @@ class TreeModels(Fitted):
                 for name, node_type in _NODE_TYPES.items()
             },
         }
-        trees_path = files.join(folder, "trees")
-        spark.createDataFrame(pa.table(table)).write.mode("overwrite").parquet(trees_path)
+        write_table(spark.createDataFrame(pa.table(table)), files.join(folder, "trees"))
         description = {
             "held_out": self.held_out,
             "cuts": [cuts.tolist() for cuts in self.binning.cuts],

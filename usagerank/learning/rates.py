@@ -12,6 +12,7 @@ from usagerank.learning.base import NO_FOLD, Fitted, Learner
 from usagerank.operators.skew import lookup_join
 from usagerank.runtime import materialize
 from usagerank.sources import files
+from usagerank.sources.tables import write_table
 
 MAX_BROADCAST_BUCKETS = 200_000
 
@@ -68,7 +69,7 @@ class RateTables(Fitted):
         return joined.select(*rows.columns, F.array(*rates).alias(output))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.table.write.mode("overwrite").parquet(files.join(folder, "rates"))
+        write_table(self.table, files.join(folder, "rates"))
         description = {
             "held_out": self.held_out,
             "settings": asdict(self.settings),

@@ -101,8 +101,8 @@ class FeatureTable:
         return rows
 
     def layout(self) -> Layout:
-        batches = self.table.batches()
-        return Layout(self.table.notes(batches[-1])) if batches else Layout()
+        last = self.table.last_batch()
+        return Layout() if last is None else Layout(self.table.notes(last))
 
     def applied_deliveries(self) -> list[str]:
         stored = self.history.table

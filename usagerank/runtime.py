@@ -21,8 +21,6 @@ MAX_CONCURRENT_JOBS = 10
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Boosting runs hundreds of short Python stages; local sockets halve the latency of each.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 COMMIT_FILE = "_commit.json"
 
+# Part files, partition folders, markers, unfinished work and checksums.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -38,6 +42,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but the part files that an earlier Spark job left."""
+    foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     system, old = _locate(spark, source)

@@ -20,7 +20,7 @@ from usagerank.sources.schemas import (
     TEXT_SCHEMAS,
     require_schema,
 )
-from usagerank.sources.tables import store, table_path
+from usagerank.sources.tables import store, table_path, write_table
 
 
 class Inputs:
@@ -92,8 +92,7 @@ class TextDelivery:
             return table, replace(parsed, rows=store(parsed.rows, table_path(staging, table)))
 
         staged = dict(map_concurrently(spark, stage, tables))
-        rejected = union_all(lines.rejected() for lines in staged.values())
-        rejected.write.mode("overwrite").parquet(quarantine)
+        write_table(union_all(lines.rejected() for lines in staged.values()), quarantine)
         return Inputs(lambda table: staged[table].accepted())
 
 

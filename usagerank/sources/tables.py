@@ -13,9 +13,15 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table, in place of an earlier one if there is any."""
+    files.require_replaceable(rows.sparkSession, path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table, and return it as read back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table, and return it as read back."""
+    write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -7,7 +7,7 @@ writer per table, and nothing is ever deleted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from usagerank.sources import files
+from usagerank.sources.tables import write_table
 
 _BATCH = "batch"
 
@@ -26,10 +27,10 @@ class _BatchFolders:
 
     def batches(self) -> list[int]:
         """The committed batch numbers, ascending."""
-        prefix = f"{_BATCH}="
-        names = files.list_names(self.spark, self.folder)
-        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return sorted(filter(self.has, numbers))
+        return sorted(self._newest_first())
+
+    def last_batch(self) -> int | None:
+        return next(self._newest_first(), None)
 
     def has(self, batch: int) -> bool:
         return files.is_committed(self.spark, self._path(batch))
@@ -37,6 +38,12 @@ class _BatchFolders:
     def notes(self, batch: int) -> Any:
         return self._record(batch)["notes"]
 
+    def _newest_first(self) -> Iterator[int]:
+        prefix = f"{_BATCH}="
+        names = files.list_names(self.spark, self.folder)
+        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return filter(self.has, sorted(numbers, reverse=True))
+
     def _path(self, batch: int) -> str:
         return files.join(self.folder, f"{_BATCH}={batch}")
 
@@ -46,7 +53,7 @@ class _BatchFolders:
     def _write(
         self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **record: Any
     ) -> None:
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self._path(batch))
+        write_table(rows, self._path(batch), partition_by)
         files.commit(self.spark, self._path(batch), {"schema": rows.schema.jsonValue(), **record})
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
@@ -122,7 +129,7 @@ class KeyedTable(_BatchFolders):
     def _live_batches(self) -> list[int]:
         """The newest snapshot and the batches after it."""
         live: list[int] = []
-        for batch in reversed(self.batches()):
+        for batch in self._newest_first():
             live.insert(0, batch)
             if self._record(batch)["snapshot"]:
                 break

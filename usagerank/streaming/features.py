@@ -1,17 +1,20 @@
 """Per-user features kept current in Spark's state store.
 
-Features cover all time and late rows count, so there is no watermark. What grows with one user's
-activity is keyed by user and partner, and so spreads over all state partitions.
+Features cover all time and late rows count, so there is no watermark. Rows are combined before
+they reach the state, and what grows with one user's activity is keyed by user and partner. Neither
+a heavy user nor a flood of equal rows therefore piles up in one state partition.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.operators.aggregates import leading_partner, partner_totals
 from usagerank.operators.blocks import FeatureSpec, Pivot
-from usagerank.operators.reshape import union_all, union_tagged
+from usagerank.operators.reshape import union_tagged
 from usagerank.operators.skew import lookup_join
 from usagerank.plans.telecom import SPECS, with_time_columns
 from usagerank.sources.inputs import Inputs
@@ -19,41 +22,89 @@ from usagerank.sources.versioned import KeyedTable
 from usagerank.streaming.job import StreamJob, upsert_state_changes
 
 
-class CallFeatureStream(StreamJob):
+class PartnerTotalsStream(StreamJob):
+    """A job whose :meth:`transform` aggregates by ``uid`` and ``partner``.
+
+    Each batch stores the totals that changed, and rolls the users they belong to up anew.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.totals = KeyedTable(spark, self.path("partner_totals"), ["uid", "partner"])
+        self.users = KeyedTable(spark, self.path("users"), ["uid"])
+
+    @abstractmethod
+    def roll_up(self, totals: DataFrame) -> DataFrame:
+        """One row per user, from the current totals of all their partners."""
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        upsert_state_changes(self.totals, rows.withColumn("changed_in", F.lit(batch)), batch)
+        if self.users.has(batch):
+            return
+        versions = self.totals.read_versions()
+        changed = versions.where(F.col("changed_in") == batch).select("uid").distinct()
+        totals = self.totals.newest(lookup_join(versions, changed, ["uid"], "left_semi"))
+        self.users.upsert(self.roll_up(totals), batch)
+
+    def result(self) -> DataFrame:
+        return self.users.read()
+
+
+class CallFeatureStream(PartnerTotalsStream):
     """Each user's call counts, distinct partners and call-length statistics, beside their label."""
 
     reads = ("voice_train", "voice_score")
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, roster: DataFrame):
         super().__init__(spark, folder)
         self.roster = roster
-        self.users = KeyedTable(spark, self.path("users"), ["uid"])
 
     def transform(self, streams: Inputs) -> DataFrame:
-        log = streams.user_log("voice")
-        calls = with_time_columns(log).select("uid", "night", "duration")
-        first_contacts = log.select("uid", "opp_num").dropDuplicates()
-        events = union_all([calls, first_contacts.select("uid", F.lit(1).alias("new_partner"))])
-        return events.groupBy("uid").agg(
-            F.count("night").alias("calls"),
+        seconds = F.col("duration")
+        calls = with_time_columns(streams.user_log("voice"))
+        return calls.groupBy("uid", F.col("opp_num").alias("partner")).agg(
+            F.count("*").alias("calls"),
             F.sum("night").alias("night_calls"),
-            F.count("new_partner").alias("partners"),
-            F.min("duration").alias("dura_min"),
-            F.max("duration").alias("dura_max"),
-            F.sum("duration").alias("dura_sum"),
-            F.avg("duration").alias("dura_mean"),
-            F.stddev_samp("duration").alias("dura_std"),
+            F.count(seconds).alias("timed_calls"),
+            F.min(seconds).alias("shortest"),
+            F.max(seconds).alias("longest"),
+            F.sum(seconds).alias("seconds"),
+            F.sum((seconds * seconds).cast("decimal(20,0)")).alias("squares"),
         )
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_state_changes(self.users, rows, batch)
-
-    def result(self) -> DataFrame:
-        users = self.users.read()
+    def roll_up(self, totals: DataFrame) -> DataFrame:
+        # Whole-number decimals make this difference exact, so the variance loses no digits.
+        count, seconds = (F.sum(name).cast("decimal(20,0)") for name in ("timed_calls", "seconds"))
+        spread = (count * F.sum("squares") - seconds * seconds).cast("double")
+        users = totals.groupBy("uid").agg(
+            F.sum("calls").alias("calls"),
+            F.sum("night_calls").alias("night_calls"),
+            F.count("*").alias("partners"),
+            F.min("shortest").alias("dura_min"),
+            F.max("longest").alias("dura_max"),
+            F.sum("seconds").alias("dura_sum"),
+            F.try_divide(F.sum("seconds"), F.sum("timed_calls")).alias("dura_mean"),
+            F.sqrt(F.try_divide(spread, count * (count - 1))).alias("dura_std"),
+        )
         return users.join(self.roster, "uid", "left").select("uid", "label", *users.columns[1:])
 
 
+class TopSiteStream(PartnerTotalsStream):
+    """Each user's most visited site. Negative counts can make a leader fall back."""
+
+    reads = ("wa_train", "wa_score")
+
+    def transform(self, streams: Inputs) -> DataFrame:
+        return partner_totals(streams.log("wa"), ["uid"], "wa_name", F.col("visit_cnt"))
+
+    def roll_up(self, totals: DataFrame) -> DataFrame:
+        return leading_partner(totals, ["uid"]).selectExpr(
+            "uid", "partner AS top_site", "weight AS wa_max_num", "partners AS sites"
+        )
+
+
 class MessagePivotStream(StreamJob):
     """The message pivots, stored in long form so that a new category rewrites no user."""
 
@@ -88,37 +139,3 @@ class MessagePivotStream(StreamJob):
         wide = spec.compute(counts, categories)
         cells = {pivot.name: pivot.long_form(wide, "uid", categories) for pivot in pivots}
         return union_tagged("block", cells).withColumnRenamed("total", "row_count")
-
-
-class TopSiteStream(StreamJob):
-    """Each user's most visited site.
-
-    Negative counts can make a leader fall back, so the totals of all sites are kept, and a user's
-    leader is chosen anew whenever one of their totals changes.
-    """
-
-    reads = ("wa_train", "wa_score")
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.totals = KeyedTable(spark, self.path("site_totals"), ["uid", "partner"])
-        self.users = KeyedTable(spark, self.path("users"), ["uid"])
-
-    def transform(self, streams: Inputs) -> DataFrame:
-        return partner_totals(streams.log("wa"), ["uid"], "wa_name", F.col("visit_cnt"))
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_state_changes(self.totals, rows.withColumn("changed_in", F.lit(batch)), batch)
-        if self.users.has(batch):
-            return
-        versions = self.totals.read_versions()
-        changed = versions.where(F.col("changed_in") == batch).select("uid").distinct()
-        totals = self.totals.newest(lookup_join(versions, changed, ["uid"], "left_semi"))
-        leaders = leading_partner(totals, ["uid"]).selectExpr(
-            "uid", "partner AS top_site", "weight AS wa_max_num", "partners AS sites"
-        )
-        self.users.upsert(leaders, batch)
-
-    def result(self) -> DataFrame:
-        return self.users.read()

@@ -32,7 +32,7 @@ class ScoringRosterStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         users = rows.groupBy("uid").agg(F.min("load_day").alias("first_load_day"))
-        if self.roster.batches():
+        if self.roster.last_batch() is not None:
             users = users.join(self.roster.read(), "uid", "left_anti")
         self.roster.append(users, batch)
 
