@@ -44,7 +44,13 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def mixed_dir(tmp_path_factory) -> str:
     """The smallest supplied tables, with awkward rows added."""
-    return write_mixed_tables(tmp_path_factory.mktemp("mixed"))
+    return write_mixed_tables(tmp_path_factory.mktemp("mixed"), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(tmp_path_factory) -> str:
+    """Supplied tables with enough users to learn from, with awkward rows added."""
+    return write_mixed_tables(tmp_path_factory.mktemp("larger"), "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +60,8 @@ def quick_model(spark, mixed_dir, tmp_path_factory) -> tuple[str, TrainedModel]:
     return folder, train_stack(spark, mixed_dir, folder, QUICK_STACK)
 
 
-def write_mixed_tables(folder: Path) -> str:
-    supplied = Path(data_folder("sf0.001"))
+def write_mixed_tables(folder: Path, scale: str) -> str:
+    supplied = Path(data_folder(scale))
     tables = {
         name: rows_of(pq.read_table(supplied / f"{name}.parquet")) + rows
         for name, rows in awkward_rows().items()

@@ -3,19 +3,13 @@
 from dataclasses import replace
 
 import numpy as np
-import pytest
 
 from tests.brute_force import boosted_probabilities, log_loss, pairwise_auc
-from tests.support import assert_same_rows, data_folder, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 from usagerank.queries import baselines, baselines_sql
 from usagerank.queries.shared_sql import FOLDS, LOGS
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_folder("sf0.01")
-
-
 def outgoing_counts(folder):
     sql = f"""WITH {LOGS}, {FOLDS}
     SELECT uid, label, fold, count(*) FILTER (channel = 'voice' AND in_out = 0) AS voice,
@@ -25,16 +19,16 @@ def outgoing_counts(folder):
     return users, users[["voice", "sms"]].to_numpy(), users.label.to_numpy()
 
 
-def test_second_order_boosting(spark, folder):
-    users, x, y = outgoing_counts(folder)
+def test_second_order_boosting(spark, larger_dir):
+    users, x, y = outgoing_counts(larger_dir)
     expected = boosted_probabilities(x, y, y >= 0, baselines.EXACT_BOOSTING)[-1]
-    found = baselines.second_order_boosting(spark, folder)
+    found = baselines.second_order_boosting(spark, larger_dir)
     assert_same_rows(found, zip(users.uid, y.tolist(), expected))
 
 
-def test_early_stopping(spark, folder):
-    users, x, y = outgoing_counts(folder)
-    found = rows_of(baselines.boosting_early_stop(spark, folder))
+def test_early_stopping(spark, larger_dir):
+    users, x, y = outgoing_counts(larger_dir)
+    found = rows_of(baselines.boosting_early_stop(spark, larger_dir))
     is_fit = users.fold.to_numpy() != 0
     settings = replace(baselines.EXACT_BOOSTING, trees=len(found))
     expected = [
@@ -50,16 +44,16 @@ def test_early_stopping_without_users_reports_nothing(spark, empty_dir):
     assert baselines.boosting_early_stop(spark, empty_dir).isEmpty()
 
 
-def test_the_final_model_on_top_of_the_baselines(spark, folder):
-    result = baselines.meta_learner(spark, folder)
+def test_the_final_model_on_top_of_the_baselines(spark, larger_dir):
+    result = baselines.meta_learner(spark, larger_dir)
     inputs = f"""SELECT 'train', uid, p_voice, p_sms FROM ({baselines_sql.OUT_OF_FOLD_RATES})
     UNION ALL SELECT 'score', * FROM ({baselines_sql.MEAN_RATES})"""
-    assert_same_rows(result.drop("prob", "predicted"), rows_of(run_sql(inputs, folder)))
+    assert_same_rows(result.drop("prob", "predicted"), rows_of(run_sql(inputs, larger_dir)))
 
     users = result.toArrow().to_pandas()
     assert users.prob.between(0.47, 0.53).all()
     assert (users.predicted == (users.prob > 0.5)).all()
     assert (users.groupby(["p_voice", "p_sms"]).prob.nunique() == 1).all()
-    train = users[users.side == "train"].merge(run_sql("FROM roster", folder).to_pandas())
+    train = users[users.side == "train"].merge(run_sql("FROM roster", larger_dir).to_pandas())
     weaker = min(pairwise_auc(train.label, train[name]) for name in ("p_voice", "p_sms"))
     assert pairwise_auc(train.label, train.prob) >= weaker - 0.02

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, rows_of, run_sql
+from tests.support import rows_of, run_sql
 from usagerank.learning.design import feature_cells
 from usagerank.operators.metrics import roc_auc
 from usagerank.operators.quantiles import estimate_roc_auc
@@ -16,9 +16,9 @@ from usagerank.queries.matrices import training_design
 from usagerank.queries.shared_sql import LOGS, MATRICES, auc_by
 
 
-@pytest.fixture(params=["awkward", "larger"])
-def folder(request, mixed_dir):
-    return mixed_dir if request.param == "awkward" else data_folder("sf0.01")
+@pytest.fixture(params=["mixed_dir", "larger_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 def by_key(table, width=2):

@@ -67,6 +67,13 @@ def test_boosting_equals_brute_force(sample, either_plan, settings):
         assert column == pytest.approx(expected[-1], rel=1e-9)
 
 
+def test_trees_on_one_feature_equal_brute_force(sample, either_plan):
+    settings = replace(SECOND_ORDER, columns=(3,))
+    expected = boosted_probabilities(sample.x[:, 3:4], sample.y, sample.fold >= 0, settings)[-1]
+    found = probabilities(settings.fit(sample.rows).score(sample.rows))
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_level_that_takes_several_passes_gives_the_same_trees(sample, monkeypatch):
     monkeypatch.setattr(trees, "MAX_HISTOGRAM_CELLS", 1)
     expected = boosted_probabilities(sample.x, sample.y, sample.fold >= 0, SECOND_ORDER)[-1]
@@ -97,7 +104,7 @@ def test_too_few_rows_to_split_give_everyone_the_positive_share(sample):
     assert probabilities(model.score(sample.rows)) == pytest.approx(sample.y.mean())
 
 
-def test_each_tree_sees_its_own_sample_of_the_rows(sample, either_plan):
+def test_each_tree_sees_its_own_sample_of_the_rows(sample):
     positives = sample.rows.withColumn("label", F.lit(1))
     settings = Boosting(trees=6, learning_rate=1, l2=1e9, rows_per_tree=0.8)
     seen = [tree.value[0] * 2e9 for tree in settings.fit(positives).models[0].groups]
@@ -151,7 +158,6 @@ def test_a_forest_generalises_and_finds_the_feature_that_matters(sample):
 
 @pytest.mark.parametrize("learner", [SAMPLED, RandomForest(trees=5, max_depth=3)], ids=type)
 def test_models_do_not_depend_on_how_the_rows_are_spread(spark, sample, monkeypatch, learner):
-    monkeypatch.setattr(passes, "MAX_BIN_COMBINATIONS", 0)
     expected = probabilities(learner.fit(sample.rows).score(sample.rows))
     monkeypatch.setattr(passes, "MAX_PARTITION_ROWS", 70)
     monkeypatch.setattr(passes, "REDUCE_FAN_IN", 4)

@@ -1,30 +1,30 @@
-"""The preset models with their full settings, judged on held-out users of the supplied tables."""
+"""The preset models with their full settings, measured on held-out users."""
 
 from functools import cache
 
 import pytest
 
 from tests.brute_force import pairwise_auc
-from tests.support import data_folder, run_sql
+from tests.support import run_sql
 from usagerank.queries import logs_sql, models, streams, validation_sql
 
 pytestmark = pytest.mark.slow
 
 
 @pytest.fixture(scope="module")
-def run(spark):
-    return cache(lambda query: query(spark, data_folder("sf0.01")).toArrow().to_pandas())
+def run(spark, larger_dir):
+    return cache(lambda query: query(spark, larger_dir).toArrow().to_pandas())
 
 
 @pytest.fixture(scope="module")
-def folds():
-    table = run_sql(validation_sql.STRATIFIED_FOLDS, data_folder("sf0.01"))
+def folds(larger_dir):
+    table = run_sql(validation_sql.STRATIFIED_FOLDS, larger_dir)
     return table.to_pandas().set_index("uid").sort_index()
 
 
 @pytest.fixture(scope="module")
-def scoring_users():
-    return sorted(run_sql(logs_sql.SCORING_USERS, data_folder("sf0.01"))["uid"].to_pylist())
+def scoring_users(larger_dir):
+    return sorted(run_sql(logs_sql.SCORING_USERS, larger_dir)["uid"].to_pylist())
 
 
 @pytest.mark.parametrize("query", [models.random_forest, models.gradient_boosting])

@@ -38,6 +38,7 @@ SQL_OF = {
     logs.night_flag: logs_sql.NIGHT_FLAGS,
     logs.log_quality_report: logs_sql.FLAWS_PER_TABLE,
     logs.roster_coverage: logs_sql.USER_COVERAGE,
+    logs.delivery_delays: logs_sql.ROWS_BY_DELAY,
     blocks.cardinality_profile: blocks_sql.CARDINALITIES,
     blocks.count_pivot: blocks_sql.ROWS_BY_CATEGORY,
     blocks.sum_pivot: blocks_sql.VISITS_BY_TYPE,
@@ -65,6 +66,7 @@ SQL_OF = {
     validation.stratified_folds: validation_sql.STRATIFIED_FOLDS,
     validation.roc_auc: validation_sql.AUC_BY_FEATURE_AND_FOLD,
     validation.roc_curve: validation_sql.UPLOAD_ROC_CURVE,
+    validation.feature_drift: validation_sql.DISTANCE_BETWEEN_SIDES,
     validation.booster_best_splits: validation_sql.BEST_SPLITS,
     baselines.rate_model_oof: baselines_sql.OUT_OF_FOLD_RATES,
     baselines.rate_model_fold_means: baselines_sql.MEAN_RATES,

@@ -11,10 +11,11 @@ from tests.sample_tables import awkward_lines
 from tests.support import assert_same_rows
 from usagerank.functions.delimited import MISSING_VALUES
 from usagerank.operators.reshape import small_table
-from usagerank.plans.ingest import Warehouse, validate_roster
+from usagerank.plans.roster import validate_roster
 from usagerank.sources.inputs import TextDelivery
 from usagerank.sources.schemas import ROSTER, TEXT_SCHEMAS, VOICE, WA
 from usagerank.sources.text import parse_lines, read_all_lines
+from usagerank.sources.warehouse import Warehouse
 
 
 def expected_parse(line, schema):

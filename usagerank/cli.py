@@ -12,15 +12,15 @@ from usagerank.errors import InvalidInput
 from usagerank.operators.blocks import FeatureSpec
 from usagerank.plans.end_to_end import STAGES, run_end_to_end
 from usagerank.plans.feature_job import run_feature_job
-from usagerank.plans.ingest import Warehouse
 from usagerank.plans.ranking_job import run_ranking_job
 from usagerank.plans.refresh import FeatureTable
 from usagerank.plans.scoring_job import score_logs, train_stack
 from usagerank.runtime import build_session
 from usagerank.sources import files
-from usagerank.sources.inputs import Inputs, Source, TextDelivery
+from usagerank.sources.inputs import Source, TextDelivery, open_inputs
 from usagerank.sources.schemas import LOG_TABLES, TEXT_SCHEMAS
 from usagerank.sources.text import read_all_lines
+from usagerank.sources.warehouse import Warehouse
 from usagerank.streaming.activity import DailyActivityStream
 from usagerank.streaming.features import CallFeatureStream, MessagePivotStream, TopSiteStream
 from usagerank.streaming.ingest import TextIngestStream
@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _features(spark: SparkSession, options: Namespace) -> None:
     """Write the scoring roster and both feature matrices."""
-    run_feature_job(spark, _source(options), options.output)
+    run_feature_job(spark, _source(spark, options), options.output)
 
 
 def _rank(spark: SparkSession, options: Namespace) -> None:
@@ -66,17 +66,18 @@ def _rank(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Go from logs to a ranking, skipping the stages that the work folder already holds."""
-    run_end_to_end(spark, _source(options), options.work_folder, stop_after=options.stop_after)
+    source = _source(spark, options)
+    run_end_to_end(spark, source, options.work_folder, stop_after=options.stop_after)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Fit the stack on the roster and the training logs, and save it."""
-    train_stack(spark, _source(options), options.model)
+    train_stack(spark, _source(spark, options), options.model)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Rank the users of the scoring logs with a saved stack."""
-    score_logs(spark, _source(options), options.model, options.output, options.single_file)
+    score_logs(spark, _source(spark, options), options.model, options.output, options.single_file)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -89,7 +90,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Merge the deliveries that are new into a stored feature table."""
-    logs = Inputs.from_checked_tables(spark, options.input, LOG_TABLES).user_logs()
+    logs = open_inputs(spark, _source(spark, options), options.table, LOG_TABLES).user_logs()
     logger.info("merged %d deliveries", len(FeatureTable(spark, options.table).refresh(logs)))
 
 
@@ -125,7 +126,9 @@ def _parser() -> ArgumentParser:
 
     source = ArgumentParser(add_help=False)
     source.add_argument("input", help="a folder of TABLE.parquet tables")
-    source.add_argument("--text", action="store_true", help="read TABLE.txt files instead")
+    kind = source.add_mutually_exclusive_group()
+    kind.add_argument("--text", action="store_true", help="read TABLE.txt files instead")
+    kind.add_argument("--warehouse", action="store_true", help="read what 'ingest' has loaded")
     source.add_argument(
         "--file",
         action="append",
@@ -145,7 +148,7 @@ def _parser() -> ArgumentParser:
     command(_score, "model", "output", parents=[source, result])
     ingest = command(_ingest, "input", "warehouse")
     ingest.add_argument("delivery", type=int, help="a number that is loaded only once")
-    command(_refresh, "input", "table")
+    command(_refresh, "table", parents=[source])
     command(_aggregate, "log", "spec", "output")
     stream = command(_stream, "inbox", "folder")
     stream.add_argument("--job", choices=STREAMS, required=True)
@@ -155,7 +158,9 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _source(options: Namespace) -> Source:
+def _source(spark: SparkSession, options: Namespace) -> Source:
+    if options.warehouse:
+        return Warehouse(spark, options.input)
     if options.text or options.file:
         return TextDelivery(options.input, dict(options.file))
     return options.input

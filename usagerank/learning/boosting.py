@@ -126,12 +126,7 @@ class _Run:
 
         for index, salt in enumerate(draw_salts(settings.seed, settings.trees)):
             growth = self._plant(index)
-            while not growth.finished:
-                frontier = growth.frontier()
-                sample = (self.held_out, settings.rows_per_tree, salt)
-                histogram = yield partial(_histogram, frontier, self.base_log_odds, *sample)
-                filled = np.flatnonzero(histogram[0])
-                growth.split(*frontier.best_splits(filled, histogram[:, filled]))
+            yield from self._grow(growth, salt)
             self.trees.append(growth.trees)
             self.gains += growth.gains
 
@@ -150,6 +145,19 @@ class _Run:
         tried = settings.features_per_split or count
         return Growth(1, settings.split_rule, self.binning, columns, tried, seed)
 
+    def _grow(self, growth: Growth, salt: np.uint64) -> Generator[Request, np.ndarray, None]:
+        """One pass per level, or a single pass for a tree that may use only one feature."""
+        sample, by_bin = (self.held_out, self.settings.rows_per_tree, salt), None
+        while not growth.finished:
+            frontier = growth.frontier()
+            if by_bin is None:
+                histogram = yield partial(_histogram, frontier, self.base_log_odds, *sample)
+                by_bin = histogram if len(growth.columns) == 1 else None
+            else:
+                histogram = frontier.regroup(by_bin)
+            filled = np.flatnonzero(histogram[0])
+            growth.split(*frontier.best_splits(filled, histogram[:, filled]))
+
     def _group_sums(self) -> Request:
         return partial(_group_sums, self.base_log_odds, self.held_out)
 
@@ -164,7 +172,8 @@ def _finish(runs: Sequence[_Run], rows: DataFrame, binning: Binning) -> None:
         return
     steps = [run.steps() for run in runs]
     requests = dict(enumerate(map(next, steps)))
-    with closing(open_passes(rows, binning, [run.trees for run in runs])) as passes:
+    samples_users = any(run.settings.rows_per_tree < 1 for run in runs)
+    with closing(open_passes(rows, binning, [run.trees for run in runs], samples_users)) as passes:
         while requests:
             for index, total in passes.total(requests).items():
                 try:
@@ -189,10 +198,12 @@ def _histogram(
     block: Block,
     tree_sums: np.ndarray,
 ) -> np.ndarray:
-    users = block.sample(held_out, share, salt)
-    rows = np.flatnonzero(users)
+    in_sample = block.fold != held_out
+    if share < 1:
+        in_sample &= block.uniform(salt, 32) < share * 2**32
+    rows = np.flatnonzero(in_sample)
     live, slots = frontier.locate(block.bins, rows, np.zeros_like(rows))
     rows = rows.take(live)
-    users, p = users.take(rows), sigmoid(base + tree_sums.take(rows))
+    users, p = block.users.take(rows), sigmoid(base + tree_sums.take(rows))
     statistics = users * np.stack([np.ones_like(p), p - block.label.take(rows), p * (1 - p)])
     return frontier.histogram(block.bins, rows, slots, statistics)

@@ -170,6 +170,9 @@ def _grow_one_level(shards: RDD, groups: Sequence[_BaggedGrowth]) -> None:
 def _histograms(
     requests: Sequence[tuple[int, _Request]], fields: tuple
 ) -> Iterator[tuple[int, SparseHistogram]]:
+    # Having freed one large block, the C allocator keeps the temporaries below for reuse, instead
+    # of returning them to the system and faulting them in again for every group.
+    np.empty(30 * 2**20, np.uint8)
     return ((index, request.histogram(Shard(*fields))) for index, request in requests)
 
 

@@ -20,8 +20,8 @@ from usagerank.runtime import shared_folder
 Block = Shard | CellTable
 Request = Callable[[Block, np.ndarray], np.ndarray]
 
-# Two features of 256 bins fit, whatever the number of users.
-MAX_BIN_COMBINATIONS = 65_536
+# Bounds a cell table whatever the number of users: two counts of 500 distinct values each fit.
+MAX_BIN_COMBINATIONS = 262_144
 
 # Below the lower size a task costs more to start than to run.
 MIN_PARTITION_ROWS = 8_000
@@ -37,7 +37,8 @@ UPDATES_PER_CHECKPOINT = 8
 class CellPasses:
     """For few features: Spark counts the users per combination of bins, once.
 
-    Users of one cell are alike to every tree, so this one histogram answers all requests.
+    Unless trees sample them, the users of a cell are alike to every tree, so this one histogram
+    answers all requests.
     """
 
     def __init__(self, cells: CellTable, models: Sequence[Sequence[Trees]]):
@@ -92,10 +93,11 @@ class ShardPasses:
 
 
 def open_passes(
-    rows: DataFrame, binning: Binning, models: Sequence[Sequence[Trees]]
+    rows: DataFrame, binning: Binning, models: Sequence[Sequence[Trees]], samples_users: bool
 ) -> CellPasses | ShardPasses:
     """Prepare the rows for boosting. ``models`` are lists of trees that grow between passes."""
-    if math.prod(len(cuts) + 1 for cuts in binning.cuts) <= MAX_BIN_COMBINATIONS:
+    combinations = math.prod(len(cuts) + 1 for cuts in binning.cuts)
+    if combinations <= MAX_BIN_COMBINATIONS and not samples_users:
         return CellPasses(count_cells(rows, binning), models)
     spark, users = rows.sparkSession, rows.count()
     shared_folder(spark)

@@ -57,10 +57,6 @@ class Shard(NamedTuple):
         """For each salt from :func:`draw_salts` and each row, a number below ``2**bits``."""
         return (np.multiply.outer(salts, self.key) >> np.uint64(64 - bits)).view(np.int64)
 
-    def sample(self, held_out: int, share: float, salt: np.uint64) -> np.ndarray:
-        """Whether each row is in a random sample of the users outside a fold."""
-        return (self.fold != held_out) & (self.uniform(salt, 32) < share * 2**32)
-
 
 class CellTable(NamedTuple):
     """The number of users for each combination of bins, label and fold."""
@@ -70,11 +66,6 @@ class CellTable(NamedTuple):
     fold: np.ndarray
     users: np.ndarray
 
-    def sample(self, held_out: int, share: float, salt: np.uint64) -> np.ndarray:
-        """How many of each cell's users are in a random sample of the users outside a fold."""
-        users = np.where(self.fold == held_out, 0, self.users)
-        return np.random.default_rng(salt).binomial(users, share) if share < 1 else users
-
 
 def draw_salts(seed: int, count: int) -> np.ndarray:
     """Odd 64-bit multipliers, each of which turns the rows' keys into a fresh random draw."""

@@ -126,6 +126,13 @@ class Frontier(NamedTuple):
                 np.add.at(sums[line, candidate], cells, amounts)
         return sums.reshape(len(statistics), -1)
 
+    def regroup(self, root_histogram: np.ndarray) -> np.ndarray:
+        """The histogram of a single tree on a single feature, from that of its root."""
+        each_bin = np.arange(self.width)
+        bins = np.tile(each_bin[:, np.newaxis], self.columns[0] + 1)
+        live, slots = self.locate(bins, each_bin, np.zeros_like(each_bin))
+        return self.histogram(bins, live, slots, root_histogram[:, live])
+
     def best_splits(self, cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
         """The arguments of :meth:`Growth.split`, from the filled cells of the whole histogram.
 

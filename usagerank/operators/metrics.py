@@ -59,3 +59,9 @@ def roc_curve(rows: DataFrame, groups: Sequence[str] = (), score: str = "score")
         F.try_divide(true_positives, "total_positives").alias("tpr"),
         F.try_divide(false_positives, "total_negatives").alias("fpr"),
     )
+
+
+def largest_gap(rows: DataFrame, groups: Sequence[str] = (), score: str = "score") -> DataFrame:
+    """``(groups, distance)``: the Kolmogorov-Smirnov distance between the two classes' scores."""
+    gap = F.abs(F.col("tpr") - F.col("fpr"))
+    return roc_curve(rows, groups, score).groupBy(*groups).agg(F.max(gap).alias("distance"))

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagerank.errors import InvalidInput
 from usagerank.operators.reshape import union_tagged
 from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.plans.features import PIVOTS, Layout, Logs, feature_matrix
@@ -79,6 +80,8 @@ class FeatureTable:
         The rows are committed first and the features second. A run that stops in between leaves
         the previous table readable, and the next run catches up.
         """
+        if any("load_day" not in log.columns for log in logs.values()):
+            raise InvalidInput("the logs have no load_day; load text files into a warehouse first")
         new_deliveries = self._store_new_deliveries(logs)
         merged = max(self.table.batches(), default=-1)
         pending = [batch for batch in self.history.table.batches() if batch > merged]

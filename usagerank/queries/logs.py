@@ -5,12 +5,13 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagerank.functions import packed_time
 from usagerank.operators.aggregates import present
 from usagerank.operators.reshape import union_all, union_tagged
+from usagerank.plans.telecom import own_day
 from usagerank.runtime import map_concurrently, new_run_folder
 from usagerank.sources.csv_files import read_csv, write_csv
 from usagerank.sources.inputs import Inputs
@@ -101,6 +102,25 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.withColumn("status", status.otherwise("lost"))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log, how many dated rows arrive how many days after their own day.
+
+    ``share_arrived`` is the share that is in by then, which tells how long to keep a day open.
+    """
+    delays = {
+        channel: log.select((F.col("load_day") - own_day(channel)).alias("delay_days"))
+        for channel, log in Inputs.from_tables(spark, data_dir).user_logs().items()
+    }
+    rows, whole_log = F.sum("row_count"), Window.partitionBy("channel")
+    share = rows.over(whole_log.orderBy("delay_days")) / rows.over(whole_log)
+    return (
+        present(union_tagged("channel", delays), "delay_days")
+        .groupBy("channel", "delay_days")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_arrived", share)
+    )
+
+
 def _count_flaws(table: DataFrame, channel: str) -> DataFrame:
     """Copies are counted first, so one pass finds the repeats and checks each distinct row once."""
     measures = {

@@ -55,3 +55,8 @@ SELECT uid, label, counts.* EXCLUDE (uid),
             ELSE if(wa_score_rows > 0, 'both', 'train') END AS status
 FROM (SELECT uid, {_ROW_COUNTS} FROM ({_SIGHTINGS}) WHERE uid IS NOT NULL GROUP BY uid) AS counts
 LEFT JOIN roster USING (uid)"""
+
+ROWS_BY_DELAY = f"""WITH {LOGS}
+SELECT DISTINCT channel, delay_days, count(*) OVER (PARTITION BY channel, delay_days) AS row_count,
+       cume_dist() OVER (PARTITION BY channel ORDER BY delay_days) AS share_arrived
+FROM (SELECT channel, load_day - own_day AS delay_days FROM activity WHERE own_day IS NOT NULL)"""

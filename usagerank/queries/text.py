@@ -7,12 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.plans.feature_job import run_feature_job
-from usagerank.plans.ingest import Warehouse, validate_roster
+from usagerank.plans.roster import validate_roster
 from usagerank.queries.matrices import matrix_cells
 from usagerank.runtime import new_run_folder
 from usagerank.sources.inputs import Inputs, TextDelivery
 from usagerank.sources.schemas import SIDES, TEXT_SCHEMAS
 from usagerank.sources.text import write_text_tables
+from usagerank.sources.warehouse import Warehouse
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagerank.learning.design import feature_cells, feature_name
 from usagerank.learning.stumps import best_stumps
 from usagerank.operators import folds, metrics
 from usagerank.operators.aggregates import Median, aggregate
+from usagerank.plans.features import users_of_both_sides
 from usagerank.plans.telecom import FINAL_MODEL, STACK
-from usagerank.queries.matrices import training_design
+from usagerank.queries.matrices import design_of, training_design
 from usagerank.sources.inputs import Inputs
 
 
@@ -37,6 +39,19 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(inputs.roster().join(medians, "uid", "left").fillna(0, ["score"]))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution among scoring users is from that among labelled users.
+
+    ``distance`` runs from 0 (the same) to 1 (no overlap), and is null if a side has no users. A
+    model should not be trusted with a feature that has moved far.
+    """
+    inputs = Inputs.from_tables(spark, data_dir)
+    users = users_of_both_sides(inputs.roster(), inputs.scoring_roster())
+    design = design_of(users.withColumn("label", (F.col("side") == "score").cast("int")), inputs)
+    cells = feature_cells(design.rows, "label")
+    return design.for_every_feature(metrics.largest_gap(cells, ["feature"], "value"))
+
+
 def booster_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's best single split under the final model's rules; nulls if it allows none."""
     design = training_design(spark, data_dir, with_folds=False)

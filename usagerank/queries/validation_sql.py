@@ -19,6 +19,16 @@ SELECT DISTINCT threshold,
        false_positives / nullif(sum(1 - label) OVER (), 0) AS fpr
 FROM scores WINDOW downwards AS (ORDER BY threshold DESC)"""
 
+DISTANCE_BETWEEN_SIDES = f"""WITH {MATRICES},
+gaps AS (
+    SELECT feature, sum(train) OVER upwards / nullif(sum(train) OVER whole, 0)
+                    - sum(1 - train) OVER upwards / nullif(sum(1 - train) OVER whole, 0) AS gap
+    FROM (SELECT *, (side = 'train')::INTEGER AS train FROM matrix)
+    WINDOW upwards AS (PARTITION BY feature ORDER BY round(coalesce(value, 0), 6)),
+           whole AS (PARTITION BY feature)
+)
+SELECT feature, max(abs(gap)) AS distance FROM layout LEFT JOIN gaps USING (feature) GROUP BY ALL"""
+
 BEST_SPLITS = f"""WITH {MATRICES},
 sides AS (
     SELECT DISTINCT feature, value AS threshold, count(*) OVER upwards AS left_users,

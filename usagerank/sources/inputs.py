@@ -1,4 +1,4 @@
-"""The seven inputs, from typed tables or from a text delivery, and pooling a log's two sides."""
+"""The seven inputs, from any kind of source, and pooling the two sides of a log."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from usagerank.sources.schemas import (
     require_schema,
 )
 from usagerank.sources.tables import store, table_path, write_table
+from usagerank.sources.warehouse import Warehouse
 
 
 class Inputs:
@@ -96,14 +97,16 @@ class TextDelivery:
         return Inputs(lambda table: staged[table].accepted())
 
 
-Source = str | TextDelivery
-"""A folder of ``TABLE.parquet`` tables, or a text delivery."""
+Source = str | TextDelivery | Warehouse
+"""A folder of ``TABLE.parquet`` tables, one text delivery, or all deliveries loaded so far."""
 
 
 def open_inputs(
     spark: SparkSession, source: Source, output_folder: str, tables: Iterable[str] = TABLE_SCHEMAS
 ) -> Inputs:
     """Check typed tables, or parse text files and put their quarantine into ``output_folder``."""
+    if isinstance(source, Warehouse):
+        return Inputs(source.read)
     if isinstance(source, TextDelivery):
         return source.load(spark, tables, table_path(output_folder, "quarantine"))
     return Inputs.from_checked_tables(spark, source, tables)

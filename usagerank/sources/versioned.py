@@ -79,6 +79,10 @@ class AppendTable(_BatchFolders):
         """The rows of the given batches, by default of all."""
         return self._read(self.batches() if batches is None else batches).drop(_BATCH)
 
+    def read_numbered(self, name: str) -> DataFrame:
+        """All rows, with the number of their batch in a column of this name."""
+        return self._read(self.batches()).withColumnRenamed(_BATCH, name)
+
 
 class KeyedTable(_BatchFolders):
     """A table with one row per key, in which a later batch replaces the rows of its keys.

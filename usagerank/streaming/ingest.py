@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.operators.reshape import union_all, union_tagged
-from usagerank.plans.ingest import Warehouse, blank_lines
 from usagerank.runtime import run_concurrently
 from usagerank.sources import text
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import TEXT_SCHEMAS
 from usagerank.sources.versioned import AppendTable
+from usagerank.sources.warehouse import Warehouse, blank_lines
 from usagerank.streaming.job import StreamJob
 
 
