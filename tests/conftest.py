@@ -21,8 +21,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            # The tests run thousands of tiny jobs, which these two make cheaper to start.
-            "spark.sql.codegen.cache.maxEntries": "1000",
+            # The tests run thousands of tiny jobs, and this makes the Python ones start faster.
             "spark.python.unix.domain.socket.enabled": "true",
         }
     )

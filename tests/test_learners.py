@@ -123,7 +123,12 @@ def test_feature_sampling_and_feature_sets_limit_the_splits(sample):
     assert list(np.flatnonzero(subset.importance())) == [1, 3]
 
 
-def test_a_forest_equals_brute_force_on_its_bootstrap_samples(sample):
+@pytest.mark.parametrize("small_jobs", [False, True])
+def test_a_forest_equals_brute_force_on_its_bootstrap_samples(sample, monkeypatch, small_jobs):
+    if small_jobs:
+        monkeypatch.setattr(forest, "PAIRS_PER_GROUP", 1)
+        monkeypatch.setattr(forest, "NODES_PER_TASK", 4)
+        monkeypatch.setattr(forest, "MAX_TREE_SHARES", 2)
     rows = sample.rows.withColumn("features", F.array("first"))
     settings = RandomForest(trees=7, max_depth=3, min_leaf_rows=30, seed=5, max_bins=None)
     keys = np.array([key for _, key in sorted(rows_of(rows.select("uid", F.xxhash64("uid"))))])

@@ -36,13 +36,21 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, "\t")).when(covers_line, fields)
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field from :func:`split_fields`: unquoted, and null if it is missing."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    missing = field.isin(*MISSING_VALUES, *(f'"{value}"' for value in MISSING_VALUES))
-    return F.when(missing, None).when(field.startswith('"'), inner).otherwise(field)
+def field_text(fields: str, index: int) -> Column:
+    """One field of a column made by :func:`split_fields`: unquoted, and null if it is missing."""
+    field = f"get({fields}, {index})"
+    missing = ", ".join(f"'{value}', '\"{value}\"'" for value in MISSING_VALUES)
+    return F.expr(
+        f"""CASE WHEN {field} IN ({missing}) THEN NULL
+                 WHEN NOT startswith({field}, '"') THEN {field}
+                 ELSE replace(substr({field}, 2, length({field}) - 2), '""', '"') END"""
+    )
 
 
-def parse_integer(text: Column, integer_type: DataType) -> Column:
-    """ASCII digits with an optional minus and trailing ``.0``; null if not, or if too large."""
-    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(integer_type))
+def parse_integer(text: str, integer_type: DataType) -> Column:
+    """A text column's ASCII digits, with an optional minus and trailing ``.0``.
+
+    Anything else gives null, as does a number too large for the type.
+    """
+    number = f"try_cast(substring_index({text}, '.', 1) AS {integer_type.simpleString()})"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN {number} END")

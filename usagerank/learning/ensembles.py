@@ -14,15 +14,11 @@ from pyspark.sql import functions as F
 from usagerank.learning.base import Fitted
 from usagerank.learning.shards import Binning
 from usagerank.learning.trees import Trees, sigmoid
+from usagerank.runtime import map_concurrently
 from usagerank.sources import files
 from usagerank.sources.tables import write_table
 
-_NODE_TYPES = {
-    "feature": pa.int32(),
-    "last_bin": pa.int32(),
-    "left": pa.int32(),
-    "value": pa.float64(),
-}
+_INDEX_FIELDS = ("feature", "last_bin", "left")
 
 
 class Ensemble(NamedTuple):
@@ -81,44 +77,44 @@ class TreeModels(Fitted):
         return (gains / (gains.sum() or 1)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write ``models.json``, and the Parquet table ``trees`` with a row per group of trees."""
-        groups = [trees for model in self.models for trees in model.groups]
-        table = {
-            "group": pa.array(range(len(groups)), pa.int32()),
-            "size": pa.array([trees.size for trees in groups], pa.int32()),
-            "depth": pa.array([trees.depth for trees in groups], pa.int32()),
-            **{
-                name: pa.array([getattr(trees, name) for trees in groups], pa.list_(node_type))
-                for name, node_type in _NODE_TYPES.items()
-            },
-        }
-        write_table(spark.createDataFrame(pa.table(table)), files.join(folder, "trees"))
+        """Write ``models.json``, and for each model a Parquet table of its trees."""
+
+        def save_trees(number: int) -> None:
+            table = spark.createDataFrame(_to_table(self.models[number].groups))
+            write_table(table, files.join(folder, f"trees_{number}"))
+
+        map_concurrently(spark, save_trees, range(len(self.models)))
         description = {
             "held_out": self.held_out,
             "cuts": [cuts.tolist() for cuts in self.binning.cuts],
-            "models": [{**model._asdict(), "groups": len(model.groups)} for model in self.models],
+            "models": [{"base_log_odds": m.base_log_odds, "gains": m.gains} for m in self.models],
         }
         files.write_json(spark, files.join(folder, "models.json"), description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModels:
         description = files.read_json(spark, files.join(folder, "models.json"))
-        binning = Binning(description["cuts"])
-        table = spark.read.parquet(files.join(folder, "trees")).toArrow().sort_by("group")
-        compact = (np.min_scalar_type(len(binning.cuts)), binning.bin_type, np.int32, np.float64)
-        groups = (
-            Trees(
-                table["size"][row].as_py(),
-                table["depth"][row].as_py(),
-                *(
-                    table[name][row].values.to_numpy().astype(node_type)
-                    for name, node_type in zip(_NODE_TYPES, compact)
-                ),
-            )
-            for row in range(len(table))
-        )
-        models = [
-            Ensemble(**{**model, "groups": [next(groups) for _ in range(model["groups"])]})
-            for model in description["models"]
-        ]
-        return cls(tuple(description["held_out"]), binning, models)
+
+        def load_model(number: int) -> Ensemble:
+            table = spark.read.parquet(files.join(folder, f"trees_{number}")).toArrow()
+            return Ensemble(_from_table(table), **description["models"][number])
+
+        models = map_concurrently(spark, load_model, range(len(description["models"])))
+        return cls(tuple(description["held_out"]), Binning(description["cuts"]), models)
+
+
+def _to_table(groups: Sequence[Trees]) -> pa.Table:
+    """One row per group of trees, with an array for each field of its nodes."""
+    types = {
+        "size": pa.int32(),
+        "depth": pa.int32(),
+        **dict.fromkeys(_INDEX_FIELDS, pa.list_(pa.int32())),
+        "value": pa.list_(pa.from_numpy_dtype(groups[0].value.dtype if groups else float)),
+    }
+    fields = {name: pa.array([getattr(g, name) for g in groups], types[name]) for name in types}
+    return pa.table({"group": pa.array(range(len(groups)), pa.int32()), **fields})
+
+
+def _from_table(table: pa.Table) -> list[Trees]:
+    rows = table.sort_by("group").select(Trees._fields).to_pandas().itertuples(index=False)
+    return [Trees(*row).compact(row.value.dtype) for row in rows]

@@ -25,7 +25,6 @@ from usagerank.learning.trees import Frontier, Growth, SplitRule
 # Deep forests have large histograms, and each partition sends its own. Partitions are therefore
 # few and large, and most of the parallelism comes from sharing out the trees.
 PARTITION_ROWS = 2_000_000
-MAX_TREE_SHARES = 64
 
 # A level's tasks are long. The remaining cores let a booster's many short jobs run meanwhile.
 CORE_SHARE = 0.75
@@ -34,6 +33,9 @@ CORE_SHARE = 0.75
 NODES_PER_TASK = 65_536
 PAIRS_PER_GROUP = 131_072
 
+# Bounds the splits that one job collects. Trees beyond these shares wait for a later job.
+MAX_TREE_SHARES = 64
+
 # A bootstrap sample holds each row a Poisson(1) number of times. Looking a uniform number of
 # this many bits up in the distribution's quantiles makes that draw.
 _DRAW_BITS = 12
@@ -64,7 +66,7 @@ class RandomForest(Learner):
     max_depth: int = 10
     min_leaf_rows: int = 1
     seed: int = 0
-    max_bins: int = 32
+    max_bins: int | None = 32
 
     def fit(self, rows: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> TreeModels:
         users = rows.count()
@@ -76,10 +78,11 @@ class RandomForest(Learner):
         columns = np.arange(len(binning.cuts))
         tried = math.isqrt(len(columns))
         salts = draw_salts(self.seed, self.trees)
+        groups = np.array_split(salts, math.ceil(self.trees / group_size))
         forests = [
             [
-                _BaggedGrowth(fold, part, rule, binning, columns, tried, (self.seed, index))
-                for index, part in enumerate(np.array_split(salts, -(-self.trees // group_size)))
+                _BaggedGrowth(fold, group, rule, binning, columns, tried, (self.seed, index))
+                for index, group in enumerate(groups)
             ]
             for fold in held_out
         ]
@@ -95,7 +98,11 @@ class RandomForest(Learner):
             shards.unpersist()
 
         models = [
-            Ensemble([g.trees for g in forest], None, sum(g.gains for g in forest).tolist())
+            Ensemble(
+                groups=[group.trees.compact(np.float32) for group in forest],
+                base_log_odds=None,
+                gains=sum(group.gains for group in forest).tolist(),
+            )
             for forest in forests
         ]
         return TreeModels(tuple(held_out), binning, models)
@@ -148,21 +155,24 @@ class _Request(NamedTuple):
 
 
 def _grow_one_level(shards: RDD, groups: Sequence[_BaggedGrowth]) -> None:
-    cores = math.ceil(CORE_SHARE * shards.context.defaultParallelism)
-    frontiers = [group.frontier() for group in groups]
-    requests = [
-        (index, _Request(frontier, group.held_out, group.salts))
-        for index, (frontier, group) in enumerate(zip(frontiers, groups))
-    ]
+    """Run one job, for as many of the groups as fit into it."""
+    requests, open_nodes = [], 0
+    for index, group in enumerate(groups):
+        frontier = group.frontier()
+        requests.append((index, _Request(frontier, group.held_out, group.salts)))
+        open_nodes += len(frontier.nodes)
+        if open_nodes >= MAX_TREE_SHARES * NODES_PER_TASK:
+            break
 
-    for_memory = math.ceil(sum(len(frontier.nodes) for frontier in frontiers) / NODES_PER_TASK)
+    cores = math.ceil(CORE_SHARE * shards.context.defaultParallelism)
+    for_memory = math.ceil(open_nodes / NODES_PER_TASK)
     for_speed = min(MAX_TREE_SHARES, math.ceil(cores / shards.getNumPartitions()))
-    shares = min(len(groups), max(for_memory, for_speed))
+    shares = min(len(requests), max(for_memory, for_speed))
     histograms = shards.context.union(
         [shards.flatMap(partial(_histograms, requests[n::shares])) for n in range(shares)]
     )
-    summed = histograms.reduceByKey(_add, min(len(groups), max(for_memory, cores)))
-    without_trees = [frontier._replace(trees=None) for frontier in frontiers]
+    summed = histograms.reduceByKey(_add, min(len(requests), max(for_memory, cores)))
+    without_trees = [request.frontier._replace(trees=None) for _, request in requests]
     for index, splits in summed.map(partial(_choose_splits, without_trees)).collect():
         groups[index].split(*splits)
 

@@ -55,6 +55,12 @@ class Trees(NamedTuple):
             result[start : start + step] = np.bincount(rows, values)
         return result
 
+    def compact(self, value_type: np.dtype | type) -> Trees:
+        """The same trees in the smallest types. Every task that scores holds a whole model."""
+        indexes = (self.feature, self.last_bin, self.left)
+        narrow = (nodes.astype(np.min_scalar_type(nodes.max())) for nodes in indexes)
+        return Trees(self.size, self.depth, *narrow, self.value.astype(value_type))
+
 
 class SplitRule(NamedTuple):
     """When a node may be split, how splits compare and what a leaf is worth."""

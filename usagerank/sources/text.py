@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,15 +56,15 @@ def parse_lines(lines: DataFrame, schema: StructType) -> ParsedLines:
     Fields are never trimmed, and missing trailing fields are null.
     """
     line, fields = F.col("line"), F.col("_fields")
-    texts = {name: delimited.field_text(F.get(fields, n)) for n, name in enumerate(schema.names)}
+    texts = {name: delimited.field_text("_fields", n) for n, name in enumerate(schema.names)}
     types = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
-    integers = {f"_{name}": delimited.parse_integer(F.col(name), types[name]) for name in types}
-    unparsed = (F.isnotnull(name) & F.isnull(f"_{name}") for name in types)
+    integers = {f"_{name}": delimited.parse_integer(name, types[name]) for name in types}
+    unparsed = " OR ".join(f"({name} IS NOT NULL AND _{name} IS NULL)" for name in types)
     outcome = (
         F.when(is_blank(line), BLANK)
         .when(fields.isNull(), BAD_QUOTE)
         .when(F.size(fields) > len(schema), EXTRA_FIELDS)
-        .when(reduce(operator.or_, unparsed, F.lit(False)), BAD_INTEGER)
+        .when(F.expr(unparsed or "false"), BAD_INTEGER)
         .otherwise(ACCEPTED)
     )
     values = (F.col(f"_{name}" if name in types else name).alias(name) for name in schema.names)
