@@ -101,6 +101,14 @@ def failing_once(owner: type, method: str, afterwards: bool = False) -> Iterator
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle outputs and cached blocks, as the loss of every executor would."""
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force import boosted_probabilities, log_loss, pairwise_auc, tree_values
-from tests.support import rows_of, session_settings
+from tests.support import lose_executor_data, rows_of, session_settings
 from usagerank.learning import forest, passes, shards, trees
 from usagerank.learning.base import fit_all
 from usagerank.learning.boosting import Boosting
@@ -173,20 +173,26 @@ def test_models_do_not_depend_on_how_the_rows_are_spread(spark, sample, monkeypa
     assert found == pytest.approx(expected, rel=1e-9)
 
 
-def test_boosting_survives_the_loss_of_its_cached_rows(sample, monkeypatch):
-    total = passes.ShardPasses.total
+@pytest.mark.parametrize(
+    ("learner", "owner", "step"),
+    [
+        (SAMPLED, passes.ShardPasses, "total"),
+        (RandomForest(trees=5, max_depth=3), forest, "_grow_one_level"),
+    ],
+    ids=["boosting", "forest"],
+)
+def test_a_fit_survives_losing_its_executors(spark, sample, monkeypatch, learner, owner, step):
+    expected = probabilities(learner.fit(sample.rows).score(sample.rows))
+    take_step = getattr(owner, step)
 
-    def total_after_a_loss(self, requests):
-        if self.passes % 5 == 4:
-            self.state.unpersist(blocking=True)
-        return total(self, requests)
+    def step_after_a_loss(*arguments):
+        lose_executor_data(spark)
+        return take_step(*arguments)
 
-    monkeypatch.setattr(passes.ShardPasses, "total", total_after_a_loss)
-    monkeypatch.setattr(passes, "MAX_BIN_COMBINATIONS", 0)
-    monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 4)
+    monkeypatch.setattr(owner, step, step_after_a_loss)
+    monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 3)
     monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
-    expected = boosted_probabilities(sample.x, sample.y, sample.fold >= 0, SECOND_ORDER)[-1]
-    found = probabilities(SECOND_ORDER.fit(sample.rows).score(sample.rows))
+    found = probabilities(learner.fit(sample.rows).score(sample.rows))
     assert found == pytest.approx(expected, rel=1e-9)
 
 
