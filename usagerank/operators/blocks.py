@@ -23,6 +23,7 @@ from usagerank.operators.aggregates import (
     present,
 )
 from usagerank.operators.reshape import column
+from usagerank.operators.sketches import estimate_distinct, estimate_median
 from usagerank.operators.skew import HeavyKeys
 from usagerank.runtime import run_concurrently
 
@@ -58,6 +59,8 @@ class Cardinality(Block):
     """Distinct values, null being one, and optionally the number of non-null values."""
 
     with_count: bool = True
+    estimate: bool = False
+    """Take the distinct count from a sketch."""
 
     def features(self, categories: Categories) -> list[str]:
         suffixes = ["unique_count", "count"] if self.with_count else ["unique_count"]
@@ -66,7 +69,9 @@ class Cardinality(Block):
     def measures(self, categories: Categories) -> list[Measure]:
         distinct, *counts = self.features(categories)
         return [
-            DistinctCount(distinct, self.column),
+            Mergeable(distinct, estimate_distinct(column(self.column)))
+            if self.estimate
+            else DistinctCount(distinct, self.column),
             *(Mergeable(name, F.count(column(self.column))) for name in counts),
         ]
 
@@ -111,13 +116,17 @@ class Pivot(Block):
         """Set null cells to 0 in rows that were computed before their category was known."""
         cells = {name: column(name) for name in self.features(categories)}
         zero = F.when(F.coalesce(*cells.values(), F.lit(None)).isNotNull(), 0)
-        return wide.withColumns({name: F.coalesce(cell, zero) for name, cell in cells.items()})
+        filled = {name: F.coalesce(cell, "_zero") for name, cell in cells.items()}
+        return wide.withColumn("_zero", zero).withColumns(filled).drop("_zero")
 
 
 @dataclass(frozen=True)
 class Summary(Block):
     """Six statistics of the non-null values, all null without any. ``std`` is the sample form."""
 
+    estimate: bool = False
+    """Take the median from a sketch."""
+
     def inputs(self) -> dict[str, bool]:
         return {self.column: True}
 
@@ -125,12 +134,13 @@ class Summary(Block):
         return [f"{self.name}_{statistic}" for statistic in STATISTICS]
 
     def measures(self, categories: Categories) -> list[Measure]:
-        built_in = {"std": F.stddev_samp, "max": F.max, "min": F.min, "mean": F.avg, "sum": F.sum}
-        values = column(self.column)
+        mergeable = {"std": F.stddev_samp, "max": F.max, "min": F.min, "mean": F.avg, "sum": F.sum}
+        if self.estimate:
+            mergeable["median"] = estimate_median
         return [
-            Median(name, self.column)
-            if statistic == "median"
-            else Mergeable(name, built_in[statistic](values))
+            Mergeable(name, mergeable[statistic](column(self.column)))
+            if statistic in mergeable
+            else Median(name, self.column)
             for name, statistic in zip(self.features(categories), STATISTICS)
         ]
 
