@@ -9,7 +9,7 @@ from usagerank.queries import streams_sql
 from usagerank.queries.shared_sql import LOGS
 from usagerank.sources.inputs import Inputs
 from usagerank.streaming.activity import DailyActivityStream
-from usagerank.streaming.features import MessagePivotStream, TopSiteStream
+from usagerank.streaming.features import CallFeatureStream, MessagePivotStream, TopSiteStream
 from usagerank.streaming.job import open_inbox
 from usagerank.streaming.replay import replay
 from usagerank.streaming.scoring import ScoringRosterStream, ScoringStream
@@ -50,6 +50,13 @@ def test_other_cuts_and_empty_deliveries_change_nothing(spark, worked_dir, tmp_p
     assert len(job.counts.batches()) == 5
 
 
+def test_snapshots_keep_one_total_for_the_null_partner(spark, mixed_dir, tmp_path):
+    stored = Inputs.from_tables(spark, mixed_dir)
+    job = CallFeatureStream(spark, str(tmp_path), stored.roster())
+    job.totals.snapshot_every = job.users.snapshot_every = 1
+    assert_matches_sql(replay(job, stored), streams_sql.CALL_FEATURES, mixed_dir)
+
+
 def test_rows_that_are_set_aside_are_kept_whole(spark, worked_dir, tmp_path):
     job = DailyActivityStream(spark, str(tmp_path))
     replay(job, Inputs.from_tables(spark, worked_dir), deliveries=1)

@@ -21,6 +21,7 @@ MAX_CONCURRENT_JOBS = 10
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature matrix alone fills the default cache, so every batch would compile it again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression slows the building of wide plans.

@@ -107,8 +107,8 @@ class KeyedTable(_BatchFolders):
             raise ValueError(f"batch {batch} comes before batch {live[-1]} of {self.folder}")
         compact = len(live) >= self.snapshot_every
         if compact:
-            unchanged = self.read().join(changes, self.keys, "left_anti")
-            changes = changes.unionByName(unchanged, allowMissingColumns=True)
+            numbered = changes.withColumn(_BATCH, F.lit(batch))
+            changes = self.newest(numbered.unionByName(self._read(live), allowMissingColumns=True))
         self._write(changes, batch, snapshot=compact or not live, notes=notes)
 
     def read(self) -> DataFrame:
