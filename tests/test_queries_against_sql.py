@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql, session_settings
-from usagerank.operators.skew import HEAVY_ROWS_SETTING
+from usagerank.operators import skew
 from usagerank.queries import (
     baselines,
     baselines_sql,
@@ -90,15 +90,17 @@ def test_on_supplied_and_awkward_rows(spark, mixed_dir, query):
     [
         blocks.usage_summary,
         blocks.entity_features_from_spec,
-        matrices.logs_to_matrices,
+        matrices.refresh_feature_table,
         text.text_files_to_matrices,
         profiles.partner_profile,
         profiles.site_profile,
+        baselines.rate_model_oof,
         streams.stream_top_site,
     ],
 )
-def test_with_many_heavy_keys(spark, mixed_dir, query):
-    with session_settings(spark, {HEAVY_ROWS_SETTING: 20}):
+def test_with_many_heavy_keys_and_large_lookup_tables(spark, mixed_dir, monkeypatch, query):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {skew.HEAVY_ROWS_SETTING: 20}):
         assert_matches_sql(query(spark, mixed_dir), SQL_OF[query], mixed_dir)
 
 

@@ -14,8 +14,6 @@ from usagerank.runtime import materialize
 from usagerank.sources import files
 from usagerank.sources.tables import write_table
 
-MAX_BROADCAST_BUCKETS = 200_000
-
 
 @dataclass(frozen=True)
 class RateModel(Learner):
@@ -58,10 +56,7 @@ class RateTables(Fitted):
 
     def score_each(self, rows: DataFrame, output: str) -> DataFrame:
         bucketed = rows.withColumn("_bucket", self.settings.bucket())
-        if self.buckets <= MAX_BROADCAST_BUCKETS:
-            joined = bucketed.join(F.broadcast(self.table), "_bucket", "left")
-        else:
-            joined = lookup_join(bucketed, self.table, ["_bucket"])
+        joined = lookup_join(bucketed, self.table, ["_bucket"], table_size=self.buckets)
         rates = (
             F.coalesce(F.col("_rates")[index], F.lit(overall))
             for index, overall in enumerate(self.overall)

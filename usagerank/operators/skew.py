@@ -13,6 +13,7 @@ from usagerank.operators.reshape import quoted
 HEAVY_ROWS_SETTING = "spark.usagerank.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 MAX_HEAVY_KEYS = 50_000
+MAX_BROADCAST_ROWS = 200_000
 
 # A key at the limit is expected this often in the probe and is flagged from half as often. The
 # chance to miss it is below 1e-5, and below 1e-23 for a key of twice the size.
@@ -63,13 +64,16 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     heavy: HeavyKeys | None = None,
+    table_size: int | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` with at most one row per key.
 
-    Rows of heavy keys are not shuffled. They meet a broadcast of their own table rows, of which
-    there are at most ``MAX_HEAVY_KEYS``. All other rows take an ordinary join. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A table whose counted ``table_size`` is small enough is broadcast. Otherwise only the table
+    rows of the heavy keys are, of which there are at most ``MAX_HEAVY_KEYS``, and all other keys
+    take an ordinary join. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
+    if table_size is not None and table_size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the join keys {list(keys)} need the same types on both sides")
     heavy = heavy or HeavyKeys.find(rows, keys)

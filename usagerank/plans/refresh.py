@@ -33,35 +33,27 @@ class LogHistory:
         """Store the rows of all three logs, told apart by ``channel``, as one batch."""
         self.table.append(rows, batch, ["channel"], notes)
 
-    def logs(self, batches: Sequence[int] | None = None) -> Logs:
-        rows = self.table.read(batches)
-        return {
-            channel: rows.where(F.col("channel") == channel).select(*schema.names)
-            for channel, schema in LOG_SCHEMAS.items()
-        }
+    def logs(self, batches: Sequence[int]) -> Logs:
+        return _by_channel(self.table.read(batches))
 
     def matrix_of_changed_users(self, batches: Sequence[int], layout: Layout) -> DataFrame:
         """The features of the users who have a row in ``batches``, over their whole history.
 
         Before them stand ``uid``, ``rows_seen``, ``usage_rows`` and ``last_load_day``.
         """
-        rows = self.table.read()
-        activity = rows.groupBy("uid").agg(
+        history = self.table.read()
+        changed, heavy = run_concurrently(
+            self.spark,
+            lambda: materialize(self.table.read(batches).select("uid").distinct()),
+            lambda: HeavyKeys.find(history, ["uid"]),
+        )
+        rows = lookup_join(history, changed, ["uid"], "left_semi", heavy, changed.count())
+        users = rows.groupBy("uid").agg(
             F.count("*").alias("rows_seen"),
             F.count_if(F.col("channel") == "wa").alias("usage_rows"),
             F.max("load_day").alias("last_load_day"),
         )
-        arrivals = self.table.read(batches).select("uid").distinct()
-        changed, heavy = run_concurrently(
-            self.spark,
-            lambda: materialize(activity.join(arrivals, "uid")),
-            lambda: HeavyKeys.find(rows, ["uid"]),
-        )
-        logs = {
-            channel: lookup_join(log, changed.select("uid"), ["uid"], "left_semi", heavy)
-            for channel, log in self.logs().items()
-        }
-        return feature_matrix(changed, logs, layout, heavy)
+        return feature_matrix(users, _by_channel(rows), layout, heavy)
 
 
 class FeatureTable:
@@ -119,3 +111,10 @@ class FeatureTable:
         if names or batch == 0:
             self.history.append(rows, batch, notes=names)
         return names
+
+
+def _by_channel(rows: DataFrame) -> Logs:
+    return {
+        channel: rows.where(F.col("channel") == channel).select(*schema.names)
+        for channel, schema in LOG_SCHEMAS.items()
+    }

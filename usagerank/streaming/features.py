@@ -45,8 +45,8 @@ class PartnerTotalsStream(StreamJob):
             return
         versions = self.totals.read_versions()
         changed = versions.where(F.col("changed_in") == batch).select("uid").distinct()
-        totals = self.totals.newest(lookup_join(versions, changed, ["uid"], "left_semi"))
-        self.users.upsert(self.roll_up(totals), batch)
+        own = lookup_join(versions, changed, ["uid"], "left_semi", table_size=changed.count())
+        self.users.upsert(self.roll_up(self.totals.newest(own)), batch)
 
     def result(self) -> DataFrame:
         return self.users.read()
