@@ -11,8 +11,8 @@ from tests.sample_tables import awkward_lines
 from tests.support import assert_same_rows
 from usagerank.functions.delimited import MISSING_VALUES
 from usagerank.operators.reshape import small_table
-from usagerank.plans.roster import validate_roster
 from usagerank.sources.inputs import TextDelivery
+from usagerank.sources.roster import validate_roster
 from usagerank.sources.schemas import ROSTER, TEXT_SCHEMAS, VOICE, WA
 from usagerank.sources.text import parse_lines, read_all_lines
 from usagerank.sources.warehouse import Warehouse
@@ -69,13 +69,19 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_a_delivery_with_its_own_file_names(spark, tmp_path):
     (tmp_path / "labels.tsv").write_bytes(b"u1\t1\r\n\nu\r2\t0.0\nu3\tyes\nu4")
-    quarantine = str(tmp_path / "quarantine")
+    quarantine = f"{tmp_path}/out/quarantine.parquet"
     delivery = TextDelivery(str(tmp_path), {"roster": "labels.tsv"})
-    roster = delivery.load(spark, ["roster"], quarantine).roster()
+    roster = delivery.load(spark, ["roster"], f"{tmp_path}/out").roster()
     assert_same_rows(roster, [("u1", 1), ("u\r2", 0), ("u4", None)])
     assert_same_rows(spark.read.parquet(quarantine), [("labels.tsv", "u3\tyes", "bad_integer")])
 
 
+def test_a_delivery_can_clean_its_roster(spark, tmp_path):
+    (tmp_path / "roster.txt").write_text("u1\t1\nu2\t0\nu2\t1\nu3\t7\n")
+    delivery = TextDelivery(str(tmp_path), clean_roster=True)
+    assert_same_rows(delivery.load(spark, ["roster"], f"{tmp_path}/out").roster(), [("u1", 1)])
+
+
 def test_a_warehouse_takes_each_delivery_once(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "roster.txt").write_text('u1\t1\nu1\t1\n\n"u2\t0\n')

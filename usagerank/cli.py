@@ -137,6 +137,11 @@ def _parser() -> ArgumentParser:
         metavar="TABLE=NAME",
         help="a text file that has another name; implies --text",
     )
+    source.add_argument(
+        "--clean-roster",
+        action="store_true",
+        help="set repeated and badly labelled users aside; implies --text",
+    )
     result = ArgumentParser(add_help=False)
     result.add_argument("--single-file", action="store_true", help="write the result as one part")
 
@@ -161,8 +166,8 @@ def _parser() -> ArgumentParser:
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.warehouse:
         return Warehouse(spark, options.input)
-    if options.text or options.file:
-        return TextDelivery(options.input, dict(options.file))
+    if options.text or options.file or options.clean_roster:
+        return TextDelivery(options.input, dict(options.file), options.clean_roster)
     return options.input
 
 

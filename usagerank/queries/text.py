@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.plans.feature_job import run_feature_job
-from usagerank.plans.roster import validate_roster
 from usagerank.queries.matrices import matrix_cells
 from usagerank.runtime import new_run_folder
 from usagerank.sources.inputs import Inputs, TextDelivery
+from usagerank.sources.roster import validate_roster
 from usagerank.sources.schemas import SIDES, TEXT_SCHEMAS
 from usagerank.sources.text import write_text_tables
 from usagerank.sources.warehouse import Warehouse
@@ -69,7 +69,7 @@ def _restore_files(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
 
 def _read_files(spark: SparkSession, data_dir: str, tables: list[str]) -> Inputs:
     delivery = _restore_files(spark, data_dir, tables)
-    return delivery.load(spark, tables, quarantine=new_run_folder(spark, "quarantine"))
+    return delivery.load(spark, tables, new_run_folder(spark, "rejected-lines"))
 
 
 def _read_log(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from usagerank.operators.reshape import union_all, union_tagged
 from usagerank.runtime import map_concurrently, new_run_folder
 from usagerank.sources import text
+from usagerank.sources.roster import fit_users, validate_roster
 from usagerank.sources.schemas import (
     CHANNELS,
     SIDES,
@@ -78,9 +79,11 @@ class TextDelivery:
 
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    clean_roster: bool = False
+    """Set repeated and badly labelled users aside. Otherwise training refuses such a roster."""
 
-    def load(self, spark: SparkSession, tables: Iterable[str], quarantine: str) -> Inputs:
-        """The accepted lines. The rejected ones replace the Parquet table ``quarantine``.
+    def load(self, spark: SparkSession, tables: Iterable[str], output_folder: str) -> Inputs:
+        """The accepted lines. The rejected ones replace ``quarantine`` in the output folder.
 
         Each file is parsed once, into Parquet in the shared folder, so that later passes read only
         the columns they need.
@@ -93,8 +96,12 @@ class TextDelivery:
             return table, replace(parsed, rows=store(parsed.rows, table_path(staging, table)))
 
         staged = dict(map_concurrently(spark, stage, tables))
-        write_table(union_all(lines.rejected() for lines in staged.values()), quarantine)
-        return Inputs(lambda table: staged[table].accepted())
+        rejected = union_all(lines.rejected() for lines in staged.values())
+        write_table(rejected, table_path(output_folder, "quarantine"))
+        accepted = {table: lines.accepted() for table, lines in staged.items()}
+        if self.clean_roster and "roster" in accepted:
+            accepted["roster"] = fit_users(validate_roster(accepted["roster"], output_folder))
+        return Inputs(lambda table: accepted[table])
 
 
 Source = str | TextDelivery | Warehouse
@@ -108,5 +115,5 @@ def open_inputs(
     if isinstance(source, Warehouse):
         return Inputs(source.read)
     if isinstance(source, TextDelivery):
-        return source.load(spark, tables, table_path(output_folder, "quarantine"))
+        return source.load(spark, tables, output_folder)
     return Inputs.from_checked_tables(spark, source, tables)
