@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need NumPy and PyArrow but not this package.
+# Task code travels with each job, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,8 +23,8 @@ Request = Callable[[Block, np.ndarray], np.ndarray]
 # Bounds a cell table whatever the number of users: two counts of 500 distinct values each fit.
 MAX_BIN_COMBINATIONS = 262_144
 
-# Below the lower size a task costs more to start than to run.
-MIN_PARTITION_ROWS = 8_000
+# With fewer pairs of a row and a model, a task costs more to start than to run.
+MIN_PARTITION_WORK = 40_000
 MAX_PARTITION_ROWS = 1_000_000
 
 # No task, and not the application either, adds up more partial sums than this.
@@ -101,7 +101,8 @@ def open_passes(
         return CellPasses(count_cells(rows, binning), models)
     spark, users = rows.sparkSession, rows.count()
     shared_folder(spark)
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(users / MIN_PARTITION_ROWS))
+    worthwhile = math.ceil(users * len(models) / MIN_PARTITION_WORK)
+    busy = min(spark.sparkContext.defaultParallelism, worthwhile)
     partitions = max(2, busy, math.ceil(users / MAX_PARTITION_ROWS))
     return ShardPasses(pack_shards(rows, binning, partitions), models)
 

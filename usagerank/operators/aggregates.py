@@ -61,6 +61,11 @@ def present(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
+def all_mergeable(measures: Sequence[Measure]) -> bool:
+    """Whether Spark's own partial aggregation is enough to cope with heavy keys."""
+    return all(isinstance(measure, Mergeable) for measure in measures)
+
+
 def aggregate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -74,7 +79,7 @@ def aggregate(
     rows = present(rows, *keys)
     if not measures:
         return rows.select(*keys).distinct()
-    if all(isinstance(measure, Mergeable) for measure in measures):
+    if all_mergeable(measures):
         return rows.groupBy(*keys).agg(*(m.expression.alias(m.name) for m in measures))
 
     heavy = heavy or HeavyKeys.find(rows, keys)

@@ -20,6 +20,7 @@ from usagerank.operators.aggregates import (
     Mergeable,
     TopTotal,
     aggregate,
+    all_mergeable,
     present,
 )
 from usagerank.operators.reshape import column
@@ -212,6 +213,12 @@ class FeatureSpec:
     def pivots(self) -> list[Pivot]:
         return [block for block in self.blocks if isinstance(block, Pivot)]
 
+    @property
+    def columns(self) -> list[str]:
+        """The log columns that the spec reads."""
+        names = (name for block in self.blocks for name in block.inputs())
+        return list(dict.fromkeys([self.key, *names]))
+
     def only(self, *names: str) -> FeatureSpec:
         """The spec of the named blocks alone."""
         by_name = {block.name: block for block in self.blocks}
@@ -271,11 +278,12 @@ class FeatureSpec:
         other categories make no column, but count in all other features.
         """
         rows = self._usable_rows(log)
-        only_sums = len(self.pivots) == len(self.blocks)
+        fixed = [m for b in self.blocks if b not in self.pivots for m in b.measures({})]
+        search = heavy is None and not all_mergeable(fixed)
         known, heavy_keys = run_concurrently(
             log.sparkSession,
             lambda: self.find_categories(log) if categories is None else categories,
-            lambda: heavy if heavy or only_sums else HeavyKeys.find(rows, [self.key]),
+            lambda: HeavyKeys.find(rows, [self.key]) if search else heavy,
         )
         _require_unique("feature", [self.key, *self.features(known)])
         measures = [measure for block in self.blocks for measure in block.measures(known)]

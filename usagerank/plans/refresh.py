@@ -12,14 +12,14 @@ from usagerank.errors import InvalidInput
 from usagerank.operators.reshape import union_tagged
 from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.plans.features import PIVOTS, Layout, Logs, feature_matrix
+from usagerank.plans.telecom import SPECS, with_time_columns
 from usagerank.runtime import materialize, run_concurrently
 from usagerank.sources import files
-from usagerank.sources.schemas import LOG_SCHEMAS
 from usagerank.sources.versioned import AppendTable, KeyedTable
 
 
 class LogHistory:
-    """All log rows so far, stored by batch and channel.
+    """All log rows so far, with times decoded and only the columns that the features read.
 
     Exact medians and distinct counts cannot be updated from their old values, so a user with new
     rows is recomputed from here. Other users' rows are scanned but not aggregated or rewritten.
@@ -31,7 +31,9 @@ class LogHistory:
 
     def append(self, rows: DataFrame, batch: int, notes: Any = None) -> None:
         """Store the rows of all three logs, told apart by ``channel``, as one batch."""
-        self.table.append(rows, batch, ["channel"], notes)
+        needed = dict.fromkeys(name for spec in SPECS.values() for name in spec.columns)
+        slim = with_time_columns(rows).select("channel", "load_day", *needed)
+        self.table.append(slim, batch, ["channel"], notes)
 
     def logs(self, batches: Sequence[int]) -> Logs:
         return _by_channel(self.table.read(batches))
@@ -115,6 +117,6 @@ class FeatureTable:
 
 def _by_channel(rows: DataFrame) -> Logs:
     return {
-        channel: rows.where(F.col("channel") == channel).select(*schema.names)
-        for channel, schema in LOG_SCHEMAS.items()
+        channel: rows.where(F.col("channel") == channel).select(*spec.columns)
+        for channel, spec in SPECS.items()
     }

@@ -64,13 +64,6 @@ SPECS = {
     ),
 }
 
-CARDINALITIES = {
-    block.name: (channel, block.column)
-    for channel, spec in SPECS.items()
-    for block in spec.blocks
-    if isinstance(block, Cardinality)
-}
-
 # The settings of the two base models and of the final model.
 FOREST = RandomForest(trees=590, max_depth=14, min_leaf_rows=10, seed=10)
 BOOSTED_TREES = Boosting(

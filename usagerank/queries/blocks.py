@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.operators.aggregates import leading_partner, partner_totals
-from usagerank.operators.blocks import STATISTICS, FeatureSpec, Summary
+from usagerank.operators.blocks import STATISTICS, Block, Cardinality, FeatureSpec, Summary
 from usagerank.operators.reshape import melt, union_all, union_tagged
-from usagerank.plans.telecom import CARDINALITIES, SPECS, prepare_log, with_time_columns
+from usagerank.plans.telecom import SPECS, prepare_log, with_time_columns
 from usagerank.runtime import map_concurrently, materialize, new_run_folder
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CHANNELS, CONTACT_CHANNELS, PARTNER_COLUMNS, USAGE_COUNTERS
@@ -29,17 +29,21 @@ EVENT_FEATURES = {
 }
 
 
-def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cardinality_profile(spark: SparkSession, data_dir: str, estimate: bool = False) -> DataFrame:
     """Each user's distinct and non-null partners, number prefixes and sites. Null is one value."""
     inputs = Inputs.from_tables(spark, data_dir)
 
-    def profile(channel: str, column: str) -> DataFrame:
-        values = inputs.user_log(channel).groupBy("uid", column).agg(F.count(column).alias("rows"))
-        return values.groupBy("uid").agg(
-            F.count("*").alias("unique_count"), F.sum("rows").alias("value_count")
+    def profile(channel: str) -> DataFrame:
+        blocks = tuple(
+            Cardinality(block.name, block.column, estimate=estimate)
+            for block in SPECS[channel].blocks
+            if isinstance(block, Cardinality)
         )
+        wide = FeatureSpec("uid", blocks).compute(inputs.log(channel))
+        return _row_per_block(wide, blocks, "field", ["unique_count", "value_count"])
 
-    return union_tagged("field", {name: profile(*of) for name, of in CARDINALITIES.items()})
+    rows = union_all(map_concurrently(spark, profile, CHANNELS))
+    return rows.select("field", "uid", "unique_count", "value_count")
 
 
 def count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +91,7 @@ def usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six statistics of each user's visits, time spent, upload and download: a row for each."""
     spec = FeatureSpec("uid", tuple(Summary(counter, counter) for counter in USAGE_COUNTERS))
     wide = spec.compute(Inputs.from_tables(spark, data_dir).log("wa"))
-
-    def summary(counter: str) -> Column:
-        statistics = (F.col(f"{counter}_{name}").alias(f"value_{name}") for name in STATISTICS)
-        return F.struct(F.lit(counter).alias("measure"), *statistics)
-
-    return wide.select("uid", F.inline(F.array(*map(summary, USAGE_COUNTERS))))
+    return _row_per_block(wide, spec.blocks, "measure", [f"value_{name}" for name in STATISTICS])
 
 
 def top_partner_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +140,18 @@ def _log_features(spark: SparkSession, data_dir: str, channel: str) -> DataFrame
     return melt(stored, ["uid"])
 
 
+def _row_per_block(
+    wide: DataFrame, blocks: Sequence[Block], tag: str, names: Sequence[str]
+) -> DataFrame:
+    """``(uid, tag, names)``: the features of like blocks below each other."""
+
+    def record(block: Block) -> Column:
+        features = (F.col(feature).alias(name) for feature, name in zip(block.features({}), names))
+        return F.struct(F.lit(block.name).alias(tag), *features)
+
+    return wide.select("uid", F.inline(F.array(*map(record, blocks))))
+
+
 def _store_pivots(inputs: Inputs, channel: str, names: Sequence[str], folder: str) -> DataFrame:
     """Compute some pivots of a log together, store each on its own and list their cells."""
     spec, log = SPECS[channel].only(*names), inputs.log(channel)

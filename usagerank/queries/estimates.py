@@ -12,8 +12,9 @@ from usagerank.learning.design import feature_cells, feature_name
 from usagerank.operators import quantiles, sketches
 from usagerank.operators.aggregates import present
 from usagerank.operators.metrics import CLASS_COUNTS
-from usagerank.operators.reshape import union_all, union_tagged
-from usagerank.plans.telecom import CARDINALITIES, with_time_columns
+from usagerank.operators.reshape import union_tagged
+from usagerank.plans.telecom import with_time_columns
+from usagerank.queries.blocks import cardinality_profile
 from usagerank.queries.matrices import training_design
 from usagerank.runtime import new_run_folder
 from usagerank.sources.inputs import Inputs
@@ -23,22 +24,8 @@ from usagerank.sources.tables import store
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct partners, number prefixes and sites, by HyperLogLog."""
-
-    def estimate(channel: str, log: DataFrame) -> DataFrame:
-        fields = [
-            F.struct(
-                F.lit(name).alias("field"),
-                F.count(column).alias("value_count"),
-                sketches.estimate_distinct(column).alias("unique_estimate"),
-            )
-            for name, (own_channel, column) in CARDINALITIES.items()
-            if own_channel == channel
-        ]
-        return log.groupBy("uid").agg(F.inline(F.array(*fields)))
-
-    logs = Inputs.from_tables(spark, data_dir).user_logs()
-    rows = union_all(estimate(channel, log) for channel, log in logs.items())
-    return rows.select("field", "uid", "value_count", "unique_estimate")
+    profile = cardinality_profile(spark, data_dir, estimate=True)
+    return profile.selectExpr("field", "uid", "value_count", "unique_count AS unique_estimate")
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
