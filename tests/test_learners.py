@@ -168,6 +168,7 @@ def test_models_do_not_depend_on_how_the_rows_are_spread(spark, sample, monkeypa
     monkeypatch.setattr(passes, "REDUCE_FAN_IN", 4)
     monkeypatch.setattr(forest, "PARTITION_ROWS", 130)
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
+    monkeypatch.setattr(trees, "PIECE_ROWS", 16)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
         found = probabilities(learner.fit(sample.rows.repartition(3)).score(sample.rows))
     assert found == pytest.approx(expected, rel=1e-9)

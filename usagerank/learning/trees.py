@@ -20,6 +20,9 @@ SUM_NOISE = 1e-10
 # Nodes that would make a histogram larger than this wait for the next pass.
 MAX_HISTOGRAM_CELLS = 2**22
 
+# Rows are worked through in pieces that stay in the processor's cache.
+PIECE_ROWS = 6144
+
 
 class Trees(NamedTuple):
     """Some binary trees in flat arrays of nodes. Tree ``i`` has its root at node ``i``.
@@ -37,12 +40,15 @@ class Trees(NamedTuple):
 
     def descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches from the matching entry of ``nodes``."""
-        matrix, starts = bins.ravel(), rows * bins.shape[1]
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        for _ in range(self.depth):
-            goes_right = matrix.take(starts + feature.take(nodes)) > self.last_bin.take(nodes)
-            nodes = left.take(nodes) + goes_right
-        return nodes
+        leaves = np.empty_like(nodes)
+        for piece in _pieces(len(rows)):
+            starts, reached = rows[piece] * bins.shape[1], nodes[piece]
+            for _ in range(self.depth):
+                goes_right = bins.take(starts + feature.take(reached)) > self.last_bin.take(reached)
+                reached = left.take(reached) + goes_right
+            leaves[piece] = reached
+        return leaves
 
     def total(self, bins: np.ndarray) -> np.ndarray:
         """For each row, the sum of its leaf values."""
@@ -123,13 +129,16 @@ class Frontier(NamedTuple):
         self, bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, statistics: np.ndarray
     ) -> np.ndarray:
         """Sum each line of ``statistics`` into cells, ordered by candidate, node and bin."""
-        matrix, starts, first_bin = bins.ravel(), rows * bins.shape[1], slots * self.width
+        candidates = np.ascontiguousarray(self.candidates().T)
         shape = (len(statistics), self.tried, len(self.nodes) * self.width)
         sums = np.zeros(shape, statistics.dtype)
-        for candidate, features in enumerate(self.candidates().T):
-            cells = first_bin + matrix.take(starts + features.take(slots))
-            for line, amounts in enumerate(statistics):
-                np.add.at(sums[line, candidate], cells, amounts)
+        for piece in _pieces(len(rows)):
+            starts, nodes = rows[piece] * bins.shape[1], slots[piece]
+            first_bin = nodes * self.width
+            for candidate, features in enumerate(candidates):
+                cells = first_bin + bins.take(starts + features.take(nodes))
+                for line, amounts in enumerate(statistics[:, piece]):
+                    np.add.at(sums[line, candidate], cells, amounts)
         return sums.reshape(len(statistics), -1)
 
     def regroup(self, root_histogram: np.ndarray) -> np.ndarray:
@@ -240,3 +249,7 @@ class Growth:
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
+
+
+def _pieces(length: int) -> list[slice]:
+    return [slice(start, start + PIECE_ROWS) for start in range(0, length, PIECE_ROWS)]
