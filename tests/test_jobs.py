@@ -32,6 +32,7 @@ LABELLED = [f"u{index},{index % 2},{index}" for index in range(10)]
     [
         (["uid,label,a", *LABELLED], ["uid,b", "s,1"], r"differ in \['a', 'b'\]"),
         (["uid,label,a,b"], ["uid,b,a"], "differ in their order"),
+        (["uid,label", "u,1"], ["uid"], "no feature columns"),
         (["uid,a", "u,1"], ["uid,a"], "no label column"),
         (["uid,label,a", *LABELLED, "u1,1,1"], ["uid,a"], "training matrix .* 'u1'"),
         (["uid,label,a", *LABELLED], ["uid,a", "s,1", "s,2"], "scoring matrix .* 's'"),

@@ -207,6 +207,11 @@ def any_learner(request, spark):
     }[request.param]
 
 
+def test_equal_estimators_describe_themselves_alike(spark):
+    first, second, other = (SparkMlLearner(LogisticRegression(maxIter=n)) for n in (3, 3, 4))
+    assert repr(first) == repr(second) != repr(other)
+
+
 def test_no_label_of_a_fold_reaches_its_own_probabilities(sample, any_learner):
     flipped = sample.rows.withColumn("label", F.expr("IF(fold = 0, 1 - label, label)"))
     before, after = (

@@ -26,6 +26,8 @@ def shared_feature_columns(train: DataFrame, score: DataFrame) -> list[str]:
     if features != others:
         difference = sorted(set(features) ^ set(others)) or "their order"
         raise InvalidInput(f"the feature columns of the two matrices differ in {difference}")
+    if not features:
+        raise InvalidInput("the matrices have no feature columns")
     return features
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +22,16 @@ class SparkMlLearner(Learner):
 
     estimator: ProbabilisticClassifier
 
+    def __repr__(self) -> str:
+        """The settings without the estimator's random id, so that a restart recognises them."""
+        chosen = filter(self.estimator.isSet, self.estimator.params)
+        settings = {param.name: self.estimator.getOrDefault(param) for param in chosen}
+        return f"SparkMlLearner({type(self.estimator).__name__}, {settings})"
+
     def fit(self, rows: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> SparkMlModels:
         vectors = _with_vector(rows)
 
-        def fit_without(fold: int):
+        def fit_without(fold: int) -> Model:
             columns = {
                 self.estimator.featuresCol: "_vector",
                 self.estimator.labelCol: "label",
