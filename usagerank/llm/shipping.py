@@ -1,0 +1,39 @@
+"""Making the library importable in tasks, whether or not the executors have it installed."""
+
+from __future__ import annotations
+
+import io
+import threading
+import zipfile
+from importlib import resources
+from importlib.resources.abc import Traversable
+
+from pyspark.sql import SparkSession
+
+from usagerank.runtime import new_run_folder
+from usagerank.sources import files
+
+_PACKAGE = "usagerank"
+_ARCHIVE = "usagerank-tasks.zip"
+_lock = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Add the library's sources to the application, once, by way of the shared folder."""
+    with _lock:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, resources.files(_PACKAGE), _PACKAGE)
+        path = files.join(new_run_folder(spark, "code"), _ARCHIVE)
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
