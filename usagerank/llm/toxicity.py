@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from usagerank.llm import arrays, training
 from usagerank.llm.texts import Words, from_utf8, hash_strings, map_texts, split_words, utf8
 
-STEM_LETTERS = 4
+STEM_LETTERS = (3, 4, 5, 7)
 
 _BATCH_ROWS = 256
 _SYMBOL_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
@@ -52,11 +52,15 @@ class ToxicityModel:
         odds = [self.log_odds(batch.astype(np.float64))[0] for batch in batches]
         return pa.array(training.sigmoid(np.concatenate(odds)))
 
-    def log_odds(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds of each row of a 0/1 matrix, and the sum of the row's factor vectors."""
-        summed = present @ self.factors
-        own = self.weights - 0.5 * (self.factors**2).sum(axis=1)
-        return self.bias + present @ own + 0.5 * (summed**2).sum(axis=1), summed
+    def log_odds(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row of a 0/1 matrix: its log odds, its summed factors and their scale.
+
+        Interactions are divided by the number of terms present. Otherwise their sum would grow
+        with the square of a text's length.
+        """
+        summed, scale = present @ self.factors, 1 / np.maximum(present.sum(axis=1), 1)
+        pairs = 0.5 * ((summed**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1))
+        return self.bias + present @ self.weights + scale * pairs, summed, scale
 
 
 @dataclass(frozen=True)
@@ -68,12 +72,14 @@ class FactorizationMachine:
     bit per row and term.
     """
 
-    max_training_rows: int = 40_000
+    max_training_rows: int = 25_000
     max_terms: int = 2048
     rank: int = 8
-    penalty: float = 1.0
-    factor_penalty: float = 6.0
+    penalty: float = 0.5
+    factor_penalty: float = 0.3
     steps: int = 1000
+    rate: float = 0.1
+    damping: float = 0.002
     seed: int = 7
 
     def fit(
@@ -124,7 +130,7 @@ class FactorizationMachine:
         return np.array([row["term"] for row in best.collect()], np.int32)
 
     def _descend(self, terms: np.ndarray, packed: np.ndarray, labels: np.ndarray) -> ToxicityModel:
-        """Minimise log loss, with lasso penalties that leave most terms without any effect.
+        """Minimise log loss, with a lasso penalty on the weights and a ridge on the factors.
 
         Toxicity is taken to come from terms that are present, so no weight is negative: padding
         an insult with harmless words must not hide it.
@@ -134,41 +140,42 @@ class FactorizationMachine:
             terms,
             bias=np.array([training.prior_log_odds(labels)], np.float32),
             weights=np.zeros(len(terms), np.float32),
-            factors=random.normal(0, 0.01, (len(terms), self.rank)).astype(np.float32),
+            factors=random.normal(0, 0.1, (len(terms), self.rank)).astype(np.float32),
         )
 
         def gradients() -> tuple[np.ndarray, ...]:
             np.maximum(model.weights, 0, out=model.weights)
             batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
             present = np.unpackbits(packed[batch], axis=1, count=len(terms)).astype(np.float32)
-            odds, summed = model.log_odds(present)
+            odds, summed, scale = model.log_odds(present)
             error = (training.sigmoid(odds) - labels[batch]) / len(batch)
-            by_term = error @ present
-            by_factor = present.T @ (error[:, None] * summed) - by_term[:, None] * model.factors
-            lengths = np.linalg.norm(model.factors, axis=1, keepdims=True) + 0.01
+            pull = (error * scale)[:, None]
+            by_factor = present.T @ (pull * summed) - present.T @ pull * model.factors
             return (
                 error.sum(keepdims=True),
-                by_term + self.penalty / len(labels),
-                by_factor + self.factor_penalty / len(labels) * model.factors / lengths,
+                error @ present + self.penalty / len(labels),
+                by_factor + self.factor_penalty / len(labels) * model.factors,
             )
 
-        training.minimize((model.bias, model.weights, model.factors), gradients, self.steps, 0.1)
+        parameters = model.bias, model.weights, model.factors
+        training.minimize(parameters, gradients, self.steps, self.rate, self.damping)
         np.maximum(model.weights, 0, out=model.weights)
         return model
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The lower-cased words, and for each distinct one the hashes of itself and of its stem.
+    """The lower-cased words, and for each distinct one the hashes of itself and of its stems.
 
     Stems let a rare inflection share the evidence of its relatives.
     """
     lowered = pc.utf8_lower(texts)
     offsets, data = utf8(pc.replace_substring_regex(lowered, _SYMBOL_BEYOND_ASCII, " "))
     words = split_words(from_utf8(offsets, _BLANK_ASCII_SYMBOLS[data]))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS).dictionary_encode()
-    stem_hashes = arrays.mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()]
-    hashes = np.stack([hash_strings(words.distinct), stem_hashes])
-    return words, (hashes >> np.uint64(33)).astype(np.int32)
+    hashes = [hash_strings(words.distinct)]
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
+        hashes.append(arrays.mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
+    return words, (np.stack(hashes) >> np.uint64(33)).astype(np.int32)
 
 
 def _term_sets(texts: pa.Array) -> pa.Array:

@@ -87,8 +87,12 @@ def minimize(
     gradients: Callable[[], Sequence[np.ndarray]],
     steps: int,
     rate: float,
+    damping: float = 1e-8,
 ) -> None:
-    """Update ``parameters`` in place by Adam, with a rate that falls linearly to zero."""
+    """Update ``parameters`` in place by Adam, with a rate that falls linearly to zero.
+
+    Gradients smaller than ``damping`` are not scaled up, so that faint evidence takes small steps.
+    """
     means = [np.zeros_like(parameter) for parameter in parameters]
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
@@ -96,4 +100,4 @@ def minimize(
         for parameter, gradient, mean, square in zip(parameters, gradients(), means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            parameter -= size * mean / (np.sqrt(square) + 1e-8)
+            parameter -= size * mean / (np.sqrt(square) + damping)
