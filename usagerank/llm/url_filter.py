@@ -53,7 +53,8 @@ class RuleMiner:
         examples = materialize(
             known.where(drawn).select(verdict, tokens_of(F.col(url))).toDF("verdict", "tokens")
         )
-        total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+        counts = F.count("*").alias("count"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+        total, blocked = examples.agg(*counts).first()
         needed = max(self.min_support * total, self.min_examples)
         if blocked in (0, total) or needed > total:
             return _no_rules(labelled)
@@ -61,7 +62,7 @@ class RuleMiner:
         frequent = materialize(
             examples.select("verdict", F.explode("tokens").alias("token"))
             .groupBy("token")
-            .agg(F.count("*").alias("count"), F.count_if(F.col("verdict") == BLOCK).alias("blocked"))
+            .agg(*counts)
             .where(F.col("count") >= needed)
             .withColumn("leaning", F.abs(F.col("blocked") / F.col("count") - blocked / total))
         )
@@ -110,7 +111,7 @@ def judge_urls(
     id_column: str = "page_id",
     url: str = "url",
 ) -> DataFrame:
-    """For every row: its id, ``host``, ``path``, ``rule``, ``verdict``, ``evidence``, ``confidence``.
+    """Each row's id, ``host``, ``path``, ``rule``, ``verdict``, ``evidence`` and ``confidence``.
 
     The longest site ``rule`` that fits decides. Otherwise the best mined rule does, whose tokens
     are the ``evidence``: the most confident, then the best supported, then block before allow.
