@@ -132,11 +132,12 @@ class PieceModel:
         ids[_stray_bytes(offsets, byte_values[ids])] = self.size
         bounds, data = utf8(self.surfaces.take(ids))
 
-        # The space that encoding put first goes, if a piece rather than a byte id carries it.
+        # The space that encoding put first goes, if an ordinary piece carries it.
         starts = bounds[offsets]
         first = starts[:-1][np.diff(starts) > 0]
         carrier = ids[np.searchsorted(bounds, first, "right") - 1]
-        dropped = first[(data[first] == ord(" ")) & (byte_values[carrier] < 0)]
+        ordinary = (byte_values[carrier] < 0) & (carrier != self.unknown_id)
+        dropped = first[ordinary & (data[first] == ord(" "))]
         return from_utf8(starts - np.searchsorted(dropped, starts), np.delete(data, dropped))
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
