@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from usagerank.llm import arrays, training
 from usagerank.llm.texts import Words, from_utf8, hash_strings, map_texts, split_words, utf8
+from usagerank.runtime import materialize
 
 STEM_LETTERS = (3, 4, 5, 7)
 
@@ -67,13 +68,15 @@ class ToxicityModel:
 class FactorizationMachine:
     """How a ``ToxicityModel`` is fitted.
 
-    Spark draws at most ``max_training_rows`` labelled documents and ranks their terms by how much
-    they tell about the label. The ``max_terms`` best are fitted on the driver, which receives one
-    bit per row and term.
+    Spark draws at most ``max_training_rows`` labelled documents and counts their terms. The model
+    gets the ``telling_terms`` that say most about the label, and the ``common_terms`` that occur
+    most, since a term can matter in combinations alone. It is fitted on the driver, which receives
+    one bit per row and term.
     """
 
     max_training_rows: int = 25_000
-    max_terms: int = 2048
+    telling_terms: int = 1536
+    common_terms: int = 512
     rank: int = 8
     penalty: float = 0.5
     factor_penalty: float = 0.3
@@ -104,30 +107,31 @@ class FactorizationMachine:
             bias = np.log([(toxic + 0.5) / (rows - toxic + 1)])
             return ToxicityModel(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, 0)))
 
-        terms = self._telling_terms(sample, rows, toxic)
+        terms = self._choose_terms(sample, rows, toxic)
         bits = map_texts(partial(_packed_presence, terms), "text", "array<tinyint>")
         table = sample.select("draw", "label", bits.alias("bits")).toArrow().sort_by("draw")
         packed = arrays.lists_to_matrix(table["bits"]).view(np.uint8)
         return self._descend(terms, packed, table["label"].to_numpy().astype(np.float32))
 
-    def _telling_terms(self, sample: DataFrame, rows: int, toxic: int) -> np.ndarray:
-        """The terms whose texts differ most from the whole sample in their toxic share (G-test)."""
+    def _choose_terms(self, sample: DataFrame, rows: int, toxic: int) -> np.ndarray:
+        """A term is telling if its texts differ from the sample in their toxic share (G-test)."""
 
         def surprise(found: Column, share: float) -> Column:
             return F.when(found > 0, found * F.log(found / (F.col("texts") * share))).otherwise(0)
 
         clean = F.col("texts") - F.col("toxic")
         evidence = surprise(F.col("toxic"), toxic / rows) + surprise(clean, 1 - toxic / rows)
-        best = (
+        counts = materialize(
             sample.select("label", map_texts(_term_sets, "text", "array<int>").alias("terms"))
             .select("label", F.explode_outer("terms").alias("term"))
             .dropna()
             .groupBy("term")
             .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-            .orderBy(evidence.desc(), "term")
-            .limit(self.max_terms)
+            .where(F.col("texts") > 1)
         )
-        return np.array([row["term"] for row in best.collect()], np.int32)
+        telling = counts.orderBy(evidence.desc(), "term").head(self.telling_terms)
+        common = counts.orderBy(F.desc("texts"), "term").head(self.common_terms)
+        return np.array(sorted({row["term"] for row in telling + common}), np.int32)
 
     def _descend(self, terms: np.ndarray, packed: np.ndarray, labels: np.ndarray) -> ToxicityModel:
         """Minimise log loss, with a lasso penalty on the weights and a ridge on the factors.
