@@ -25,9 +25,10 @@ class RuleMiner:
     """How rules are mined from labelled URLs.
 
     A rule needs the share ``min_support`` of the examples and at least ``min_examples`` of them.
+    Its confidence must reach ``min_confidence`` and exceed the overall share of its verdict.
     About ``max_training_rows`` examples are drawn by a hash of their id. Each takes part with its
     ``max_tokens`` most telling tokens, because n tokens that always come together make 2^n frequent
-    sets. Matching uses all tokens of all URLs.
+    sets. Support and confidence are then measured on all tokens, and matching uses all as well.
     """
 
     min_support: float = 0.005
@@ -51,10 +52,13 @@ class RuleMiner:
         known = labelled.where(F.col(verdict).isin(ALLOW, BLOCK))
         drawn = F.pmod(F.xxhash64(id_column, url), max(1, known.count())) < self.max_training_rows
         examples = materialize(
-            known.where(drawn).select(verdict, tokens_of(F.col(url))).toDF("verdict", "tokens")
+            known.where(drawn)
+            .groupBy(F.col(verdict).alias("verdict"), tokens_of(F.col(url)).alias("tokens"))
+            .agg(F.count("*").alias("repeats"))
         )
-        counts = F.count("*").alias("count"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
-        total, blocked = examples.agg(*counts).first()
+        blocks = F.when(F.col("verdict") == BLOCK, F.col("repeats")).otherwise(0)
+        counts = F.sum("repeats").alias("count"), F.sum(blocks).alias("blocked")
+        total, blocked = examples.agg(*counts).fillna(0).first()
         needed = max(self.min_support * total, self.min_examples)
         if blocked in (0, total) or needed > total:
             return _no_rules(labelled)
@@ -68,18 +72,23 @@ class RuleMiner:
         )
         # FP-growth rounds the share up to a count, which must not overshoot by a rounding error.
         miner = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=self.min_confidence)
-        rules = materialize(
+        proposed = (
             miner.fit(self._baskets(examples, frequent))
             .associationRules.withColumn("verdict", F.col("consequent")[0])
-            .where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("lift") > 1))
+            .where(F.col("verdict").isin(ALLOW, BLOCK))
             .select(F.array_sort("antecedent").alias("tokens"), "verdict", "confidence", "support")
         )
-        return materialize(_without_redundant(materialize(_anchored(rules, frequent))))
+        overall = F.when(F.col("verdict") == BLOCK, blocked).otherwise(total - blocked) / total
+        rules = (
+            _measured(materialize(_anchored(proposed, frequent)), examples, total)
+            .where(F.col("confidence") >= self.min_confidence)
+            .where(F.col("confidence") > overall)
+        )
+        return materialize(_without_redundant(materialize(rules)))
 
     def _baskets(self, examples: DataFrame, frequent: DataFrame) -> DataFrame:
         """The ``items`` of each example: its verdict and its most telling frequent tokens."""
-        tokens = examples.groupBy("verdict", "tokens").agg(F.count("*").alias("repeats"))
-        tokens = tokens.withColumn("token", F.explode("tokens"))
+        tokens = examples.withColumn("token", F.explode("tokens"))
         ranked = F.sort_array(F.collect_list(F.struct("leaning", "token")), asc=False)
         telling = F.slice(F.col("ranked.token"), 1, self.max_tokens)
         return materialize(
@@ -139,14 +148,14 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     The index lists a rule under its rarest token only, so common tokens have short lists.
     """
-    rule = F.struct("confidence", "support", "verdict", "tokens")
-    index = rules.groupBy("anchor").agg(F.collect_list(rule).alias("rules"))
-    probes = rows.withColumn("anchor", F.explode("tokens"))
+    rule = F.struct("confidence", "support", "verdict", "tokens", "anchor")
+    index = rules.groupBy(F.col("anchor").alias("token")).agg(F.collect_list(rule).alias("rules"))
+    probes = rows.withColumn("token", F.explode("tokens"))
 
     def is_contained(candidate: Column) -> Column:
         return F.forall(candidate["tokens"], lambda token: F.array_contains("tokens", token))
 
-    return lookup_join(probes, index, ["anchor"], "inner", table_size=rules.count()).select(
+    return lookup_join(probes, index, ["token"], "inner", table_size=rules.count()).select(
         *rows.columns, F.explode(F.filter("rules", is_contained)).alias("match")
     )
 
@@ -160,6 +169,18 @@ def _anchored(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
+def _measured(rules: DataFrame, examples: DataFrame, total: int) -> DataFrame:
+    """The rules with the confidence and support that they have on the whole examples."""
+    agreeing = F.sum(F.when(F.col("verdict") == F.col("match.verdict"), F.col("repeats")))
+    confidence, support = agreeing / F.sum("repeats"), agreeing / total
+    return (
+        _matches(examples, rules)
+        .groupBy("match")
+        .agg(confidence.alias("confidence"), support.alias("support"))
+        .select("match.tokens", "match.verdict", "confidence", "support", "match.anchor")
+    )
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule of which a part gives the same verdict with at least its confidence."""
     makes_redundant = (
