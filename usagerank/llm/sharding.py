@@ -115,10 +115,11 @@ def _demands(groups: pa.Table, capacity: np.ndarray) -> np.ndarray:
 
 def _pack(groups: pa.Table, capacity: np.ndarray, room: np.ndarray) -> pa.Table:
     """Place groups into ``room``, a row per shard, measured in parts of one shard's capacity."""
-    groups = groups.sort_by([("bytes", "descending"), ("group", "ascending")])
-    byte_room = room[:, 0]
+    groups = groups.sort_by("group")
+    demands, byte_room = _demands(groups, capacity), room[:, 0]
     shards = np.zeros(len(groups), np.int32)
-    for index, demand in enumerate(_demands(groups, capacity)):
+    for index in np.argsort(-demands.sum(axis=1), kind="stable"):
+        demand = demands[index]
         shard = (room @ demand).argmax()
         if byte_room[shard] < demand[0]:
             fits = byte_room >= min(demand[0], byte_room.max())
