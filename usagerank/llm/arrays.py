@@ -1,4 +1,4 @@
-"""Ragged data as flat NumPy arrays with offsets, and the hash that scatters it."""
+"""Ragged data as flat NumPy arrays with offsets."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit integers one to one, with the constants of the SplitMix64 generator."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> np.uint64(31))
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each segment starts when they are laid end to end, followed by the total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagerank.functions.hashing import mix
 from usagerank.llm import arrays, components
-from usagerank.llm.shipping import ship_library
 from usagerank.runtime import materialize
+from usagerank.shipping import ship_library
 
 _ROUTED_CELLS = 1 << 18
 _RETRY_LEVELS = 3
@@ -180,7 +181,7 @@ class ProjectionForest:
             side = np.einsum("ij,ij->i", vectors[moving], normals) / lengths[moving]
             below, above = side <= margin, side > -margin
             owner = np.concatenate([owner[done], moving[below], moving[above]])
-            node = np.concatenate([node[done], arrays.mix(at[below]), arrays.mix(~at[above])])
+            node = np.concatenate([node[done], mix(at[below]), mix(~at[above])])
         reached = {"fingerprint": rows["fingerprint"].take(owner), "node": node.view(np.int64)}
         return pa.record_batch(reached)
 
@@ -223,6 +224,6 @@ def _scaled(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _normals(nodes: np.ndarray, dimensions: int) -> np.ndarray:
     """A row of standard normal numbers for each node name, by the Box-Muller transform."""
-    bits = arrays.mix(nodes[:, None] ^ arrays.mix(np.arange(dimensions)))
+    bits = mix(nodes[:, None] ^ mix(np.arange(dimensions)))
     radius = np.sqrt(-2 * np.log(((bits >> np.uint64(32)) + 0.5) / 2**32))
     return radius * np.cos(bits.astype(np.uint32) * (2 * np.pi / 2**32))

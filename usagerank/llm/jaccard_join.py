@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagerank.functions.hashing import mix
 from usagerank.llm import arrays, components
 from usagerank.llm.count_tree import CountTree, can_link, count_vectors
 from usagerank.llm.texts import hash_strings, keyed_texts, map_texts, split_words
@@ -166,9 +167,9 @@ class JaccardJoin:
         remaining = np.repeat(words.offsets[1:], counts) - np.arange(len(hashes))
         shingles = hashes
         for step in range(1, self.width):
-            longer = arrays.mix(shingles) + np.roll(hashes, -step)
+            longer = mix(shingles) + np.roll(hashes, -step)
             shingles = np.where(remaining > step, longer, shingles)
-        shingles = arrays.mix(shingles)
+        shingles = mix(shingles)
         stops = words.offsets[:-1] + np.maximum(counts - self.width + 1, counts > 0)
         return [_sorted_distinct(shingles[start:stop]) for start, stop in zip(words.offsets, stops)]
 
@@ -178,7 +179,7 @@ class JaccardJoin:
     def _sketches(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit fingerprint of the set, and its seals at each scale."""
         sets = self._shingle_sets(texts)
-        sums = np.array([(found.sum(), arrays.mix(found).sum()) for found in sets]).view(np.int64)
+        sums = np.array([(found.sum(), mix(found).sum()) for found in sets]).view(np.int64)
         scales = [self._scales(len(found)) for found in sets]
         each = [(found, scale) for found, own in zip(sets, scales) for scale in own]
         sealed = pa.StructArray.from_arrays(

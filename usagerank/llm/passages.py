@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from usagerank.functions.hashing import mix
 from usagerank.llm import arrays
 from usagerank.llm.texts import cut_words, hash_strings, utf8
 
@@ -57,14 +58,14 @@ def measure_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
         return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
 
     def repeated(keys: np.ndarray, scope: np.ndarray) -> np.ndarray:
-        seen = pd.Index(keys + arrays.mix(scope)).duplicated()
+        seen = pd.Index(keys + mix(scope)).duplicated()
         return np.bincount(passage[seen], minlength=total) / np.maximum(1, length)
 
     bare = pc.ascii_trim_whitespace(words.distinct)
     hashes = hash_strings(bare)[words.codes]
     phrases = hashes
     for back in (1, 2):
-        phrases = arrays.mix(phrases) + np.roll(hashes, back) * (position >= back)
+        phrases = mix(phrases) + np.roll(hashes, back) * (position >= back)
     letters = np.minimum(pc.utf8_length(bare).to_numpy(), LONGEST_WORD)[words.codes]
     passage_of_byte = np.repeat(passage, pc.binary_length(words.distinct).to_numpy()[words.codes])
 

@@ -18,8 +18,8 @@ from sentencepiece import SentencePieceProcessor
 
 from usagerank.llm import arrays
 from usagerank.llm.piece_merging import ABSORBED, MergeTable
-from usagerank.llm.shipping import ship_library
 from usagerank.llm.texts import cut_words, from_utf8, map_texts, slices, utf8
+from usagerank.shipping import ship_library
 
 SPACE_MARK = "▁"
 

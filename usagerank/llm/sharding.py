@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagerank.llm.shipping import ship_library
 from usagerank.operators.ordering import with_position
 from usagerank.runtime import materialize
+from usagerank.shipping import ship_library
 
 _DIMENSIONS = ("bytes", "tokens", "rows")
 _PLACED = "group binary, shard int"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.llm.arrays import flatten, offsets_of, to_lists
-from usagerank.llm.shipping import ship_library
+from usagerank.shipping import ship_library
 
 SLICE_BYTES = 2 << 20
 

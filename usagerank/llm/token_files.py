@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.llm import arrays
-from usagerank.llm.shipping import ship_library
 from usagerank.llm.texts import slices, whole_text
 from usagerank.llm.tokenizing import TextEncoder
 from usagerank.operators.ordering import running_totals
 from usagerank.runtime import materialize
+from usagerank.shipping import ship_library
 from usagerank.sources import files
 
 MANIFEST = "manifest.parquet"

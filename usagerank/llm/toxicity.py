@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagerank.functions.hashing import mix
 from usagerank.llm import arrays, training
 from usagerank.llm.texts import Words, from_utf8, hash_strings, map_texts, split_words, utf8
 from usagerank.runtime import materialize
@@ -178,7 +179,7 @@ def _hashed_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     hashes = [hash_strings(words.distinct)]
     for letters in STEM_LETTERS:
         stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
-        hashes.append(arrays.mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
+        hashes.append(mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
     return words, (np.stack(hashes) >> np.uint64(33)).astype(np.int32)
 
 
