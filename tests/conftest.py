@@ -16,11 +16,13 @@ from usagerank.runtime import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # The tests run thousands of tiny jobs, and this makes the Python ones start faster.
             "spark.python.unix.domain.socket.enabled": "true",
         }

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from usagerank.runtime import map_concurrently, shared_folder
+from usagerank.runtime import LOCAL_FOLDER_VARIABLE, map_concurrently, shared_folder
 
 
 def stand_in_session(master, setting):
@@ -15,7 +15,7 @@ def stand_in_session(master, setting):
         getCheckpointDir=lambda: chosen[0] if chosen else None,
         setCheckpointDir=chosen.append,
     )
-    conf = SimpleNamespace(get=lambda name, default: setting)
+    conf = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": "file:/warehouse/"}
     return SimpleNamespace(sparkContext=context, conf=conf), chosen
 
 
@@ -24,14 +24,19 @@ def test_the_configured_folder_is_used():
     assert [shared_folder(session)] == chosen == ["hdfs:///shared"]
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_never_falls_back_to_a_local_folder(monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/scratch")
     with pytest.raises(RuntimeError, match="shared storage"):
         shared_folder(stand_in_session("yarn", None)[0])
 
 
-def test_a_local_session_gets_one_temporary_folder():
+@pytest.mark.parametrize(
+    ("variable", "expected"), [("/scratch", "/scratch"), ("", "file:/warehouse/usagerank")]
+)
+def test_a_local_session_uses_a_folder_that_its_caller_named(monkeypatch, variable, expected):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, variable)
     session, chosen = stand_in_session("local[2]", None)
-    assert [shared_folder(session)] == [shared_folder(session)] == chosen
+    assert [shared_folder(session)] == [shared_folder(session)] == chosen == [expected]
 
 
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
+import logging
+import os
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -15,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "USAGERANK_LOCAL_DIR"
 MAX_CONCURRENT_JOBS = 10
 
 SESSION_DEFAULTS = {
@@ -40,7 +44,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and intermediate tables.
 
-    A cluster has to name it. Only a local session falls back to a temporary folder.
+    A cluster has to name it in ``spark.checkpoint.dir``. Without that setting, a local session uses
+    the folder in ``USAGERANK_LOCAL_DIR``, or else one inside its warehouse.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -48,7 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-            folder = tempfile.mkdtemp(prefix="usagerank-")
+            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/usagerank"
+            folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or in_warehouse
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -59,6 +65,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, named: str | None, purpose: str) -> str:
+    """The folder that the caller named, or else a new one, which is logged."""
+    if named:
+        return named
+    folder = new_run_folder(spark, purpose)
+    logger.info("writing %s to %s", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that losing an executor loses nothing."""
     shared_folder(rows.sparkSession)
