@@ -1,18 +1,20 @@
 """The tree learners against brute force, on small tables that the tests draw."""
 
+import pickle
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force import boosted_probabilities, log_loss, pairwise_auc, tree_values
 from tests.support import lose_executor_data, rows_of, session_settings
-from usagerank.learning import forest, passes, shards, trees
-from usagerank.learning.base import fit_all
+from usagerank.learning import boosting, ensembles, forest, passes, shards, trees
+from usagerank.learning.base import NO_FOLD, fit_all
 from usagerank.learning.boosting import Boosting
 from usagerank.learning.forest import RandomForest
 from usagerank.learning.rates import RateModel
@@ -47,9 +49,13 @@ def sample(spark) -> Sample:
     return Sample(materialize(small_table(spark, records, schema).coalesce(2)), x, y, fold)
 
 
-@pytest.fixture(params=["cell table", "shards"])
+@pytest.fixture(params=["cell table", "shards", "splits on executors"])
 def either_plan(request, monkeypatch):
-    if request.param == "shards":
+    if request.param == "splits on executors":
+        monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 0)
+        monkeypatch.setattr(boosting, "MAX_BRANCH_ROWS", 0)
+        monkeypatch.setattr(boosting, "CELLS_PER_PART", 150)
+    if request.param != "cell table":
         monkeypatch.setattr(passes, "MAX_BIN_COMBINATIONS", 0)
         monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 3)
         monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
@@ -165,7 +171,8 @@ def test_a_forest_generalises_and_finds_the_feature_that_matters(sample):
 def test_models_do_not_depend_on_how_the_rows_are_spread(spark, sample, monkeypatch, learner):
     expected = probabilities(learner.fit(sample.rows).score(sample.rows))
     monkeypatch.setattr(passes, "MAX_PARTITION_ROWS", 70)
-    monkeypatch.setattr(passes, "REDUCE_FAN_IN", 4)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(boosting, "MAX_BRANCH_ROWS", 0)
     monkeypatch.setattr(forest, "PARTITION_ROWS", 130)
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
     monkeypatch.setattr(trees, "PIECE_ROWS", 16)
@@ -174,6 +181,65 @@ def test_models_do_not_depend_on_how_the_rows_are_spread(spark, sample, monkeypa
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+@pytest.fixture(scope="module")
+def continuous_rows(spark) -> DataFrame:
+    """18,000 users with nine features that hardly ever repeat a value."""
+    return materialize(
+        spark.range(0, 18_000, 1, 2).selectExpr(
+            "string(id) AS uid",
+            "int(id % 5) AS fold",
+            "transform(sequence(1, 9), i -> exp(hash(id, i) / 1e9)) AS features",
+            "int(features[0] * features[1] > exp(hash(id) / 1e9)) AS label",
+        )
+    )
+
+
+@pytest.mark.parametrize("learner", [SAMPLED, RandomForest(trees=40, max_depth=3)], ids=type)
+def test_a_model_depends_on_its_fit_rows_and_seed_alone(continuous_rows, monkeypatch, learner):
+    def first_model(rows, held_out):
+        return probabilities(learner.fit(rows, held_out).score_each(continuous_rows, "prob"))[:, 0]
+
+    expected = first_model(continuous_rows, [0, 1])
+    shifted = F.expr("IF(fold = 0, transform(features, x -> x + 3), features)")
+    altered = continuous_rows.withColumn("features", shifted).repartition(7)
+    assert first_model(altered, [0, 1]) == pytest.approx(expected, rel=1e-12)
+    monkeypatch.setattr(trees, "MAX_HISTOGRAM_CELLS", 3000)
+    without = continuous_rows.where("fold <> 0")
+    assert first_model(without, [NO_FOLD]) == pytest.approx(expected, rel=1e-12)
+
+
+def test_what_boosting_collects_does_not_grow_with_the_partitions(sample, monkeypatch):
+    monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(boosting, "MAX_BRANCH_ROWS", 0)
+    collect, sizes = RDD.collect, []
+
+    def measured(rdd):
+        result = collect(rdd)
+        sizes[-1] += sum(len(pickle.dumps(entry)) for entry in result)
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    for partition_rows in (300, 40):
+        monkeypatch.setattr(passes, "MAX_PARTITION_ROWS", partition_rows)
+        sizes.append(0)
+        replace(SAMPLED, trees=1).fit(sample.rows)
+    assert 0 < sizes[0] == pytest.approx(sizes[1], rel=0.05)
+
+
+@pytest.mark.parametrize("learner", [SAMPLED, RandomForest(trees=3, max_depth=3)], ids=type)
+def test_scoring_in_shares_of_the_trees_changes_nothing(sample, monkeypatch, learner):
+    monkeypatch.setattr(forest, "PAIRS_PER_GROUP", 1)
+    fitted = learner.fit(sample.rows, [0, 1, 2])
+    ways = fitted.score_each, fitted.score_out_of_fold
+    expected = [probabilities(score(sample.rows, "prob")) for score in ways]
+    limit = 2 * max(group.nbytes for model in fitted.models for group in model.groups)
+    monkeypatch.setattr(ensembles, "MAX_SHARE_BYTES", limit)
+    sizes = [sum(g.nbytes for model in share for g in model.groups) for share in fitted.shares()]
+    assert len(sizes) > 3 and max(sizes) <= limit
+    for score, whole in zip(ways, expected):
+        assert (probabilities(score(sample.rows, "prob")) == whole).all()
+
+
 @pytest.mark.parametrize(
     ("learner", "owner", "step"),
     [

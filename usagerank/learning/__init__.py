@@ -3,10 +3,3 @@
 Learners work on rows ``(uid, label, features)``, where ``features`` is an array of doubles, plus
 a ``fold`` column when folds are held out.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so this package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

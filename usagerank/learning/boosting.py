@@ -9,7 +9,7 @@ together, so a whole grid search needs no more Spark jobs than its slowest model
 from __future__ import annotations
 
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -19,11 +19,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from usagerank.learning.base import NO_FOLD, Learner
+from usagerank.learning.binning import Binning, find_binnings
 from usagerank.learning.ensembles import Ensemble, TreeModels
-from usagerank.learning.passes import Block, Request, open_passes
-from usagerank.learning.shards import Binning, draw_salts, find_binning
+from usagerank.learning.passes import Block, Model, Request, open_passes
+from usagerank.learning.shards import draw_salts
 from usagerank.learning.trees import Frontier, Growth, SplitRule, Trees, sigmoid
 
+# A level's histogram is summed, and its splits are chosen, in parts of about this many cells.
+CELLS_PER_PART = 65_536
+
+# Below the root, a node of at most this many rows is cheaper to move than the histograms of all its
+# later levels. A task then grows its whole branch (Panda et al., "PLANET", 2009).
+MAX_BRANCH_ROWS = 16_384
+
 
 class Losses(NamedTuple):
     """The mean logistic loss after a tree, on the fit rows and on the held-out rows."""
@@ -71,17 +79,17 @@ class Boosting(Learner):
     ) -> list[TreeModels]:
         if len({learner.max_bins for learner in learners}) > 1:
             return super().fit_together(learners, rows, held_out)
-        binning = find_binning(rows, learners[0].max_bins, held_out)
-        grid = [[_Run(learner, fold, binning) for fold in held_out] for learner in learners]
-        _finish([run for runs in grid for run in runs], rows, binning)
-        return [TreeModels(tuple(held_out), binning, [run.model for run in runs]) for runs in grid]
+        binnings = find_binnings(rows, learners[0].max_bins, held_out)
+        grid = [[_Run(learner, *own) for own in zip(held_out, binnings)] for learner in learners]
+        _finish([run for runs in grid for run in runs], rows, binnings)
+        return [TreeModels(tuple(held_out), [run.model for run in runs]) for runs in grid]
 
     def fit_with_losses(self, rows: DataFrame, held_out: int) -> tuple[TreeModels, list[Losses]]:
         """Fit on all folds but one, and report the losses after each tree that was grown."""
-        binning = find_binning(rows, self.max_bins, [held_out])
+        (binning,) = find_binnings(rows, self.max_bins, [held_out])
         run = _Run(self, held_out, binning, track_losses=True)
-        _finish([run], rows, binning)
-        return TreeModels((held_out,), binning, [run.model]), run.losses
+        _finish([run], rows, [binning])
+        return TreeModels((held_out,), [run.model]), run.losses
 
     @property
     def split_rule(self) -> SplitRule:
@@ -96,6 +104,29 @@ class Boosting(Learner):
         )
 
 
+class _Sample(NamedTuple):
+    """Which rows one tree sees, and the log-odds that their earlier trees add to."""
+
+    base_log_odds: float
+    held_out: int
+    share: float
+    salt: np.uint64
+
+    def in_open_nodes(
+        self, frontier: Frontier, block: Block, tree_sums: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sampled rows that reach an open node, that node's index, and their statistics."""
+        in_sample = block.fold != self.held_out
+        if self.share < 1:
+            in_sample &= block.uniform(self.salt, 32) < self.share * 2**32
+        rows = np.flatnonzero(in_sample)
+        live, slots = frontier.locate(block.bins, rows, np.zeros_like(rows))
+        rows = rows.take(live)
+        users, p = block.users.take(rows), sigmoid(self.base_log_odds + tree_sums.take(rows))
+        statistics = np.stack([np.ones_like(p), p - block.label.take(rows), p * (1 - p)])
+        return rows, slots, users * statistics
+
+
 class _Run:
     """One model being boosted."""
 
@@ -112,12 +143,12 @@ class _Run:
 
     @property
     def model(self) -> Ensemble:
-        return Ensemble(self.trees, self.base_log_odds, self.gains.tolist())
+        return Ensemble(self.binning, self.trees, self.base_log_odds, self.gains.tolist())
 
-    def steps(self) -> Generator[Request, np.ndarray, None]:
-        """Boost. Each ``yield`` hands out a function of a block of rows and gets back its sum."""
+    def steps(self) -> Generator[Request, list, None]:
+        """Boost. Each ``yield`` asks for one pass over the rows and gets back its outcome."""
         settings = self.settings
-        (fit_users, positives, _), (holdout_users, _, _) = yield self._group_sums()
+        [((fit_users, positives, _), (holdout_users, _, _))] = yield self._group_sums()
         if not fit_users or (self.track_losses and not holdout_users):
             return
         if not settings.second_order:
@@ -125,8 +156,9 @@ class _Run:
         previous = (yield from self._measure_losses()).holdout if self.stops_early else None
 
         for index, salt in enumerate(draw_salts(settings.seed, settings.trees)):
-            growth = self._plant(index)
+            growth = self._plant(index, salt)
             yield from self._grow(growth, salt)
+            growth.average_inner_nodes()
             self.trees.append(growth.trees)
             self.gains += growth.gains
 
@@ -137,43 +169,57 @@ class _Run:
                     return
                 previous = losses.holdout
 
-    def _plant(self, index: int) -> Growth:
+    def _plant(self, index: int, salt: np.uint64) -> Growth:
         settings, seed = self.settings, (self.settings.seed, index)
         allowed = settings.columns or range(len(self.binning.cuts))
         count = max(1, int(settings.features_per_tree * len(allowed)))
         columns = np.sort(np.random.default_rng(seed).choice(allowed, count, replace=False))
         tried = settings.features_per_split or count
-        return Growth(1, settings.split_rule, self.binning, columns, tried, seed)
+        return Growth(np.array([salt]), settings.split_rule, self.binning, columns, tried)
+
+    def _grow(self, growth: Growth, salt: np.uint64) -> Generator[Request, list, None]:
+        """One pass per level while nodes are large, or one in all for a tree on one feature."""
+        sample = _Sample(self.base_log_odds, self.held_out, self.settings.rows_per_tree, salt)
+        if len(growth.columns) == 1:
+            root = growth.frontier()
+            tables = partial(_histograms, root, [slice(1)], sample)
+            [by_bin] = yield Request(tables, [np.asarray], 3 * root.width)
+            while not growth.finished:
+                frontier = growth.frontier()
+                growth.split(*_choose_splits(frontier, frontier.regroup(by_bin)))
 
-    def _grow(self, growth: Growth, salt: np.uint64) -> Generator[Request, np.ndarray, None]:
-        """One pass per level, or a single pass for a tree that may use only one feature."""
-        sample, by_bin = (self.held_out, self.settings.rows_per_tree, salt), None
         while not growth.finished:
             frontier = growth.frontier()
-            if by_bin is None:
-                histogram = yield partial(_histogram, frontier, self.base_log_odds, *sample)
-                by_bin = histogram if len(growth.columns) == 1 else None
+            nodes, cells = len(frontier.nodes), frontier.tried * frontier.width
+            if growth.node_rows[frontier.nodes].max() <= MAX_BRANCH_ROWS:
+                growers = [partial(_grow_branch, growth.branch(node)) for node in range(nodes)]
+                for branch in (yield Request(partial(_rows_by_node, frontier, sample), growers)):
+                    growth.graft(*branch)
             else:
-                histogram = frontier.regroup(by_bin)
-            filled = np.flatnonzero(histogram[0])
-            growth.split(*frontier.best_splits(filled, histogram[:, filled]))
+                step = max(1, CELLS_PER_PART // cells)
+                parts = [slice(first, first + step) for first in range(0, nodes, step)]
+                tables = partial(_histograms, frontier, parts, sample)
+                choosers = [partial(_choose_splits, frontier.part(part)) for part in parts]
+                for splits in (yield Request(tables, choosers, 3 * nodes * cells)):
+                    growth.split(*splits)
 
     def _group_sums(self) -> Request:
-        return partial(_group_sums, self.base_log_odds, self.held_out)
+        return Request(partial(_group_sums, self.base_log_odds, self.held_out), [np.asarray], 6)
 
-    def _measure_losses(self) -> Generator[Request, np.ndarray, Losses]:
-        groups = yield self._group_sums()
+    def _measure_losses(self) -> Generator[Request, list, Losses]:
+        [groups] = yield self._group_sums()
         return Losses(*(float(loss / users) for users, _, loss in groups))
 
 
-def _finish(runs: Sequence[_Run], rows: DataFrame, binning: Binning) -> None:
+def _finish(runs: Sequence[_Run], rows: DataFrame, binnings: Sequence[Binning]) -> None:
     """Take all runs to their end, with one pass over the rows for each step of all of them."""
-    if not binning.cuts:
+    if not binnings[0].cuts:
         return
     steps = [run.steps() for run in runs]
     requests = dict(enumerate(map(next, steps)))
     samples_users = any(run.settings.rows_per_tree < 1 for run in runs)
-    with closing(open_passes(rows, binning, [run.trees for run in runs], samples_users)) as passes:
+    models = [Model(binnings.index(run.binning), run.trees) for run in runs]
+    with closing(open_passes(rows, binnings, models, samples_users)) as passes:
         while requests:
             for index, total in passes.total(requests).items():
                 try:
@@ -182,28 +228,47 @@ def _finish(runs: Sequence[_Run], rows: DataFrame, binning: Binning) -> None:
                     del requests[index]
 
 
-def _group_sums(base: float, held_out: int, block: Block, tree_sums: np.ndarray) -> np.ndarray:
+def _group_sums(base: float, held_out: int, block: Block, tree_sums: np.ndarray) -> list:
     """Users, positives and summed loss: first of the fit rows, then of the held-out rows."""
     users, group = block.users, block.fold == held_out
     loss = np.logaddexp(0, (base + tree_sums) * (1 - 2 * block.label))
-    return np.column_stack([np.bincount(group, users * x, 2) for x in (1.0, block.label, loss)])
-
-
-def _histogram(
-    frontier: Frontier,
-    base: float,
-    held_out: int,
-    share: float,
-    salt: np.uint64,
-    block: Block,
-    tree_sums: np.ndarray,
-) -> np.ndarray:
-    in_sample = block.fold != held_out
-    if share < 1:
-        in_sample &= block.uniform(salt, 32) < share * 2**32
-    rows = np.flatnonzero(in_sample)
-    live, slots = frontier.locate(block.bins, rows, np.zeros_like(rows))
-    rows = rows.take(live)
-    users, p = block.users.take(rows), sigmoid(base + tree_sums.take(rows))
-    statistics = users * np.stack([np.ones_like(p), p - block.label.take(rows), p * (1 - p)])
-    return frontier.histogram(block.bins, rows, slots, statistics)
+    return [np.column_stack([np.bincount(group, users * x, 2) for x in (1.0, block.label, loss)])]
+
+
+def _choose_splits(frontier: Frontier, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
+    filled = np.flatnonzero(histogram[0])
+    return frontier.best_splits(filled, histogram.take(filled, axis=1))
+
+
+def _histograms(
+    frontier: Frontier, parts: Sequence[slice], sample: _Sample, block: Block, tree_sums: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The histogram of each part of the open nodes."""
+    whole = frontier.histogram(block.bins, *sample.in_open_nodes(frontier, block, tree_sums))
+    by_node = whole.reshape(3, frontier.tried, len(frontier.nodes), frontier.width)
+    return (by_node[:, :, part].reshape(3, -1) for part in parts)
+
+
+def _rows_by_node(
+    frontier: Frontier, sample: _Sample, block: Block, tree_sums: np.ndarray
+) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The bins and statistics of each open node's rows."""
+    rows, slots, statistics = sample.in_open_nodes(frontier, block, tree_sums)
+    order = np.argsort(slots)
+    for own in np.split(order, np.searchsorted(slots[order], range(1, len(frontier.nodes)))):
+        yield [(block.bins[rows[own]], statistics[:, own])] if len(own) else []
+
+
+def _grow_branch(growth: Growth, pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
+    """The arguments of :meth:`Growth.graft`, from all the rows of one node."""
+    bins, statistics = np.vstack([p[0] for p in pieces]), np.hstack([p[1] for p in pieces])
+    # Summing in this order makes the result independent of the order in which pieces arrive.
+    rows = np.argsort(statistics[1])
+    while not growth.finished:
+        frontier = growth.frontier()
+        live, slots = frontier.locate(bins, rows, np.zeros_like(rows))
+        histogram = frontier.histogram(bins, rows[live], slots, statistics.take(rows[live], axis=1))
+        if len(frontier.nodes) == len(growth.open_nodes):
+            rows = rows[live]
+        growth.split(*_choose_splits(frontier, histogram))
+    return growth.trees, growth.node_rows, growth.gains

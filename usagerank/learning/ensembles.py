@@ -2,74 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.learning.base import Fitted
-from usagerank.learning.shards import Binning
+from usagerank.learning.binning import Binning
 from usagerank.learning.trees import Trees, sigmoid
-from usagerank.runtime import map_concurrently
+from usagerank.runtime import map_concurrently, materialize
+from usagerank.shipping import ship_library
 from usagerank.sources import files
 from usagerank.sources.tables import write_table
 
+# A scoring task holds no more trees than this. Larger models are applied in several passes.
+MAX_SHARE_BYTES = 64 << 20
+
 _INDEX_FIELDS = ("feature", "last_bin", "left")
 
 
 class Ensemble(NamedTuple):
     """One model. A forest averages its leaves; a boosted model adds them to its base log-odds."""
 
+    binning: Binning
     groups: Sequence[Trees]
     base_log_odds: float | None
     gains: Sequence[float]
     """For each feature, the total gain of the splits on it."""
 
-    def probability(self, bins: np.ndarray) -> np.ndarray:
-        total = sum((trees.total(bins) for trees in self.groups), np.zeros(len(bins)))
-        if self.base_log_odds is None:
-            return total / sum(trees.size for trees in self.groups)
-        return sigmoid(self.base_log_odds + total)
+    @property
+    def tree_weight(self) -> float:
+        return 1.0 if self.base_log_odds is not None else 1 / sum(t.size for t in self.groups)
 
 
 @dataclass(frozen=True)
 class TreeModels(Fitted):
-    """Tree ensembles over shared bins, scored batch by batch through Arrow."""
+    """Tree ensembles, scored batch by batch through Arrow."""
 
     kind = "trees"
 
     held_out: tuple[int, ...]
-    binning: Binning
     models: Sequence[Ensemble]
 
     def score_each(self, rows: DataFrame, output: str) -> DataFrame:
-        binning, models = self.binning, self.models
-
-        def probabilities(features: pa.Array) -> pa.Array:
-            bins = binning.apply(features)
-            table = np.column_stack([model.probability(bins) for model in models])
-            offsets = np.arange(0, table.size + 1, len(models), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, table.ravel())
-
-        scorer = F.arrow_udf(probabilities, "array<double>")
-        return rows.withColumn(output, scorer("features"))
+        return self._score(rows, output, F.lit(None).cast("int"))
 
     def score_out_of_fold(self, rows: DataFrame, output: str = "prob") -> DataFrame:
-        binning, by_fold = self.binning, dict(zip(self.held_out, self.models))
-
-        def probability(features: pa.Array, fold: pa.Array) -> pa.Array:
-            bins, result = binning.apply(features), np.full(len(fold), np.nan)
-            for held_out, model in by_fold.items():
-                own = fold.to_numpy() == held_out
-                result[own] = model.probability(bins[own])
-            return pa.array(result, mask=np.isnan(result))
-
-        scorer = F.arrow_udf(probability, "double")
-        return rows.withColumn(output, scorer("features", "fold"))
+        model = (F.array_position(F.lit(list(self.held_out)), F.col("fold")) - 1).cast("int")
+        return self._score(rows, output, model).withColumn(output, F.get(output, model))
+
+    def shares(self) -> Iterator[list[Ensemble]]:
+        """Copies of the models that each keep a bounded share of the trees, in order."""
+        share, size = [model._replace(groups=[]) for model in self.models], 0
+        for index, model in enumerate(self.models):
+            for trees in model.groups:
+                if size and size + trees.nbytes > MAX_SHARE_BYTES:
+                    yield share
+                    share, size = [model._replace(groups=[]) for model in self.models], 0
+                share[index].groups.append(trees)
+                size += trees.nbytes
+        yield share
+
+    def _score(self, rows: DataFrame, output: str, only: Column) -> DataFrame:
+        """Add all models' probabilities. Where ``only`` names a model, just its entry is valid.
+
+        The sums so far are stored between two shares, so that no task ever holds both.
+        """
+        ship_library(rows.sparkSession)
+        *earlier, last = self.shares()
+        sums = F.array_repeat(F.lit(0.0), len(self.models))
+        for share in earlier:
+            rows = materialize(rows.withColumn(output, _add_leaves(share, only, sums)))
+            sums = F.col(output)
+        links = [(model.tree_weight, model.base_log_odds) for model in self.models]
+        return rows.withColumn(output, _add_leaves(last, only, sums, links))
 
     def importance(self) -> list[float]:
         """Each feature's share of the gain of all splits; all 0 if nothing was split."""
@@ -86,7 +96,7 @@ class TreeModels(Fitted):
         map_concurrently(spark, save_trees, range(len(self.models)))
         description = {
             "held_out": self.held_out,
-            "cuts": [cuts.tolist() for cuts in self.binning.cuts],
+            "cuts": [[cuts.tolist() for cuts in model.binning.cuts] for model in self.models],
             "models": [{"base_log_odds": m.base_log_odds, "gains": m.gains} for m in self.models],
         }
         files.write_json(spark, files.join(folder, "models.json"), description)
@@ -97,10 +107,34 @@ class TreeModels(Fitted):
 
         def load_model(number: int) -> Ensemble:
             table = spark.read.parquet(files.join(folder, f"trees_{number}")).toArrow()
-            return Ensemble(_from_table(table), **description["models"][number])
+            binning = Binning(description["cuts"][number])
+            return Ensemble(binning, _from_table(table), **description["models"][number])
 
         models = map_concurrently(spark, load_model, range(len(description["models"])))
-        return cls(tuple(description["held_out"]), Binning(description["cuts"]), models)
+        return cls(tuple(description["held_out"]), models)
+
+
+def _add_leaves(
+    share: Sequence[Ensemble],
+    only: Column,
+    sums: Column,
+    links: Sequence[tuple[float, float | None]] = (),
+) -> Column:
+    """Add a share's leaf values to each model's sum. ``links`` then turn sums into probabilities."""
+
+    def add(features: pa.Array, chosen: pa.Array, before: pa.Array) -> pa.Array:
+        values = features.flatten().to_numpy().reshape(len(features), -1)
+        table = before.flatten().to_numpy().reshape(len(before), -1).copy()
+        for index, model in enumerate(share):
+            own = chosen.fill_null(index).to_numpy() == index
+            bins = model.binning.bins_of(values[own])
+            table[own, index] = sum((t.total(bins) for t in model.groups), table[own, index])
+        for column, (weight, base) in zip(table.T, links):
+            column[:] = np.minimum(weight * column, 1) if base is None else sigmoid(base + column)
+        offsets = np.arange(0, table.size + 1, len(share), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, table.ravel())
+
+    return F.arrow_udf(add, "array<double>")("features", only, sums)
 
 
 def _to_table(groups: Sequence[Trees]) -> pa.Table:

@@ -18,8 +18,9 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from usagerank.learning.base import NO_FOLD, Learner
+from usagerank.learning.binning import find_binnings
 from usagerank.learning.ensembles import Ensemble, TreeModels
-from usagerank.learning.shards import SHARD_ROWS, Shard, draw_salts, find_binning, pack_shards
+from usagerank.learning.shards import SHARD_ROWS, Shard, draw_salts, pack_shards
 from usagerank.learning.trees import Frontier, Growth, SplitRule
 
 # Deep forests have large histograms, and each partition sends its own. Partitions are therefore
@@ -59,7 +60,8 @@ class RandomForest(Learner):
     """Gini trees on bootstrap samples, trying the square root of the features at each split.
 
     The probability is the mean over the trees of the positive share in a row's leaf.
-    ``min_leaf_rows`` counts distinct rows, not their bootstrap copies.
+    ``min_leaf_rows`` counts distinct rows, not their bootstrap copies. A forest depends on its fit
+    rows and its seed alone: how trees are grouped into tasks changes no draw.
     """
 
     trees: int = 100
@@ -70,24 +72,21 @@ class RandomForest(Learner):
 
     def fit(self, rows: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> TreeModels:
         users = rows.count()
-        binning = find_binning(rows, self.max_bins, held_out)
+        binnings = find_binnings(rows, self.max_bins, held_out)
         partitions = max(2, math.ceil(users / PARTITION_ROWS))
         group_size = max(1, PAIRS_PER_GROUP // min(SHARD_ROWS, users // partitions + 1))
 
         rule = SplitRule(self.max_depth, self.min_leaf_rows)
-        columns = np.arange(len(binning.cuts))
+        columns = np.arange(len(binnings[0].cuts))
         tried = math.isqrt(len(columns))
         salts = draw_salts(self.seed, self.trees)
         groups = np.array_split(salts, math.ceil(self.trees / group_size))
         forests = [
-            [
-                _BaggedGrowth(fold, group, rule, binning, columns, tried, (self.seed, index))
-                for index, group in enumerate(groups)
-            ]
-            for fold in held_out
+            [_BaggedGrowth(fold, view, group, rule, binning, columns, tried) for group in groups]
+            for view, (fold, binning) in enumerate(zip(held_out, binnings))
         ]
 
-        shards = pack_shards(rows, binning, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        shards = pack_shards(rows, binnings, partitions).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             shards.count()
             growing = [group for forest in forests for group in forest if users]
@@ -99,13 +98,14 @@ class RandomForest(Learner):
 
         models = [
             Ensemble(
+                binning=binning,
                 groups=[group.trees.compact(np.float32) for group in forest],
                 base_log_odds=None,
                 gains=sum(group.gains for group in forest).tolist(),
             )
-            for forest in forests
+            for forest, binning in zip(forests, binnings)
         ]
-        return TreeModels(tuple(held_out), binning, models)
+        return TreeModels(tuple(held_out), models)
 
 
 def bootstrap_copies(shard: Shard, salts: np.ndarray) -> np.ndarray:
@@ -120,9 +120,9 @@ class _BaggedGrowth(Growth):
     decrease in Gini impurity, up to a constant, and a leaf's value is its positive share.
     """
 
-    def __init__(self, held_out: int, salts: np.ndarray, *settings):
-        super().__init__(len(salts), *settings)
-        self.held_out, self.salts = held_out, salts
+    def __init__(self, held_out: int, view: int, *settings):
+        super().__init__(*settings)
+        self.held_out, self.view = held_out, view
 
     def may_split(self, sums: np.ndarray, depths: np.ndarray) -> np.ndarray:
         _, gradient, hessian = sums
@@ -135,20 +135,21 @@ class _Request(NamedTuple):
 
     frontier: Frontier
     held_out: int
+    view: int
     salts: np.ndarray
 
     def histogram(self, shard: Shard) -> SparseHistogram:
-        copies = bootstrap_copies(shard, self.salts)
+        bins, copies = shard.bins[self.view], bootstrap_copies(shard, self.salts)
         pairs = np.flatnonzero((copies > 0) & (shard.fold != self.held_out))
         roots = pairs // len(shard.key)
         rows = pairs - roots * len(shard.key)
-        live, slots = self.frontier.locate(shard.bins, rows, roots)
+        live, slots = self.frontier.locate(bins, rows, roots)
         rows, copies = rows.take(live), copies.take(pairs.take(live)).astype(np.int64)
 
         # The three counts share one 64-bit word, so that one scatter-add sums them all.
         positives = copies * shard.label.take(rows)
         words = 1 | positives << _COUNT_BITS | copies << 2 * _COUNT_BITS
-        (sums,) = self.frontier.histogram(shard.bins, rows, slots, words[np.newaxis])
+        (sums,) = self.frontier.histogram(bins, rows, slots, words[np.newaxis])
         filled = sums != 0
         counts = sums.compress(filled) >> _COUNT_BITS * np.arange(3)[:, np.newaxis]
         return _compact(filled, counts & (2**_COUNT_BITS - 1))
@@ -159,7 +160,7 @@ def _grow_one_level(shards: RDD, groups: Sequence[_BaggedGrowth]) -> None:
     requests, open_nodes = [], 0
     for index, group in enumerate(groups):
         frontier = group.frontier()
-        requests.append((index, _Request(frontier, group.held_out, group.salts)))
+        requests.append((index, _Request(frontier, group.held_out, group.view, group.salts)))
         open_nodes += len(frontier.nodes)
         if open_nodes >= MAX_TREE_SHARES * NODES_PER_TASK:
             break
@@ -178,12 +179,9 @@ def _grow_one_level(shards: RDD, groups: Sequence[_BaggedGrowth]) -> None:
 
 
 def _histograms(
-    requests: Sequence[tuple[int, _Request]], fields: tuple
+    requests: Sequence[tuple[int, _Request]], shard: Shard
 ) -> Iterator[tuple[int, SparseHistogram]]:
-    # Having freed one large block, the C allocator keeps the temporaries below for reuse, instead
-    # of returning them to the system and faulting them in again for every group.
-    np.empty(30 * 2**20, np.uint8)
-    return ((index, request.histogram(Shard(*fields))) for index, request in requests)
+    return ((index, request.histogram(shard)) for index, request in requests)
 
 
 def _compact(filled: np.ndarray, counts: np.ndarray) -> SparseHistogram:

@@ -1,39 +1,61 @@
-"""Sums over all training rows, for several boosted models at a time.
-
-A request is a function of a block of rows and of the model's summed leaf values for those rows.
-"""
+"""Sums over all training rows, for several boosted models at a time."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from usagerank.learning.shards import Binning, CellTable, Shard, count_cells, pack_shards
+from usagerank.learning.binning import Binning
+from usagerank.learning.shards import CellTable, Shard, count_cells, pack_shards
 from usagerank.learning.trees import Trees
 from usagerank.runtime import shared_folder
 
 Block = Shard | CellTable
-Request = Callable[[Block, np.ndarray], np.ndarray]
 
 # Bounds a cell table whatever the number of users: two counts of 500 distinct values each fit.
 MAX_BIN_COMBINATIONS = 262_144
 
 # With fewer pairs of a row and a model, a task costs more to start than to run.
-MIN_PARTITION_WORK = 40_000
+MIN_PARTITION_WORK = 15_000
 MAX_PARTITION_ROWS = 1_000_000
 
-# No task, and not the application either, adds up more partial sums than this.
-REDUCE_FAN_IN = 64
+# Partial sums of up to this size in all are collected, which saves a shuffle. Larger ones are
+# added up and used on the executors.
+MAX_COLLECTED_BYTES = 8 << 20
 
+# Finished trees travel with each pass until one of these is reached, and are then applied for good.
 PASSES_PER_UPDATE = 24
+PENDING_ROUTES_PER_TASK = 250_000
 UPDATES_PER_CHECKPOINT = 8
 
 
+class Request(NamedTuple):
+    """Some tables to be summed over all rows, and what to make of each sum.
+
+    A table is an array, or a list of a bounded number of rows. Lists add up by being joined.
+    """
+
+    tables: Callable[[Block, np.ndarray], Iterable[np.ndarray | list]]
+    """A function of a block of rows and of the model's summed leaf values for those rows."""
+    finishers: Sequence[Callable[[Any], Any]]
+    numbers: float = math.inf
+    """How many numbers the tables hold together. If unknown, they stay on the executors."""
+
+
+class Model(NamedTuple):
+    """Which of a block's sets of bins a model reads, and its trees, which grow between passes."""
+
+    view: int
+    trees: Sequence[Trees]
+
+
 class CellPasses:
     """For few features: Spark counts the users per combination of bins, once.
 
@@ -41,15 +63,16 @@ class CellPasses:
     answers all requests.
     """
 
-    def __init__(self, cells: CellTable, models: Sequence[Sequence[Trees]]):
+    def __init__(self, cells: CellTable, models: Sequence[Model]):
         self.cells, self.models = cells, models
         self.tree_sums = np.zeros((len(models), len(cells.users)))
         self.applied = [0] * len(models)
 
-    def total(self, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:
+    def total(self, requests: Mapping[int, Request]) -> dict[int, list]:
         self.tree_sums = _add_trees(self.cells, self.tree_sums, _after(self.models, self.applied))
-        self.applied = [len(trees) for trees in self.models]
-        return {index: ask(self.cells, self.tree_sums[index]) for index, ask in requests.items()}
+        self.applied = [len(model.trees) for model in self.models]
+        tables = _tables(requests, self.models, self.cells, self.tree_sums)
+        return _by_model(_finish(_finishers(requests), summed) for summed in tables)
 
     def close(self) -> None:
         """Nothing is held on the cluster."""
@@ -58,25 +81,31 @@ class CellPasses:
 class ShardPasses:
     """For many features: one Spark job per pass over cached shards.
 
-    The summed leaf values are cached beside the rows and brought up to date now and then. Trees
-    grown since travel with each pass. A lost partition is rebuilt from the last checkpoint.
+    The summed leaf values are cached beside the rows. A lost partition is rebuilt from the last
+    checkpoint.
     """
 
-    def __init__(self, shards: RDD, models: Sequence[Sequence[Trees]]):
+    def __init__(self, shards: RDD, models: Sequence[Model], users: int):
         self.models = models
         self.applied = [0] * len(models)
-        self.passes = 0
-        self.reduce_depth = math.ceil(math.log(shards.getNumPartitions(), REDUCE_FAN_IN))
+        self.waiting_passes = self.updates = 0
+        self.partitions = shards.getNumPartitions()
+        self.task_rows = users / self.partitions
         self.state = shards.map(partial(_start, len(models))).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def total(self, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:
-        self.passes += 1
+    def total(self, requests: Mapping[int, Request]) -> dict[int, list]:
+        """For each request, what its finishers make of the sums."""
         previous = self.state
-        if self.passes % PASSES_PER_UPDATE == 0:
-            self._update()
+        self._update_if_due()
         answer = partial(_answer, dict(requests), _after(self.models, self.applied))
+        tables, finish = self.state.flatMap(answer), partial(_finish, _finishers(requests))
+        size = 8 * self.partitions * sum(request.numbers for request in requests.values())
         try:
-            return self.state.map(answer).treeReduce(_add_answers, self.reduce_depth)
+            if size <= MAX_COLLECTED_BYTES:
+                return _by_model(map(finish, _add_up(tables.mapPartitions(_add_up).collect())))
+            parts = sum(len(request.finishers) for request in requests.values())
+            sums = tables.mapValues(_compress).reduceByKey(_add, min(parts, self.partitions))
+            return _by_model(sums.mapValues(_expand).map(finish).collect())
         finally:
             if previous is not self.state:
                 previous.unpersist()
@@ -84,54 +113,117 @@ class ShardPasses:
     def close(self) -> None:
         self.state.unpersist()
 
-    def _update(self) -> None:
-        advance = partial(_advance, _after(self.models, self.applied))
-        self.applied = [len(trees) for trees in self.models]
-        self.state = self.state.map(advance).persist(StorageLevel.MEMORY_AND_DISK)
-        if self.passes % (PASSES_PER_UPDATE * UPDATES_PER_CHECKPOINT) == 0:
+    def _update_if_due(self) -> None:
+        new = _after(self.models, self.applied)
+        routes = self.task_rows * sum(len(model.trees) for model in new)
+        self.waiting_passes += 1
+        if self.waiting_passes < PASSES_PER_UPDATE and routes < PENDING_ROUTES_PER_TASK:
+            return
+        self.applied = [len(model.trees) for model in self.models]
+        self.state = self.state.map(partial(_advance, new)).persist(StorageLevel.MEMORY_AND_DISK)
+        self.waiting_passes, self.updates = 0, self.updates + 1
+        if self.updates % UPDATES_PER_CHECKPOINT == 0:
             self.state.checkpoint()
 
 
 def open_passes(
-    rows: DataFrame, binning: Binning, models: Sequence[Sequence[Trees]], samples_users: bool
+    rows: DataFrame, binnings: Sequence[Binning], models: Sequence[Model], samples_users: bool
 ) -> CellPasses | ShardPasses:
-    """Prepare the rows for boosting. ``models`` are lists of trees that grow between passes."""
-    combinations = math.prod(len(cuts) + 1 for cuts in binning.cuts)
+    """Prepare the rows for boosting."""
+    combinations = math.prod(len(cuts) + 1 for cuts in Binning.union(binnings).cuts)
     if combinations <= MAX_BIN_COMBINATIONS and not samples_users:
-        return CellPasses(count_cells(rows, binning), models)
+        return CellPasses(count_cells(rows, binnings), models)
     spark, users = rows.sparkSession, rows.count()
     shared_folder(spark)
     worthwhile = math.ceil(users * len(models) / MIN_PARTITION_WORK)
     busy = min(spark.sparkContext.defaultParallelism, worthwhile)
     partitions = max(2, busy, math.ceil(users / MAX_PARTITION_ROWS))
-    return ShardPasses(pack_shards(rows, binning, partitions), models)
+    return ShardPasses(pack_shards(rows, binnings, partitions), models, users)
+
+
+class _Sparse(NamedTuple):
+    """The columns of a table that are not all zero, and a bit mask of their places."""
+
+    length: int
+    mask: np.ndarray
+    columns: np.ndarray
+
 
+def _compress(table: np.ndarray | list) -> _Sparse | list:
+    if isinstance(table, list):
+        return table
+    filled = table.any(axis=0)
+    return _Sparse(len(filled), np.packbits(filled), table.compress(filled, axis=1))
 
-def _after(models: Sequence[Sequence[Trees]], applied: Sequence[int]) -> list[Sequence[Trees]]:
-    return [trees[done:] for trees, done in zip(models, applied)]
 
+def _expand(table: _Sparse | np.ndarray | list) -> np.ndarray | list:
+    if not isinstance(table, _Sparse):
+        return table
+    return _add(np.zeros((len(table.columns), table.length)), table)
 
-def _add_trees(block: Block, tree_sums: np.ndarray, new: Sequence[Sequence[Trees]]) -> np.ndarray:
+
+def _add(first: Any, second: Any) -> np.ndarray | list:
+    total = _expand(first)
+    if not isinstance(second, _Sparse):
+        return total + second
+    total[:, np.flatnonzero(np.unpackbits(second.mask))] += second.columns
+    return total
+
+
+def _add_up(tables: Iterable[tuple[Any, np.ndarray]]) -> Iterable[tuple[Any, np.ndarray]]:
+    sums = defaultdict(int)
+    for key, table in tables:
+        sums[key] += table
+    return sums.items()
+
+
+def _after(models: Sequence[Model], applied: Sequence[int]) -> list[Model]:
+    return [Model(view, trees[done:]) for (view, trees), done in zip(models, applied)]
+
+
+def _add_trees(block: Block, tree_sums: np.ndarray, new: Sequence[Model]) -> np.ndarray:
     return np.stack(
-        [sum((t.total(block.bins) for t in trees), sums) for sums, trees in zip(tree_sums, new)]
+        [
+            sum((tree.total(block.bins[view]) for tree in trees), sums)
+            for sums, (view, trees) in zip(tree_sums, new)
+        ]
     )
 
 
-def _start(models: int, fields: tuple) -> tuple[tuple, np.ndarray]:
-    return fields, np.zeros((models, len(Shard(*fields).key)))
+def _start(models: int, shard: Shard) -> tuple[Shard, np.ndarray]:
+    return shard, np.zeros((models, len(shard.key)))
+
+
+def _advance(new: Sequence[Model], state: tuple[Shard, np.ndarray]) -> tuple[Shard, np.ndarray]:
+    shard, tree_sums = state
+    return shard, _add_trees(shard, tree_sums, new)
+
+
+def _answer(requests: Mapping[int, Request], new: Sequence[Model], state: tuple) -> Iterator[tuple]:
+    return _tables(requests, new, *_advance(new, state))
+
+
+def _tables(
+    requests: Mapping[int, Request], models: Sequence[Model], block: Block, tree_sums: np.ndarray
+) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Each table of one block of rows, under the key (model, part)."""
+    for index, request in requests.items():
+        own = block._replace(bins=block.bins[models[index].view])
+        for part, table in enumerate(request.tables(own, tree_sums[index])):
+            yield (index, part), table
 
 
-def _advance(new: Sequence[Sequence[Trees]], state: tuple) -> tuple[tuple, np.ndarray]:
-    fields, tree_sums = state
-    return fields, _add_trees(Shard(*fields), tree_sums, new)
+def _finishers(requests: Mapping[int, Request]) -> dict[int, Sequence[Callable]]:
+    return {index: request.finishers for index, request in requests.items()}
 
 
-def _answer(
-    requests: Mapping[int, Request], new: Sequence[Sequence[Trees]], state: tuple
-) -> dict[int, np.ndarray]:
-    fields, tree_sums = _advance(new, state)
-    return {index: ask(Shard(*fields), tree_sums[index]) for index, ask in requests.items()}
+def _finish(finishers: Mapping[int, Sequence[Callable]], summed: tuple) -> tuple:
+    (index, part), table = summed
+    return (index, part), finishers[index][part](table)
 
 
-def _add_answers(first: Mapping[int, np.ndarray], second: Mapping[int, np.ndarray]) -> dict:
-    return {index: first[index] + second[index] for index in first}
+def _by_model(results: Iterable[tuple[tuple[int, int], Any]]) -> dict[int, list]:
+    grouped = defaultdict(list)
+    for (index, _), result in sorted(results, key=lambda entry: entry[0]):
+        grouped[index].append(result)
+    return grouped

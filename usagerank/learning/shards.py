@@ -12,38 +12,16 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagerank.errors import InvalidInput
-from usagerank.operators.quantiles import quantile_cuts
+from usagerank.learning.binning import Binning, with_fold
 
 SHARD_ROWS = 250_000
-MAX_EXACT_THRESHOLDS = 2_000_000
-
-# The last digits of a mean or deviation depend on the order of the log rows. Cutting just above
-# each quantile keeps that noise from moving a user into another bin.
-CUT_MARGIN = 1e-9
-
-
-class Binning:
-    """Rising cuts per feature. A value's bin is the number of cuts below it."""
-
-    def __init__(self, cuts: Sequence[Sequence[float]]):
-        self.cuts = [np.unique(np.asarray(values, dtype=float)) for values in cuts]
-        self.width = 1 + max(map(len, self.cuts), default=0)
-        self.bin_type = np.min_scalar_type(self.width - 1)
-
-    def apply(self, features: pa.Array) -> np.ndarray:
-        """The matrix of bins for an Arrow column of feature arrays."""
-        values = features.flatten().to_numpy()
-        bins = np.empty((len(features), len(self.cuts)), self.bin_type)
-        for index, cuts in enumerate(self.cuts):
-            bins[:, index] = np.searchsorted(cuts, values.reshape(bins.shape)[:, index])
-        return bins
 
 
 class Shard(NamedTuple):
     """A block of training rows."""
 
-    bins: np.ndarray
+    bins: Sequence[np.ndarray]
+    """The rows' bins under each model's cuts."""
     label: np.ndarray
     fold: np.ndarray
     key: np.ndarray
@@ -61,7 +39,7 @@ class Shard(NamedTuple):
 class CellTable(NamedTuple):
     """The number of users for each combination of bins, label and fold."""
 
-    bins: np.ndarray
+    bins: Sequence[np.ndarray]
     label: np.ndarray
     fold: np.ndarray
     users: np.ndarray
@@ -72,26 +50,8 @@ def draw_salts(seed: int, count: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
 
 
-def find_binning(rows: DataFrame, max_bins: int | None, held_out: Sequence[int]) -> Binning:
-    """Cut each feature at its quantiles, or with ``max_bins=None`` at every value.
-
-    The cuts come from the rows that some model is fitted on, and never from a label.
-    """
-    if len(held_out) == 1:
-        rows = _with_fold(rows).where(F.col("fold") != held_out[0])
-    cells = rows.select(F.posexplode("features").alias("feature", "value"))
-    if max_bins is not None:
-        cuts = np.array([row.cuts for row in sorted(quantile_cuts(cells, max_bins).collect())])
-        return Binning(cuts + CUT_MARGIN * abs(cuts))
-    distinct = cells.distinct().limit(MAX_EXACT_THRESHOLDS + 1).toArrow()
-    if len(distinct) > MAX_EXACT_THRESHOLDS:
-        raise InvalidInput(f"features take over {MAX_EXACT_THRESHOLDS} values; set max_bins")
-    feature, value = (column.to_numpy() for column in distinct.columns)
-    return Binning([value[feature == index] for index in np.unique(feature)])
-
-
-def pack_shards(rows: DataFrame, binning: Binning, partitions: int) -> RDD:
-    """An RDD of the fields of :class:`Shard`, with the users hashed evenly over the partitions.
+def pack_shards(rows: DataFrame, binnings: Sequence[Binning], partitions: int) -> RDD:
+    """An RDD of :class:`Shard`, with the users hashed evenly over the partitions.
 
     Tree learners pass over these blocks once per tree level with a new function each time. An RDD
     does that without planning a query per pass.
@@ -99,14 +59,15 @@ def pack_shards(rows: DataFrame, binning: Binning, partitions: int) -> RDD:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-            fields = tuple(map(np.concatenate, zip(*parts)))
-            return pa.RecordBatch.from_pydict({"shard": [pickle.dumps(fields)]})
+            *bins, label, fold, key = map(np.concatenate, zip(*parts))
+            shard = Shard(bins, label, fold, key.view(np.uint64))
+            return pa.RecordBatch.from_pydict({"shard": [pickle.dumps(shard)]})
 
         parts, size = [], 0
         for batch in batches:
             features, *scalars = batch.columns
-            label, fold, key = (column.to_numpy() for column in scalars)
-            parts.append((binning.apply(features), label, fold, key.view(np.uint64)))
+            bins = (binning.apply(features) for binning in binnings)
+            parts.append((*bins, *(column.to_numpy() for column in scalars)))
             size += len(batch)
             if size >= SHARD_ROWS:
                 yield packed(parts)
@@ -114,25 +75,26 @@ def pack_shards(rows: DataFrame, binning: Binning, partitions: int) -> RDD:
         if parts:
             yield packed(parts)
 
-    spread = _with_fold(rows).repartition(partitions, "uid")
+    spread = with_fold(rows).repartition(partitions, "uid")
     fields = spread.selectExpr("features", "tinyint(label)", "smallint(fold)", "xxhash64(uid)")
     return fields.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
-def count_cells(rows: DataFrame, binning: Binning) -> CellTable:
-    """Aggregate the rows to cells. The caller has to check that the bins allow only few."""
+def count_cells(rows: DataFrame, binnings: Sequence[Binning]) -> CellTable:
+    """Aggregate the rows to cells. The caller has to check that the cuts allow only few."""
+    finest = Binning.union(binnings)
 
     def binned(features: pa.Array) -> pa.Array:
-        bins = binning.apply(features).astype(np.int32)
+        bins = finest.apply(features).astype(np.int32)
         return pa.FixedSizeListArray.from_arrays(bins.ravel(), bins.shape[1]).cast(
             pa.list_(pa.int32())
         )
 
     bins = F.arrow_udf(binned, "array<int>")("features")
-    names = [f"bin_{index}" for index in range(len(binning.cuts))]
+    names = [f"bin_{index}" for index in range(len(finest.cuts))]
     keys = [*names, "label", "fold"]
     table = (
-        _with_fold(rows)
+        with_fold(rows)
         .withColumn("bins", bins)
         .withColumns({name: F.col("bins")[index] for index, name in enumerate(names)})
         .groupBy(*keys)
@@ -141,8 +103,6 @@ def count_cells(rows: DataFrame, binning: Binning) -> CellTable:
         .sort_by([(key, "ascending") for key in keys])
     )
     *columns, label, fold, users = (column.to_numpy() for column in table.columns)
-    return CellTable(np.column_stack(columns).astype(binning.bin_type), label, fold, users)
-
-
-def _with_fold(rows: DataFrame) -> DataFrame:
-    return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
+    edges = [np.append(cuts, np.inf)[column] for cuts, column in zip(finest.cuts, columns)]
+    own_bins = [binning.bins_of(np.column_stack(edges)) for binning in binnings]
+    return CellTable(own_bins, label, fold, users)

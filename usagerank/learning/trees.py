@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from usagerank.learning.shards import Binning
+from usagerank.functions.hashing import mix
+from usagerank.learning.binning import Binning
 
 MIN_GAIN = 1e-6
 GAIN_TIE = 1e-9
@@ -38,6 +39,10 @@ class Trees(NamedTuple):
     left: np.ndarray
     value: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        return sum(nodes.nbytes for nodes in self[2:])
+
     def descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches from the matching entry of ``nodes``."""
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
@@ -62,7 +67,7 @@ class Trees(NamedTuple):
         return result
 
     def compact(self, value_type: np.dtype | type) -> Trees:
-        """The same trees in the smallest types. Every task that scores holds a whole model."""
+        """The same trees in the smallest types."""
         indexes = (self.feature, self.last_bin, self.left)
         narrow = (nodes.astype(np.min_scalar_type(nodes.max())) for nodes in indexes)
         return Trees(self.size, self.depth, *narrow, self.value.astype(value_type))
@@ -102,18 +107,31 @@ class Frontier(NamedTuple):
 
     trees: Trees
     nodes: np.ndarray
+    keys: np.ndarray
+    """For each node, a hash of its tree's salt and its path from the root."""
     rule: SplitRule
     columns: np.ndarray
     tried: int
     width: int
-    seed: tuple[int, ...]
 
     def candidates(self) -> np.ndarray:
-        """For each node, a draw of ``tried`` features. Every task draws the same."""
-        choices = np.tile(self.columns, (len(self.nodes), 1))
-        if self.tried < len(self.columns):
-            np.random.default_rng(self.seed).permuted(choices, axis=1, out=choices)
-        return choices[:, : self.tried]
+        """For each node, ``tried`` features that are drawn by its key and by nothing else."""
+        count = len(self.columns)
+        if self.tried == count:
+            return np.tile(self.columns, (len(self.nodes), 1))
+        places = np.arange(self.tried, dtype=np.uint64)[:, np.newaxis]
+        swaps = (places + mix(self.keys ^ mix(places)) % (count - places)).astype(np.intp)
+        starts = np.arange(len(self.nodes)) * count
+        deck = np.tile(np.arange(count, dtype=np.min_scalar_type(count)), len(self.nodes))
+        drawn = np.empty(swaps.shape, np.intp)
+        for place, other in enumerate(swaps + starts):
+            drawn[place] = deck.take(other)
+            deck[other] = deck[place::count]
+        return self.columns.take(drawn).T
+
+    def part(self, nodes: slice) -> Frontier:
+        """What choosing the splits of some of the nodes needs."""
+        return self._replace(trees=None, nodes=self.nodes[nodes], keys=self.keys[nodes])
 
     def locate(
         self, bins: np.ndarray, rows: np.ndarray, roots: np.ndarray
@@ -180,18 +198,15 @@ class Growth:
     """Trees under construction, and the queue of their open nodes."""
 
     def __init__(
-        self,
-        size: int,
-        rule: SplitRule,
-        binning: Binning,
-        columns: np.ndarray,
-        tried: int,
-        seed: tuple[int, ...],
+        self, salts: np.ndarray, rule: SplitRule, binning: Binning, columns: np.ndarray, tried: int
     ):
-        self.rule, self.binning, self.columns, self.seed = rule, binning, columns, seed
+        size = len(salts)
+        self.salts, self.rule, self.binning, self.columns = salts, rule, binning, columns
         self.tried = min(tried, len(columns))
         self.trees = Trees(size, 0, *self._leaves(0, np.zeros(size)))
         self.open_nodes = np.arange(size)
+        self.open_keys = mix(salts)
+        self.node_rows = np.full(size, np.inf)
         self.open_depths = np.zeros(size, dtype=int)
         self.gains = np.zeros(len(binning.cuts))
 
@@ -201,9 +216,9 @@ class Growth:
 
     def frontier(self) -> Frontier:
         width = self.binning.width
-        nodes = self.open_nodes[: max(1, MAX_HISTOGRAM_CELLS // (self.tried * width))]
-        seed = (*self.seed, int(nodes[0]))
-        return Frontier(self.trees, nodes, self.rule, self.columns, self.tried, width, seed)
+        count = max(1, MAX_HISTOGRAM_CELLS // (self.tried * width))
+        nodes, keys = self.open_nodes[:count], self.open_keys[:count]
+        return Frontier(self.trees, nodes, keys, self.rule, self.columns, self.tried, width)
 
     def split(
         self,
@@ -220,11 +235,13 @@ class Growth:
         sums = np.stack([left, totals[:, split] - left], axis=-1).reshape(3, -1)
         depths = np.repeat(self.open_depths[split] + 1, 2)
         children = first_child + np.arange(len(depths))
+        keys = mix(np.add.outer(self.open_keys[split], np.arange(2, dtype=np.uint64)).ravel())
 
         new_leaves = self._leaves(first_child, self.rule.leaf_value(sums))
         nodes = map(np.concatenate, zip(self.trees[2:], new_leaves))
         self.trees = Trees(self.trees.size, int(depths.max(initial=self.trees.depth)), *nodes)
         self.trees.value[self.open_nodes[:closed]] = self.rule.leaf_value(totals)
+        self.node_rows = np.concatenate([self.node_rows, sums[0]])
         self.trees.feature[parents] = feature
         self.trees.last_bin[parents] = last_bin
         self.trees.left[parents] = children[::2]
@@ -232,8 +249,37 @@ class Growth:
 
         still_open = self.may_split(sums, depths)
         self.open_nodes = np.concatenate([self.open_nodes[closed:], children[still_open]])
+        self.open_keys = np.concatenate([self.open_keys[closed:], keys[still_open]])
         self.open_depths = np.concatenate([self.open_depths[closed:], depths[still_open]])
 
+    def branch(self, index: int) -> Growth:
+        """A tree of its own that starts as the open node ``index`` would go on."""
+        branch = Growth(self.salts[:1], self.rule, self.binning, self.columns, self.tried)
+        branch.open_keys, branch.open_depths = self.open_keys[[index]], self.open_depths[[index]]
+        return branch
+
+    def graft(self, branch: Trees, node_rows: np.ndarray, gains: np.ndarray) -> None:
+        """Close the first open node with what has grown from its :meth:`branch`."""
+        root, shift = self.open_nodes[0], len(self.trees.left) - 1
+        branch.left[:] = np.where(branch.left == 0, root, branch.left + shift)
+        nodes = [np.concatenate([own, added[1:]]) for own, added in zip(self.trees[2:], branch[2:])]
+        for own, added in zip(nodes, branch[2:]):
+            own[root] = added[0]
+        self.trees = Trees(self.trees.size, max(self.trees.depth, branch.depth), *nodes)
+        self.node_rows = np.concatenate([self.node_rows, node_rows[1:]])
+        self.gains += gains
+        queues = self.open_nodes, self.open_keys, self.open_depths
+        self.open_nodes, self.open_keys, self.open_depths = (queue[1:] for queue in queues)
+
+    def average_inner_nodes(self) -> None:
+        """Give each inner node the mean of the leaf values that its rows reach."""
+        left, value = self.trees.left, self.trees.value
+        inner = np.flatnonzero(left != np.arange(len(left)))
+        children = np.stack([left[inner], left[inner] + 1])
+        shares = self.node_rows[children] / self.node_rows[children].sum(axis=0)
+        for _ in range(self.trees.depth):
+            value[inner] = (shares * value[children]).sum(axis=0)
+
     def may_split(self, sums: np.ndarray, depths: np.ndarray) -> np.ndarray:
         return self.rule.may_split(sums, depths)
 
