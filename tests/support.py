@@ -15,6 +15,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
@@ -101,6 +102,18 @@ def failing_once(owner: type, method: str, afterwards: bool = False) -> Iterator
         yield
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them any job has read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Drop all shuffle outputs and cached blocks, as the loss of every executor would."""
     environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()

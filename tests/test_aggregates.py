@@ -79,12 +79,18 @@ def test_the_probe_finds_a_key_with_a_third_of_the_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_join_equals_a_plain_join(spark, skewed_rows, how):
+@pytest.mark.parametrize("listed_keys", [100, 1])
+def test_a_lookup_join_equals_a_plain_join(
+    spark, monkeypatch, capsys, skewed_rows, how, listed_keys
+):
+    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", listed_keys)
     rows = small_table(spark, skewed_rows, SCHEMA)
     table = small_table(spark, [("hot", 1), ("k3", 2), ("absent", 3)], "key string, label int")
     with session_settings(spark, {HEAVY_ROWS_SETTING: 50}):
         joined = lookup_join(rows, table, ["key"], how)
     assert_same_rows(joined, rows_of(rows.join(table, "key", how)))
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == (listed_keys == 1)
 
 
 def test_a_lookup_join_refuses_keys_that_would_hash_differently(spark):

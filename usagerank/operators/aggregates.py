@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from usagerank.operators.ordering import running_totals
 from usagerank.operators.reshape import column, quoted
 from usagerank.operators.skew import HeavyKeys
+from usagerank.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,21 @@ class TopTotal:
     weight: Column
 
 
-Measure = Mergeable | DistinctCount | Median | TopTotal
+@dataclass(frozen=True)
+class Totals:
+    """An array with the sum of ``weight`` under each of some values of a column, 0 where none.
+
+    It is null for a key whose column is always null. A row is added to one sum only, so the cost
+    per row does not depend on the number of values.
+    """
+
+    name: str
+    column: str
+    weight: Column
+    values: Sequence[Any]
+
+
+Measure = Mergeable | DistinctCount | Median | TopTotal | Totals
 
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
@@ -74,7 +90,8 @@ def aggregate(
 ) -> DataFrame:
     """One row per key with the measures in their order. Rows with a null key are left out.
 
-    ``heavy`` saves the search for heavy keys when the caller already knows them.
+    ``heavy`` saves the search for heavy keys when the caller already knows them. The rows of heavy
+    keys may be stored, so ``rows`` should have only the columns that are needed.
     """
     rows = present(rows, *keys)
     if not measures:
@@ -86,11 +103,11 @@ def aggregate(
     # Names can come from the data, so the plans work with numbered columns.
     numbered = [replace(measure, name=f"_{index}") for index, measure in enumerate(measures)]
     if not heavy.complete:
-        result = aggregate_in_stages(rows, keys, numbered)
+        result = _aggregate_heavy(rows, keys, numbered)
     elif heavy.hashes:
         light_rows, heavy_rows = heavy.split(rows)
         result = _aggregate_whole_groups(light_rows, keys, numbered).unionByName(
-            aggregate_in_stages(heavy_rows, keys, numbered)
+            _aggregate_heavy(heavy_rows, keys, numbered)
         )
     else:
         result = _aggregate_whole_groups(rows, keys, numbered)
@@ -104,7 +121,7 @@ def aggregate_in_stages(
     rows = present(rows, *keys)
     mergeable = [m for m in measures if isinstance(m, Mergeable)]
     medians = [m for m in measures if isinstance(m, Median)]
-    by_value = [m for m in measures if isinstance(m, DistinctCount | TopTotal)]
+    by_value = [m for m in measures if isinstance(m, DistinctCount | TopTotal | Totals)]
 
     parts = [
         _aggregate_by_value(rows, keys, name, [m for m in by_value if m.column == name])
@@ -141,6 +158,14 @@ def leading_partner(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _aggregate_heavy(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
+) -> DataFrame:
+    """The plan for heavy keys, which reads its input once however many stages need the rows."""
+    stages = {type(m) if isinstance(m, Mergeable | Median) else m.column for m in measures}
+    return aggregate_in_stages(materialize(rows) if len(stages) > 1 else rows, keys, measures)
+
+
 def _aggregate_whole_groups(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]
 ) -> DataFrame:
@@ -163,28 +188,44 @@ def _aggregate_whole_groups(
                 last = F.count(column(name)).cast("int") - 1
                 lower, upper = F.shiftright(last, 1), F.shiftright(last + 1, 1)
                 output = F.get(values, lower) / 2 + F.get(values, upper) / 2
-            case TopTotal(total, name, weight):
+            case TopTotal(total, name, weight) | Totals(total, name, weight, _):
                 per_value = F.sum(_or_zero(weight)).over(Window.partitionBy(*keys, column(name)))
                 rows = rows.withColumn(total, per_value)
-                output = F.max(F.when(column(name).isNotNull(), F.col(total)))
+                output = _over_values(measure, column(name))
         outputs.append(output.alias(measure.name))
     return rows.groupBy(*keys).agg(*outputs)
 
 
 def _aggregate_by_value(
-    rows: DataFrame, keys: Sequence[str], name: str, measures: Sequence[DistinctCount | TopTotal]
+    rows: DataFrame, keys: Sequence[str], name: str, measures: Sequence[Measure]
 ) -> DataFrame:
-    totals = [F.sum(_or_zero(m.weight)).alias(m.name) for m in measures if isinstance(m, TopTotal)]
+    weighted = [measure for measure in measures if not isinstance(measure, DistinctCount)]
+    totals = [F.sum(_or_zero(measure.weight)).alias(measure.name) for measure in weighted]
     per_value = rows.groupBy(*keys, column(name).alias("_value")).agg(F.count("*"), *totals)
     outputs = [
-        F.max(F.when(F.col("_value").isNotNull(), F.col(measure.name))).alias(measure.name)
-        if isinstance(measure, TopTotal)
-        else F.count("*").alias(measure.name)
+        F.count("*").alias(measure.name)
+        if isinstance(measure, DistinctCount)
+        else _over_values(measure, F.col("_value")).alias(measure.name)
         for measure in measures
     ]
     return per_value.groupBy(*keys).agg(*outputs)
 
 
+def _over_values(measure: TopTotal | Totals, value: Column) -> Column:
+    """The measure, from rows that hold their value's total under the measure's name."""
+    total = F.col(measure.name)
+    if isinstance(measure, TopTotal):
+        return F.max(F.when(value.isNotNull(), total))
+
+    def in_order(totals: Column) -> Column:
+        return F.transform(F.lit(list(measure.values)), lambda one: _or_zero(totals[one]))
+
+    entries = F.collect_set(F.when(value.isin(*measure.values), F.struct(value, total)))
+    # Passing the map through a one-element array builds it once, rather than once per value.
+    cells = F.transform(F.array(F.map_from_entries(entries)), in_order)[0]
+    return F.when(F.count(value) > 0, cells)
+
+
 def _ranked_medians(rows: DataFrame, keys: Sequence[str], medians: Sequence[Median]) -> DataFrame:
     """Count each distinct value, rank the counts across tasks and pick the middle.
 

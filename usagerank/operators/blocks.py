@@ -4,33 +4,40 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, NumericType, StructType
 
 from usagerank.errors import InvalidInput
+from usagerank.operators import skew
 from usagerank.operators.aggregates import (
     DistinctCount,
     Measure,
     Median,
     Mergeable,
     TopTotal,
+    Totals,
     aggregate,
-    all_mergeable,
     present,
 )
-from usagerank.operators.reshape import column
+from usagerank.operators.reshape import column, melt, quoted, union_all
 from usagerank.operators.sketches import estimate_distinct, estimate_median
 from usagerank.operators.skew import HeavyKeys
-from usagerank.runtime import run_concurrently
+from usagerank.runtime import materialize
 
 Categories = Mapping[str, Sequence[Any]]
 """For the name of each pivot, its categories in ascending order."""
 
+Summand = Callable[[str], Column]
+"""Gives a column in the type in which it is added up."""
+
+# Up to this many categories, one conditional sum for each is faster than grouping by category.
+MAX_CONDITIONAL_SUMS = 24
+
 # The statistics of a summary block, in column order.
 STATISTICS = ("std", "max", "min", "median", "mean", "sum")
 
@@ -51,7 +58,7 @@ class Block(ABC):
         """The names of the block's features, in order."""
 
     @abstractmethod
-    def measures(self, categories: Categories) -> list[Measure]:
+    def measures(self, categories: Categories, summand: Summand) -> list[Measure]:
         """How to compute each feature."""
 
 
@@ -67,7 +74,7 @@ class Cardinality(Block):
         suffixes = ["unique_count", "count"] if self.with_count else ["unique_count"]
         return [f"{self.name}_{suffix}" for suffix in suffixes]
 
-    def measures(self, categories: Categories) -> list[Measure]:
+    def measures(self, categories: Categories, summand: Summand) -> list[Measure]:
         distinct, *counts = self.features(categories)
         return [
             Mergeable(distinct, estimate_distinct(column(self.column)))
@@ -92,15 +99,21 @@ class Pivot(Block):
     def features(self, categories: Categories) -> list[str]:
         return [f"{self.name}_{category}" for category in categories[self.name]]
 
-    def measures(self, categories: Categories) -> list[Measure]:
+    def measures(self, categories: Categories, summand: Summand) -> list[Measure]:
         category = column(self.column)
-        amount = F.coalesce(column(self.summed), F.lit(0)) if self.summed else F.lit(1)
+        amount = self.amount(summand)
+        if len(categories[self.name]) > MAX_CONDITIONAL_SUMS:
+            return [Totals(self.name, self.column, amount, categories[self.name])]
         elsewhere = F.when(category.isNotNull(), 0)
         return [
             Mergeable(name, F.sum(F.when(category == value, amount).otherwise(elsewhere)))
             for name, value in zip(self.features(categories), categories[self.name])
         ]
 
+    def amount(self, summand: Summand) -> Column:
+        """What a row adds to its category."""
+        return F.coalesce(summand(self.summed), F.lit(0)) if self.summed else F.lit(1)
+
     def own_table(self, wide: DataFrame, key: str, categories: Categories) -> DataFrame:
         """This pivot's columns of a wide table, for the keys that have a category."""
         cells = [column(name) for name in self.features(categories)]
@@ -134,12 +147,19 @@ class Summary(Block):
     def features(self, categories: Categories) -> list[str]:
         return [f"{self.name}_{statistic}" for statistic in STATISTICS]
 
-    def measures(self, categories: Categories) -> list[Measure]:
-        mergeable = {"std": F.stddev_samp, "max": F.max, "min": F.min, "mean": F.avg, "sum": F.sum}
+    def measures(self, categories: Categories, summand: Summand) -> list[Measure]:
+        value, total = column(self.column), F.sum(summand(self.column))
+        mergeable = {
+            "std": F.stddev_samp(value),
+            "max": F.max(value),
+            "min": F.min(value),
+            "mean": F.try_divide(total.cast("double"), F.count(value)),
+            "sum": total,
+        }
         if self.estimate:
-            mergeable["median"] = estimate_median
+            mergeable["median"] = estimate_median(value)
         return [
-            Mergeable(name, mergeable[statistic](column(self.column)))
+            Mergeable(name, mergeable[statistic])
             if statistic in mergeable
             else Median(name, self.column)
             for name, statistic in zip(self.features(categories), STATISTICS)
@@ -158,7 +178,7 @@ class TopPartnerCount(Block):
     def features(self, categories: Categories) -> list[str]:
         return [self.name]
 
-    def measures(self, categories: Categories) -> list[Measure]:
+    def measures(self, categories: Categories, summand: Summand) -> list[Measure]:
         return [TopTotal(self.name, self.column, column(self.counted).isNotNull().cast("int"))]
 
 
@@ -174,8 +194,8 @@ class TopPartnerSum(Block):
     def features(self, categories: Categories) -> list[str]:
         return [self.name]
 
-    def measures(self, categories: Categories) -> list[Measure]:
-        return [TopTotal(self.name, self.column, column(self.summed))]
+    def measures(self, categories: Categories, summand: Summand) -> list[Measure]:
+        return [TopTotal(self.name, self.column, summand(self.summed))]
 
 
 OPERATORS: dict[str, type[Block]] = {
@@ -193,6 +213,8 @@ class FeatureSpec:
 
     key: str
     blocks: tuple[Block, ...]
+    wide_sums: bool = False
+    """Add 64-bit integers up exactly even beyond their range, and return those sums as doubles."""
 
     @classmethod
     def from_dict(cls, declared: Mapping[str, Any]) -> FeatureSpec:
@@ -222,7 +244,7 @@ class FeatureSpec:
     def only(self, *names: str) -> FeatureSpec:
         """The spec of the named blocks alone."""
         by_name = {block.name: block for block in self.blocks}
-        return FeatureSpec(self.key, tuple(by_name[name] for name in names))
+        return replace(self, blocks=tuple(by_name[name] for name in names))
 
     def features(self, categories: Categories) -> list[str]:
         return [name for block in self.blocks for name in block.features(categories)]
@@ -239,35 +261,23 @@ class FeatureSpec:
                 raise InvalidInput(f"column {name!r} is not numeric")
         _require_unique("block", [block.name for block in self.blocks])
 
-    def count_categories(self, log: DataFrame) -> dict[str, dict[Any, int]]:
-        """For each pivot, the rows of each non-null category, found in one pass.
+    def find_categories(self, log: DataFrame) -> Categories:
+        return self._survey(self._usable_rows(log), find_heavy=False)[0] if self.pivots else {}
 
-        Every category becomes a column, so like Spark's own pivot this refuses a log with more
-        than ``spark.sql.pivotMaxValues`` of them.
-        """
-        names = list(dict.fromkeys(pivot.column for pivot in self.pivots))
-        if not names:
-            return {}
-        limit = int(log.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-        columns = [column(name) for name in names]
-        found = (
+    def other_categories(self, log: DataFrame, known: Categories) -> DataFrame:
+        """``(block, category, row_count)`` for any number of categories that are not ``known``."""
+        unknown = [
+            F.when(~column(pivot.column).isin(*known[pivot.name]), column(pivot.column))
+            for pivot in self.pivots
+        ]
+        return (
             self._usable_rows(log)
-            .groupingSets([[category] for category in columns], *columns)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.array_contains(F.array(*(c.isNotNull() for c in columns)), True))
-            .limit(limit + 1)
-            .collect()
+            .select(*(category.alias(pivot.name) for category, pivot in zip(unknown, self.pivots)))
+            .unpivot([], None, "block", "category")
+            .dropna()
+            .groupBy("block", "category")
+            .agg(F.count("*").alias("row_count"))
         )
-        if len(found) > limit:
-            raise InvalidInput(f"the columns {names} have more than {limit} categories")
-        counts = {
-            name: dict(sorted((row[name], row["_rows"]) for row in found if row[name] is not None))
-            for name in names
-        }
-        return {pivot.name: counts[pivot.column] for pivot in self.pivots}
-
-    def find_categories(self, log: DataFrame) -> Categories:
-        return {name: list(counts) for name, counts in self.count_categories(log).items()}
 
     def compute(
         self, log: DataFrame, categories: Categories | None = None, heavy: HeavyKeys | None = None
@@ -275,31 +285,124 @@ class FeatureSpec:
         """One row per non-null key: the key, then the features in order.
 
         Pivots get a column for each of ``categories``, by default for each one in the log. Rows of
-        other categories make no column, but count in all other features.
+        other categories make no column, but count in all other features. The log is read once to
+        survey it and once to aggregate it, and the rows of heavy keys once more.
         """
         rows = self._usable_rows(log)
-        fixed = [m for b in self.blocks if b not in self.pivots for m in b.measures({})]
-        search = heavy is None and not all_mergeable(fixed)
-        known, heavy_keys = run_concurrently(
-            log.sparkSession,
-            lambda: self.find_categories(log) if categories is None else categories,
-            lambda: HeavyKeys.find(rows, [self.key]) if search else heavy,
+        if categories is None and self.pivots:
+            categories, found = self._survey(rows, find_heavy=heavy is None)
+            heavy = heavy or found
+        features = self.features(categories)
+        _require_unique("feature", [self.key, *features])
+
+        declared = [m for b in self.blocks for m in b.measures(categories, self._summand(log))]
+        measures = [replace(measure, name=f"_{index}") for index, measure in enumerate(declared)]
+        table = aggregate(rows, [self.key], measures, heavy)
+        cells = []
+        for measure, (name, kind) in zip(measures, table.dtypes[1:]):
+            cell = "double({})" if self.wide_sums and "decimal" in kind else "{}"
+            if isinstance(measure, Totals):
+                cells += [cell.format(f"{name}[{index}]") for index in range(len(measure.values))]
+            else:
+                cells.append(cell.format(name))
+        return table.selectExpr(quoted(self.key), *cells).toDF(self.key, *features)
+
+    def cells(self, log: DataFrame) -> DataFrame:
+        """The cells of :meth:`compute` as ``(key, feature, value)``.
+
+        No category becomes a column or leaves the executors, so there can be any number of them.
+        """
+        rows, parts = self._usable_rows(log), []
+        fixed = replace(self, blocks=tuple(b for b in self.blocks if b not in self.pivots))
+        if fixed.blocks:
+            parts.append(melt(fixed.compute(log), [self.key]))
+        if self.pivots:
+            totals = materialize(self._pivot_totals(rows))
+            feature = F.concat_ws("_", "block", "category").alias("feature")
+            names = totals.select("block", "category").dropna().distinct().groupBy(feature).count()
+            taken = F.col("feature").isin(self.key, *fixed.features({}))
+            if repeated := names.where((F.col("count") > 1) | taken).first():
+                raise InvalidInput(f"repeated feature names: {[repeated['feature']]}")
+            completed = complete_pivots(totals).select("key", feature, "total")
+            parts.append(completed.toDF(self.key, "feature", "value"))
+        return union_all(parts)
+
+    def _pivot_totals(self, rows: DataFrame) -> DataFrame:
+        """``(key, category, block, total)`` for what occurs, the null category included."""
+
+        def by_column(name: str) -> DataFrame:
+            totals = [
+                F.struct(
+                    F.lit(pivot.name).alias("block"),
+                    F.sum(pivot.amount(self._summand(rows))).cast("double").alias("total"),
+                )
+                for pivot in self.pivots
+                if pivot.column == name
+            ]
+            keys = column(self.key).alias("key"), column(name).cast("string").alias("category")
+            return rows.groupBy(*keys).agg(F.inline(F.array(*totals)))
+
+        return union_all(map(by_column, dict.fromkeys(pivot.column for pivot in self.pivots)))
+
+    def _survey(self, rows: DataFrame, find_heavy: bool) -> tuple[Categories, HeavyKeys]:
+        """The categories of all pivots and, if asked for, the heavy keys, from one pass."""
+        names = list(dict.fromkeys(pivot.column for pivot in self.pivots))
+        probe, least_hits = HeavyKeys.probe(rows, [self.key])
+        probed = rows.withColumn("_hash", probe if find_heavy else F.lit(None).cast("long"))
+        columns = [column(name) for name in (*names, "_hash")]
+        is_category = F.isnull("_hash")
+        heaviest_first = Window.partitionBy(is_category).orderBy(F.desc("_rows"), "_hash")
+        found = (
+            probed.groupingSets([[one] for one in columns], *columns)
+            .agg(F.count("*").alias("_rows"))
+            .where(is_category | (F.col("_rows") >= least_hits))
+            .withColumn("_place", F.row_number().over(heaviest_first))
+            .where(is_category | (F.col("_place") <= skew.MAX_HEAVY_KEYS + 1))
+            .collect()
         )
-        _require_unique("feature", [self.key, *self.features(known)])
-        measures = [measure for block in self.blocks for measure in block.measures(known)]
-        return aggregate(rows, [self.key], measures, heavy_keys)
+        found.sort(key=lambda row: row["_place"])
+
+        def values(name: str) -> list:
+            return [row[name] for row in found if row[name] is not None]
+
+        categories = {pivot.name: sorted(values(pivot.column)) for pivot in self.pivots}
+        return categories, HeavyKeys.of([self.key], values("_hash"))
+
+    def _summand(self, log: DataFrame) -> Summand:
+        wide = {f.name for f in log.schema if self.wide_sums and isinstance(f.dataType, LongType)}
+        return lambda name: column(name).cast("decimal(28,0)") if name in wide else column(name)
 
     def _usable_rows(self, log: DataFrame) -> DataFrame:
-        """The rows that have a key, with NaN and infinite numbers turned into nulls."""
+        """The needed columns of the rows that have a key. NaN and infinities become null."""
         self.check(log.schema)
+        log = log.select(*map(column, self.columns))
+        # Adding zero turns -0.0 into 0.0, which is the same category.
         finite = {
-            field.name: F.when(F.abs(column(field.name)) < float("inf"), column(field.name))
+            field.name: F.when(F.abs(column(field.name)) < float("inf"), column(field.name) + 0)
             for field in log.schema
             if isinstance(field.dataType, FloatType | DoubleType)
         }
         return present(log.withColumns(finite), self.key)
 
 
+def complete_pivots(totals: DataFrame) -> DataFrame:
+    """Give each key of ``(key, block, category, total)`` a row for every category of its blocks.
+
+    An added total is 0, but null for a key that occurs with the null category alone.
+    """
+    categories = materialize(totals.select("block", "category").dropna().distinct())
+    if categories.count() <= skew.MAX_BROADCAST_ROWS:
+        categories = F.broadcast(categories)
+    gap = F.when(F.count("category") > 0, 0).alias("gap")
+    return (
+        totals.groupBy("key", "block")
+        .agg(gap)
+        .join(categories, "block")
+        .join(totals, ["key", "block", "category"], "left")
+        .select("key", "block", "category", F.coalesce("total", "gap").alias("total"))
+    )
+
+
 def _require_unique(kind: str, names: Sequence[str]) -> None:
     repeated = [name for name, times in Counter(names).items() if times > 1]
     if repeated:

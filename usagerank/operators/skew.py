@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagerank.operators.reshape import quoted
@@ -15,6 +15,9 @@ DEFAULT_HEAVY_ROWS = 100_000
 MAX_HEAVY_KEYS = 50_000
 MAX_BROADCAST_ROWS = 200_000
 
+# An unlisted key holds under 1 / MAX_HEAVY_KEYS of the rows, so a few tasks are enough for it.
+UNLISTED_KEY_SALTS = 8
+
 # A key at the limit is expected this often in the probe and is flagged from half as often. The
 # chance to miss it is below 1e-5, and below 1e-23 for a key of twice the size.
 _EXPECTED_HITS = 64
@@ -36,20 +39,29 @@ class HeavyKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Probe the key columns for keys with ``spark.usagerank.heavyKeyRows`` rows or more."""
-        limit = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-        fraction = min(1.0, _EXPECTED_HITS / limit)
+        probe, least_hits = cls.probe(rows, keys)
         found = (
-            rows.select(*map(quoted, keys))
-            .sample(fraction, seed=0)
-            .groupBy(F.expr(_hash_of(keys)).alias("hash"))
+            rows.select(probe.alias("hash"))
+            .dropna()
+            .groupBy("hash")
             .count()
-            .where(F.col("count") >= fraction * limit / 2)
+            .where(F.col("count") >= least_hits)
             .orderBy(F.desc("count"), "hash")
             .limit(MAX_HEAVY_KEYS + 1)
-            .collect()
         )
-        hashes = tuple(row["hash"] for row in found[:MAX_HEAVY_KEYS])
-        return cls(tuple(keys), hashes, complete=len(found) <= MAX_HEAVY_KEYS)
+        return cls.of(keys, [row["hash"] for row in found.collect()])
+
+    @staticmethod
+    def probe(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, float]:
+        """The key's hash on a random few rows, else null, and how often a heavy key shows there."""
+        limit = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+        fraction = min(1.0, _EXPECTED_HITS / limit)
+        return F.when(F.rand(0) < fraction, F.expr(_hash_of(keys))), fraction * limit / 2
+
+    @classmethod
+    def of(cls, keys: Sequence[str], heaviest_first: Sequence[int]) -> HeavyKeys:
+        complete = len(heaviest_first) <= MAX_HEAVY_KEYS
+        return cls(tuple(keys), tuple(heaviest_first[:MAX_HEAVY_KEYS]), complete)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of all other keys, and the rows of the heavy keys."""
@@ -70,7 +82,9 @@ def lookup_join(
 
     A table whose counted ``table_size`` is small enough is broadcast. Otherwise only the table
     rows of the heavy keys are, of which there are at most ``MAX_HEAVY_KEYS``, and all other keys
-    take an ordinary join. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    take an ordinary join, which is salted if heavy keys are among them.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if table_size is not None and table_size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
@@ -81,10 +95,19 @@ def lookup_join(
         return rows.join(table, list(keys), how)
     light_rows, heavy_rows = heavy.split(rows)
     _, heavy_table = heavy.split(table)
-    return light_rows.join(table, list(keys), how).unionByName(
+    join = DataFrame.join if heavy.complete else _salted_join
+    return join(light_rows, table, list(keys), how).unionByName(
         heavy_rows.join(F.broadcast(heavy_table), list(keys), how)
     )
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread each key's rows by their content, and repeat the table's row for each part."""
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(UNLISTED_KEY_SALTS)))
+    repeated = table.withColumn("_salt", F.explode(F.lit(list(range(UNLISTED_KEY_SALTS)))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"

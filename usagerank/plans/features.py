@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.errors import InvalidInput
 from usagerank.operators.blocks import Categories
-from usagerank.operators.reshape import union_tagged
+from usagerank.operators.reshape import union_all, union_tagged
 from usagerank.operators.skew import HeavyKeys, lookup_join
-from usagerank.plans.telecom import SPECS, prepare_log
+from usagerank.plans.telecom import SPECS, with_time_columns
 from usagerank.runtime import map_concurrently
 from usagerank.sources import files
 
@@ -30,7 +30,11 @@ class Layout:
 
     @classmethod
     def discover(cls, logs: Logs) -> Layout:
-        return cls({name: list(counts) for name, counts in count_categories(logs).items()})
+        def categories_of(channel: str) -> Categories:
+            return SPECS[channel].find_categories(with_time_columns(logs[channel]))
+
+        per_log = map_concurrently(_session(logs), categories_of, logs)
+        return cls({name: found for pivots in per_log for name, found in pivots.items()})
 
     @property
     def features(self) -> list[str]:
@@ -41,14 +45,12 @@ class Layout:
             {name: sorted({*self.categories[name], *other.categories[name]}) for name in PIVOTS}
         )
 
-    def unseen_categories(self, logs: Logs) -> list[dict[str, str | int]]:
-        """The categories in ``logs`` that have no column here, with their row counts."""
-        return [
-            {"block": name, "category": category, "row_count": rows}
-            for name, counts in count_categories(logs).items()
-            for category, rows in counts.items()
-            if category not in self.categories[name]
-        ]
+    def unseen_categories(self, logs: Logs) -> DataFrame:
+        """``(block, category, row_count)`` for the categories in ``logs`` without a column here."""
+        return union_all(
+            SPECS[channel].other_categories(with_time_columns(log), self.categories)
+            for channel, log in logs.items()
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, {"features": self.features, "categories": self.categories})
@@ -63,14 +65,6 @@ class Layout:
         return layout
 
 
-def count_categories(logs: Logs) -> dict[str, dict[int, int]]:
-    """For each pivot of the given logs, the rows of each category."""
-    per_log = map_concurrently(
-        _session(logs), lambda name: SPECS[name].count_categories(prepare_log(logs[name])), logs
-    )
-    return {name: counts for pivots in per_log for name, counts in pivots.items()}
-
-
 def feature_matrix(
     users: DataFrame,
     logs: Logs,
@@ -89,7 +83,7 @@ def feature_matrix(
     categories = layout.categories if layout else None
 
     def features_of(channel: str) -> DataFrame:
-        return SPECS[channel].compute(prepare_log(logs[channel]), categories, heavy_in_logs)
+        return SPECS[channel].compute(with_time_columns(logs[channel]), categories, heavy_in_logs)
 
     matrix = users
     for table in map_concurrently(users.sparkSession, features_of, logs):

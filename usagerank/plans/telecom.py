@@ -61,6 +61,8 @@ SPECS = {
             TopPartnerSum("wa_max_num", "wa_name", summed="visit_cnt"),
             Pivot("wa_type", "wa_type", summed="visit_cnt"),
         ),
+        # A gateway's traffic or a corrupt counter can exceed 64 bits.
+        wide_sums=True,
     ),
 }
 
@@ -107,13 +109,3 @@ def with_time_columns(log: DataFrame) -> DataFrame:
     if "end_time" in log.columns:
         log = log.withColumn("duration", call_duration("start_time", "end_time"))
     return log
-
-
-def prepare_log(log: DataFrame) -> DataFrame:
-    """A log as the feature blocks read it.
-
-    Usage counters become doubles. Their sums are exact up to 2**53, and a gateway's traffic or a
-    corrupt counter cannot overflow them.
-    """
-    counters = {name: F.col(name).cast("double") for name in USAGE_COUNTERS if name in log.columns}
-    return with_time_columns(log).withColumns(counters)

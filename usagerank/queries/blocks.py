@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from usagerank.operators.aggregates import leading_partner, partner_totals
 from usagerank.operators.blocks import STATISTICS, Block, Cardinality, FeatureSpec, Summary
 from usagerank.operators.reshape import melt, union_all, union_tagged
-from usagerank.plans.telecom import SPECS, prepare_log, with_time_columns
-from usagerank.runtime import map_concurrently, materialize, new_run_folder
+from usagerank.plans.telecom import SPECS, with_time_columns
+from usagerank.runtime import map_concurrently, materialize, output_folder
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CHANNELS, CONTACT_CHANNELS, PARTNER_COLUMNS, USAGE_COUNTERS
 from usagerank.sources.tables import store, table_path
@@ -46,12 +46,12 @@ def cardinality_profile(spark: SparkSession, data_dir: str, estimate: bool = Fal
     return rows.select("field", "uid", "unique_count", "value_count")
 
 
-def count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's calls and messages by number length, call type and direction.
 
     Every block is stored as a wide table with a column per category.
     """
-    inputs, folder = Inputs.from_tables(spark, data_dir), new_run_folder(spark, "pivots")
+    inputs, folder = Inputs.from_tables(spark, data_dir), output_folder(spark, output_dir, "pivots")
     blocks = {
         "voice": ("voice_opp_len", "voice_call_type", "voice_in_out"),
         "sms": ("sms_opp_len", "sms_in_out"),
@@ -62,9 +62,9 @@ def count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(cells).withColumnRenamed("total", "row_count")
 
 
-def sum_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's visits by usage type, stored as a wide table with a column per type."""
-    inputs, folder = Inputs.from_tables(spark, data_dir), new_run_folder(spark, "pivots")
+    inputs, folder = Inputs.from_tables(spark, data_dir), output_folder(spark, output_dir, "pivots")
     cells = _store_pivots(inputs, "wa", ["wa_type"], folder)
     return cells.selectExpr("uid", "category AS wa_type", "total AS visits")
 
@@ -112,32 +112,34 @@ def top1_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return leading_partner(totals, ["channel", "uid"]).drop("partners")
 
 
-def voice_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def voice_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the eight call blocks as one wide table, and list its cells."""
-    return _log_features(spark, data_dir, "voice")
+    return _log_features(spark, data_dir, "voice", output_dir)
 
 
-def sms_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def sms_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the six message blocks as one wide table, and list its cells."""
-    return _log_features(spark, data_dir, "sms")
+    return _log_features(spark, data_dir, "sms", output_dir)
 
 
-def wa_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def wa_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the seven web/app blocks as one wide table, and list its cells."""
-    return _log_features(spark, data_dir, "wa")
+    return _log_features(spark, data_dir, "wa", output_dir)
 
 
 def entity_features_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that ``EVENT_FEATURES`` declares, for each user of the ``events`` table."""
     spec = FeatureSpec.from_dict(EVENT_FEATURES)
-    wide = spec.compute(spark.read.parquet(table_path(data_dir, "events")))
-    return melt(wide, [spec.key], value="feature_value")
+    cells = spec.cells(spark.read.parquet(table_path(data_dir, "events")))
+    return cells.withColumnRenamed("value", "feature_value")
 
 
-def _log_features(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
-    log = prepare_log(Inputs.from_tables(spark, data_dir).log(channel))
-    stored = store(SPECS[channel].compute(log), new_run_folder(spark, f"{channel}-features"))
-    return melt(stored, ["uid"])
+def _log_features(
+    spark: SparkSession, data_dir: str, channel: str, output_dir: str | None = None
+) -> DataFrame:
+    log = with_time_columns(Inputs.from_tables(spark, data_dir).log(channel))
+    folder = output_folder(spark, output_dir, f"{channel}-features")
+    return melt(store(SPECS[channel].compute(log), folder), ["uid"])
 
 
 def _row_per_block(

@@ -20,7 +20,7 @@ from usagerank.plans.feature_job import MatrixFiles, run_feature_job
 from usagerank.plans.features import PIVOTS, Layout, feature_matrix, users_of_both_sides
 from usagerank.plans.refresh import FeatureTable
 from usagerank.plans.scoring_job import FEATURE_LIST, frozen_scoring_matrix
-from usagerank.runtime import map_concurrently, materialize, new_run_folder
+from usagerank.runtime import map_concurrently, materialize, output_folder
 from usagerank.sources import files
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import SIDES
@@ -78,32 +78,38 @@ def score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(inputs.scoring_roster(), inputs.user_logs())
 
 
-def logs_to_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def logs_to_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the feature job on the typed tables, and list the cells of the written matrices."""
-    return matrix_cells(spark, run_feature_job(spark, data_dir, new_run_folder(spark, "matrices")))
+    folder = output_folder(spark, output_dir, "matrices")
+    return matrix_cells(spark, run_feature_job(spark, data_dir, folder))
 
 
-def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the stored feature table in the runs of ``REFRESH_RUNS``, and list its cells."""
     logs = Inputs.from_tables(spark, data_dir).user_logs()
-    table = FeatureTable(spark, new_run_folder(spark, "feature-table"))
+    table = FeatureTable(spark, output_folder(spark, output_dir, "feature-table"))
     for days in REFRESH_RUNS:
         table.refresh({channel: log.where(days) for channel, log in logs.items()})
     cells = melt(table.read(), ["uid", "last_load_day"])
     return cells.select("uid", "feature", "value", "last_load_day")
 
 
-def matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and list the features in matrix order, with the side on which each category occurs."""
     inputs = Inputs.from_tables(spark, data_dir)
     sides = map_concurrently(spark, lambda side: Layout.discover(inputs.user_logs([side])), SIDES)
     layout = Layout.union(*sides)
-    layout.save(spark, files.join(new_run_folder(spark, "layout"), FEATURE_LIST))
+    layout.save(spark, files.join(output_folder(spark, output_dir, "layout"), FEATURE_LIST))
 
     origins = {}
     for name, pivot in PIVOTS.items():
+        own = [set(found.categories[name]) for found in sides]
         for feature, category in zip(pivot.features(layout.categories), layout.categories[name]):
-            seen = [side for side, own in zip(SIDES, sides) if category in own.categories[name]]
+            seen = [side for side, categories in zip(SIDES, own) if category in categories]
             origins[feature] = (category, seen[0] if len(seen) == 1 else "both")
     rows = [
         (position, feature, *origins.get(feature, (None, None)))
@@ -112,16 +118,19 @@ def matrix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "position int, feature string, category int, seen_in string")
 
 
-def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both matrices, read them back by their headers and pack each row for learning."""
-    train, score = run_feature_job(spark, data_dir, new_run_folder(spark, "matrices")).read(spark)
+    folder = output_folder(spark, output_dir, "matrices")
+    train, score = run_feature_job(spark, data_dir, folder).read(spark)
     features = shared_feature_columns(train, score)
     return pack_features(users_of_both_sides(train, score), features)
 
 
-def score_matrix_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_matrix_frozen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The scoring logs' cells under the feature list saved from the training logs, gaps as 0."""
-    folder = new_run_folder(spark, "frozen")
+    folder = output_folder(spark, output_dir, "frozen")
     feature_list = files.join(folder, FEATURE_LIST)
     training_logs = Inputs.from_tables(spark, data_dir).user_logs(["train"])
     Layout.discover(training_logs).save(spark, feature_list)
@@ -152,8 +161,8 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_in_stages(cells, ["cohort", "feature"], measures)
 
 
-def fold_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each fold's fit rows and held-out rows into folders of their own, and list them."""
     rows = fold_roles(training_design(spark, data_dir).rows)
     columns = rows.select("fold", "uid", "role", "label", "features")
-    return store(columns, new_run_folder(spark, "folds"), partition_by=["fold", "role"])
+    return store(columns, output_folder(spark, output_dir, "folds"), partition_by=["fold", "role"])

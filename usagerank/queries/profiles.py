@@ -28,7 +28,8 @@ def labelled_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         Mergeable("day_calls", F.count("*") - F.sum("night")),
         Mergeable("night_calls", F.sum("night")),
     ]
-    summary = aggregate(with_time_columns(inputs.log("voice")), ["uid"], measures)
+    calls = with_time_columns(inputs.log("voice")).select("uid", "opp_num", "duration", "night")
+    summary = aggregate(calls, ["uid"], measures)
     return inputs.roster().join(summary, "uid", "left")
 
 
