@@ -11,7 +11,7 @@ from usagerank.operators.reshape import small_table
 from usagerank.sources.csv_files import read_csv, write_csv, write_ranking
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.tables import write_by_load_day, write_table
-from usagerank.sources.versioned import AppendTable, KeyedTable
+from usagerank.sources.versioned import AppendTable, KeyedTable, Selection
 
 
 def test_a_matrix_survives_the_round_trip(spark, tmp_path):
@@ -98,6 +98,19 @@ def test_an_append_table_ignores_repeated_and_unfinished_batches(spark, tmp_path
     assert_same_rows(table.read(), [(0,), (1,), (0,)])
 
 
+def test_merged_batches_replace_their_originals_for_readers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), cluster_by="id", merge_every=2)
+    for batch in range(5):
+        table.append(spark.range(batch, 400), batch)
+    expected = [(value,) for batch in range(5) for value in range(batch, 400)]
+    assert_same_rows(table.read(), expected)
+    opened = {path.split(tmp_path.name)[1].split("/bucket")[0] for path in table.read().inputFiles()}
+    assert opened == {"/merged/merged/batch=3", "/batch=4"}
+    for count in (0, 3, 300):
+        selected = table.read(only=Selection(spark.range(count), "id"))
+        assert_same_rows(selected, [row for row in expected if row[0] < count])
+
+
 def test_a_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2), {}
     for batch, (first, last) in enumerate([(0, 4), (2, 6), (3, 4), (0, 0), (0, 1), (5, 7)]):

@@ -48,6 +48,17 @@ def test_other_cuts_and_empty_deliveries_change_nothing(spark, worked_dir, tmp_p
     result = replay(job, stored, deliveries=5, restart_after=1)
     assert_matches_sql(result, streams_sql.MESSAGE_PIVOTS, worked_dir)
     assert len(job.counts.batches()) == 5
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, worked_dir, tmp_path):
+    log = Inputs.from_tables(spark, worked_dir).table("wa_score")
+    for delivery in range(3):
+        log.write.parquet(f"{tmp_path}/inbox/{delivery}/wa_score.parquet")
+    job = ScoringRosterStream(spark, f"{tmp_path}/job")
+    job.start(open_inbox(spark, f"{tmp_path}/inbox", 1), availableNow=True).awaitTermination()
+    assert len(job.roster.batches()) == 3
+    assert_matches_sql(job.result(), streams_sql.FIRST_ARRIVALS, worked_dir)
 
 
 def test_snapshots_keep_one_total_for_the_null_partner(spark, mixed_dir, tmp_path):

@@ -91,6 +91,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Merge the deliveries that are new into a stored feature table."""
     logs = open_inputs(spark, _source(spark, options), options.table, LOG_TABLES).user_logs()
+    if options.from_day is not None:
+        logs = {name: log.where(f"load_day >= {options.from_day}") for name, log in logs.items()}
     logger.info("merged %d deliveries", len(FeatureTable(spark, options.table).refresh(logs)))
 
 
@@ -153,7 +155,8 @@ def _parser() -> ArgumentParser:
     command(_score, "model", "output", parents=[source, result])
     ingest = command(_ingest, "input", "warehouse")
     ingest.add_argument("delivery", type=int, help="a number that is loaded only once")
-    command(_refresh, "table", parents=[source])
+    refresh = command(_refresh, "table", parents=[source])
+    refresh.add_argument("--from-day", type=int, help="do not read deliveries before this day")
     command(_aggregate, "log", "spec", "output")
     stream = command(_stream, "inbox", "folder")
     stream.add_argument("--job", choices=STREAMS, required=True)

@@ -10,29 +10,31 @@ from pyspark.sql import functions as F
 
 from usagerank.errors import InvalidInput
 from usagerank.operators.reshape import union_tagged
-from usagerank.operators.skew import HeavyKeys, lookup_join
+from usagerank.operators.skew import HeavyKeys
 from usagerank.plans.features import PIVOTS, Layout, Logs, feature_matrix
 from usagerank.plans.telecom import SPECS, with_time_columns
-from usagerank.runtime import materialize, run_concurrently
+from usagerank.runtime import materialize
 from usagerank.sources import files
-from usagerank.sources.versioned import AppendTable, KeyedTable
+from usagerank.sources.versioned import AppendTable, KeyedTable, Selection
+
+BATCHES_PER_MERGE = 16
+
+_STORED_COLUMNS = list(dict.fromkeys(name for spec in SPECS.values() for name in spec.columns))
 
 
 class LogHistory:
     """All log rows so far, with times decoded and only the columns that the features read.
 
     Exact medians and distinct counts cannot be updated from their old values, so a user with new
-    rows is recomputed from here. Other users' rows are scanned but not aggregated or rewritten.
+    rows is recomputed from here. The rows are clustered by user, so that most others are skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.table = AppendTable(spark, folder)
+        self.table = AppendTable(spark, folder, cluster_by="uid", merge_every=BATCHES_PER_MERGE)
 
     def append(self, rows: DataFrame, batch: int, notes: Any = None) -> None:
         """Store the rows of all three logs, told apart by ``channel``, as one batch."""
-        needed = dict.fromkeys(name for spec in SPECS.values() for name in spec.columns)
-        slim = with_time_columns(rows).select("channel", "load_day", *needed)
+        slim = with_time_columns(rows).select("channel", "load_day", *_STORED_COLUMNS)
         self.table.append(slim, batch, ["channel"], notes)
 
     def logs(self, batches: Sequence[int]) -> Logs:
@@ -43,13 +45,8 @@ class LogHistory:
 
         Before them stand ``uid``, ``rows_seen``, ``usage_rows`` and ``last_load_day``.
         """
-        history = self.table.read()
-        changed, heavy = run_concurrently(
-            self.spark,
-            lambda: materialize(self.table.read(batches).select("uid").distinct()),
-            lambda: HeavyKeys.find(history, ["uid"]),
-        )
-        rows = lookup_join(history, changed, ["uid"], "left_semi", heavy, changed.count())
+        rows = materialize(self.table.read(only=Selection(self.table.read(batches), "uid")))
+        heavy = HeavyKeys.find(rows, ["uid"])
         users = rows.groupBy("uid").agg(
             F.count("*").alias("rows_seen"),
             F.count_if(F.col("channel") == "wa").alias("usage_rows"),
@@ -61,7 +58,8 @@ class LogHistory:
 class FeatureTable:
     """A stored table of every user's features, into which log deliveries are merged.
 
-    A delivery is one ``load_day`` of one log table, and has to be offered whole.
+    A delivery is one ``load_day`` of one log table, and has to be offered whole. Offered again
+    with the same rows it is skipped, and with any other rows it is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,8 +75,7 @@ class FeatureTable:
         if any("load_day" not in log.columns for log in logs.values()):
             raise InvalidInput("the logs have no load_day; load text files into a warehouse first")
         new_deliveries = self._store_new_deliveries(logs)
-        merged = max(self.table.batches(), default=-1)
-        pending = [batch for batch in self.history.table.batches() if batch > merged]
+        pending = self.history.table.batches(after=self.table.last_batch())
         if pending:
             layout = self.layout().union(Layout.discover(self.history.logs(pending)))
             changes = self.history.matrix_of_changed_users(pending, layout)
@@ -101,17 +98,27 @@ class FeatureTable:
         last = self.table.last_batch()
         return Layout() if last is None else Layout(self.table.notes(last))
 
-    def applied_deliveries(self) -> list[str]:
-        stored = self.history.table
-        return [name for batch in stored.batches() for name in stored.notes(batch)]
+    def applied_deliveries(self) -> dict[str, str]:
+        """The checksum of each delivery stored so far, by name."""
+        last = self.history.table.last_batch()
+        return {} if last is None else self.history.table.notes(last)
 
     def _store_new_deliveries(self, logs: Logs) -> list[str]:
+        rows, applied = union_tagged("channel", logs), self.applied_deliveries()
         delivery = F.concat_ws("_", "channel", "side", "load_day")
-        rows = union_tagged("channel", logs).where(~delivery.isin(self.applied_deliveries()))
-        names = sorted(row[0] for row in rows.select(delivery).distinct().collect())
-        batch = len(self.history.table.batches())
-        if names or batch == 0:
-            self.history.append(rows, batch, notes=names)
+        # Hashing skips nulls, so each value is followed by whether it is one.
+        content = F.xxhash64(*(part for name in _STORED_COLUMNS for part in (name, F.isnull(name))))
+        checksum = F.sum(content.cast("decimal(28,0)")).cast("string")
+        offered = dict(with_time_columns(rows).groupBy(delivery).agg(checksum).collect())
+        if changed := sorted(name for name, own in offered.items() if applied.get(name, own) != own):
+            raise InvalidInput(f"the deliveries {changed} were already stored with other rows")
+
+        names, last = sorted(offered.keys() - applied), self.history.table.last_batch()
+        if names or last is None:
+            # The filter on the day alone is one that the scan can use.
+            days = {int(name.rpartition("_")[2]) for name in names}
+            new_rows = rows.where(F.col("load_day").isin(*days) & delivery.isin(names))
+            self.history.append(new_rows, 0 if last is None else last + 1, applied | offered)
         return names
 
 

@@ -3,6 +3,9 @@
 Each batch is a folder ``batch=N`` and counts only once it is committed. A writer that stops
 leaves the table as it was, and writing a committed batch again changes nothing. There is one
 writer per table, and nothing is ever deleted.
+
+A table that is clustered by a column keeps each batch in hash buckets of that column, sorted by it.
+Reading a :class:`Selection` of its values then skips whole buckets, and Parquet pages within them.
 """
 
 from __future__ import annotations
@@ -10,24 +13,54 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
+from usagerank.operators.reshape import union_all
+from usagerank.operators.skew import lookup_join
+from usagerank.runtime import materialize
 from usagerank.sources import files
 from usagerank.sources.tables import write_table
 
+BUCKETS_SETTING = "spark.usagerank.buckets"
+DEFAULT_BUCKETS = 8
+
+# So many values are few enough to be a filter that Parquet checks against its page statistics.
+MAX_LISTED_VALUES = 256
+
 _BATCH = "batch"
+_BUCKET = "bucket"
+
+
+class Selection:
+    """The distinct non-null values that a column has in some rows."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self.column = column
+        self.values = materialize(rows.select(column).dropna().distinct())
+        self.size = self.values.count()
+
+    def buckets(self, count: int) -> list[int]:
+        return self.values.agg(F.collect_set(_bucket_of(self.column, count))).first()[0]
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the values."""
+        if self.size <= MAX_LISTED_VALUES:
+            return rows.where(F.col(self.column).isin([row[0] for row in self.values.collect()]))
+        joined = lookup_join(rows, self.values, [self.column], "left_semi", table_size=self.size)
+        return joined.select(*rows.columns)
 
 
 class _BatchFolders:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, cluster_by: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.cluster_by = cluster_by
 
-    def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
-        return sorted(self._newest_first())
+    def batches(self, after: int | None = None) -> list[int]:
+        """The committed batch numbers, ascending. Those up to ``after`` are not looked at."""
+        return sorted(self._newest_first(after))
 
     def last_batch(self) -> int | None:
         return next(self._newest_first(), None)
@@ -38,11 +71,12 @@ class _BatchFolders:
     def notes(self, batch: int) -> Any:
         return self._record(batch)["notes"]
 
-    def _newest_first(self) -> Iterator[int]:
+    def _newest_first(self, after: int | None = None) -> Iterator[int]:
         prefix = f"{_BATCH}="
         names = files.list_names(self.spark, self.folder)
         numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return filter(self.has, sorted(numbers, reverse=True))
+        later = (number for number in numbers if after is None or number > after)
+        return filter(self.has, sorted(later, reverse=True))
 
     def _path(self, batch: int) -> str:
         return files.join(self.folder, f"{_BATCH}={batch}")
@@ -53,36 +87,93 @@ class _BatchFolders:
     def _write(
         self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **record: Any
     ) -> None:
+        record["schema"] = rows.schema.jsonValue()
+        if self.cluster_by:
+            record["buckets"], partition_by = self._bucket_count(), [*partition_by, _BUCKET]
+            rows = (
+                rows.withColumn(_BUCKET, _bucket_of(self.cluster_by, record["buckets"]))
+                .hint("rebalance", *partition_by)
+                .sortWithinPartitions(*partition_by, self.cluster_by)
+            )
         write_table(rows, self._path(batch), partition_by)
-        files.commit(self.spark, self._path(batch), {"schema": rows.schema.jsonValue(), **record})
+        files.commit(self.spark, self._path(batch), record)
+
+    def _bucket_count(self) -> int:
+        """The session's setting decides for a new table, which then keeps that number."""
+        if (last := self.last_batch()) is not None:
+            return self._record(last)["buckets"]
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
-    def _read(self, batches: Sequence[int]) -> DataFrame:
+    def _read(self, batches: Sequence[int], only: Selection | None = None) -> DataFrame:
         """Read by the newest batch's schema, so that columns added later are null before it."""
         if not batches:
             raise FileNotFoundError(f"{self.folder} holds no committed batch")
-        schema = StructType.fromJson(self._record(batches[-1])["schema"]).add(_BATCH, LongType())
+        record = self._record(batches[-1])
+        schema = StructType.fromJson(record["schema"]).add(_BATCH, LongType())
+        columns = list(schema.names)
+        if self.cluster_by:
+            schema.add(_BUCKET, IntegerType())
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, batches)).select(*schema.names)
+        rows = reader.parquet(*map(self._path, batches))
+        if only is None:
+            return rows.select(*columns)
+        if only.column == self.cluster_by:
+            rows = rows.where(F.col(_BUCKET).isin(only.buckets(record["buckets"])))
+        return only.narrow(rows.select(*columns))
 
 
 class AppendTable(_BatchFolders):
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches.
+
+    With ``merge_every``, so many batches at a time are copied into one batch of a table of the same
+    kind in ``merged``. A reader then opens a number of batches that grows only logarithmically.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        cluster_by: str | None = None,
+        merge_every: int | None = None,
+    ):
+        super().__init__(spark, folder, cluster_by)
+        self.merge_every = merge_every
 
     def append(
         self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), notes: Any = None
     ) -> None:
         """Add rows. ``notes`` is any JSON value to commit together with them."""
-        if not self.has(batch):
-            self._write(rows, batch, partition_by, notes=notes)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        return self._read(self.batches() if batches is None else batches).drop(_BATCH)
+        if self.has(batch):
+            return
+        merged_up_to = self._merged_up_to()
+        if merged_up_to is not None and batch < merged_up_to:
+            raise ValueError(f"batch {batch} comes before batch {merged_up_to} of {self.folder}")
+        self._write(rows, batch, partition_by, notes=notes)
+        if self.merge_every and len(recent := self.batches(merged_up_to)) >= self.merge_every:
+            self._merged().append(self.read(recent), recent[-1], partition_by)
+
+    def read(self, batches: Sequence[int] | None = None, only: Selection | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all, and of ``only`` some values."""
+        if batches is not None:
+            return self._read(batches, only).drop(_BATCH)
+        merged_up_to = self._merged_up_to()
+        recent = self.batches(merged_up_to)
+        if merged_up_to is None:
+            return self.read(recent, only)
+        older = self._merged().read(only=only)
+        return union_all([older, self.read(recent, only)]) if recent else older
 
     def read_numbered(self, name: str) -> DataFrame:
         """All rows, with the number of their batch in a column of this name."""
         return self._read(self.batches()).withColumnRenamed(_BATCH, name)
 
+    def _merged(self) -> AppendTable:
+        folder = files.join(self.folder, "merged")
+        return AppendTable(self.spark, folder, self.cluster_by, self.merge_every)
+
+    def _merged_up_to(self) -> int | None:
+        return self._merged().last_batch() if self.merge_every else None
+
 
 class KeyedTable(_BatchFolders):
     """A table with one row per key, in which a later batch replaces the rows of its keys.
@@ -92,9 +183,14 @@ class KeyedTable(_BatchFolders):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        snapshot_every: int = 8,
+        cluster_by: str | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, cluster_by)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
@@ -108,19 +204,20 @@ class KeyedTable(_BatchFolders):
         compact = len(live) >= self.snapshot_every
         if compact:
             numbered = changes.withColumn(_BATCH, F.lit(batch))
-            changes = self.newest(numbered.unionByName(self._read(live), allowMissingColumns=True))
+            changes = self._newest(numbered.unionByName(self._read(live), allowMissingColumns=True))
         self._write(changes, batch, snapshot=compact or not live, notes=notes)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
+    def read(self, only: Selection | None = None) -> DataFrame:
+        """The current row of each key, or of those with ``only`` some values of a key column."""
         live = self._live_batches()
-        return self.newest(self._read(live)) if len(live) > 1 else self._read(live).drop(_BATCH)
+        versions = self._read(live, only)
+        return self._newest(versions) if len(live) > 1 else versions.drop(_BATCH)
 
-    def read_versions(self) -> DataFrame:
-        """The current rows and some outdated ones. Narrow them by key, then call :meth:`newest`."""
-        return self._read(self._live_batches())
+    def read_batch(self, batch: int) -> DataFrame:
+        """What one batch stored: its changes or, for a snapshot, the whole table."""
+        return self._read([batch]).drop(_BATCH)
 
-    def newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
         ranked = versions.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where(F.col("_age") == 1).drop(_BATCH, "_age")
@@ -138,3 +235,7 @@ class KeyedTable(_BatchFolders):
             if self._record(batch)["snapshot"]:
                 break
         return live
+
+
+def _bucket_of(column: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")

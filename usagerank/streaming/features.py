@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.operators.aggregates import leading_partner, partner_totals
-from usagerank.operators.blocks import FeatureSpec, Pivot
-from usagerank.operators.reshape import union_tagged
-from usagerank.operators.skew import lookup_join
+from usagerank.operators.blocks import complete_pivots
 from usagerank.plans.telecom import SPECS, with_time_columns
 from usagerank.sources.inputs import Inputs
-from usagerank.sources.versioned import KeyedTable
+from usagerank.sources.versioned import KeyedTable, Selection
 from usagerank.streaming.job import StreamJob, upsert_state_changes
 
 
@@ -32,21 +30,22 @@ class PartnerTotalsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = KeyedTable(spark, self.path("partner_totals"), ["uid", "partner"])
+        self.totals = KeyedTable(
+            spark, self.path("partner_totals"), ["uid", "partner"], cluster_by="uid"
+        )
         self.users = KeyedTable(spark, self.path("users"), ["uid"])
 
     @abstractmethod
-    def roll_up(self, totals: DataFrame) -> DataFrame:
-        """One row per user, from the current totals of all their partners."""
+    def roll_up(self, totals: DataFrame, changed: Selection) -> DataFrame:
+        """One row per changed user, from the current totals of all their partners."""
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         upsert_state_changes(self.totals, rows.withColumn("changed_in", F.lit(batch)), batch)
         if self.users.has(batch):
             return
-        versions = self.totals.read_versions()
-        changed = versions.where(F.col("changed_in") == batch).select("uid").distinct()
-        own = lookup_join(versions, changed, ["uid"], "left_semi", table_size=changed.count())
-        self.users.upsert(self.roll_up(self.totals.newest(own)), batch)
+        stored = self.totals.read_batch(batch)
+        changed = Selection(stored.where(F.col("changed_in") == batch), "uid")
+        self.users.upsert(self.roll_up(self.totals.read(only=changed), changed), batch)
 
     def result(self) -> DataFrame:
         return self.users.read()
@@ -74,7 +73,7 @@ class CallFeatureStream(PartnerTotalsStream):
             F.sum((seconds * seconds).cast("decimal(20,0)")).alias("squares"),
         )
 
-    def roll_up(self, totals: DataFrame) -> DataFrame:
+    def roll_up(self, totals: DataFrame, changed: Selection) -> DataFrame:
         # Whole-number decimals make this difference exact, so the variance loses no digits.
         count, seconds = (F.sum(name).cast("decimal(20,0)") for name in ("timed_calls", "seconds"))
         spread = (count * F.sum("squares") - seconds * seconds).cast("double")
@@ -88,7 +87,8 @@ class CallFeatureStream(PartnerTotalsStream):
             F.try_divide(F.sum("seconds"), F.sum("timed_calls")).alias("dura_mean"),
             F.sqrt(F.try_divide(spread, count * (count - 1))).alias("dura_std"),
         )
-        return users.join(self.roster, "uid", "left").select("uid", "label", *users.columns[1:])
+        labels = changed.narrow(self.roster)
+        return users.join(labels, "uid", "left").select("uid", "label", *users.columns[1:])
 
 
 class TopSiteStream(PartnerTotalsStream):
@@ -99,7 +99,7 @@ class TopSiteStream(PartnerTotalsStream):
     def transform(self, streams: Inputs) -> DataFrame:
         return partner_totals(streams.log("wa"), ["uid"], "wa_name", F.col("visit_cnt"))
 
-    def roll_up(self, totals: DataFrame) -> DataFrame:
+    def roll_up(self, totals: DataFrame, changed: Selection) -> DataFrame:
         return leading_partner(totals, ["uid"]).selectExpr(
             "uid", "partner AS top_site", "weight AS wa_max_num", "partners AS sites"
         )
@@ -130,12 +130,6 @@ class MessagePivotStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored counts, completed by a 0 for each known category that a user lacks."""
-        pivots = tuple(Pivot(p.name, p.name, summed="row_count") for p in SPECS["sms"].pivots)
-        counts = self.counts.read().withColumns(
-            {p.name: F.when(F.col("block") == p.name, F.col("category")) for p in pivots}
-        )
-        spec = FeatureSpec("uid", pivots)
-        categories = spec.find_categories(counts)
-        wide = spec.compute(counts, categories)
-        cells = {pivot.name: pivot.long_form(wide, "uid", categories) for pivot in pivots}
-        return union_tagged("block", cells).withColumnRenamed("total", "row_count")
+        totals = self.counts.read().withColumnsRenamed({"uid": "key", "row_count": "total"})
+        cells = complete_pivots(totals)
+        return cells.selectExpr("block", "key AS uid", "category", "total AS row_count")

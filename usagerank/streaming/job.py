@@ -14,13 +14,25 @@ from usagerank.sources.schemas import STORED_SCHEMAS
 from usagerank.sources.tables import table_path
 from usagerank.sources.versioned import KeyedTable
 
+# State never expires, so it is kept in RocksDB, off the heap, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def open_inbox(spark: SparkSession, inbox: str) -> Inputs:
-    """Streams of the Parquet parts that appear under ``inbox/DELIVERY/TABLE.parquet``."""
+
+def open_inbox(spark: SparkSession, inbox: str, batch_bytes: int = 256 << 30) -> Inputs:
+    """Streams of the Parquet parts that appear under ``inbox/DELIVERY/TABLE.parquet``.
+
+    A backlog is worked off in batches of about ``batch_bytes`` per table.
+    """
 
     def open_stream(name: str) -> DataFrame:
         pattern = table_path(files.join(inbox, "*"), name)
-        return spark.readStream.schema(STORED_SCHEMAS[name]).parquet(pattern)
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(STORED_SCHEMAS[name]).parquet(pattern)
 
     return Inputs(open_stream)
 
@@ -43,6 +55,8 @@ class StreamJob(ABC):
 
     def start(self, streams: Inputs, **trigger: Any) -> StreamingQuery:
         """Start or resume. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+        for name, value in STATE_DEFAULTS.items():
+            self.spark.conf.set(name, self.spark.conf.get(name, value))
         writer = (
             self.transform(streams)
             .writeStream.outputMode(self.output_mode)

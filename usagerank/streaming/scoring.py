@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from usagerank.operators.ranking import predicted_label
 from usagerank.operators.reshape import union_tagged
-from usagerank.plans.refresh import LogHistory
+from usagerank.plans.refresh import BATCHES_PER_MERGE, LogHistory
 from usagerank.plans.scoring_job import TrainedModel
+from usagerank.runtime import materialize
 from usagerank.sources.inputs import Inputs
-from usagerank.sources.versioned import AppendTable, KeyedTable
+from usagerank.sources.versioned import AppendTable, KeyedTable, Selection
 from usagerank.streaming.job import StreamJob
 
 
@@ -25,15 +26,15 @@ class ScoringRosterStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.roster = AppendTable(spark, self.path("roster"))
+        self.roster = AppendTable(spark, self.path("roster"), "uid", BATCHES_PER_MERGE)
 
     def transform(self, streams: Inputs) -> DataFrame:
         return streams.user_log("wa", ["score"]).select("uid", "load_day")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        users = rows.groupBy("uid").agg(F.min("load_day").alias("first_load_day"))
+        users = materialize(rows.groupBy("uid").agg(F.min("load_day").alias("first_load_day")))
         if self.roster.last_batch() is not None:
-            users = users.join(self.roster.read(), "uid", "left_anti")
+            users = users.join(self.roster.read(only=Selection(users, "uid")), "uid", "left_anti")
         self.roster.append(users, batch)
 
     def result(self) -> DataFrame:
