@@ -8,15 +8,15 @@ from pathlib import Path
 import pytest
 
 from tests.quick_stack import QUICK_STACK
-from tests.support import assert_same_rows, csv_parts, failing_once, rows_of, run_sql
+from tests.support import assert_same_rows, csv_parts, failing_once, rows_of, run_sql, write_tables
 from usagerank.errors import InvalidInput
 from usagerank.learning.forest import RandomForest
-from usagerank.operators.reshape import melt
+from usagerank.operators.reshape import melt, union_tagged
 from usagerank.plans import end_to_end
 from usagerank.plans.end_to_end import run_end_to_end
-from usagerank.plans.features import feature_matrix
+from usagerank.plans.features import Layout, feature_matrix
 from usagerank.plans.ranking_job import Level1Files, rank_from_level1, run_ranking_job
-from usagerank.plans.refresh import FeatureTable
+from usagerank.plans.refresh import FeatureTable, LogHistory
 from usagerank.plans.scoring_job import TrainedModel, score_logs, train_stack
 from usagerank.queries import logs_sql, matrices_sql
 from usagerank.sources.csv_files import read_csv
@@ -70,6 +70,15 @@ def test_a_restart_repeats_only_the_unfinished_stage(spark, mixed_dir, tmp_path,
         run_end_to_end(spark, mixed_dir, work, replace(QUICK_STACK, folds=3))
 
 
+def test_a_work_folder_refuses_input_files_that_have_changed(spark, tmp_path):
+    folder, work = write_tables(tmp_path / "in", {}), str(tmp_path / "work")
+    for _ in range(2):
+        run_end_to_end(spark, folder, work, stop_after="matrices")
+    write_tables(tmp_path / "in", {"roster": [("new", 1)]})
+    with pytest.raises(InvalidInput, match="other input files"):
+        run_end_to_end(spark, folder, work, stop_after="matrices")
+
+
 def test_a_saved_model_scores_without_any_training_data(spark, mixed_dir, quick_model, tmp_path):
     for table in Path(mixed_dir).glob("*_score.parquet"):
         shutil.copy(table, tmp_path)
@@ -118,4 +127,24 @@ def test_a_feature_table_survives_stops_replays_and_late_categories(spark, worke
 
     stored_files = sorted(tmp_path.rglob("*"))
     assert table.refresh(early) == []
+    with pytest.raises(InvalidInput, match="already stored with other rows"):
+        table.refresh({**early, "sms": early["sms"].replace("u1", "u7")})
     assert sorted(tmp_path.rglob("*")) == stored_files
+
+
+def test_a_batch_of_one_user_reads_only_that_users_part_of_the_history(spark, mixed_dir, tmp_path):
+    rows = union_tagged("channel", Inputs.from_tables(spark, mixed_dir).user_logs())
+    uid = rows.first()["uid"]
+    own, history = rows.where(rows["uid"] == uid), LogHistory(spark, str(tmp_path))
+    history.append(rows, 0)
+    history.append(own, 1)
+
+    # All other buckets are damaged on purpose, so reading any of them would fail.
+    (bucket,) = {path.parent.name for path in tmp_path.glob("batch=1/*/*/part-*")}
+    parts = list(tmp_path.glob("batch=0/*/*/part-*"))
+    others = [path for path in parts if path.parent.name != bucket]
+    for path in others:
+        path.write_bytes(b"damaged")
+    changed = history.matrix_of_changed_users([1], Layout())
+    assert len(others) > 0.8 * len(parts)
+    assert rows_of(changed.select("uid", "rows_seen")) == [(uid, 2 * own.count())]

@@ -14,7 +14,7 @@ from usagerank.operators.reshape import small_table
 from usagerank.sources.inputs import TextDelivery
 from usagerank.sources.roster import validate_roster
 from usagerank.sources.schemas import ROSTER, TEXT_SCHEMAS, VOICE, WA
-from usagerank.sources.text import parse_lines, read_all_lines
+from usagerank.sources.text import parse_lines, read_all_lines, write_text_tables
 from usagerank.sources.warehouse import Warehouse
 
 
@@ -76,6 +76,14 @@ def test_a_delivery_with_its_own_file_names(spark, tmp_path):
     assert_same_rows(spark.read.parquet(quarantine), [("labels.tsv", "u3\tyes", "bad_integer")])
 
 
+def test_a_leading_byte_order_mark_survives_restoring_the_files(spark, tmp_path):
+    archived = [("roster.txt", "\ufeffu1\t1"), ("roster.txt", "\ufeffu2\t0")]
+    lines = small_table(spark, archived, "file_name string, line string").coalesce(1)
+    write_text_tables(lines, f"{tmp_path}/in", ["roster"])
+    roster = TextDelivery(f"{tmp_path}/in").load(spark, ["roster"], f"{tmp_path}/out").roster()
+    assert_same_rows(roster, [("\ufeffu1", 1), ("\ufeffu2", 0)])
+
+
 def test_a_delivery_can_clean_its_roster(spark, tmp_path):
     (tmp_path / "roster.txt").write_text("u1\t1\nu2\t0\nu2\t1\nu3\t7\n")
     delivery = TextDelivery(str(tmp_path), clean_roster=True)

@@ -117,3 +117,17 @@ def open_inputs(
     if isinstance(source, TextDelivery):
         return source.load(spark, tables, output_folder)
     return Inputs.from_checked_tables(spark, source, tables)
+
+
+def listing_digest(spark: SparkSession, source: Source) -> str:
+    """A digest of the names, sizes and change times of a source's files. None of them is opened."""
+    if isinstance(source, Warehouse):
+        paths = [source.folder]
+    elif isinstance(source, TextDelivery):
+        names = {**text.FILE_NAMES, **source.file_names}
+        paths = [text.file_path(source.folder, name) for name in names.values()]
+    else:
+        paths = [table_path(source, name) for name in TABLE_SCHEMAS]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, digest {}".format(*listing.agg(F.count("*"), digest).first())

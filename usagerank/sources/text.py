@@ -81,10 +81,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> ParsedLines:
     return ParsedLines(parsed, schema)
 
 
+def file_path(folder: str, file_name: str) -> str:
+    """The path by which Spark reads a file whose name may hold wildcard characters."""
+    return files.join(folder, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_name))
+
+
 def read_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     """``(file_name, line)`` for a file, or a folder of parts, cut at line feeds only."""
-    without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_name)
-    text = spark.read.text(files.join(folder, without_wildcards), lineSep="\n")
+    text = spark.read.text(file_path(folder, file_name), lineSep="\n")
     return text.select(F.lit(file_name).alias("file_name"), F.col("value").alias("line"))
 
 
@@ -103,7 +107,9 @@ def write_text_tables(lines: DataFrame, folder: str, tables: Iterable[str] = FIL
     """
     spark = lines.sparkSession
     names = [FILE_NAMES[table] for table in tables]
-    wanted = lines.where(F.col("file_name").isin(names)).select("file_name", "line")
+    # A reader drops U+FEFF at the very start of a part, so such a line follows an empty one.
+    line = F.concat(F.when(F.col("line").startswith("\ufeff"), "\n").otherwise(""), "line")
+    wanted = lines.where(F.col("file_name").isin(names)).select("file_name", line.alias("line"))
     wanted.write.partitionBy("file_name").text(folder, lineSep="\n")
     for name in names:
         partition = files.join(folder, f"file_name={name}")
