@@ -21,7 +21,7 @@ from usagerank.operators.ranking import predicted_label
 from usagerank.operators.reshape import small_table, union_tagged
 from usagerank.plans.features import one_side, users_of_both_sides
 from usagerank.plans.telecom import FINAL_MODEL
-from usagerank.runtime import materialize, new_run_folder
+from usagerank.runtime import materialize, output_folder
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CONTACT_CHANNELS
 
@@ -89,10 +89,12 @@ def second_order_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return EXACT_BOOSTING.fit(rows).score(rows).select("uid", "label", "prob")
 
 
-def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_early_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Boost until the loss on fold 0 levels off, save the trees and list the loss after each."""
     model, losses = EARLY_STOPPING.fit_with_losses(_labelled_users(spark, data_dir), held_out=0)
-    save_fitted(spark, model, new_run_folder(spark, "boosted-trees"))
+    save_fitted(spark, model, output_folder(spark, output_dir, "boosted-trees"))
     rows = [(index, *loss) for index, loss in enumerate(losses, start=1)]
     return small_table(spark, rows, "round_index int, fit_loss double, holdout_loss double")
 

@@ -16,7 +16,7 @@ from usagerank.operators.reshape import union_tagged
 from usagerank.plans.telecom import with_time_columns
 from usagerank.queries.blocks import cardinality_profile
 from usagerank.queries.matrices import training_design
-from usagerank.runtime import new_run_folder
+from usagerank.runtime import output_folder
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CONTACT_CHANNELS, USAGE_COUNTERS
 from usagerank.sources.tables import store
@@ -56,7 +56,9 @@ def approx_top_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_top_partner(contacts, ["channel", "uid"], "opp_num")
 
 
-def approx_site_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_site_reach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each site's distinct users per delivery week and overall, from stored daily sketches."""
     log = present(Inputs.from_tables(spark, data_dir).log("wa"), "uid", "wa_name")
     daily = log.groupBy("wa_name", "load_day").agg(
@@ -64,7 +66,7 @@ def approx_site_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     week = F.concat(F.lit("week_"), week_of_day(F.col("load_day")))
     return (
-        store(daily, new_run_folder(spark, "daily-reach"))
+        store(daily, output_folder(spark, output_dir, "daily-reach"))
         .withColumn("period", F.explode(F.array(F.lit("all"), week)))
         .groupBy("wa_name", "period")
         .agg(

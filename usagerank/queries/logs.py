@@ -12,7 +12,7 @@ from usagerank.functions import packed_time
 from usagerank.operators.aggregates import present
 from usagerank.operators.reshape import union_all, union_tagged
 from usagerank.plans.telecom import own_day
-from usagerank.runtime import map_concurrently, new_run_folder
+from usagerank.runtime import map_concurrently, output_folder
 from usagerank.sources.csv_files import read_csv, write_csv
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import (
@@ -30,10 +30,10 @@ from usagerank.sources.tables import table_path, write_by_load_day
 _TIME_COLUMNS = {"voice": ("start_time", "end_time"), "sms": ("start_time",), "wa": ("date",)}
 
 
-def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each log's two sides as one table in folders by delivery day, and list all rows."""
     inputs = Inputs.from_checked_tables(spark, data_dir, LOG_TABLES)
-    folder = new_run_folder(spark, "pooled")
+    folder = output_folder(spark, output_dir, "pooled")
 
     def store(channel: str) -> DataFrame:
         log, path = inputs.log(channel), table_path(folder, channel)
@@ -44,9 +44,9 @@ def union_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != "load_day"), "load_day")
 
 
-def scoring_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the users to score as CSV, and read them back."""
-    path = new_run_folder(spark, "scoring-roster")
+    path = output_folder(spark, output_dir, "scoring-roster")
     write_csv(Inputs.from_tables(spark, data_dir).scoring_roster(), path)
     return read_csv(spark, path)
 

@@ -29,7 +29,7 @@ from usagerank.plans.ranking_job import run_ranking_job
 from usagerank.plans.scoring_job import score_logs, train_stack
 from usagerank.plans.telecom import BOOSTED_TREES, FINAL_MODEL, FOREST, STACK
 from usagerank.queries.matrices import Design, design_of, training_design
-from usagerank.runtime import materialize, new_run_folder
+from usagerank.runtime import materialize, output_folder
 from usagerank.sources import files
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CHANNELS
@@ -52,13 +52,15 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_with_holdout(spark, data_dir, BOOSTED_TREES)
 
 
-def oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def oof_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the level-1 training matrix: each user scored by the models that never saw them."""
     _, level1 = STACK.fit_base(_stacking_design(spark, data_dir).rows)
-    return store(level1, new_run_folder(spark, "level1-train"))
+    return store(level1, output_folder(spark, output_dir, "level1-train"))
 
 
-def fold_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_mean_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the level-1 scoring matrix: each fold model's probability, and their mean."""
     inputs = Inputs.from_tables(spark, data_dir)
     users = users_of_both_sides(STACK.assign_folds(inputs.roster()), inputs.scoring_roster())
@@ -71,15 +73,22 @@ def fold_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.col("p")[fold].alias(f"p_{fold}") for fold in range(STACK.folds)),
         array_mean("p").alias("p_mean"),
     )
-    return store(level1, new_run_folder(spark, "level1-score"))
+    return store(level1, output_folder(spark, output_dir, "level1-score"))
 
 
 def grid_search_cv(
-    spark: SparkSession, data_dir: str, grid: Sequence[Boosting] = FINAL_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[Boosting] = FINAL_GRID,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Each fold's AUC for a grid of final models. The best is refitted on all users and saved."""
+    """Each fold's AUC for a grid of final models. The best is refitted on all users and saved.
+
+    Ties go to the lower depth, and then to fewer trees.
+    """
+    grid = sorted(grid, key=lambda point: (point.max_depth, point.trees))
     _, search = replace(STACK, final_grid=grid).fit(_stacking_design(spark, data_dir).rows)
-    save_fitted(spark, search.model, new_run_folder(spark, "final-model"))
+    save_fitted(spark, search.model, output_folder(spark, output_dir, "final-model"))
     return small_table(
         spark,
         [
@@ -158,28 +167,33 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, ranking, schema)
 
 
-def matrices_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrices_to_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the model job on the feature job's files, and list the ranked users with the AUC."""
-    matrices = run_feature_job(spark, data_dir, new_run_folder(spark, "matrices"))
-    output = new_run_folder(spark, "ranking")
+    output = output_folder(spark, output_dir, "ranking")
+    matrices = run_feature_job(spark, data_dir, files.join(output, "matrices"))
     ranking = run_ranking_job(spark, matrices.train, matrices.score, output)
     cv_auc = files.read_json(spark, ranking.report)["cv_auc"]
     return spark.read.parquet(ranking.scored_users).withColumn("cv_auc", F.lit(cv_auc))
 
 
-def logs_to_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def logs_to_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From logs to ranked users in two sittings; the second picks up the stored stages."""
-    work_folder = new_run_folder(spark, "end-to-end")
+    work_folder = output_folder(spark, output_dir, "end-to-end")
     run_end_to_end(spark, data_dir, work_folder, stop_after="level1")
     ranking = run_end_to_end(spark, data_dir, work_folder)
     return spark.read.parquet(ranking.scored_users).select("position", "uid", "prob", "label")
 
 
-def score_with_saved_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_stack(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the stack, then score the scoring logs from the saved files alone."""
-    model_folder = new_run_folder(spark, "model")
+    folder = output_folder(spark, output_dir, "ranking")
+    model_folder = files.join(folder, "model")
     train_stack(spark, data_dir, model_folder)
-    ranking = score_logs(spark, data_dir, model_folder, new_run_folder(spark, "ranking"))
+    ranking = score_logs(spark, data_dir, model_folder, folder)
     return spark.read.parquet(ranking.scored_users).drop("position")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.plans.scoring_job import train_stack
-from usagerank.runtime import new_run_folder
+from usagerank.runtime import output_folder
+from usagerank.sources import files
 from usagerank.sources.inputs import Inputs
 from usagerank.streaming.activity import DailyActivityStream
 from usagerank.streaming.features import CallFeatureStream, MessagePivotStream, TopSiteStream
@@ -14,46 +15,57 @@ from usagerank.streaming.replay import replay
 from usagerank.streaming.scoring import ScoringRosterStream, ScoringStream
 
 
-def stream_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_text_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse text lines as they arrive, and list what became of each."""
-    job = TextIngestStream(spark, new_run_folder(spark, "text-stream"))
+    job = TextIngestStream(spark, output_folder(spark, output_dir, "text-stream"))
     return replay(job, Inputs.from_tables(spark, data_dir), order="line_id")
 
 
-def stream_call_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_call_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each user's call counts, partners and call lengths current, beside their label."""
     inputs = Inputs.from_tables(spark, data_dir)
-    job = CallFeatureStream(spark, new_run_folder(spark, "call-stream"), inputs.roster())
+    job = CallFeatureStream(spark, output_folder(spark, output_dir, "call-stream"), inputs.roster())
     return replay(job, inputs)
 
 
-def stream_message_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_pivots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the message pivots current while new categories turn up."""
-    job = MessagePivotStream(spark, new_run_folder(spark, "message-stream"))
+    job = MessagePivotStream(spark, output_folder(spark, output_dir, "message-stream"))
     return replay(job, Inputs.from_tables(spark, data_dir))
 
 
-def stream_top_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each user's most visited site or app."""
-    job = TopSiteStream(spark, new_run_folder(spark, "site-stream"))
+    job = TopSiteStream(spark, output_folder(spark, output_dir, "site-stream"))
     return replay(job, Inputs.from_tables(spark, data_dir))
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count each user's activity per day, setting aside rows that come after their day closed."""
-    job = DailyActivityStream(spark, new_run_folder(spark, "daily-stream"))
+    job = DailyActivityStream(spark, output_folder(spark, output_dir, "daily-stream"))
     return replay(job, Inputs.from_tables(spark, data_dir))
 
 
-def stream_scoring_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring_roster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Announce each user to be scored once, when their first usage row arrives."""
-    job = ScoringRosterStream(spark, new_run_folder(spark, "roster-stream"))
+    job = ScoringRosterStream(spark, output_folder(spark, output_dir, "roster-stream"))
     return replay(job, Inputs.from_tables(spark, data_dir))
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the stack, then rescore users whenever rows of theirs arrive."""
-    model_folder = new_run_folder(spark, "model")
+    folder = output_folder(spark, output_dir, "scoring-stream")
+    model_folder = files.join(folder, "model")
     train_stack(spark, data_dir, model_folder)
-    job = ScoringStream(spark, new_run_folder(spark, "scoring-stream"), model_folder)
+    job = ScoringStream(spark, files.join(folder, "stream"), model_folder)
     return replay(job, Inputs.from_tables(spark, data_dir))

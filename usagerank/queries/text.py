@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.plans.feature_job import run_feature_job
 from usagerank.queries.matrices import matrix_cells
-from usagerank.runtime import new_run_folder
+from usagerank.runtime import new_run_folder, output_folder
 from usagerank.sources.inputs import Inputs, TextDelivery
 from usagerank.sources.roster import validate_roster
 from usagerank.sources.schemas import SIDES, TEXT_SCHEMAS
@@ -16,48 +16,55 @@ from usagerank.sources.text import write_text_tables
 from usagerank.sources.warehouse import Warehouse
 
 
-def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accepted lines of the roster file, unchecked: repeats and any integer label pass."""
-    return _read_files(spark, data_dir, ["roster"]).roster()
+    return _read_files(spark, data_dir, ["roster"], output_dir).roster()
 
 
-def read_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_voice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accepted lines of both call files. Times and number prefixes stay text."""
-    return _read_log(spark, data_dir, "voice")
+    return _read_log(spark, data_dir, "voice", output_dir)
 
 
-def read_sms(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accepted lines of both message files. Times and number prefixes stay text."""
-    return _read_log(spark, data_dir, "sms")
+    return _read_log(spark, data_dir, "sms", output_dir)
 
 
-def read_wa(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_wa(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accepted lines of both web/app files, with free-text names and 64-bit counters."""
-    return _read_log(spark, data_dir, "wa")
+    return _read_log(spark, data_dir, "wa", output_dir)
 
 
-def roster_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Whether each user of the roster file is fit for training, and if not, why."""
-    return validate_roster(read_roster(spark, data_dir), new_run_folder(spark, "roster"))
+    folder = output_folder(spark, output_dir, "roster")
+    return validate_roster(read_roster(spark, data_dir, folder), folder)
 
 
-def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_text_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivery into typed tables and a quarantine, and count where its lines went.
 
     The delivery is offered twice, as a retrying scheduler would, and the counts show that the
     second load adds nothing.
     """
     lines = Inputs.from_tables(spark, data_dir).table("raw_lines").drop("line_id")
-    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     for _ in range(2):
         warehouse.load(lines, delivery=1)
     return warehouse.account(lines, delivery=1)
 
 
-def text_files_to_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_files_to_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the feature job on the seven text files, and list the cells of the written matrices."""
     delivery = _restore_files(spark, data_dir, TEXT_SCHEMAS)
-    written = run_feature_job(spark, delivery, new_run_folder(spark, "matrices"))
+    written = run_feature_job(spark, delivery, output_folder(spark, output_dir, "matrices"))
     return matrix_cells(spark, written)
 
 
@@ -67,10 +74,20 @@ def _restore_files(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
     return TextDelivery(folder)
 
 
-def _read_files(spark: SparkSession, data_dir: str, tables: list[str]) -> Inputs:
+def _read_files(
+    spark: SparkSession,
+    data_dir: str,
+    tables: list[str]) -> Inputs:
     delivery = _restore_files(spark, data_dir, tables)
     return delivery.load(spark, tables, new_run_folder(spark, "rejected-lines"))
 
 
-def _read_log(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
-    return _read_files(spark, data_dir, [f"{channel}_{side}" for side in SIDES]).log(channel)
+def _read_log(
+    spark: SparkSession,
+    data_dir: str,
+    channel: str,
+    output_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    tables = [f"{channel}_{side}" for side in SIDES]
+    return _read_files(spark, data_dir, tables, output_dir).log(channel)
