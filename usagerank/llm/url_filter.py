@@ -64,7 +64,7 @@ class RuleMiner:
             return _no_rules(labelled)
 
         frequent = materialize(
-            examples.select("verdict", F.explode("tokens").alias("token"))
+            examples.withColumn("token", F.explode("tokens"))
             .groupBy("token")
             .agg(*counts)
             .where(F.col("count") >= needed)
