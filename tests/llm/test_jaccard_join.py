@@ -63,6 +63,26 @@ def test_links_equal_brute_force(spark, join):
     assert_same_rows(join.link(documents(spark, rows)), expected)
 
 
+def test_pages_within_one_group_of_near_copies_do_not_all_meet(spark, monkeypatch):
+    draw, meetings, counts = random.Random(0), JaccardJoin._meetings, []
+    original = prose(draw, 60)
+    texts = [f"{original} {prose(draw, 2)}" for _ in range(400)]
+    # These link only with the original itself, which lies many pages before them.
+    texts += [f"{original} {prose(draw, 14)}" for _ in range(3)] + [original]
+    texts += [f"{original} {prose(draw, 16)}" for _ in range(3)] + edited_families(draw)[:40]
+
+    def counted(*arguments):
+        seats = meetings(*arguments)
+        counts.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(JaccardJoin, "_meetings", counted)
+    rows, join = list(enumerate(texts)), JaccardJoin(page_rows=8)
+    expected = [(doc_id,) for doc_id, *_, kept in expected_links(rows, join) if kept]
+    assert_same_rows(join.deduplicate(documents(spark, rows)).select("doc_id"), expected)
+    assert len(counts) == 2 and sum(counts) < 50 * 50 / 3
+
+
 def test_one_row_of_each_group_stays_even_if_executors_are_lost(spark, monkeypatch):
     store = components.materialize
 

@@ -8,6 +8,9 @@ corpus would have to meet every document, so the corpus is first divided, withou
 2. A neighbourhood is cut, in order of set size, into *pages* of bounded volume.
 3. A task loads one page into an R-tree and searches it for the documents of another page whose
    sizes allow a link. Every pair thus meets in at most one task.
+
+Counting links takes every such meeting. Where only the groups are wanted, nearby pages meet first,
+and pages that then lie within one group never meet. A huge group then takes linear work.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ _SKETCH = (
     " scales: array<struct<scale: int, spare: int, seals: array<long>>>>"
 )
 _INCIDENCE_CELLS = 1 << 22
+_NEARBY_PAGES = 3
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,30 @@ class JaccardJoin:
         without id link with nothing and are kept. Repeated rows are copies of each other. Texts of
         any length are used whole, other columns are ignored, and an empty table gives no rows.
         """
+        return self._label(documents, id_column, text, all_links=True)
+
+    def deduplicate(
+        self, documents: DataFrame, id_column: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
+        """The row with the smallest id of every group of near duplicates, with all columns."""
+        labelled = self._label(documents, id_column, text, all_links=False)
+        verdicts = labelled.where(F.col("n_links") > 0).groupBy(id_column).agg(
+            F.bool_and("kept").alias("kept"), F.count("*").alias("rows")
+        )
+        # A kept id that several rows share leaves with the dropped ones, and one row comes back.
+        leaving = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
+        size, repeated = leaving.agg(F.count("*"), F.count_if("kept")).first()
+        ids = F.col(id_column).cast(documents.schema[id_column].dataType)
+        keys = [id_column]
+        kept = lookup_join(documents, leaving.select(ids), keys, "left_anti", table_size=size)
+        if repeated:
+            returning = leaving.where("kept").select(ids)
+            copies = lookup_join(documents, returning, keys, "left_semi", table_size=repeated)
+            kept = kept.union(copies.dropDuplicates([id_column, text]))
+        return kept.to(documents.schema)
+
+    def _label(self, documents: DataFrame, id_column: str, text: str, all_links: bool) -> DataFrame:
+        """As :meth:`link`, but without ``all_links``, ``n_links`` only tells 0 from more."""
         keyed = keyed_texts(documents, id_column, text)
         sketches = materialize(
             keyed.select("key", map_texts(self._sketches, "text", _SKETCH).alias("sketch"))
@@ -75,11 +103,13 @@ class JaccardJoin:
             .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
             .withColumn("first_id", F.col("key.id").cast("long"))
         )
-        paged = self._pages(classes, _neighbourhoods(sketches.where("usable"), classes))
+        neighbours = classes.join(_neighbourhoods(sketches.where("usable"), classes), "first_id")
+        paged = self._pages(neighbours.withColumn("group", F.lit(None).cast("long")))
+        summaries = (self._search_pages if all_links else self._search_until_grouped)(keyed, paged)
         members = sketches.select(
             "id", "size", F.when(F.col("usable"), F.col("fingerprint")).alias("fingerprint")
         )
-        return components.label_rows(members, classes, self._search_pages(keyed, paged)).select(
+        return components.label_rows(members, classes, summaries).select(
             F.col("id").alias(id_column),
             F.col("size").alias("n_shingles"),
             "component_id",
@@ -87,56 +117,45 @@ class JaccardJoin:
             "kept",
         )
 
-    def deduplicate(
-        self, documents: DataFrame, id_column: str = "doc_id", text: str = "text"
-    ) -> DataFrame:
-        """The row with the smallest id of every group of near duplicates, with all columns."""
-        links = materialize(self.link(documents, id_column, text).where(F.col("n_links") > 0))
-        verdicts = links.groupBy(id_column).agg(
-            F.bool_and("kept").alias("kept"), F.count("*").alias("rows")
-        )
-        # A kept id that several rows share leaves with the dropped ones, and one row comes back.
-        leaving = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-        size, repeated = leaving.agg(F.count("*"), F.count_if("kept")).first()
-        ids = F.col(id_column).cast(documents.schema[id_column].dataType)
-        keys = [id_column]
-        kept = lookup_join(documents, leaving.select(ids), keys, "left_anti", table_size=size)
-        if repeated:
-            returning = leaving.where("kept").select(ids)
-            copies = lookup_join(documents, returning, keys, "left_semi", table_size=repeated)
-            kept = kept.union(copies.dropDuplicates([id_column, text]))
-        return kept.to(documents.schema)
-
-    def _pages(self, classes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-        """The classes that have neighbours, each with its neighbourhood and ``page``."""
+    def _pages(self, neighbours: DataFrame) -> DataFrame:
+        """Give each class its ``page`` in its neighbourhood, by known ``group`` and size."""
         volume = F.greatest("size", F.lit(-(-self.page_shingles // self.page_rows)))
-        placed = materialize(classes.join(neighbourhoods, "first_id").withColumn("volume", volume))
-        totals = running_totals(placed, ["neighbourhood"], ["size", "fingerprint"], ["volume"])
+        placed = materialize(neighbours.withColumn("volume", volume))
+        order = ["group", "size", "fingerprint"]
+        totals = running_totals(placed, ["neighbourhood"], order, ["volume"])
         page = F.expr(f"(running_volume - 1) div {self.page_shingles}").alias("page")
-        return materialize(totals.select(*classes.columns, "neighbourhood", page))
-
-    def _search_pages(self, keyed: DataFrame, paged: DataFrame) -> DataFrame:
-        """The link summaries from all pairs of pages whose ranges of set sizes allow a link."""
-        extents = materialize(
-            paged.groupBy("neighbourhood", "page").agg(
-                F.min("size").alias("smallest"), F.max("size").alias("largest")
-            )
-        )
-        indexed = extents.select("neighbourhood", F.col("page").alias("indexed"), "largest")
-        probing = extents.select("neighbourhood", F.col("page").alias("probing"), "smallest")
-        meetings = (
-            indexed.join(probing, "neighbourhood")
-            .where(F.col("indexed") <= F.col("probing"))
-            .where(100 * F.col("largest") >= self.percent * F.col("smallest"))
-            .withColumn("page", F.explode(F.array_distinct(F.array("indexed", "probing"))))
-            .drop("smallest", "largest")
+        return materialize(totals.select(*neighbours.columns, page))
+
+    def _search_until_grouped(self, keyed: DataFrame, paged: DataFrame) -> DataFrame:
+        """Link summaries that give the same components as all links do."""
+        crowded = paged.where(F.col("page") > _NEARBY_PAGES).select("neighbourhood").distinct()
+        nearby = self._search_pages(keyed, paged, reach=_NEARBY_PAGES)
+        if crowded.isEmpty():
+            return nearby
+
+        nearby = materialize(nearby)
+        found = components.connected_components(nearby.select("first_id", "root"))
+        members = materialize(
+            paged.join(materialize(crowded), "neighbourhood")
+            .join(found.toDF("first_id", "component"), "first_id", "left")
+            .withColumn("component", F.coalesce("component", "first_id"))
         )
+        fills_a_page = (F.count("*") > self.page_rows) | (F.sum("size") > self.page_shingles)
+        group = F.when(fills_a_page, F.col("component")).alias("group")
+        groups = members.groupBy("component").agg(group)
+        regrouped = members.drop("group", "page").join(materialize(groups), "component")
+        return nearby.union(self._search_pages(keyed, self._pages(regrouped)))
+
+    def _search_pages(
+        self, keyed: DataFrame, paged: DataFrame, reach: int | None = None
+    ) -> DataFrame:
+        """The link summaries from the meetings of pages that are at most ``reach`` apart."""
         shingled = (
             lookup_join(keyed, paged.select("key"), ["key"], "left_semi", table_size=paged.count())
             .distinct()
             .select("key", map_texts(self._shingle_lists, "text", "array<long>").alias("shingles"))
         )
-        seats = paged.join(meetings, ["neighbourhood", "page"])
+        seats = paged.join(self._meetings(paged, reach), ["neighbourhood", "page"])
 
         def search(rows: pa.Table) -> pa.Table:
             return components.summarize_links(rows, *self._links_between_pages(rows))
@@ -147,6 +166,36 @@ class JaccardJoin:
             .applyInArrow(search, components.LINK_SUMMARY)
         )
 
+    def _meetings(self, paged: DataFrame, reach: int | None) -> DataFrame:
+        """A row for each ``page`` of each pair ``(indexed, probing)`` whose sizes allow a link.
+
+        Pages that hold nothing but one known group meet only the pages after the last of these.
+        """
+        is_one_group = (F.count("group") == F.count("*")) & (F.min("group") == F.max("group"))
+        last_in_group = F.max("page").over(Window.partitionBy("neighbourhood", "group"))
+        first = F.when(F.isnull("group"), F.col("page")).otherwise(last_in_group + 1)
+        last = F.max("page").over(Window.partitionBy("neighbourhood"))
+        pages = materialize(
+            paged.groupBy("neighbourhood", "page")
+            .agg(
+                F.min("size").alias("smallest"),
+                F.max("size").alias("largest"),
+                F.when(is_one_group, F.min("group")).alias("group"),
+            )
+            .withColumns({"last": F.least(last, F.col("page") + F.lit(reach)), "first": first})
+        )
+        partners = pages.selectExpr(
+            "neighbourhood", "page AS probing", "smallest AS low", "largest AS high"
+        )
+        return (
+            pages.where(F.col("first") <= F.col("last"))
+            .withColumn("probing", F.explode(F.sequence("first", "last")))
+            .join(partners, ["neighbourhood", "probing"])
+            .where(100 * F.least("largest", "high") >= self.percent * F.greatest("smallest", "low"))
+            .select("neighbourhood", F.col("page").alias("indexed"), "probing")
+            .withColumn("page", F.explode(F.array_distinct(F.array("indexed", "probing"))))
+        )
+
     def _links_between_pages(self, rows: pa.Table) -> np.ndarray:
         offsets, shingles = arrays.flatten(rows["shingles"])
         sets = np.split(shingles, offsets[1:-1])
