@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, with_clashes
 from tests.support import rows_of
+from usagerank.llm import decontamination
 from usagerank.llm.decontamination import Decontamination
 from usagerank.operators import skew
 from usagerank.operators.reshape import small_table
@@ -63,6 +64,7 @@ def case():
 @pytest.mark.parametrize("broadcast_rows", [skew.MAX_BROADCAST_ROWS, 0])
 def test_the_report_equals_brute_force(spark, case, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast_rows)
     rows, items = case
     found = rows_of(Decontamination().report(documents(spark, rows), benchmark(spark, items)))
     assert sorted(found, key=str) == sorted(expected_report(rows, items), key=str)

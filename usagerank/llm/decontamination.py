@@ -19,6 +19,9 @@ from usagerank.llm.texts import document_key, keyed_texts
 from usagerank.operators.skew import lookup_join
 from usagerank.runtime import materialize
 
+# A benchmark with more distinct shingles, at one 64-bit hash each, is joined by a shuffle.
+MAX_BROADCAST_SHINGLES = 8_000_000
+
 # Every ASCII character but digits and a-z ends a word. Java matches a list of characters several
 # times faster than the same ranges.
 _SEPARATORS = sorted(set(range(128)) - set(map(ord, string.digits + string.ascii_lowercase)))
@@ -161,9 +164,10 @@ def _postings(keyed: DataFrame, tokens: DataFrame) -> DataFrame:
             "width", F.explode(F.lit(sorted(set(widths))).cast("array<int>"))
         )
     ).select("key", F.size("words").alias("n_words"), "position", "token")
-    return materialize(
-        lookup_join(shingled, vocabulary.select("token"), ["token"], "left_semi", table_size=size)
-    )
+    wanted = vocabulary.select("token")
+    if size <= MAX_BROADCAST_SHINGLES:
+        wanted = F.broadcast(wanted)
+    return materialize(shingled.join(wanted, "token", "left_semi"))
 
 
 def _verified(keyed: DataFrame, candidates: DataFrame) -> DataFrame:
