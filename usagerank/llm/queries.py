@@ -25,7 +25,7 @@ from usagerank.llm.toxicity import FactorizationMachine, ToxicityModel
 from usagerank.llm.training import is_held_out
 from usagerank.llm.url_filter import RuleMiner, judge_urls, listed_verdicts
 from usagerank.llm.urls import ALLOW, BLOCK, SiteRule
-from usagerank.runtime import new_run_folder
+from usagerank.runtime import output_folder
 from usagerank.sources.tables import table_path
 
 TOXIC_FROM = 0.5
@@ -86,7 +86,7 @@ def token_sequences(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as Arrow token files, and read back each document's place and checksum."""
-    folder = output_dir or new_run_folder(spark, "token-sequences")
+    folder = output_folder(spark, output_dir, "token-sequences")
     writer = TokenWriter(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=2)
     writer.write(read_table(spark, data_dir, "documents"), folder)
     return read_documents(spark, folder).select(

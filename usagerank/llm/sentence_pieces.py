@@ -32,7 +32,7 @@ _PROBES = ("  Unremarkable  internationalisation,\t\n1234 ", "Ａﬁ é \U000e
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary as arrays. A symbol is a piece's id, or ``size`` plus a code point without one."""
+    """A vocabulary as arrays. A symbol is a piece's id, or else ``size`` plus a code point."""
 
     size: int
     end_id: int
