@@ -8,13 +8,15 @@ whatever those are called. An empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.llm import queries
 from usagerank.llm.decontamination import Decontamination
 from usagerank.llm.jaccard_join import JaccardJoin
-from usagerank.runtime import new_run_folder
+from usagerank.runtime import build_session, output_folder
 from usagerank.sources.tables import store, table_path
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -72,8 +74,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as a table in ``output_dir``."""
-    folder = output_dir or new_run_folder(spark, "corpus-pipeline")
+    folder = output_folder(spark, output_dir, "corpus-pipeline")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), table_path(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
