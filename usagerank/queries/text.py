@@ -75,19 +75,14 @@ def _restore_files(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
 
 
 def _read_files(
-    spark: SparkSession,
-    data_dir: str,
-    tables: list[str]) -> Inputs:
+    spark: SparkSession, data_dir: str, tables: list[str], output_dir: str | None
+) -> Inputs:
     delivery = _restore_files(spark, data_dir, tables)
-    return delivery.load(spark, tables, new_run_folder(spark, "rejected-lines"))
+    return delivery.load(spark, tables, output_folder(spark, output_dir, "rejected-lines"))
 
 
 def _read_log(
-    spark: SparkSession,
-    data_dir: str,
-    channel: str,
-    output_dir: str | None = None,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, channel: str, output_dir: str | None
 ) -> DataFrame:
     tables = [f"{channel}_{side}" for side in SIDES]
     return _read_files(spark, data_dir, tables, output_dir).log(channel)
