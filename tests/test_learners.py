@@ -298,3 +298,10 @@ def test_loaded_models_score_as_before_saving(spark, sample, any_learner, tmp_pa
     assert probabilities(loaded.score(sample.rows)) == pytest.approx(each.mean(axis=1))
     own_model = each[np.arange(600), (sample.fold + 1) % 3]
     assert (probabilities(loaded.score_out_of_fold(sample.rows)) == own_model).all()
+
+
+def test_an_explanation_starts_from_the_mean_and_credits_only_features_in_use(sample):
+    explained = SECOND_ORDER.fit(sample.rows).explain(sample.rows).toArrow()
+    contributions = np.array(explained["contributions"].to_pylist())
+    assert contributions.mean(axis=0) == pytest.approx(np.zeros(5), abs=1e-12)
+    assert np.argmax(contributions.std(axis=0)) == 0 and not contributions[:, 4].any()

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.quick_stack import QUICK_STACK
 from tests.support import assert_same_rows, csv_parts, rows_of
@@ -43,7 +44,7 @@ def test_a_logs_features_are_stored_as_one_wide_table(spark, worked_dir, tmp_pat
 
 def test_pooled_logs_and_the_scoring_roster(spark, worked_dir, tmp_path):
     pooled = logs.union_logs(spark, worked_dir, f"{tmp_path}/pooled")
-    days = {f"{name}.parquet/load_day={day}" for name, day in rows_of(pooled["channel", "load_day"])}
+    days = {f"{row.channel}.parquet/load_day={row.load_day}" for row in pooled.collect()}
     assert {"/".join(path.parts[-2:]) for path in tmp_path.glob("pooled/*/load_day=*")} == days
     logs.scoring_roster(spark, worked_dir, f"{tmp_path}/roster")
     assert csv_parts(tmp_path / "roster") == [[["uid"], ["u8"]]]
@@ -105,3 +106,25 @@ def test_queries_take_other_depths_models_and_grids(spark, mixed_dir, quick_mode
     rates = baselines.rate_model_oof(spark, mixed_dir, {"p_all": one_bucket})
     assert rates.select("fold", "p_all").distinct().count() == 5
     assert baselines.best_grid_point(spark, mixed_dir, [one_bucket]).first()["mean_auc"] == 0.5
+
+
+def test_explanations_add_up_to_the_fold_models_scores(spark, mixed_dir, tmp_path, quick_models):
+    models.explain_scores(spark, mixed_dir, str(tmp_path))
+    cells = spark.read.parquet(str(tmp_path))
+    added = cells.groupBy("uid", "model", "score").agg(F.max("baseline") + F.sum("contribution"))
+    log_odds = sum(F.log(F.col(f"p_{k}") / (1 - F.col(f"p_{k}"))) for k in range(5)) / 5
+    score = F.when(F.col("model") == "boost", log_odds).otherwise(F.col("p_mean"))
+    expected = models.fold_mean_scores(spark, mixed_dir).select("uid", "model", score)
+    assert_same_rows(added, [(*row, row[-1]) for row in rows_of(expected)])
+
+
+def test_gains_follow_the_ranking_of_the_held_out_users(spark, mixed_dir, quick_models):
+    held_out = models.stack_holdout_evaluation(spark, mixed_dir).collect()
+    ranked = sorted(held_out, key=lambda user: (-user.prob, user.uid.encode()))
+    everyone, expected = sum(user.label for user in ranked), []
+    for tenth in range(1, 11):
+        top = ranked[: -(-tenth * len(ranked) // 10)]
+        hits = sum(user.label for user in top)
+        rates = hits / len(top), hits / everyone, hits / len(top) * len(ranked) / everyone
+        expected.append((tenth, len(top), top[-1].prob, hits, *rates))
+    assert_same_rows(models.ranking_gains(spark, mixed_dir), expected)

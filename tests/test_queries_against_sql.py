@@ -54,6 +54,7 @@ SQL_OF = {
     blocks.entity_features_from_spec: blocks_sql.EVENT_FEATURES,
     matrices.logs_to_matrices: matrices_sql.MATRIX_CELLS,
     matrices.refresh_feature_table: matrices_sql.FEATURES_OF_ALL_USERS,
+    matrices.logs_to_sparse_matrices: matrices_sql.SPARSE_CELLS,
     matrices.matrix_columns: matrices_sql.MATRIX_LAYOUT,
     matrices.design_matrix: matrices_sql.PACKED_ROWS,
     matrices.score_matrix_frozen: matrices_sql.FROZEN_CELLS,
@@ -63,6 +64,7 @@ SQL_OF = {
     profiles.weekly_features: profiles_sql.ACTIVITY_BY_WEEK,
     profiles.partner_profile: profiles_sql.OUTSIDE_NUMBERS,
     profiles.site_profile: profiles_sql.SITES,
+    profiles.partner_risk_features: profiles_sql.PEER_RATES,
     validation.stratified_folds: validation_sql.STRATIFIED_FOLDS,
     validation.roc_auc: validation_sql.AUC_BY_FEATURE_AND_FOLD,
     validation.roc_curve: validation_sql.UPLOAD_ROC_CURVE,
@@ -94,6 +96,8 @@ def test_on_supplied_and_awkward_rows(spark, mixed_dir, query):
         text.text_files_to_matrices,
         profiles.partner_profile,
         profiles.site_profile,
+        profiles.partner_risk_features,
+        matrices.logs_to_sparse_matrices,
         baselines.rate_model_oof,
         streams.stream_top_site,
     ],
@@ -112,6 +116,7 @@ def test_with_many_heavy_keys_and_large_lookup_tables(spark, mixed_dir, monkeypa
         logs.union_logs,
         blocks.count_pivot,
         matrices.design_matrix,
+        matrices.logs_to_sparse_matrices,
         matrices.refresh_feature_table,
         validation.booster_best_splits,
         baselines.best_grid_point,

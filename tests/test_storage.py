@@ -104,7 +104,8 @@ def test_merged_batches_replace_their_originals_for_readers(spark, tmp_path):
         table.append(spark.range(batch, 400), batch)
     expected = [(value,) for batch in range(5) for value in range(batch, 400)]
     assert_same_rows(table.read(), expected)
-    opened = {path.split(tmp_path.name)[1].split("/bucket")[0] for path in table.read().inputFiles()}
+    paths = table.read().inputFiles()
+    opened = {path.split(tmp_path.name)[1].split("/bucket")[0] for path in paths}
     assert opened == {"/merged/merged/batch=3", "/batch=4"}
     for count in (0, 3, 300):
         selected = table.read(only=Selection(spark.range(count), "id"))

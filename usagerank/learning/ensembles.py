@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -67,19 +68,47 @@ class TreeModels(Fitted):
                 size += trees.nbytes
         yield share
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``contributions`` by feature, and the ``baseline`` with which they sum to ``score``.
+
+        The score is the models' mean probability for a forest, and mean log-odds for boosting. Each
+        split on a row's path credits its feature with the change in the tree's mean output.
+        """
+        weights = [model.tree_weight / len(self.models) for model in self.models]
+        baseline = sum(
+            (model.base_log_odds or 0) / len(self.models)
+            + weight * sum(float(t.value[: t.size].sum(dtype=float)) for t in model.groups)
+            for model, weight in zip(self.models, weights)
+        )
+        add = partial(_add_credits, weights)
+        rows, last, sums = self._all_but_last_share(rows, "contributions", F.size("features"), add)
+        return rows.withColumn("contributions", add(last, sums)).withColumns(
+            {
+                "baseline": F.lit(baseline),
+                "score": F.aggregate("contributions", F.lit(baseline), lambda a, b: a + b),
+            }
+        )
+
     def _score(self, rows: DataFrame, output: str, only: Column) -> DataFrame:
-        """Add all models' probabilities. Where ``only`` names a model, just its entry is valid.
+        """Add all models' probabilities. Where ``only`` names a model, just its entry is valid."""
+        add = partial(_add_leaves, only)
+        rows, last, sums = self._all_but_last_share(rows, output, F.lit(len(self.models)), add)
+        links = [(model.tree_weight, model.base_log_odds) for model in self.models]
+        return rows.withColumn(output, add(last, sums, links))
 
-        The sums so far are stored between two shares, so that no task ever holds both.
+    def _all_but_last_share(
+        self, rows: DataFrame, output: str, width: Column, add: Callable[..., Column]
+    ) -> tuple[DataFrame, list[Ensemble], Column]:
+        """The rows, the last share, and the array of sums that ``add`` made of the earlier ones.
+
+        The sums are stored between two shares, so that no task ever holds both.
         """
         ship_library(rows.sparkSession)
         *earlier, last = self.shares()
-        sums = F.array_repeat(F.lit(0.0), len(self.models))
+        sums = F.array_repeat(F.lit(0.0), width)
         for share in earlier:
-            rows = materialize(rows.withColumn(output, _add_leaves(share, only, sums)))
-            sums = F.col(output)
-        links = [(model.tree_weight, model.base_log_odds) for model in self.models]
-        return rows.withColumn(output, _add_leaves(last, only, sums, links))
+            rows, sums = materialize(rows.withColumn(output, add(share, sums))), F.col(output)
+        return rows, last, sums
 
     def importance(self) -> list[float]:
         """Each feature's share of the gain of all splits; all 0 if nothing was split."""
@@ -115,28 +144,46 @@ class TreeModels(Fitted):
 
 
 def _add_leaves(
-    share: Sequence[Ensemble],
     only: Column,
+    share: Sequence[Ensemble],
     sums: Column,
     links: Sequence[tuple[float, float | None]] = (),
 ) -> Column:
-    """Add a share's leaf values to each model's sum. ``links`` then turn sums into probabilities."""
+    """Add a share's leaf values to each model's sum. ``links`` turn the sums into probabilities."""
 
     def add(features: pa.Array, chosen: pa.Array, before: pa.Array) -> pa.Array:
-        values = features.flatten().to_numpy().reshape(len(features), -1)
-        table = before.flatten().to_numpy().reshape(len(before), -1).copy()
+        values, table = _to_matrix(features), _to_matrix(before).copy()
         for index, model in enumerate(share):
             own = chosen.fill_null(index).to_numpy() == index
             bins = model.binning.bins_of(values[own])
             table[own, index] = sum((t.total(bins) for t in model.groups), table[own, index])
         for column, (weight, base) in zip(table.T, links):
             column[:] = np.minimum(weight * column, 1) if base is None else sigmoid(base + column)
-        offsets = np.arange(0, table.size + 1, len(share), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, table.ravel())
+        return _to_lists(table)
 
     return F.arrow_udf(add, "array<double>")("features", only, sums)
 
 
+def _add_credits(weights: Sequence[float], share: Sequence[Ensemble], sums: Column) -> Column:
+    def add(features: pa.Array, before: pa.Array) -> pa.Array:
+        table = _to_matrix(before)
+        for model, weight in zip(share, weights):
+            bins = model.binning.apply(features)
+            table = sum((weight * trees.credits(bins) for trees in model.groups), table)
+        return _to_lists(table)
+
+    return F.arrow_udf(add, "array<double>")("features", sums)
+
+
+def _to_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _to_lists(table: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.ListArray.from_arrays(offsets, table.ravel())
+
+
 def _to_table(groups: Sequence[Trees]) -> pa.Table:
     """One row per group of trees, with an array for each field of its nodes."""
     types = {

@@ -66,6 +66,21 @@ class Trees(NamedTuple):
             result[start : start + step] = np.bincount(rows, values)
         return result
 
+    def credits(self, bins: np.ndarray) -> np.ndarray:
+        """For each row and feature, the changes of node value at its splits on the row's paths."""
+        result = np.zeros(bins.shape)
+        feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
+        value, step = self.value.astype(float), max(1, 2**16 // self.size)
+        for start in range(0, len(bins), step):
+            block, own = bins[start : start + step], result[start : start + step].ravel()
+            nodes, rows = np.indices((self.size, len(block))).reshape(2, -1)
+            for _ in range(self.depth):
+                cells = rows * bins.shape[1] + feature.take(nodes)
+                children = left.take(nodes) + (block.take(cells) > self.last_bin.take(nodes))
+                own += np.bincount(cells, value.take(children) - value.take(nodes), len(own))
+                nodes = children
+        return result
+
     def compact(self, value_type: np.dtype | type) -> Trees:
         """The same trees in the smallest types."""
         indexes = (self.feature, self.last_bin, self.left)

@@ -65,3 +65,26 @@ def largest_gap(rows: DataFrame, groups: Sequence[str] = (), score: str = "score
     """``(groups, distance)``: the Kolmogorov-Smirnov distance between the two classes' scores."""
     gap = F.abs(F.col("tpr") - F.col("fpr"))
     return roc_curve(rows, groups, score).groupBy(*groups).agg(F.max(gap).alias("distance"))
+
+
+def cumulative_gains(scored: DataFrame, parts: int = 10) -> DataFrame:
+    """Precision, recall and lift among the top ``part`` in ``parts`` of ``(uid, label, prob)``.
+
+    Users are taken in ranking order, and their number is rounded up even if that parts a tie.
+    """
+    counted = scored.select("uid", "prob", F.col("label").alias("hits"), F.lit(1).alias("users"))
+    ranked = running_totals(counted, [], [F.desc("prob"), "uid"], ["users", "hits"])
+    precision = F.col("running_hits") / F.col("running_users")
+    return (
+        ranked.withColumn("part", F.explode(F.lit(list(range(1, parts + 1)))))
+        .where(f"running_users = (part * total_users + {parts - 1}) div {parts}")
+        .select(
+            "part",
+            F.col("running_users").alias("users"),
+            F.col("prob").alias("min_prob"),
+            F.col("running_hits").alias("positives"),
+            precision.alias("precision"),
+            F.try_divide("running_hits", "total_hits").alias("recall"),
+            F.try_divide(precision, F.col("total_hits") / F.col("total_users")).alias("lift"),
+        )
+    )

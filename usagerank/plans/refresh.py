@@ -110,7 +110,8 @@ class FeatureTable:
         content = F.xxhash64(*(part for name in _STORED_COLUMNS for part in (name, F.isnull(name))))
         checksum = F.sum(content.cast("decimal(28,0)")).cast("string")
         offered = dict(with_time_columns(rows).groupBy(delivery).agg(checksum).collect())
-        if changed := sorted(name for name, own in offered.items() if applied.get(name, own) != own):
+        changed = sorted(name for name, own in offered.items() if applied.get(name, own) != own)
+        if changed:
             raise InvalidInput(f"the deliveries {changed} were already stored with other rows")
 
         names, last = sorted(offered.keys() - applied), self.history.table.last_batch()

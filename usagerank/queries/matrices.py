@@ -20,6 +20,7 @@ from usagerank.plans.feature_job import MatrixFiles, run_feature_job
 from usagerank.plans.features import PIVOTS, Layout, feature_matrix, users_of_both_sides
 from usagerank.plans.refresh import FeatureTable
 from usagerank.plans.scoring_job import FEATURE_LIST, frozen_scoring_matrix
+from usagerank.plans.sparse_job import run_sparse_job
 from usagerank.runtime import map_concurrently, materialize, output_folder
 from usagerank.sources import files
 from usagerank.sources.inputs import Inputs
@@ -86,6 +87,14 @@ def logs_to_matrices(
     return matrix_cells(spark, run_feature_job(spark, data_dir, folder))
 
 
+def logs_to_sparse_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write matrices with a column per partner, number prefix and site, and list their cells."""
+    folder = output_folder(spark, output_dir, "sparse-matrices")
+    return run_sparse_job(spark, data_dir, folder).cells(spark)
+
+
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

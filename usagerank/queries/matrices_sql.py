@@ -1,6 +1,6 @@
 """The queries of :mod:`usagerank.queries.matrices` in DuckDB's SQL."""
 
-from usagerank.queries.shared_sql import FOLDS, MATRICES
+from usagerank.queries.shared_sql import FOLDS, LOGS, MATRICES
 
 
 def _without_side(side: str, select: str) -> str:
@@ -40,3 +40,18 @@ FROM (SELECT uid, max(load_day) AS last_load_day,
              unnest((SELECT list(feature) FROM layout)) AS feature
       FROM activity GROUP BY uid)
 LEFT JOIN cells USING (uid, feature)"""
+
+SPARSE_CELLS = f"""WITH {LOGS},
+totals AS (
+    SELECT uid, rank, block, category, sum(amount)::BIGINT AS value FROM (
+        SELECT uid, 1 AS rank, 'voice_opp_num' AS block, opp_num AS category, 1 AS amount FROM voice
+        UNION ALL SELECT uid, 2, 'voice_opp_head', opp_head, 1 FROM voice
+        UNION ALL SELECT uid, 3, 'sms_opp_num', opp_num, 1 FROM sms
+        UNION ALL SELECT uid, 4, 'sms_opp_head', opp_head, 1 FROM sms
+        UNION ALL SELECT uid, 5, 'wa_name', wa_name, coalesce(visit_cnt, 0) FROM wa
+    ) WHERE category IS NOT NULL GROUP BY ALL
+),
+numbered AS (SELECT *, dense_rank() OVER (ORDER BY rank, category) AS position FROM totals)
+SELECT side, uid, label, position, block, category, value
+FROM (SELECT 'train' AS side, * FROM roster UNION ALL SELECT 'score', uid, NULL FROM scoring_users)
+LEFT JOIN (FROM numbered WHERE value <> 0) USING (uid)"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from usagerank.learning.base import NO_FOLD, Learner, array_mean, fit_all
 from usagerank.learning.boosting import Boosting
-from usagerank.learning.design import spread_for_scoring
+from usagerank.learning.design import feature_name, spread_for_scoring
 from usagerank.learning.selection import (
     best_of,
     cross_validate,
@@ -19,9 +19,9 @@ from usagerank.learning.selection import (
 )
 from usagerank.learning.stacking import BaseModels
 from usagerank.learning.storage import save_fitted
-from usagerank.operators.metrics import roc_auc
+from usagerank.operators.metrics import cumulative_gains, roc_auc
 from usagerank.operators.ranking import predicted_label
-from usagerank.operators.reshape import small_table
+from usagerank.operators.reshape import small_table, union_tagged
 from usagerank.plans.end_to_end import run_end_to_end
 from usagerank.plans.feature_job import run_feature_job
 from usagerank.plans.features import one_side, users_of_both_sides
@@ -62,11 +62,8 @@ def fold_mean_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the level-1 scoring matrix: each fold model's probability, and their mean."""
-    inputs = Inputs.from_tables(spark, data_dir)
-    users = users_of_both_sides(STACK.assign_folds(inputs.roster()), inputs.scoring_roster())
-    rows = design_of(users, inputs).rows
-    base = BaseModels.fit(BASE_MODELS, one_side(rows, "train"))
-    scored = base.fold_scores(spread_for_scoring(one_side(rows, "score")))
+    base, design = _fold_models_and_scoring_rows(spark, data_dir)
+    scored = base.fold_scores(design.rows)
     level1 = scored.unpivot("uid", list(BASE_MODELS), "model", "p").select(
         "uid",
         "model",
@@ -76,6 +73,20 @@ def fold_mean_scores(
     return store(level1, output_folder(spark, output_dir, "level1-score"))
 
 
+def explain_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each feature's contribution to every scoring user's forest and boosted score."""
+    base, (rows, features) = _fold_models_and_scoring_rows(spark, data_dir)
+    explained = {name: models.explain(rows) for name, models in base.fitted.items()}
+    cells = union_tagged("model", explained).select(
+        "*", F.posexplode("features").alias("feature", "value")
+    )
+    contribution = F.get("contributions", "feature").alias("contribution")
+    explanations = cells.select(
+        "uid", "model", feature_name(features), "value", contribution, "baseline", "score"
+    )
+    return store(explanations, output_folder(spark, output_dir, "explanations"))
+
+
 def grid_search_cv(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +148,12 @@ def stack_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranking_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and lift among the top tenths of the users that the stack never saw."""
+    gains = cumulative_gains(stack_holdout_evaluation(spark, data_dir))
+    return gains.withColumnRenamed("part", "tenth")
+
+
 def log_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each log is worth: out-of-fold probabilities and AUC from its features alone."""
     rows, features = _stacking_design(spark, data_dir)
@@ -203,6 +220,14 @@ def _fit_with_holdout(spark: SparkSession, data_dir: str, learner: Learner) -> D
     return scored.select("uid", "label", (F.col("fold") == HOLDOUT_FOLD).alias("held_out"), "prob")
 
 
+def _fold_models_and_scoring_rows(spark: SparkSession, data_dir: str) -> tuple[BaseModels, Design]:
+    inputs = Inputs.from_tables(spark, data_dir)
+    users = users_of_both_sides(STACK.assign_folds(inputs.roster()), inputs.scoring_roster())
+    rows, features = design_of(users, inputs)
+    base = BaseModels.fit(BASE_MODELS, one_side(rows, "train"))
+    return base, Design(spread_for_scoring(one_side(rows, "score")), features)
+
+
 def _stacking_design(spark: SparkSession, data_dir: str) -> Design:
     inputs = Inputs.from_tables(spark, data_dir)
     return design_of(STACK.assign_folds(inputs.roster()), inputs)

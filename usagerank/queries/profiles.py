@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from usagerank.functions.packed_time import week_of_day
 from usagerank.operators.aggregates import DistinctCount, Median, Mergeable, aggregate, present
+from usagerank.operators.folds import stratified_folds
+from usagerank.operators.peer_rates import peer_rates
 from usagerank.operators.reshape import union_tagged
 from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.plans.telecom import ROW_COUNT_NAMES, own_day, with_time_columns
+from usagerank.runtime import map_concurrently, materialize, output_folder
 from usagerank.sources.inputs import Inputs
-from usagerank.sources.schemas import CONTACT_CHANNELS, PARTNER_COLUMNS
+from usagerank.sources.schemas import CHANNELS, CONTACT_CHANNELS, PARTNER_COLUMNS
+from usagerank.sources.tables import store
 
 NO_WEEK = -1
 _PARTNER_COUNT_NAMES = {"voice": "call_partners", "sms": "message_partners", "wa": "sites"}
@@ -111,6 +115,24 @@ def site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partner_risk_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store how often the users who share each user's partners and sites are positive.
+
+    No label of a user's own fold enters their features.
+    """
+    inputs = Inputs.from_tables(spark, data_dir)
+    labelled = stratified_folds(inputs.roster())
+    users = materialize(labelled.join(inputs.scoring_roster(), "uid", "full"))
+
+    def features(channel: str) -> tuple[str, DataFrame]:
+        return channel, peer_rates(users, inputs.log(channel), PARTNER_COLUMNS[channel])
+
+    rows = union_tagged("channel", dict(map_concurrently(spark, features, CHANNELS)))
+    return store(rows, output_folder(spark, output_dir, "partner-risk"))
+
+
 def _rows_of(channel: str) -> Column:
     return F.sum(F.when(F.col("channel") == channel, F.col("rows")).otherwise(0))
 

@@ -1,6 +1,6 @@
 """The queries of :mod:`usagerank.queries.profiles` in DuckDB's SQL."""
 
-from usagerank.queries.shared_sql import LOGS, distinct_with_null
+from usagerank.queries.shared_sql import FOLDS, LOGS, distinct_with_null
 
 CALLS_OF_LABELLED_USERS = f"""WITH {LOGS}
 FROM roster LEFT JOIN (
@@ -36,3 +36,26 @@ SELECT wa_name, count(*) AS row_count, count(DISTINCT uid) AS users,
        max(coalesce(user_visits, 0))::BIGINT AS top_user_visits
 FROM (SELECT *, sum(visit_cnt) OVER (PARTITION BY wa_name, uid) AS user_visits FROM wa)
 LEFT JOIN roster USING (uid) WHERE wa_name IS NOT NULL GROUP BY wa_name"""
+
+PEER_RATES = f"""WITH {LOGS}, {FOLDS},
+users AS (
+    SELECT unnest(['voice', 'sms', 'wa']) AS channel, uid, label, fold
+    FROM folds FULL JOIN scoring_users USING (uid)
+),
+pairs AS (
+    SELECT DISTINCT channel, uid, coalesce(opp_num, wa_name) AS partner FROM activity
+    WHERE coalesce(opp_num, wa_name) IS NOT NULL
+),
+peers AS (
+    SELECT channel, partner, fold AS peer_fold, count(*) AS size, sum(label) AS positives
+    FROM pairs JOIN folds USING (uid) GROUP BY ALL
+),
+rated AS (
+    SELECT channel, uid, partner,
+           sum(positives) FILTER (peer_fold IS DISTINCT FROM fold)
+           / sum(size) FILTER (peer_fold IS DISTINCT FROM fold) AS rate
+    FROM pairs JOIN users USING (channel, uid) LEFT JOIN peers USING (channel, partner) GROUP BY ALL
+)
+SELECT channel, uid, label, fold, count(partner) AS partners, count(rate) AS rated_partners,
+       avg(rate) AS mean_rate, max(rate) AS max_rate
+FROM users LEFT JOIN rated USING (channel, uid) GROUP BY ALL"""

@@ -152,7 +152,9 @@ class AppendTable(_BatchFolders):
         if self.merge_every and len(recent := self.batches(merged_up_to)) >= self.merge_every:
             self._merged().append(self.read(recent), recent[-1], partition_by)
 
-    def read(self, batches: Sequence[int] | None = None, only: Selection | None = None) -> DataFrame:
+    def read(
+        self, batches: Sequence[int] | None = None, only: Selection | None = None
+    ) -> DataFrame:
         """The rows of the given batches, by default of all, and of ``only`` some values."""
         if batches is not None:
             return self._read(batches, only).drop(_BATCH)
