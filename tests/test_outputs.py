@@ -39,9 +39,19 @@ def test_pivots_are_stored_as_wide_tables(spark, worked_dir, tmp_path):
 @pytest.mark.parametrize("query", [blocks.voice_features, blocks.sms_features, blocks.wa_features])
 def test_a_logs_features_are_stored_as_one_wide_table(spark, worked_dir, tmp_path, query):
     cells = rows_of(query(spark, worked_dir, str(tmp_path)))
+    with pytest.raises(FileExistsError):
+        query(spark, worked_dir, str(tmp_path))
     assert_same_rows(melt(spark.read.parquet(str(tmp_path)), ["uid"]), cells)
 
 
+def test_sparse_matrices_list_every_column_and_are_replaced_by_a_rerun(spark, worked_dir, tmp_path):
+    for _ in range(2):
+        cells = matrices.logs_to_sparse_matrices(spark, worked_dir, str(tmp_path))
+    columns = sorted(rows_of(spark.read.parquet(f"{tmp_path}/columns.parquet")))
+    assert [position for position, _, _ in columns] == list(range(1, len(columns) + 1))
+    assert set(rows_of(cells.select("position", "block", "category").dropna())) < set(columns)
+
+
 def test_pooled_logs_and_the_scoring_roster(spark, worked_dir, tmp_path):
     pooled = logs.union_logs(spark, worked_dir, f"{tmp_path}/pooled")
     days = {f"{row.channel}.parquet/load_day={row.load_day}" for row in pooled.collect()}

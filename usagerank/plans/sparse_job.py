@@ -15,7 +15,7 @@ from usagerank.plans.features import users_of_both_sides
 from usagerank.runtime import map_concurrently, materialize
 from usagerank.sources.inputs import Inputs, Source, open_inputs
 from usagerank.sources.schemas import CHANNELS, SIDES
-from usagerank.sources.tables import store, table_path, write_table
+from usagerank.sources.tables import table_path, write_table
 
 # The blocks in column order, each with its log and its category column.
 BLOCKS = {
@@ -61,7 +61,8 @@ def run_sparse_job(spark: SparkSession, source: Source, output_folder: str) -> S
     block_order = F.array_position(F.lit(list(BLOCKS)), F.col("block"))
     categories = totals.select("block", "category").distinct()
     numbered = with_position(categories, [block_order, "category"])
-    columns = store(numbered.select("position", "block", "category"), outputs.columns)
+    write_table(numbered.select("position", "block", "category"), outputs.columns)
+    columns = spark.read.parquet(outputs.columns)
 
     filled = totals.where(F.col("value") != 0)
     placed = lookup_join(filled, columns, ["block", "category"], table_size=columns.count())

@@ -20,8 +20,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table, and return it as read back."""
-    write_table(rows, path, partition_by)
+    """Write a Parquet table into a new or empty folder, and return it as read back."""
+    if files.list_names(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not empty")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return read_back(rows, path)
+
+
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, with the columns of the rows that were written to it."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
