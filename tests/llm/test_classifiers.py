@@ -1,7 +1,7 @@
 """The toxicity, language and quality models. All texts are made up for the tests."""
 
 import random
-from dataclasses import replace
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -139,7 +139,12 @@ def test_languages_of_unseen_texts(spark):
         assert found["lang"] in (ALPHABETS if has_letter else ["und"])
         assert 0 <= found["score"] <= has_letter
     assert applied(spark, model.predict, []) == []
-    untrained = replace(learner, ridge=1).fit(table.limit(0))
+    only_russian = partial(model.accepts, min_score=0.5, wanted=["ru"])
+    assert applied(spark, only_russian, texts[:4] + [None]) == [False, False, True, False, False]
+
+    untrained = learner.fit(table.limit(0))
+    lenient = partial(untrained.accepts, min_score=0.5)
+    assert applied(spark, lenient, ["abc", "1", None]) == [True, False, False]
     assert applied(spark, untrained.predict, ["abc"]) == [{"lang": "und", "score": 0.0}]
 
 

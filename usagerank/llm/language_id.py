@@ -8,7 +8,7 @@ fitted against all the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -88,6 +88,17 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         return map_texts(self._predictions, text, "struct<lang: string, score: double>")
 
+    def accepts(self, text: str, min_score: float, wanted: Collection[str] | None = None) -> Column:
+        """Whether a text is in a ``wanted`` language, by default any, with ``min_score`` or more.
+
+        A text without a letter never is. A model without languages cannot judge other texts, and
+        so accepts them.
+        """
+        if not self.languages:
+            return F.coalesce(F.col(text).rlike(_LETTER), F.lit(False))
+        found, languages = self.predict(text), self.languages if wanted is None else wanted
+        return found["lang"].isin(*languages) & (found["score"] >= min_score)
+
     def _predictions(self, texts: pa.Array) -> pa.Array:
         outputs = self.spectrum.project(self.weights, texts)
         positive = np.maximum(outputs, 0)
