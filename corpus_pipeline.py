@@ -30,10 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no learned language stands out, and those without a letter.
 
-    Null and empty texts have no letter. The ``lang`` column is neither consulted nor changed.
+    Null and empty texts have no letter. If no document has a language to learn from, all texts with
+    a letter stay. The ``lang`` column of ``docs`` is neither consulted nor changed.
     """
-    prediction = queries.language_model(spark, sf_dir).predict("text")
-    return docs.where(prediction["score"] >= MIN_LANGUAGE_SCORE)
+    return docs.where(queries.language_model(spark, sf_dir).accepts("text", MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as a table in ``output_dir``."""
+    """Apply the stages to ``documents``, storing each result as a new table in ``output_dir``."""
     folder = output_folder(spark, output_dir, "corpus-pipeline")
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
