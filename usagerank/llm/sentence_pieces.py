@@ -18,13 +18,11 @@ from sentencepiece import SentencePieceProcessor
 
 from usagerank.llm import arrays
 from usagerank.llm.piece_merging import ABSORBED, MergeTable
-from usagerank.llm.texts import cut_words, from_utf8, map_texts, slices, utf8
-from usagerank.shipping import ship_library
+from usagerank.llm.texts import cut_words, from_utf8, map_texts, prepare_tasks, slices, utf8
 
 SPACE_MARK = "▁"
 
 _DECODED_IDS = 1 << 20
-_ENCODED_BYTES = 4 << 20
 
 # Any normalisation, trimming or other kind of model shows on these.
 _PROBES = ("  Unremarkable  internationalisation,\t\n1234 ", "Ａﬁ é \U000e0041")
@@ -90,7 +88,7 @@ class PieceModel:
         first. The ids depend on the text alone, so repeated rows agree and no other column can
         interfere.
         """
-        return map_texts(self.encode_batch, text, "array<int>", _ENCODED_BYTES)
+        return map_texts(self.encode_batch, text, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids.
@@ -105,7 +103,7 @@ class PieceModel:
             parts = slices(pc.list_value_length(lists).fill_null(0).to_numpy(), _DECODED_IDS)
             return pa.concat_arrays([self.decode_batch(lists[part]) for part in parts])
 
-        ship_library(SparkSession.active())
+        prepare_tasks(SparkSession.active())
         return over_slices(ids)
 
     def round_trip(self, text: Column | str) -> Column:
@@ -115,7 +113,7 @@ class PieceModel:
             ids = self.encode_batch(texts)
             return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
 
-        return map_texts(both, text, "struct<ids: array<int>, decoded: string>", _ENCODED_BYTES)
+        return map_texts(both, text, "struct<ids: array<int>, decoded: string>")
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")

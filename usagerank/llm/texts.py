@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from usagerank.llm.arrays import flatten, offsets_of, to_lists
 from usagerank.shipping import ship_library
 
-SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -87,23 +89,28 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(
-    compute: Callable[[pa.Array], pa.Array],
-    text: Column | str,
-    returns: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
-    """A column of ``compute`` applied to whole texts, about ``slice_bytes`` of them at a time.
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and make Arrow batches small unless the session has chosen their size.
+
+    Spark's default suits narrow rows. A batch of texts and its results are held several times over
+    outside the heap, in the executor and in its Python workers.
+    """
+    ship_library(spark)
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
+def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+    """A column of ``compute`` applied to whole texts, about ``SLICE_BYTES`` of them at a time.
 
     Working memory therefore follows the slice or the longest text, whatever Spark's batch size.
     """
 
     @F.arrow_udf(returns)
     def over_slices(texts: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(texts).to_numpy(), slice_bytes)
+        parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     return over_slices(whole_text(text))
 
 
