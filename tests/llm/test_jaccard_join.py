@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, linked_groups, lower_ascii, prose
-from tests.support import assert_same_rows, lose_executor_data, rows_of
+from tests.support import assert_same_rows, lose_executor_data, rows_of, session_settings
 from usagerank.llm import components
 from usagerank.llm.count_tree import CountTree, can_link, count_vectors
 from usagerank.llm.jaccard_join import JaccardJoin
 from usagerank.operators.reshape import small_table
+from usagerank.operators.skew import HEAVY_ROWS_SETTING
 
 
 def shingles(text, width):
@@ -49,18 +50,19 @@ def edited_families(draw):
 
 
 @pytest.mark.parametrize(
-    "join",
-    [JaccardJoin(3, 90), JaccardJoin(5, 80, page_rows=4, page_shingles=400)],
-    ids=["whole pages", "tiny pages"],
+    ("join", "heavy_rows"),
+    [(JaccardJoin(3, 90), 10**6), (JaccardJoin(5, 80, page_rows=4, page_shingles=400), 8)],
+    ids=["whole pages", "tiny pages and heavy seals"],
 )
-def test_links_equal_brute_force(spark, join):
+def test_links_equal_brute_force(spark, join, heavy_rows):
     draw = random.Random(join.width)
     texts = edited_families(draw) + ODD_TEXTS + ODD_TEXTS + ["A b", "a\tB\n", "É", "é"]
     draw.shuffle(texts)
     rows = [*enumerate(texts, -5), (None, "a b"), (None, "a b"), (900, "twice"), (900, "twice")]
     expected = expected_links(rows, join)
     assert 60 < sum(links > 0 for *_, links, _ in expected) < len(rows) - 20
-    assert_same_rows(join.link(documents(spark, rows)), expected)
+    with session_settings(spark, {HEAVY_ROWS_SETTING: heavy_rows}):
+        assert_same_rows(join.link(documents(spark, rows)), expected)
 
 
 def test_pages_within_one_group_of_near_copies_do_not_all_meet(spark, monkeypatch):

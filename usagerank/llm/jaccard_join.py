@@ -28,7 +28,7 @@ from usagerank.llm import arrays, components
 from usagerank.llm.count_tree import CountTree, can_link, count_vectors
 from usagerank.llm.texts import hash_strings, keyed_texts, map_texts, split_words
 from usagerank.operators.ordering import running_totals
-from usagerank.operators.skew import lookup_join
+from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.runtime import materialize
 
 _SKETCH = (
@@ -283,14 +283,10 @@ def _neighbourhoods(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     postings = sketches.select("id", F.inline("scales")).select(
         "id", "scale", "spare", F.explode("seals").alias("seal")
     )
-    shared = materialize(
-        postings.groupBy("seal")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"))
-        .where(F.col("holders") > 1)
-    )
     commonest_first = Window.partitionBy("id", "scale").orderBy(F.desc("holders"), "seal")
     edges = (
-        postings.join(shared, "seal")
+        _with_holders(postings)
+        .where(F.col("holders") > 1)
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") > F.col("spare"))
         .select(F.col("id").alias("first_id"), "first_holder")
@@ -302,6 +298,22 @@ def _neighbourhoods(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     return found.union(roots).toDF("first_id", "neighbourhood")
 
 
+def _with_holders(postings: DataFrame) -> DataFrame:
+    """Add each seal's number of ``holders`` and its ``first_holder``.
+
+    Ordinary seals are shuffled once. Heavy ones are summed before a shuffle and looked up.
+    """
+    totals = {"holders": F.count("*"), "first_holder": F.min("id")}
+    heavy = HeavyKeys.find(postings, ["seal"])
+    ordinary, crowded = heavy.split(postings) if heavy.complete else (postings.limit(0), postings)
+    same_seal = Window.partitionBy("seal")
+    counted = ordinary.withColumns({name: total.over(same_seal) for name, total in totals.items()})
+    if not heavy.hashes:
+        return counted
+    table = materialize(crowded.groupBy("seal").agg(*(totals[name].alias(name) for name in totals)))
+    return counted.unionByName(lookup_join(crowded, table, ["seal"], "inner", heavy, table.count()))
+
+
 def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     """The exact intersection size of each pair, by one matrix product per cluster of pairs."""
     overlaps = np.zeros(pairs.shape[1], np.int64)
