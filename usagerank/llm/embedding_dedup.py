@@ -65,6 +65,7 @@ class ProjectionForest:
         links lead to, and ``kept`` marks that row. Only vectors of equal length and equal ``group``
         are compared. A row links with nothing if its id, group or vector is null, or if the vector
         is empty, zero or holds a null or non-finite value. Repeated rows are copies of each other.
+        Different vectors under one id are compared separately, but that id can join their groups.
         Other columns are ignored, and an empty table gives no rows.
         """
         ship_library(embeddings.sparkSession)

@@ -66,13 +66,17 @@ class JaccardJoin:
         links lead to, and ``kept`` marks that row. A null text, a text without words and a row
         without id link with nothing and are kept. Repeated rows are copies of each other. Texts of
         any length are used whole, other columns are ignored, and an empty table gives no rows.
+        Different texts under one id are compared separately, but that id can join their groups.
         """
         return self._label(documents, id_column, text, all_links=True)
 
     def deduplicate(
         self, documents: DataFrame, id_column: str = "doc_id", text: str = "text"
     ) -> DataFrame:
-        """The row with the smallest id of every group of near duplicates, with all columns."""
+        """The row with the smallest id of every group of near duplicates, with all columns.
+
+        Odd rows are treated as in :meth:`link`. Different texts under one id stay or go together.
+        """
         labelled = self._label(documents, id_column, text, all_links=False)
         verdicts = labelled.where(F.col("n_links") > 0).groupBy(id_column).agg(
             F.bool_and("kept").alias("kept"), F.count("*").alias("rows")
