@@ -114,8 +114,8 @@ class StringKernelRidge:
     """How a ``LanguageModel`` is fitted.
 
     At most ``max_training_rows`` documents are drawn, evenly over the languages, and ``landmarks``
-    of them span the model. Executors compute the kernel values; the driver receives one bitmap per
-    landmark and that rows-by-landmarks matrix. Allow some twenty landmarks per language.
+    of them span the model. Executors compute the kernel values. One bitmap per landmark and that
+    rows-by-landmarks matrix are collected. Allow some twenty landmarks per language.
     """
 
     spectrum: Spectrum = Spectrum()

@@ -110,8 +110,8 @@ class QualityModel:
 class GatedAttention:
     """How a ``QualityModel`` is fitted.
 
-    Executors measure the passages of at most ``max_training_rows`` labelled documents. The driver
-    receives as many whole documents of these as fit into ``max_training_passages``.
+    Executors measure the passages of at most ``max_training_rows`` labelled documents. As many of
+    these as fit whole into ``max_training_passages`` are collected for the fit.
     """
 
     max_training_rows: int = 12_000

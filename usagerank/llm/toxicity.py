@@ -71,8 +71,8 @@ class FactorizationMachine:
 
     Spark draws at most ``max_training_rows`` labelled documents and counts their terms. The model
     gets the ``telling_terms`` that say most about the label, and the ``common_terms`` that occur
-    most, since a term can matter in combinations alone. It is fitted on the driver, which receives
-    one bit per row and term.
+    most, since a term can matter in combinations alone. One bit per row and term is collected for
+    the fit.
     """
 
     max_training_rows: int = 25_000
