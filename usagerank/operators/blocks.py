@@ -262,7 +262,7 @@ class FeatureSpec:
         _require_unique("block", [block.name for block in self.blocks])
 
     def find_categories(self, log: DataFrame) -> Categories:
-        return self._survey(self._usable_rows(log), find_heavy=False)[0] if self.pivots else {}
+        return self._discover(self._usable_rows(log), find_heavy=False)[0] if self.pivots else {}
 
     def other_categories(self, log: DataFrame, known: Categories) -> DataFrame:
         """``(block, category, row_count)`` for any number of categories that are not ``known``."""
@@ -286,11 +286,11 @@ class FeatureSpec:
 
         Pivots get a column for each of ``categories``, by default for each one in the log. Rows of
         other categories make no column, but count in all other features. The log is read once to
-        survey it and once to aggregate it, and the rows of heavy keys once more.
+        find categories and heavy keys, once to aggregate it, and for heavy keys once more.
         """
         rows = self._usable_rows(log)
         if categories is None and self.pivots:
-            categories, found = self._survey(rows, find_heavy=heavy is None)
+            categories, found = self._discover(rows, find_heavy=heavy is None)
             heavy = heavy or found
         features = self.features(categories)
         _require_unique("feature", [self.key, *features])
@@ -344,7 +344,7 @@ class FeatureSpec:
 
         return union_all(map(by_column, dict.fromkeys(pivot.column for pivot in self.pivots)))
 
-    def _survey(self, rows: DataFrame, find_heavy: bool) -> tuple[Categories, HeavyKeys]:
+    def _discover(self, rows: DataFrame, find_heavy: bool) -> tuple[Categories, HeavyKeys]:
         """The categories of all pivots and, if asked for, the heavy keys, from one pass."""
         names = list(dict.fromkeys(pivot.column for pivot in self.pivots))
         probe, least_hits = HeavyKeys.probe(rows, [self.key])
