@@ -6,13 +6,10 @@ Each query takes ``(spark, data_dir)``, covers its whole table and returns one r
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagerank.llm import arrays
 from usagerank.llm.decontamination import Decontamination
 from usagerank.llm.embedding_dedup import ProjectionForest
 from usagerank.llm.jaccard_join import JaccardJoin
@@ -93,7 +90,7 @@ def token_sequences(
         F.col("id").alias("doc_id"),
         "start",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
+        F.col("crc32").alias("ids_crc32"),
     )
 
 
@@ -194,10 +191,3 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classified(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", _held_out(LABEL_HOLDOUT), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def _checksums(lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, written as little-endian 32-bit integers."""
-    offsets, ids = arrays.flatten(lists)
-    ids = ids.astype("<u4")
-    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(offsets, offsets[1:])], pa.int64())

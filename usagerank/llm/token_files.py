@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,19 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.llm import arrays
-from usagerank.llm.texts import slices, whole_text
+from usagerank.llm.texts import BATCH_BYTES, prepare_tasks, slices, whole_text
 from usagerank.llm.tokenizing import TextEncoder
 from usagerank.operators.ordering import running_totals
 from usagerank.runtime import materialize
-from usagerank.shipping import ship_library
 from usagerank.sources import files
 
 MANIFEST = "manifest.parquet"
 
 _WRITTEN = "task int, number int, file string, documents long, sequences long, tokens long"
 _DOCUMENT = pa.struct([("id", pa.int64()), ("offset", pa.int64()), ("length", pa.int64())])
-_ENCODED_BYTES = 8 << 20
-_READ_IDS = 1 << 21
+_ENCODED_BYTES = 2 * BATCH_BYTES
+_READ_IDS = 1 << 20
 
 
 class TokenFile:
@@ -64,7 +64,7 @@ class TokenFile:
         return ids.values.to_numpy(), mask.values
 
     def documents(self, first_token: int = 0) -> Iterator[pa.RecordBatch]:
-        """Batches of ``(id, start, ids)``, where the file's first id has place ``first_token``."""
+        """Batches of ``(id, start, ids, crc32)``; the file's first id has place ``first_token``."""
         sequences = self.table["input_ids"]
         stream, listed = pc.list_flatten(sequences), self.table["documents"].combine_chunks()
         ids, offsets, lengths = listed.flatten().flatten()
@@ -72,9 +72,15 @@ class TokenFile:
         starts = rows * sequences.type.list_size + offsets.to_numpy()
         for part in slices(lengths, _READ_IDS):
             bounds = arrays.offsets_of(lengths[part])
-            values = stream.slice(starts[part.start], bounds[-1]).to_numpy().astype(np.int32)
-            columns = ids[part], first_token + starts[part], arrays.to_lists(bounds, values)
-            yield pa.record_batch(list(columns), ["id", "start", "ids"])
+            values = stream.slice(starts[part.start], bounds[-1]).to_numpy().astype("<i4")
+            yield pa.record_batch(
+                {
+                    "id": ids[part],
+                    "start": first_token + starts[part],
+                    "ids": arrays.to_lists(bounds, values),
+                    "crc32": list(map(zlib.crc32, np.split(values, bounds[1:-1]))),
+                }
+            )
 
 
 class _Run(NamedTuple):
@@ -115,7 +121,7 @@ class TokenWriter:
         if files.exists(spark, manifest):
             raise FileExistsError(manifest)
         files.make_folder(spark, folder)
-        ship_library(spark)
+        prepare_tasks(spark)
 
         encoder = TextEncoder(self.tokenizer_path)
         id_type = np.uint16 if max(encoder.largest_id, self.end_id) < 1 << 16 else np.uint32
@@ -164,6 +170,7 @@ class TokenWriter:
                 offsets, ids = arrays.flatten(encoder.encode(batch["text"][part]))
                 ended = np.insert(ids.astype(id_type), offsets[1:], self.end_id)
                 yield _Run(batch["id"][part], np.diff(offsets) + 1, ended)
+            pa.default_memory_pool().release_unused()
 
     def _write_file(self, uri: str, id_type: type, runs: Iterable[_Run]) -> dict[str, int]:
         schema = pa.schema(
@@ -219,7 +226,10 @@ class TokenWriter:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``(id, start, ids)`` for every written document; ``start`` counts the ids before it."""
+    """``(id, start, ids, crc32)`` for every written document.
+
+    ``start`` counts the ids before it. The checksum is of its ids as little-endian 32-bit words.
+    """
     location = files.uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +237,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             stored = TokenFile(files.join(location, entry["file"]))
             yield from stored.documents(entry["first_token"])
 
-    ship_library(spark)
+    prepare_tasks(spark)
     manifest = spark.read.parquet(files.join(folder, MANIFEST)).select("file", "first_token")
     one_each = manifest.repartitionByRange(max(1, manifest.count()), "first_token")
-    return one_each.mapInArrow(read, "id long, start long, ids array<int>")
+    return one_each.mapInArrow(read, "id long, start long, ids array<int>, crc32 long")
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
