@@ -59,6 +59,23 @@ def test_the_machine_learns_pairs_that_no_additive_model_can(spark):
     assert_scores_odd_texts(spark, model)
 
 
+def test_the_machine_tells_a_tirade_from_scattered_words_however_it_is_padded(spark):
+    """Every text has the same stem twice, and only the distance tells which are toxic."""
+    draw = random.Random(0)
+
+    def example(padding):
+        tirade = draw.randrange(2)
+        first, second = (f"vermin{prose(draw, 1)}" for _ in range(2))
+        between, after = prose(draw, 5 if tirade else 100), prose(draw, 100 if tirade else 5)
+        return f"{'calm ' * padding}{first} {between} {second} {after}", tirade
+
+    model = fit(spark, FactorizationMachine(), [example(2) for _ in range(600)])
+    texts, labels = zip(*(example(2000) for _ in range(100)))
+    assert np.mean((np.array(applied(spark, model.score, texts)) >= 0.5) == labels) > 0.97
+    # Neighbouring texts do not make a repeat between them.
+    assert max(applied(spark, model.score, ["vermin"] * 30)) < 0.5
+
+
 def test_the_machine_adds_up_every_pair_once():
     draw = np.random.default_rng(0)
     model = ToxicityModel(None, np.ones(1), draw.random(9), draw.normal(size=(9, 3)))

@@ -3,6 +3,9 @@
 Every term has a weight and a short factor vector. Two terms in one text add the dot product of
 their vectors to its log odds. So an insult beside the mention of a group can score high although
 each is harmless alone, which no sum of per-term weights can express.
+
+The terms are words, their stems, and repeats of either within a short stretch. A stem that harmless
+texts use now and then is thus told from a tirade, however much other text surrounds it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from usagerank.llm.texts import Words, from_utf8, hash_strings, map_texts, split
 from usagerank.runtime import materialize
 
 STEM_LETTERS = (3, 4, 5, 7)
+REPEAT_WITHIN_WORDS = 64
 
 _BATCH_ROWS = 256
 _SYMBOL_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
@@ -79,7 +83,7 @@ class FactorizationMachine:
     telling_terms: int = 1536
     common_terms: int = 512
     rank: int = 8
-    penalty: float = 0.5
+    penalty: float = 0.15
     factor_penalty: float = 0.3
     steps: int = 1000
     rate: float = 0.1
@@ -168,7 +172,7 @@ class FactorizationMachine:
         return model
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
+def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The lower-cased words, and for each distinct one the hashes of itself and of its stems.
 
     Stems let a rare inflection share the evidence of its relatives.
@@ -180,24 +184,34 @@ def _hashed_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     for letters in STEM_LETTERS:
         stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
         hashes.append(mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
-    return words, (np.stack(hashes) >> np.uint64(33)).astype(np.int32)
+    return words, (np.stack(hashes) >> np.uint64(33)).view(np.int64)
+
+
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the term of every occurrence. A repeat has the complement of the plain hash."""
+    words, hashes = _hashed_words(texts)
+    term_and_place = (hashes << 32).take(words.codes, axis=1) | np.arange(len(words.codes))
+    ordered = np.sort(term_and_place, axis=None)
+    owners = arrays.owners_of(words.offsets).take(ordered & 0xFFFFFFFF)
+    terms, gaps = (ordered >> 32).astype(np.int32), np.diff(ordered)
+    # A short word has the same stem at several lengths, and that is no repeat.
+    repeats = np.flatnonzero((gaps > 0) & (gaps <= REPEAT_WITHIN_WORDS) & (np.diff(owners) == 0))
+    return np.append(owners, owners[repeats]), np.append(terms, ~terms[repeats])
 
 
 def _term_sets(texts: pa.Array) -> pa.Array:
-    words, hashes = _hashed_terms(texts)
-    text_and_term = arrays.owners_of(words.offsets) << 32 | hashes[:, words.codes]
-    pairs = np.sort(pd.unique(text_and_term.ravel()))
+    owners, terms = _occurrences(texts)
+    pairs = np.sort(pd.unique(owners << 32 | terms.view(np.uint32)))
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
     return arrays.to_lists(offsets, pairs.astype(np.int32))
 
 
 def _presence(terms: np.ndarray, texts: pa.Array) -> np.ndarray:
     """Which of the terms each text holds."""
-    words, hashes = _hashed_terms(texts)
-    columns = pd.Index(terms).get_indexer(hashes.ravel()).reshape(hashes.shape)
+    owners, found = _occurrences(texts)
     # Unknown terms have the index -1, and so land in a last column that is cut off.
     present = np.zeros((len(texts), len(terms) + 1), bool)
-    present[arrays.owners_of(words.offsets), columns[:, words.codes]] = True
+    present[owners, pd.Index(terms).get_indexer(found)] = True
     return present[:, :-1]
 
 
