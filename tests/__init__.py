@@ -1,0 +1,4 @@
+import os
+
+# Read when NumPy is first imported. Threads make the many small products of a fit slower.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
