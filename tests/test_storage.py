@@ -46,6 +46,24 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize(
+    ("write", "read"),
+    [(write_csv, read_csv), (write_table, lambda spark, path: spark.read.parquet(path))],
+    ids=["csv", "parquet"],
+)
+def test_an_earlier_output_survives_failed_and_successful_reruns(spark, tmp_path, write, read):
+    path = str(tmp_path / "the output")
+    write(small_table(spark, [("old",)], "uid string"), path)
+    with pytest.raises(Exception, match="simulated crash"):
+        write(spark.range(1).selectExpr("string(raise_error('simulated crash')) AS uid"), path)
+    assert_same_rows(read(spark, path), [("old",)])
+
+    write(read(spark, path).select(F.upper("uid").alias("uid")), path)
+    assert_same_rows(read(spark, path), [("OLD",)])
+    (kept,) = tmp_path.glob("_superseded/*/the output")
+    assert_same_rows(read(spark, str(kept)), [("old",)])
+
+
 def test_a_bad_cell_fails_instead_of_becoming_missing(spark, tmp_path):
     (tmp_path / "matrix.csv").write_text("uid,a\nu1,oops\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -79,6 +97,12 @@ def test_writing_a_delivery_day_again_replaces_only_that_day(spark, tmp_path):
     write_by_load_day(small_table(spark, [("a", 1), ("b", 2)], schema), str(tmp_path))
     write_by_load_day(small_table(spark, [("c", 2)], schema), str(tmp_path))
     assert_same_rows(spark.read.parquet(str(tmp_path)), [("a", 1), ("c", 2)])
+    (kept,) = tmp_path.glob("_superseded/*/load_day=*")
+    assert_same_rows(spark.read.parquet(str(kept)), [("b",)])
+
+    for rows in ([], [("d", 3)]):
+        write_by_load_day(small_table(spark, rows, schema), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("a", 1), ("c", 2), ("d", 3)])
 
 
 def test_sides_with_different_schemas_are_not_pooled(spark):

@@ -59,7 +59,9 @@ class SparkMlModels(Fitted):
         return scored.select(*rows.columns, F.array(*positive).alias(output))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.models.write().session(spark).overwrite().save(files.join(folder, "stages"))
+        stages = files.join(folder, "stages")
+        files.set_aside(spark, stages)
+        self.models.write().session(spark).save(stages)
         files.write_json(spark, files.join(folder, "models.json"), {"held_out": self.held_out})
 
     @classmethod

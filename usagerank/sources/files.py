@@ -1,16 +1,25 @@
-"""Small control files on any file system that Spark can reach."""
+"""Output folders and small control files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 
+# Replaced outputs and unfinished replacements stay here. The underscore hides it from readers.
+SUPERSEDED = "_superseded"
+
 # Part files, partition folders, markers, unfinished work and checksums.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
@@ -48,11 +57,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but the part files that an earlier Spark job left."""
-    foreign = [name for name in list_names(spark, path) if not _SPARK_OUTPUT.fullmatch(name)]
-    if foreign:
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new or empty folder to write into, whose content is at ``path`` when the block ends.
+
+    An earlier output stays in place until the new one is complete, and is then set aside. Anything
+    at ``path`` but the part files of a Spark job is refused.
+    """
+    names = list_names(spark, path)
+    if foreign := [name for name in names if not _SPARK_OUTPUT.fullmatch(name)]:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    if not names:
+        yield path
+        return
+    draft = draft_in(_parent_and_name(spark, path)[0])
+    yield draft
+    set_aside(spark, path)
+    rename(spark, draft, path)
+    spark.catalog.refreshByPath(path)
+
+
+def draft_in(folder: str) -> str:
+    """A new path in a folder, which readers of that folder do not see."""
+    return join(folder, SUPERSEDED, f"draft-{uuid.uuid4().hex}")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path. What it held is kept beside it, in ``_superseded/TIME-ID/NAME``."""
+    if exists(spark, path):
+        parent, name = _parent_and_name(spark, path)
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+        kept = join(parent, SUPERSEDED, version, name)
+        rename(spark, path, kept)
+        logger.info("the earlier %s is kept as %s", path, kept)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -103,6 +140,12 @@ def commit_record(spark: SparkSession, folder: str) -> dict[str, Any]:
     return read_json(spark, join(folder, COMMIT_FILE))
 
 
+def _parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    system, location = _locate(spark, path)
+    location = system.makeQualified(location)
+    return location.getParent().toString(), location.getName()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,9 +14,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet table, in place of an earlier one if there is any."""
-    files.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table. An earlier one is set aside once this one is complete."""
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(target)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -35,12 +35,18 @@ def read_back(rows: DataFrame, path: str) -> DataFrame:
 def write_by_load_day(log: DataFrame, path: str) -> None:
     """Store a log in one folder per delivery day, replacing only the days that it holds.
 
-    Rebalancing merges small days and splits large ones, so files come out evenly sized.
+    Rebalancing merges small days and splits large ones, so files come out evenly sized. The earlier
+    folders of those days are set aside once all the new ones are complete.
     """
-    (
-        log.hint("rebalance", "load_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_day")
-        .parquet(path)
-    )
+    spark = log.sparkSession
+    writer = log.hint("rebalance", "load_day").write.partitionBy("load_day")
+    if not files.list_names(spark, path):
+        writer.mode("append").parquet(path)
+        return
+    draft = files.draft_in(path)
+    writer.parquet(draft)
+    for name in files.list_names(spark, draft):
+        if name.startswith("load_day="):
+            files.set_aside(spark, files.join(path, name))
+            files.rename(spark, files.join(draft, name), files.join(path, name))
+    spark.catalog.refreshByPath(path)
