@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import session_settings
+from tests.support import assert_same_rows, counting_reads, rows_of, session_settings
 from usagerank.operators.skew import HEAVY_ROWS_SETTING
+from usagerank.plans.features import Layout, feature_matrix, matrix_and_layout
 from usagerank.queries import blocks, estimates, matrices, profiles, validation
+from usagerank.sources.inputs import Inputs
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +36,18 @@ def test_the_matrix_shuffles_each_log_once_and_stays_in_the_jvm(plan_of):
     assert "Python" not in plan
 
 
+def test_a_matrix_with_its_layout_takes_two_scans_of_a_log(spark, worked_dir):
+    inputs = Inputs.from_tables(spark, worked_dir)
+    logs = inputs.user_logs(["train"])
+    calls, reads = counting_reads(logs["voice"])
+    matrix, layout = matrix_and_layout(inputs.roster(), logs | {"voice": calls})
+    found = rows_of(matrix)
+    assert 0 < reads.value <= 2 * logs["voice"].count()
+    assert layout == Layout.discover(logs)
+    assert matrix.columns == ["uid", "label", *layout.features]
+    assert_same_rows(feature_matrix(inputs.roster(), logs, layout), found)
+
+
 def test_a_single_block_reads_only_its_columns(plan_of):
     schemas = set(re.findall(r"ReadSchema: (.*)", plan_of(blocks.top_partner_sum)))
     assert schemas == {"struct<uid:string,wa_name:string,visit_cnt:bigint>"}

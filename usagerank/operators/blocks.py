@@ -264,6 +264,10 @@ class FeatureSpec:
     def find_categories(self, log: DataFrame) -> Categories:
         return self._discover(self._usable_rows(log), find_heavy=False)[0] if self.pivots else {}
 
+    def discover(self, log: DataFrame) -> tuple[Categories, HeavyKeys]:
+        """What :meth:`compute` needs to know about a log beforehand, from one pass."""
+        return self._discover(self._usable_rows(log), find_heavy=True)
+
     def other_categories(self, log: DataFrame, known: Categories) -> DataFrame:
         """``(block, category, row_count)`` for any number of categories that are not ``known``."""
         unknown = [

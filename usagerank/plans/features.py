@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,10 +85,20 @@ def feature_matrix(
     def features_of(channel: str) -> DataFrame:
         return SPECS[channel].compute(with_time_columns(logs[channel]), categories, heavy_in_logs)
 
-    matrix = users
-    for table in map_concurrently(users.sparkSession, features_of, logs):
-        matrix = lookup_join(matrix, table, ["uid"], heavy=heavy_in_users)
-    return matrix.select(*users.columns, *matrix.columns[len(users.columns) :])
+    return _joined(users, map_concurrently(users.sparkSession, features_of, logs), heavy_in_users)
+
+
+def matrix_and_layout(users: DataFrame, logs: Logs) -> tuple[DataFrame, Layout]:
+    """The :func:`feature_matrix` of all categories with its layout, at no further scan of a log."""
+
+    def features_of(channel: str) -> tuple[DataFrame, Categories]:
+        spec, log = SPECS[channel], with_time_columns(logs[channel])
+        categories, heavy = spec.discover(log)
+        return spec.compute(log, categories, heavy), categories
+
+    tables, per_log = zip(*map_concurrently(users.sparkSession, features_of, logs))
+    layout = Layout({name: found for pivots in per_log for name, found in pivots.items()})
+    return _joined(users, tables, NO_HEAVY_USERS), layout
 
 
 def users_of_both_sides(roster: DataFrame, scoring_roster: DataFrame) -> DataFrame:
@@ -102,5 +112,12 @@ def one_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(rows["side"] == side).drop("side", *labelled_only)
 
 
+def _joined(users: DataFrame, tables: Iterable[DataFrame], heavy: HeavyKeys) -> DataFrame:
+    matrix = users
+    for table in tables:
+        matrix = lookup_join(matrix, table, ["uid"], heavy=heavy)
+    return matrix.select(*users.columns, *matrix.columns[len(users.columns) :])
+
+
 def _session(logs: Logs) -> SparkSession:
     return next(iter(logs.values())).sparkSession
