@@ -76,11 +76,23 @@ def test_the_machine_tells_a_tirade_from_scattered_words_however_it_is_padded(sp
     assert max(applied(spark, model.score, ["vermin"] * 30)) < 0.5
 
 
+def test_the_machine_learns_every_word_of_a_large_toxic_vocabulary(spark):
+    draw = random.Random(0)
+    # Made up for the test: random letters stand in for insults.
+    insults = ["".join(draw.choices("ijklmnopqrstuvwxyz", k=9)) for _ in range(800)]
+    toxic = [(f"{prose(draw, 6)} {insult} {prose(draw, 6)}", 1) for insult in insults * 5]
+    clean = [(prose(draw, 13), 0) for _ in range(12_000)]
+    model = fit(spark, FactorizationMachine(), toxic + clean)
+    unseen = [f"{prose(draw, 12)} {insult}" for insult in insults]
+    assert sum(score >= 0.5 for score in applied(spark, model.score, unseen)) == len(insults)
+    assert max(applied(spark, model.score, [prose(draw, 13) for _ in range(800)])) < 0.5
+
+
 def test_the_machine_adds_up_every_pair_once():
     draw = np.random.default_rng(0)
     model = ToxicityModel(None, np.ones(1), draw.random(9), draw.normal(size=(9, 3)))
     present = draw.random((20, 9)) < 0.4
-    for row, found in zip(present, model.log_odds(present.astype(float))[0]):
+    for row, found in zip(present, model.log_odds(list(map(np.flatnonzero, present)))[0]):
         pairs = sum(a @ b for a, b in combinations(model.factors[row], 2))
         assert found == pytest.approx(1 + model.weights[row].sum() + pairs / max(1, row.sum()))
 

@@ -11,7 +11,7 @@ texts use now and then is thus told from a tirade, however much other text surro
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ STEM_LETTERS = (3, 4, 5, 7)
 REPEAT_WITHIN_WORDS = 64
 
 _BATCH_ROWS = 256
+_NUMBERED_ROWS = 512
+_FLAT_SLOPE = 0.01
 _SYMBOL_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 _BLANK_ASCII_SYMBOLS = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
@@ -37,7 +39,7 @@ _BLANK_ASCII_SYMBOLS = np.array(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: one weight and one row of factors for each hash in ``terms``."""
+    """A fitted machine: one weight and one row of factors for each hash in the sorted ``terms``."""
 
     terms: np.ndarray
     bias: np.ndarray
@@ -53,35 +55,40 @@ class ToxicityModel:
         return map_texts(self._probabilities, text, "double")
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        present = _presence(self.terms, texts)
-        batches = np.split(present, range(_BATCH_ROWS, len(present), _BATCH_ROWS))
-        odds = [self.log_odds(batch.astype(np.float64))[0] for batch in batches]
-        return pa.array(training.sigmoid(np.concatenate(odds)))
+        owners, found = _occurrences(texts)
+        places = np.searchsorted(self.terms, found)
+        known = places < len(self.terms)
+        known[known] = self.terms[places[known]] == found[known]
+        lists = _split(*_by_text(owners[known], places[known], len(texts)))
+        return pa.array(training.sigmoid(self.log_odds(lists)[0]))
 
-    def log_odds(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each row of a 0/1 matrix: its log odds, its summed factors and their scale.
+    def log_odds(self, lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each list of places in ``terms``: its log odds, its summed factors and their scale.
 
         Interactions are divided by the number of terms present. Otherwise their sum would grow
         with the square of a text's length.
         """
-        summed, scale = present @ self.factors, 1 / np.maximum(present.sum(axis=1), 1)
-        pairs = 0.5 * ((summed**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1))
-        return self.bias + present @ self.weights + scale * pairs, summed, scale
+        linear, squares = np.zeros((2, len(lists)))
+        summed = np.zeros((len(lists), self.factors.shape[1]))
+        for row, present in enumerate(lists):
+            factors = self.factors.take(present, axis=0)
+            summed[row] = np.ones(len(present), factors.dtype) @ factors
+            linear[row], squares[row] = self.weights.take(present).sum(), np.vdot(factors, factors)
+        scale = 1 / np.maximum([len(present) for present in lists], 1)
+        pairs = 0.5 * ((summed**2).sum(axis=1) - squares)
+        return self.bias + linear + scale * pairs, summed, scale
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
     """How a ``ToxicityModel`` is fitted.
 
-    Spark draws at most ``max_training_rows`` labelled documents and counts their terms. The model
-    gets the ``telling_terms`` that say most about the label, and the ``common_terms`` that occur
-    most, since a term can matter in combinations alone. One bit per row and term is collected for
-    the fit.
+    Spark draws at most ``max_training_rows`` labelled documents and lists the distinct terms of
+    each. These lists are collected for the fit, at four bytes an entry. Every term in them gets a
+    weight and factors of its own, however rare it is.
     """
 
     max_training_rows: int = 25_000
-    telling_terms: int = 1536
-    common_terms: int = 512
     rank: int = 8
     penalty: float = 0.15
     factor_penalty: float = 0.3
@@ -112,37 +119,24 @@ class FactorizationMachine:
             bias = np.log([(toxic + 0.5) / (rows - toxic + 1)])
             return ToxicityModel(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, 0)))
 
-        terms = self._choose_terms(sample, rows, toxic)
-        bits = map_texts(partial(_packed_presence, terms), "text", "array<tinyint>")
-        table = sample.select("draw", "label", bits.alias("bits")).toArrow().sort_by("draw")
-        packed = arrays.lists_to_matrix(table["bits"]).view(np.uint8)
-        return self._descend(terms, packed, table["label"].to_numpy().astype(np.float32))
-
-    def _choose_terms(self, sample: DataFrame, rows: int, toxic: int) -> np.ndarray:
-        """A term is telling if its texts differ from the sample in their toxic share (G-test)."""
-
-        def surprise(found: Column, share: float) -> Column:
-            return F.when(found > 0, found * F.log(found / (F.col("texts") * share))).otherwise(0)
-
-        clean = F.col("texts") - F.col("toxic")
-        evidence = surprise(F.col("toxic"), toxic / rows) + surprise(clean, 1 - toxic / rows)
-        counts = materialize(
-            sample.select("label", map_texts(_term_sets, "text", "array<int>").alias("terms"))
-            .select("label", F.explode_outer("terms").alias("term"))
-            .dropna()
-            .groupBy("term")
-            .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-            .where(F.col("texts") > 1)
-        )
-        telling = counts.orderBy(evidence.desc(), "term").head(self.telling_terms)
-        common = counts.orderBy(F.desc("texts"), "term").head(self.common_terms)
-        return np.array(sorted({row["term"] for row in telling + common}), np.int32)
-
-    def _descend(self, terms: np.ndarray, packed: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+        term_sets = map_texts(_term_sets, "text", "binary").alias("terms")
+        listed = materialize(sample.select("draw", "label", term_sets))
+        # One partition at a time, so that the lists are never held twice.
+        examples = [
+            (draw, mark, np.frombuffer(packed, np.int32).copy())
+            for draw, mark, packed in listed.toLocalIterator()
+        ]
+        _, marked, lists = zip(*sorted(examples, key=lambda example: example[0]))
+        return self._descend(_number_in_place(lists), lists, np.array(marked, np.float32))
+
+    def _descend(
+        self, terms: np.ndarray, lists: Sequence[np.ndarray], labels: np.ndarray
+    ) -> ToxicityModel:
         """Minimise log loss, with a lasso penalty on the weights and a ridge on the factors.
 
         Toxicity is taken to come from terms that are present, so no weight is negative: padding
-        an insult with harmless words must not hide it.
+        an insult with harmless words must not hide it. A step moves only the factors of the terms
+        in its batch, and charges them the ridge of the steps that they sat out.
         """
         random = np.random.default_rng(self.seed)
         model = ToxicityModel(
@@ -151,25 +145,58 @@ class FactorizationMachine:
             weights=np.zeros(len(terms), np.float32),
             factors=random.normal(0, 0.1, (len(terms), self.rank)).astype(np.float32),
         )
+        unpaid_steps = np.zeros(len(terms), np.float32)
 
-        def gradients() -> tuple[np.ndarray, ...]:
+        def gradients() -> tuple[np.ndarray, np.ndarray, training.RowGradient]:
             np.maximum(model.weights, 0, out=model.weights)
             batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            present = np.unpackbits(packed[batch], axis=1, count=len(terms)).astype(np.float32)
-            odds, summed, scale = model.log_odds(present)
+            chosen = [lists[row] for row in batch]
+            odds, summed, scale = model.log_odds(chosen)
             error = (training.sigmoid(odds) - labels[batch]) / len(batch)
-            pull = (error * scale)[:, None]
-            by_factor = present.T @ (pull * summed) - present.T @ pull * model.factors
-            return (
-                error.sum(keepdims=True),
-                error @ present + self.penalty / len(labels),
-                by_factor + self.factor_penalty / len(labels) * model.factors,
-            )
+            sizes = np.array([len(present) for present in chosen])
+            used, places = _renumbered(np.concatenate(chosen, dtype=np.intp), len(terms))
+
+            def by_term(by_row: np.ndarray) -> np.ndarray:
+                return np.bincount(places, np.repeat(by_row, sizes)).astype(np.float32)
+
+            by_weight = np.full_like(model.weights, self.penalty / len(labels))
+            by_weight[used] += by_term(error)
+            np.add(unpaid_steps, 1, out=unpaid_steps)
+            pull, ridge = error * scale, self.factor_penalty / len(labels) * unpaid_steps[used]
+            unpaid_steps[used] = 0
+            by_factor = model.factors.take(used, axis=0)
+            by_factor *= (ridge - by_term(pull))[:, None]
+            by_factor += np.stack([by_term(pull * column) for column in summed.T]).T
+            return error.sum(keepdims=True), by_weight, training.RowGradient(used, by_factor)
 
         parameters = model.bias, model.weights, model.factors
         training.minimize(parameters, gradients, self.steps, self.rate, self.damping)
         np.maximum(model.weights, 0, out=model.weights)
-        return model
+        self._raise_weights(model, lists, labels)
+        order = np.argsort(terms)
+        return ToxicityModel(terms[order], model.bias, model.weights[order], model.factors[order])
+
+    def _raise_weights(
+        self, model: ToxicityModel, lists: Sequence[np.ndarray], labels: np.ndarray
+    ) -> None:
+        """Raise one weight after another, steepest first, while the penalised loss falls.
+
+        A rare insult is in too few batches to get its full weight from their steps.
+        """
+        offsets, holders = _holders(lists, len(model.terms))
+        odds, slopes = model.log_odds(lists)[0], np.full(len(model.terms), -float(self.penalty))
+        for present, missing in zip(lists, labels - training.sigmoid(odds)):
+            slopes[present] += missing
+        for term in np.argsort(-slopes, kind="stable")[: np.sum(slopes > _FLAT_SLOPE)]:
+            rows = holders[offsets[term] : offsets[term + 1]]
+            while True:
+                scores = training.sigmoid(odds[rows])
+                if (slope := (labels[rows] - scores).sum() - self.penalty) <= _FLAT_SLOPE:
+                    break
+                # Unlike Newton's step, this one cannot pass the minimum.
+                step = np.log1p(slope / (scores @ (1 - scores) + _FLAT_SLOPE))
+                model.weights[term] += step
+                odds[rows] += step
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -188,7 +215,7 @@ def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the term of every occurrence. A repeat has the complement of the plain hash."""
+    """The distinct pairs of text and term. A repeat has the complement of the plain hash."""
     words, hashes = _hashed_words(texts)
     term_and_place = (hashes << 32).take(words.codes, axis=1) | np.arange(len(words.codes))
     ordered = np.sort(term_and_place, axis=None)
@@ -196,24 +223,59 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     terms, gaps = (ordered >> 32).astype(np.int32), np.diff(ordered)
     # A short word has the same stem at several lengths, and that is no repeat.
     repeats = np.flatnonzero((gaps > 0) & (gaps <= REPEAT_WITHIN_WORDS) & (np.diff(owners) == 0))
-    return np.append(owners, owners[repeats]), np.append(terms, ~terms[repeats])
+    owners, terms = np.append(owners, owners[repeats]), np.append(terms, ~terms[repeats])
+    first = (np.diff(owners, prepend=-1) != 0) | (np.diff(terms, prepend=0) != 0)
+    return owners[first], terms[first]
 
 
-def _term_sets(texts: pa.Array) -> pa.Array:
-    owners, terms = _occurrences(texts)
-    pairs = np.sort(pd.unique(owners << 32 | terms.view(np.uint32)))
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return arrays.to_lists(offsets, pairs.astype(np.int32))
+def _by_text(owners: np.ndarray, values: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and contents of each text's list of 32-bit values."""
+    pairs = np.sort(owners << 32 | values.astype(np.uint32))
+    return np.searchsorted(pairs >> 32, np.arange(texts + 1)), pairs.astype(np.int32)
+
+
+def _split(offsets: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    return [values[start:stop] for start, stop in pairwise(offsets)]
 
 
-def _presence(terms: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Which of the terms each text holds."""
-    owners, found = _occurrences(texts)
-    # Unknown terms have the index -1, and so land in a last column that is cut off.
-    present = np.zeros((len(texts), len(terms) + 1), bool)
-    present[owners, pd.Index(terms).get_indexer(found)] = True
-    return present[:, :-1]
+def _term_sets(texts: pa.Array) -> pa.Array:
+    """Each text's terms as the bytes of 32-bit integers."""
+    offsets, terms = _by_text(*_occurrences(texts), len(texts))
+    return pa.array([found.tobytes() for found in _split(offsets, terms)], pa.binary())
+
 
+def _number_in_place(lists: Sequence[np.ndarray]) -> np.ndarray:
+    """Return all distinct terms, and replace each entry of the lists by its place among them.
 
-def _packed_presence(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    return arrays.matrix_to_lists(np.packbits(_presence(terms, texts), axis=1).view(np.int8))
+    Terms are numbered as they first appear, which keeps those of one text close in memory.
+    """
+    terms = np.zeros(0, np.int32)
+    for start in range(0, len(lists), _NUMBERED_ROWS):
+        part = lists[start : start + _NUMBERED_ROWS]
+        offsets = len(terms) + arrays.offsets_of([len(found) for found in part])
+        places, terms = pd.factorize(np.concatenate([terms, *part]))
+        for found, numbered in zip(part, _split(offsets, places)):
+            found[:] = numbered
+    return terms
+
+
+def _holders(lists: Sequence[np.ndarray], terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and contents of each term's list of the rows that hold it."""
+    counts = np.zeros(terms, np.int32)
+    for present in lists:
+        counts[present] += 1
+    offsets = arrays.offsets_of(counts)
+    holders, free = np.empty(offsets[-1], np.min_scalar_type(len(lists))), offsets[:-1].copy()
+    for row, present in enumerate(lists):
+        holders[free[present]] = row
+        free[present] += 1
+    return offsets, holders
+
+
+def _renumbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all below ``bound``, and each value's place among them."""
+    seen, places = np.zeros(bound, bool), np.empty(bound, np.intp)
+    seen[values] = True
+    distinct = np.flatnonzero(seen)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(values)
