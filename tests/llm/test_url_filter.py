@@ -1,7 +1,9 @@
 """URL parts, site lists and mined rules. All addresses are made up for the tests."""
 
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import combinations, product
 
 import pytest
 
@@ -42,27 +44,65 @@ def rules(spark, examples):
     return MINER.mine(labelled(spark, [*rows, (None, None, None), (1, "http://x", "unsure")]))
 
 
-def test_mined_rules_equal_brute_force(rules, examples):
-    vocabulary, strong = sorted(set.union(*(tokens for _, tokens, _ in examples))), {}
-    for body in (c for size in range(1, 6) for c in combinations(vocabulary, size)):
-        verdicts = [verdict for _, tokens, verdict in examples if tokens.issuperset(body)]
-        for verdict in set(verdicts):
-            hits, overall = verdicts.count(verdict), sum(v == verdict for *_, v in examples)
-            if hits >= 12 and hits / len(verdicts) >= 0.85 and hits * 400 > overall * len(verdicts):
-                strong[body, verdict] = (hits / len(verdicts), hits / 400)
-    expected = [
+def brute_force_rules(examples):
+    """What ``MINER`` must find in 400 examples, by counting every subset of their tokens."""
+    seen, strong = defaultdict(Counter), {}
+    overall = Counter(verdict for *_, verdict in examples)
+    for (tokens, verdict), repeats in Counter((frozenset(t), v) for _, t, v in examples).items():
+        for body in subsets(sorted(tokens), len(tokens)):
+            seen[body][verdict] += repeats
+    for body, verdicts in seen.items():
+        for verdict, hits in verdicts.items():
+            count = verdicts.total()
+            if hits >= 12 and hits / count >= 0.85 and hits * 400 > overall[verdict] * count:
+                strong[body, verdict] = (hits / count, hits / 400)
+    return [
         (" ".join(body), verdict, *measures)
         for (body, verdict), measures in strong.items()
         if not any(
-            set(part) < set(body) and same == verdict and confidence >= measures[0]
-            for (part, same), (confidence, _) in strong.items()
+            (part, verdict) in strong and strong[part, verdict][0] >= measures[0]
+            for part in subsets(body, len(body) - 1)
         )
     ]
-    assert ("host:free path:pills", "block") in [rule[:2] for rule in expected]
+
+
+def subsets(tokens, largest):
+    return (part for size in range(1, largest + 1) for part in combinations(tokens, size))
+
+
+def assert_same_rules(rules, expected):
     found = rules.selectExpr("array_join(tokens, ' ')", "verdict", "confidence", "support")
     assert_same_rows(found, expected)
 
 
+def test_mined_rules_equal_brute_force(rules, examples):
+    expected = brute_force_rules(examples)
+    assert ("host:free path:pills", "block") in [rule[:2] for rule in expected]
+    assert_same_rules(rules, expected)
+
+
+def test_the_level_wise_search_finds_the_same_rules(spark, examples):
+    rows = [(i, url, verdict) for i, (url, _, verdict) in enumerate(examples)]
+    mined = replace(MINER, fp_growth_items=0).mine(labelled(spark, rows))
+    assert_same_rules(mined, brute_force_rules(examples))
+
+
+def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark):
+    """Two hosts and two paths matter only in pairs, beside eleven tokens that each lean."""
+    draw, examples = random.Random(0), []
+    for host, path in list(product(["casino", "news"], ["live/bet", "help"])) * 10:
+        verdict = "block" if (host == "casino") == (path == "live/bet") else "allow"
+        share = 0.97 if verdict == "block" else 0.8
+        query = [f"q{i}" for i in range(11) if draw.random() < share]
+        tokens = {f"host:{host}", *(f"path:{piece}" for piece in path.split("/"))}
+        tokens |= {f"query:{piece}" for piece in query}
+        examples += [(f"http://{host}/{path}?{'&'.join(query)}", tokens, verdict)] * 10
+    mined = MINER.mine(labelled(spark, [(1, url, verdict) for url, _, verdict in examples]))
+    assert_same_rules(mined, brute_force_rules(examples))
+    judged = judge_urls(pages(spark, [(1, "http://casino.test/live")]), mined)
+    assert rows_of(judged.select("verdict", "evidence")) == [("block", "host:casino path:live")]
+
+
 def test_the_longest_site_rule_decides_and_mined_rules_judge_the_rest(spark, rules):
     long_path = "/" + "x/" * 50_000 + "pills"
     cases = [
@@ -100,6 +140,6 @@ def test_without_both_verdicts_there_are_no_rules_and_all_is_allowed(spark, rows
 def test_a_repeated_url_of_many_tokens_does_not_blow_up_mining(spark):
     crowded = "http://spam.test/" + "/".join(f"w{i}" for i in range(60))
     rows = [(1, crowded, "block")] * 10 + [(2, "http://fine.test/", "allow")] * 20
-    mined = RuleMiner(max_tokens=4).mine(labelled(spark, [*rows, (3, None, "allow")]))
+    mined = RuleMiner().mine(labelled(spark, [*rows, (3, None, "allow")]))
     found = sorted(rows_of(mined.selectExpr("verdict", "size(tokens)", "support")))
-    assert found == [("allow", 1, 20 / 31)] + [("block", 1, 10 / 31)] * 4
+    assert found == [("allow", 1, 20 / 31)] + [("block", 1, 10 / 31)] * 61

@@ -1,7 +1,8 @@
 """URL filtering by class association rules (Liu, Hsu and Ma, KDD 1998), in Spark alone.
 
-FP-growth finds the combinations of URL tokens that go with a verdict. Rules are pruned by support,
-confidence and redundancy, and an inverted index brings each URL to the few rules it can match.
+FP-growth finds the combinations of URL tokens that go with a verdict, or a level-wise search where
+URLs are too long for it. Rules are pruned by support, confidence and redundancy, and an inverted
+index brings each URL to the few rules it can match.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagerank.llm.urls import ALLOW, BLOCK, SiteRule, host_of, longest_rule, path_of, tokens_of
+from usagerank.operators.reshape import union_all
 from usagerank.operators.skew import lookup_join
 from usagerank.runtime import materialize
 
@@ -26,16 +28,18 @@ class RuleMiner:
 
     A rule needs the share ``min_support`` of the examples and at least ``min_examples`` of them.
     Its confidence must reach ``min_confidence`` and exceed the overall share of its verdict.
-    About ``max_training_rows`` examples are drawn by a hash of their id. Each takes part with its
-    ``max_tokens`` most telling tokens, because n tokens that always come together make 2^n frequent
-    sets. Support and confidence are then measured on all tokens, and matching uses all as well.
+    About ``max_training_rows`` examples are drawn by a hash of their id, each with all its tokens.
+
+    Tokens that occur in the same examples are mined as one item. FP-growth lists all 2^n subsets of
+    n items that come together, so it is used only if no example has over ``fp_growth_items`` of
+    them. The level-wise search that is used otherwise gives the same rules.
     """
 
     min_support: float = 0.005
     min_examples: int = 3
     min_confidence: float = 0.9
     max_training_rows: int = 1_000_000
-    max_tokens: int = 10
+    fp_growth_items: int = 10
 
     def mine(
         self,
@@ -56,48 +60,33 @@ class RuleMiner:
             .groupBy(F.col(verdict).alias("verdict"), tokens_of(F.col(url)).alias("tokens"))
             .agg(F.count("*").alias("repeats"))
         )
-        blocks = F.when(F.col("verdict") == BLOCK, F.col("repeats")).otherwise(0)
-        counts = F.sum("repeats").alias("count"), F.sum(blocks).alias("blocked")
-        total, blocked = examples.agg(*counts).fillna(0).first()
+        total, blocked = examples.agg(*_counts()).fillna(0).first()
         needed = max(self.min_support * total, self.min_examples)
         if blocked in (0, total) or needed > total:
             return _no_rules(labelled)
 
-        frequent = materialize(
-            examples.withColumn("token", F.explode("tokens"))
-            .groupBy("token")
-            .agg(*counts)
-            .where(F.col("count") >= needed)
-            .withColumn("leaning", F.abs(F.col("blocked") / F.col("count") - blocked / total))
-        )
+        items = materialize(_frequent_items(examples, needed))
+        baskets = materialize(_baskets(examples, items))
+        if _longest(baskets, "items") <= self.fp_growth_items:
+            proposed = self._by_fp_growth(baskets, needed, total)
+        else:
+            proposed = _by_levels(baskets, needed, total)
+        overall = F.when(F.col("verdict") == BLOCK, blocked).otherwise(total - blocked) / total
+        strong = (F.col("confidence") >= self.min_confidence) & (F.col("confidence") > overall)
+        rules = materialize(_anchored(proposed.where(strong), items))
+        return materialize(_expanded(materialize(_without_redundant(rules)), items))
+
+    def _by_fp_growth(self, baskets: DataFrame, needed: float, total: int) -> DataFrame:
+        repeated = baskets.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+        with_verdict = repeated.select(F.array_append("items", F.col("verdict")).alias("items"))
         # FP-growth rounds the share up to a count, which must not overshoot by a rounding error.
         miner = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=self.min_confidence)
-        proposed = (
-            miner.fit(self._baskets(examples, frequent))
+        return (
+            miner.fit(materialize(with_verdict))
             .associationRules.withColumn("verdict", F.col("consequent")[0])
             .where(F.col("verdict").isin(ALLOW, BLOCK))
             .select(F.array_sort("antecedent").alias("tokens"), "verdict", "confidence", "support")
         )
-        overall = F.when(F.col("verdict") == BLOCK, blocked).otherwise(total - blocked) / total
-        rules = (
-            _measured(materialize(_anchored(proposed, frequent)), examples, total)
-            .where(F.col("confidence") >= self.min_confidence)
-            .where(F.col("confidence") > overall)
-        )
-        return materialize(_without_redundant(materialize(rules)))
-
-    def _baskets(self, examples: DataFrame, frequent: DataFrame) -> DataFrame:
-        """The ``items`` of each example: its verdict and its most telling frequent tokens."""
-        tokens = examples.withColumn("token", F.explode("tokens"))
-        ranked = F.sort_array(F.collect_list(F.struct("leaning", "token")), asc=False)
-        telling = F.slice(F.col("ranked.token"), 1, self.max_tokens)
-        return materialize(
-            lookup_join(tokens, frequent, ["token"], "inner", table_size=frequent.count())
-            .groupBy("verdict", "repeats", F.xxhash64("tokens"))
-            .agg(ranked.alias("ranked"))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-            .select(F.array_append(telling, F.col("verdict")).alias("items"))
-        )
 
 
 def listed_verdicts(
@@ -160,25 +149,122 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _anchored(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+def _counts() -> tuple[Column, Column]:
+    blocks = F.when(F.col("verdict") == BLOCK, F.col("repeats")).otherwise(0)
+    return F.sum("repeats").alias("count"), F.sum(blocks).alias("blocked")
+
+
+def _longest(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.max(F.size(column))).first()[0] or 0
+
+
+def _frequent_items(examples: DataFrame, needed: float) -> DataFrame:
+    """The frequent tokens that share all their examples, as ``members`` of their first ``token``.
+
+    Sets of examples are compared by their size and the sum of their 64-bit hashes.
+    """
+    return (
+        examples.withColumn("example", F.xxhash64("verdict", "tokens").cast("decimal(20, 0)"))
+        .withColumn("token", F.explode("tokens"))
+        .groupBy("token")
+        .agg(F.sum("repeats").alias("count"), F.sum("example").alias("examples"))
+        .where(F.col("count") >= needed)
+        .groupBy("count", "examples")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+        .drop("examples")
+    )
+
+
+def _baskets(examples: DataFrame, items: DataFrame) -> DataFrame:
+    """How often each verdict comes with each sorted list of ``items``, which may be empty."""
+    tokens = examples.select(
+        "verdict",
+        "repeats",
+        F.xxhash64("tokens").alias("example"),
+        F.explode_outer("tokens").alias("token"),
+    )
+    names = items.select("token", F.col("token").alias("item"))
+    return (
+        lookup_join(tokens, names, ["token"], table_size=items.count())
+        .groupBy("verdict", "repeats", "example")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("verdict", "items")
+        .agg(F.sum("repeats").alias("repeats"))
+    )
+
+
+def _by_levels(baskets: DataFrame, needed: float, total: int) -> DataFrame:
+    """Grow rules by one item at a time, for as long as any has support and counterexamples."""
+    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    allowed = F.col("count") - F.col("blocked")
+    agreeing = F.when(F.col("verdict") == BLOCK, F.col("blocked")).otherwise(allowed)
+    levels: list[DataFrame] = []
+    while True:
+        held = held.select("*", F.posexplode("items").alias("place", "item")).select(
+            "verdict",
+            "repeats",
+            F.array_append("tokens", F.col("item")).alias("tokens"),
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+        )
+        rules = (
+            held.groupBy("tokens")
+            .agg(*_counts())
+            .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+            .where(agreeing >= needed)
+            .withColumn("against", F.col("count") - agreeing)
+        )
+        levels.append(materialize(_sharper(rules, levels[-1]) if levels else rules))
+        growing = levels[-1].where(F.col("against") > 0).select("tokens").distinct()
+        if not (size := growing.count()):
+            break
+        held = lookup_join(held, growing, ["tokens"], "left_semi", table_size=size)
+    confidence, support = agreeing / F.col("count"), agreeing / total
+    return union_all(levels).select(
+        "tokens", "verdict", confidence.alias("confidence"), support.alias("support")
+    )
+
+
+def _sharper(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules in which every item rules out a counterexample that the others let through.
+
+    An item that rules out none cannot raise the confidence of this rule or of any that contains it,
+    so all of those are redundant.
+    """
+    parts = shorter.select("tokens", "verdict", "against").toDF("part", "verdict", "against_part")
+    return (
+        rules.withColumn("token", F.explode("tokens"))
+        .withColumn("part", F.array_remove("tokens", F.col("token")))
+        .join(parts, ["part", "verdict"])
+        .where(F.col("against") < F.col("against_part"))
+        .groupBy(*rules.columns)
+        .agg(F.count("*").alias("useful"))
+        .where(F.col("useful") == F.size("tokens"))
+        .drop("useful")
+    )
+
+
+def _anchored(rules: DataFrame, items: DataFrame) -> DataFrame:
     return (
         rules.withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
+        .join(items, "token")
         .groupBy(*rules.columns)
         .agg(F.min(F.struct("count", "token"))["token"].alias("anchor"))
     )
 
 
-def _measured(rules: DataFrame, examples: DataFrame, total: int) -> DataFrame:
-    """The rules with the confidence and support that they have on the whole examples."""
-    agreeing = F.sum(F.when(F.col("verdict") == F.col("match.verdict"), F.col("repeats")))
-    confidence, support = agreeing / F.sum("repeats"), agreeing / total
-    return (
-        _matches(examples, rules)
-        .groupBy("match")
-        .agg(confidence.alias("confidence"), support.alias("support"))
-        .select("match.tokens", "match.verdict", "confidence", "support", "match.anchor")
+def _expanded(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose one member of each of its items, rarest first."""
+    chosen = (
+        rules.withColumn("token", F.explode("tokens"))
+        .join(items, "token")
+        .groupBy(*rules.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "members")))["members"].alias("choices"))
     )
+    picks = [f"pick_{place}" for place in range(max(1, _longest(rules, "tokens")))]
+    for place, pick in enumerate(picks):
+        chosen = chosen.withColumn(pick, F.explode_outer(F.get("choices", place)))
+    tokens = F.array_sort(F.array_compact(F.array(*picks)))
+    return chosen.withColumns({"tokens": tokens, "anchor": F.col(picks[0])}).select(*rules.columns)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
