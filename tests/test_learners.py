@@ -1,7 +1,9 @@
 """The tree learners against brute force, on small tables that the tests draw."""
 
 import pickle
+from collections import Counter
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ from tests.brute_force import boosted_probabilities, log_loss, pairwise_auc, tre
 from tests.support import lose_executor_data, rows_of, session_settings
 from usagerank.learning import boosting, ensembles, forest, passes, shards, trees
 from usagerank.learning.base import NO_FOLD, fit_all
+from usagerank.learning.binning import Binning
 from usagerank.learning.boosting import Boosting
 from usagerank.learning.forest import RandomForest
 from usagerank.learning.rates import RateModel
@@ -49,14 +52,16 @@ def sample(spark) -> Sample:
     return Sample(materialize(small_table(spark, records, schema).coalesce(2)), x, y, fold)
 
 
-@pytest.fixture(params=["cell table", "shards", "splits on executors"])
+@pytest.fixture(params=["cell shards", "user shards", "splits on executors"])
 def either_plan(request, monkeypatch):
     if request.param == "splits on executors":
         monkeypatch.setattr(passes, "MAX_COLLECTED_BYTES", 0)
         monkeypatch.setattr(boosting, "MAX_BRANCH_ROWS", 0)
         monkeypatch.setattr(boosting, "CELLS_PER_PART", 150)
-    if request.param != "cell table":
-        monkeypatch.setattr(passes, "MAX_BIN_COMBINATIONS", 0)
+    if request.param == "user shards":
+        by_user = partial(passes.open_passes, samples_users=True)
+        monkeypatch.setattr(boosting, "open_passes", lambda *arguments: by_user(*arguments[:3]))
+    if request.param != "cell shards":
         monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 3)
         monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
 
@@ -226,6 +231,30 @@ def test_what_boosting_collects_does_not_grow_with_the_partitions(sample, monkey
     assert 0 < sizes[0] == pytest.approx(sizes[1], rel=0.05)
 
 
+def test_cell_shards_hold_every_user_once_under_each_models_cuts(sample):
+    # The second model has more bins than one byte can number.
+    binnings = [Binning([[5], [2], [], [], []]), Binning([np.arange(400) / 30, [], [1], [], []])]
+    cells = shards.count_cells(sample.rows, binnings)
+    blocks, found = shards.pack_cells(cells, binnings, 3).collect(), Counter()
+    for bins, label, fold, users in blocks:
+        found.update(dict(zip(map(tuple, np.column_stack([*bins, label, fold])), users)))
+    own_bins = [binning.bins_of(sample.x) for binning in binnings]
+    assert found == Counter(map(tuple, np.column_stack([*own_bins, sample.y, sample.fold])))
+    assert len(blocks) == 3 and sum(len(block.users) for block in blocks) == len(found) < 300
+
+
+def test_unsampled_boosting_routes_and_sums_rows_in_tasks_only(sample, monkeypatch):
+    settings, is_fit = replace(SECOND_ORDER, trees=2), sample.fold != 1
+    with monkeypatch.context() as local:
+        # Tasks import the library anew, so these are missing in this process alone.
+        local.delattr(trees.Trees, "descend")
+        local.delattr(trees.Frontier, "histogram")
+        _, losses = settings.fit_with_losses(sample.rows, held_out=1)
+    history = boosted_probabilities(sample.x, sample.y, is_fit, settings)
+    expected = [[log_loss(sample.y[rows], p[rows]) for rows in (is_fit, ~is_fit)] for p in history]
+    assert np.array(losses) == pytest.approx(np.array(expected), rel=1e-9)
+
+
 @pytest.mark.parametrize("learner", [SAMPLED, RandomForest(trees=3, max_depth=3)], ids=type)
 def test_scoring_in_shares_of_the_trees_changes_nothing(sample, monkeypatch, learner):
     monkeypatch.setattr(forest, "PAIRS_PER_GROUP", 1)
@@ -244,9 +273,10 @@ def test_scoring_in_shares_of_the_trees_changes_nothing(sample, monkeypatch, lea
     ("learner", "owner", "step"),
     [
         (SAMPLED, passes.ShardPasses, "total"),
+        (SECOND_ORDER, passes.ShardPasses, "total"),
         (RandomForest(trees=5, max_depth=3), forest, "_grow_one_level"),
     ],
-    ids=["boosting", "forest"],
+    ids=["boosting", "boosting on cells", "forest"],
 )
 def test_a_fit_survives_losing_its_executors(spark, sample, monkeypatch, learner, owner, step):
     expected = probabilities(learner.fit(sample.rows).score(sample.rows))
@@ -305,3 +335,23 @@ def test_an_explanation_starts_from_the_mean_and_credits_only_features_in_use(sa
     contributions = np.array(explained["contributions"].to_pylist())
     assert contributions.mean(axis=0) == pytest.approx(np.zeros(5), abs=1e-12)
     assert np.argmax(contributions.std(axis=0)) == 0 and not contributions[:, 4].any()
+
+
+@pytest.mark.parametrize("learner", [SAMPLED, RandomForest(trees=4, max_depth=3)], ids=type)
+def test_each_features_credit_equals_a_walk_down_every_tree(sample, learner):
+    fitted = learner.fit(sample.rows, [0, 2])
+    expected = np.zeros(sample.x.shape)
+    for model in fitted.models:
+        roots = [(group, root) for group in model.groups for root in range(group.size)]
+        share = 1 / 2 / (len(roots) if isinstance(learner, RandomForest) else 1)
+        for values, credits in zip(sample.x, expected):
+            for group, node in roots:
+                while group.left[node] != node:
+                    feature = group.feature[node]
+                    threshold = model.binning.cuts[feature][group.last_bin[node]]
+                    child = int(group.left[node]) + int(values[feature] > threshold)
+                    change = float(group.value[child]) - float(group.value[node])
+                    credits[feature] += share * change
+                    node = child
+    explained = sorted(rows_of(fitted.explain(sample.rows).select("uid", "contributions")))
+    assert np.array([row[1] for row in explained]) == pytest.approx(expected, abs=1e-12)

@@ -30,10 +30,6 @@ class Binning:
         self.width = 1 + max(map(len, self.cuts), default=0)
         self.bin_type = np.min_scalar_type(self.width - 1)
 
-    @classmethod
-    def union(cls, binnings: Sequence[Binning]) -> Binning:
-        return cls([np.concatenate(cuts) for cuts in zip(*(one.cuts for one in binnings))])
-
     def apply(self, features: pa.Array) -> np.ndarray:
         """The matrix of bins for an Arrow column of feature arrays."""
         return self.bins_of(features.flatten().to_numpy().reshape(len(features), -1))

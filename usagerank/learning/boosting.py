@@ -9,7 +9,7 @@ together, so a whole grid search needs no more Spark jobs than its slowest model
 from __future__ import annotations
 
 import math
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -89,7 +89,7 @@ class Boosting(Learner):
         (binning,) = find_binnings(rows, self.max_bins, [held_out])
         run = _Run(self, held_out, binning, track_losses=True)
         _finish([run], rows, [binning])
-        return TreeModels((held_out,), [run.model]), run.losses
+        return TreeModels((held_out,), [run.model]), run.losses[1:]
 
     @property
     def split_rule(self) -> SplitRule:
@@ -140,6 +140,7 @@ class _Run:
         self.trees: list[Trees] = []
         self.gains = np.zeros(len(binning.cuts))
         self.losses: list[Losses] = []
+        """Before the first tree, and after each."""
 
     @property
     def model(self) -> Ensemble:
@@ -153,21 +154,33 @@ class _Run:
             return
         if not settings.second_order:
             self.base_log_odds = math.log(max(positives, 1e-9) / max(fit_users - positives, 1e-9))
-        previous = (yield from self._measure_losses()).holdout if self.stops_early else None
 
         for index, salt in enumerate(draw_salts(settings.seed, settings.trees)):
             growth = self._plant(index, salt)
-            yield from self._grow(growth, salt)
+            while not growth.finished:
+                request, take = self._next_pass(growth, salt)
+                if self.track_losses and len(self.losses) == index:
+                    # The earlier trees' loss is summed together with this tree's root.
+                    *outcomes, groups = yield request.followed_by(self._group_sums())
+                    self.losses.append(_mean_losses(groups))
+                    if self._has_levelled_off():
+                        return
+                else:
+                    outcomes = yield request
+                for outcome in outcomes:
+                    take(*outcome)
             growth.average_inner_nodes()
             self.trees.append(growth.trees)
             self.gains += growth.gains
 
-            if self.track_losses:
-                losses = yield from self._measure_losses()
-                self.losses.append(losses)
-                if self.stops_early and previous - losses.holdout < settings.min_improvement:
-                    return
-                previous = losses.holdout
+        if self.track_losses:
+            [groups] = yield self._group_sums()
+            self.losses.append(_mean_losses(groups))
+
+    def _has_levelled_off(self) -> bool:
+        if not self.stops_early or len(self.losses) < 2:
+            return False
+        return self.losses[-2].holdout - self.losses[-1].holdout < self.settings.min_improvement
 
     def _plant(self, index: int, salt: np.uint64) -> Growth:
         settings, seed = self.settings, (self.settings.seed, index)
@@ -177,39 +190,30 @@ class _Run:
         tried = settings.features_per_split or count
         return Growth(np.array([salt]), settings.split_rule, self.binning, columns, tried)
 
-    def _grow(self, growth: Growth, salt: np.uint64) -> Generator[Request, list, None]:
-        """One pass per level while nodes are large, or one in all for a tree on one feature."""
+    def _next_pass(self, growth: Growth, salt: np.uint64) -> tuple[Request, Callable]:
+        """What the tree needs next, and the method of ``growth`` that takes each outcome.
+
+        A tree takes one pass per level while its nodes are large, or one in all on one feature.
+        """
         sample = _Sample(self.base_log_odds, self.held_out, self.settings.rows_per_tree, salt)
+        frontier = growth.frontier()
+        nodes, cells = len(frontier.nodes), frontier.tried * frontier.width
         if len(growth.columns) == 1:
-            root = growth.frontier()
-            tables = partial(_histograms, root, [slice(1)], sample)
-            [by_bin] = yield Request(tables, [np.asarray], 3 * root.width)
-            while not growth.finished:
-                frontier = growth.frontier()
-                growth.split(*_choose_splits(frontier, frontier.regroup(by_bin)))
-
-        while not growth.finished:
-            frontier = growth.frontier()
-            nodes, cells = len(frontier.nodes), frontier.tried * frontier.width
-            if growth.node_rows[frontier.nodes].max() <= MAX_BRANCH_ROWS:
-                growers = [partial(_grow_branch, growth.branch(node)) for node in range(nodes)]
-                for branch in (yield Request(partial(_rows_by_node, frontier, sample), growers)):
-                    growth.graft(*branch)
-            else:
-                step = max(1, CELLS_PER_PART // cells)
-                parts = [slice(first, first + step) for first in range(0, nodes, step)]
-                tables = partial(_histograms, frontier, parts, sample)
-                choosers = [partial(_choose_splits, frontier.part(part)) for part in parts]
-                for splits in (yield Request(tables, choosers, 3 * nodes * cells)):
-                    growth.split(*splits)
+            tables = partial(_histograms, frontier, [slice(1)], sample)
+            grower = partial(_grow_on_one_feature, growth.branch(0))
+            return Request(tables, [grower], 3 * cells), growth.graft
+        if growth.node_rows[frontier.nodes].max() <= MAX_BRANCH_ROWS:
+            growers = [partial(_grow_branch, growth.branch(node)) for node in range(nodes)]
+            return Request(partial(_rows_by_node, frontier, sample), growers), growth.graft
+        step = max(1, CELLS_PER_PART // cells)
+        parts = [slice(first, first + step) for first in range(0, nodes, step)]
+        tables = partial(_histograms, frontier, parts, sample)
+        choosers = [partial(_choose_splits, frontier.part(part)) for part in parts]
+        return Request(tables, choosers, 3 * nodes * cells), growth.split
 
     def _group_sums(self) -> Request:
         return Request(partial(_group_sums, self.base_log_odds, self.held_out), [np.asarray], 6)
 
-    def _measure_losses(self) -> Generator[Request, list, Losses]:
-        [groups] = yield self._group_sums()
-        return Losses(*(float(loss / users) for users, _, loss in groups))
-
 
 def _finish(runs: Sequence[_Run], rows: DataFrame, binnings: Sequence[Binning]) -> None:
     """Take all runs to their end, with one pass over the rows for each step of all of them."""
@@ -235,6 +239,10 @@ def _group_sums(base: float, held_out: int, block: Block, tree_sums: np.ndarray)
     return [np.column_stack([np.bincount(group, users * x, 2) for x in (1.0, block.label, loss)])]
 
 
+def _mean_losses(groups: np.ndarray) -> Losses:
+    return Losses(*(float(loss / users) for users, _, loss in groups))
+
+
 def _choose_splits(frontier: Frontier, histogram: np.ndarray) -> tuple[np.ndarray, ...]:
     filled = np.flatnonzero(histogram[0])
     return frontier.best_splits(filled, histogram.take(filled, axis=1))
@@ -259,6 +267,14 @@ def _rows_by_node(
         yield [(block.bins[rows[own]], statistics[:, own])] if len(own) else []
 
 
+def _grow_on_one_feature(growth: Growth, by_bin: np.ndarray) -> tuple:
+    """The arguments of :meth:`Growth.graft`, from the histogram of the root."""
+    while not growth.finished:
+        frontier = growth.frontier()
+        growth.split(*_choose_splits(frontier, frontier.regroup(by_bin)))
+    return growth.trees, growth.node_rows, growth.gains
+
+
 def _grow_branch(growth: Growth, pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple:
     """The arguments of :meth:`Growth.graft`, from all the rows of one node."""
     bins, statistics = np.vstack([p[0] for p in pieces]), np.hstack([p[1] for p in pieces])

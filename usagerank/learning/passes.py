@@ -13,14 +13,11 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from usagerank.learning.binning import Binning
-from usagerank.learning.shards import CellTable, Shard, count_cells, pack_shards
+from usagerank.learning.shards import CellShard, Shard, count_cells, pack_cells, pack_shards
 from usagerank.learning.trees import Trees
 from usagerank.runtime import shared_folder
 
-Block = Shard | CellTable
-
-# Bounds a cell table whatever the number of users: two counts of 500 distinct values each fit.
-MAX_BIN_COMBINATIONS = 262_144
+Block = Shard | CellShard
 
 # With fewer pairs of a row and a model, a task costs more to start than to run.
 MIN_PARTITION_WORK = 15_000
@@ -48,6 +45,11 @@ class Request(NamedTuple):
     numbers: float = math.inf
     """How many numbers the tables hold together. If unknown, they stay on the executors."""
 
+    def followed_by(self, other: Request) -> Request:
+        """Both requests in one pass."""
+        tables = partial(_chained, self.tables, other.tables)
+        return Request(tables, [*self.finishers, *other.finishers], self.numbers + other.numbers)
+
 
 class Model(NamedTuple):
     """Which of a block's sets of bins a model reads, and its trees, which grow between passes."""
@@ -56,41 +58,19 @@ class Model(NamedTuple):
     trees: Sequence[Trees]
 
 
-class CellPasses:
-    """For few features: Spark counts the users per combination of bins, once.
-
-    Unless trees sample them, the users of a cell are alike to every tree, so this one histogram
-    answers all requests.
-    """
-
-    def __init__(self, cells: CellTable, models: Sequence[Model]):
-        self.cells, self.models = cells, models
-        self.tree_sums = np.zeros((len(models), len(cells.users)))
-        self.applied = [0] * len(models)
-
-    def total(self, requests: Mapping[int, Request]) -> dict[int, list]:
-        self.tree_sums = _add_trees(self.cells, self.tree_sums, _after(self.models, self.applied))
-        self.applied = [len(model.trees) for model in self.models]
-        tables = _tables(requests, self.models, self.cells, self.tree_sums)
-        return _by_model(_finish(_finishers(requests), summed) for summed in tables)
-
-    def close(self) -> None:
-        """Nothing is held on the cluster."""
-
-
 class ShardPasses:
-    """For many features: one Spark job per pass over cached shards.
+    """One Spark job per pass over cached shards.
 
     The summed leaf values are cached beside the rows. A lost partition is rebuilt from the last
     checkpoint.
     """
 
-    def __init__(self, shards: RDD, models: Sequence[Model], users: int):
+    def __init__(self, shards: RDD, models: Sequence[Model], rows: int):
         self.models = models
         self.applied = [0] * len(models)
         self.waiting_passes = self.updates = 0
         self.partitions = shards.getNumPartitions()
-        self.task_rows = users / self.partitions
+        self.task_rows = rows / self.partitions
         self.state = shards.map(partial(_start, len(models))).persist(StorageLevel.MEMORY_AND_DISK)
 
     def total(self, requests: Mapping[int, Request]) -> dict[int, list]:
@@ -128,17 +108,25 @@ class ShardPasses:
 
 def open_passes(
     rows: DataFrame, binnings: Sequence[Binning], models: Sequence[Model], samples_users: bool
-) -> CellPasses | ShardPasses:
-    """Prepare the rows for boosting."""
-    combinations = math.prod(len(cuts) + 1 for cuts in Binning.union(binnings).cuts)
-    if combinations <= MAX_BIN_COMBINATIONS and not samples_users:
-        return CellPasses(count_cells(rows, binnings), models)
-    spark, users = rows.sparkSession, rows.count()
+) -> ShardPasses:
+    """Prepare the rows for boosting.
+
+    Unless trees sample them, users with the same bins, label and fold are alike to every tree. They
+    then become one weighted row, and a pass costs as much as there are kinds of users.
+    """
+    spark, pack = rows.sparkSession, pack_shards if samples_users else pack_cells
     shared_folder(spark)
-    worthwhile = math.ceil(users * len(models) / MIN_PARTITION_WORK)
+    stored = rows if samples_users else count_cells(rows, binnings)
+    size = stored.count()
+    worthwhile = math.ceil(size * len(models) / MIN_PARTITION_WORK)
     busy = min(spark.sparkContext.defaultParallelism, worthwhile)
-    partitions = max(2, busy, math.ceil(users / MAX_PARTITION_ROWS))
-    return ShardPasses(pack_shards(rows, binnings, partitions), models, users)
+    partitions = max(2, busy, math.ceil(size / MAX_PARTITION_ROWS))
+    return ShardPasses(pack(stored, binnings, partitions), models, size)
+
+
+def _chained(first: Callable, second: Callable, block: Block, tree_sums: np.ndarray) -> Iterator:
+    yield from first(block, tree_sums)
+    yield from second(block, tree_sums)
 
 
 class _Sparse(NamedTuple):
@@ -190,11 +178,11 @@ def _add_trees(block: Block, tree_sums: np.ndarray, new: Sequence[Model]) -> np.
     )
 
 
-def _start(models: int, shard: Shard) -> tuple[Shard, np.ndarray]:
-    return shard, np.zeros((models, len(shard.key)))
+def _start(models: int, shard: Block) -> tuple[Block, np.ndarray]:
+    return shard, np.zeros((models, len(shard.label)))
 
 
-def _advance(new: Sequence[Model], state: tuple[Shard, np.ndarray]) -> tuple[Shard, np.ndarray]:
+def _advance(new: Sequence[Model], state: tuple[Block, np.ndarray]) -> tuple[Block, np.ndarray]:
     shard, tree_sums = state
     return shard, _add_trees(shard, tree_sums, new)
 

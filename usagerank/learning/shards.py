@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagerank.learning.binning import Binning, with_fold
+from usagerank.runtime import materialize
 
 SHARD_ROWS = 250_000
 
@@ -36,8 +37,8 @@ class Shard(NamedTuple):
         return (np.multiply.outer(salts, self.key) >> np.uint64(64 - bits)).view(np.int64)
 
 
-class CellTable(NamedTuple):
-    """The number of users for each combination of bins, label and fold."""
+class CellShard(NamedTuple):
+    """A block of weighted rows. Each stands for all ``users`` with its bins, label and fold."""
 
     bins: Sequence[np.ndarray]
     label: np.ndarray
@@ -57,17 +58,65 @@ def pack_shards(rows: DataFrame, binnings: Sequence[Binning], partitions: int) -
     does that without planning a query per pass.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-            *bins, label, fold, key = map(np.concatenate, zip(*parts))
-            shard = Shard(bins, label, fold, key.view(np.uint64))
-            return pa.RecordBatch.from_pydict({"shard": [pickle.dumps(shard)]})
+    def fields_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        label, fold, key = (column.to_numpy() for column in batch.columns[1:])
+        bins = (binning.apply(batch["features"]) for binning in binnings)
+        return [*bins, label, fold, key.view(np.uint64)]
+
+    spread = with_fold(rows).repartition(partitions, "uid")
+    fields = spread.selectExpr("features", "tinyint(label)", "smallint(fold)", "xxhash64(uid)")
+    return _pack(fields, Shard, fields_of)
+
+
+def count_cells(rows: DataFrame, binnings: Sequence[Binning]) -> DataFrame:
+    """Store ``(bins, label, fold, count)``, where ``bins`` holds a row's bins under all the cuts.
+
+    Equal rows are combined before the shuffle, so a common kind of user loads no task.
+    """
+    layout = _record_type(binnings)
+
+    def binned(features: pa.Array) -> pa.Array:
+        records = np.empty(len(features), layout)
+        for name, binning in zip(layout.names, binnings):
+            records[name] = binning.apply(features)
+        kind, content = pa.binary(layout.itemsize), pa.py_buffer(records.tobytes())
+        return pa.Array.from_buffers(kind, len(records), [None, content]).cast(pa.binary())
+
+    bins = F.arrow_udf(binned, "binary")("features").alias("bins")
+    cells = with_fold(rows).select(bins, "label", "fold")
+    return materialize(cells.groupBy(*cells.columns).count())
+
+
+def pack_cells(cells: DataFrame, binnings: Sequence[Binning], partitions: int) -> RDD:
+    """An RDD of :class:`CellShard`. Cells are sorted, so that a retried task sums them alike."""
+    layout = _record_type(binnings)
 
+    def fields_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+        records = np.frombuffer(b"".join(batch["bins"].to_pylist()), layout)
+        scalars = (column.to_numpy() for column in batch.columns[1:])
+        return [*(records[name] for name in layout.names), *scalars]
+
+    spread = cells.repartition(partitions, "bins").sortWithinPartitions(*cells.columns)
+    return _pack(spread, CellShard, fields_of)
+
+
+def _record_type(binnings: Sequence[Binning]) -> np.dtype:
+    return np.dtype([("", binning.bin_type, (len(binning.cuts),)) for binning in binnings])
+
+
+def _pack(
+    rows: DataFrame,
+    kind: type[Shard | CellShard],
+    fields_of: Callable[[pa.RecordBatch], list[np.ndarray]],
+) -> RDD:
+    def packed(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        fields = [np.concatenate(field) for field in zip(*parts)]
+        return pa.record_batch({"shard": [pickle.dumps(kind(fields[:-3], *fields[-3:]))]})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            features, *scalars = batch.columns
-            bins = (binning.apply(features) for binning in binnings)
-            parts.append((*bins, *(column.to_numpy() for column in scalars)))
+            parts.append(fields_of(batch))
             size += len(batch)
             if size >= SHARD_ROWS:
                 yield packed(parts)
@@ -75,34 +124,4 @@ def pack_shards(rows: DataFrame, binnings: Sequence[Binning], partitions: int) -
         if parts:
             yield packed(parts)
 
-    spread = with_fold(rows).repartition(partitions, "uid")
-    fields = spread.selectExpr("features", "tinyint(label)", "smallint(fold)", "xxhash64(uid)")
-    return fields.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row[0]))
-
-
-def count_cells(rows: DataFrame, binnings: Sequence[Binning]) -> CellTable:
-    """Aggregate the rows to cells. The caller has to check that the cuts allow only few."""
-    finest = Binning.union(binnings)
-
-    def binned(features: pa.Array) -> pa.Array:
-        bins = finest.apply(features).astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(bins.ravel(), bins.shape[1]).cast(
-            pa.list_(pa.int32())
-        )
-
-    bins = F.arrow_udf(binned, "array<int>")("features")
-    names = [f"bin_{index}" for index in range(len(finest.cuts))]
-    keys = [*names, "label", "fold"]
-    table = (
-        with_fold(rows)
-        .withColumn("bins", bins)
-        .withColumns({name: F.col("bins")[index] for index, name in enumerate(names)})
-        .groupBy(*keys)
-        .count()
-        .toArrow()
-        .sort_by([(key, "ascending") for key in keys])
-    )
-    *columns, label, fold, users = (column.to_numpy() for column in table.columns)
-    edges = [np.append(cuts, np.inf)[column] for cuts, column in zip(finest.cuts, columns)]
-    own_bins = [binning.bins_of(np.column_stack(edges)) for binning in binnings]
-    return CellTable(own_bins, label, fold, users)
+    return rows.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row[0]))
