@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _features(spark: SparkSession, options: Namespace) -> None:
     """Write the scoring roster and both feature matrices."""
-    run_feature_job(spark, _source(spark, options), options.output)
+    run_feature_job(spark, _source(spark, options), options.output, options.single_file)
 
 
 def _rank(spark: SparkSession, options: Namespace) -> None:
@@ -145,9 +145,9 @@ def _parser() -> ArgumentParser:
         help="set repeated and badly labelled users aside; implies --text",
     )
     result = ArgumentParser(add_help=False)
-    result.add_argument("--single-file", action="store_true", help="write the result as one part")
+    result.add_argument("--single-file", action="store_true", help="write each CSV as one part")
 
-    command(_features, "output", parents=[source])
+    command(_features, "output", parents=[source, result])
     command(_rank, "train_matrix", "score_matrix", "output", parents=[result])
     run = command(_run, "work_folder", parents=[source])
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
