@@ -8,10 +8,18 @@ from pathlib import Path
 import pytest
 
 from tests.quick_stack import QUICK_STACK
-from tests.support import assert_same_rows, csv_parts, failing_once, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    csv_parts,
+    failing_once,
+    rows_of,
+    run_sql,
+    session_settings,
+    write_tables,
+)
 from usagerank.errors import InvalidInput
 from usagerank.learning.forest import RandomForest
-from usagerank.operators.reshape import melt, union_tagged
+from usagerank.operators.reshape import melt, union_all, union_tagged
 from usagerank.plans import end_to_end
 from usagerank.plans.end_to_end import run_end_to_end
 from usagerank.plans.features import Layout, feature_matrix
@@ -21,7 +29,7 @@ from usagerank.plans.scoring_job import TrainedModel, score_logs, train_stack
 from usagerank.queries import logs_sql, matrices_sql
 from usagerank.sources.csv_files import read_csv
 from usagerank.sources.inputs import Inputs
-from usagerank.sources.versioned import KeyedTable
+from usagerank.sources.versioned import BUCKET_ROWS_SETTING, KeyedTable
 
 LABELLED = [f"u{index},{index % 2},{index}" for index in range(10)]
 
@@ -132,19 +140,30 @@ def test_a_feature_table_survives_stops_replays_and_late_categories(spark, worke
     assert sorted(tmp_path.rglob("*")) == stored_files
 
 
-def test_a_batch_of_one_user_reads_only_that_users_part_of_the_history(spark, mixed_dir, tmp_path):
-    rows = union_tagged("channel", Inputs.from_tables(spark, mixed_dir).user_logs())
-    uid = rows.first()["uid"]
-    own, history = rows.where(rows["uid"] == uid), LogHistory(spark, str(tmp_path))
-    history.append(rows, 0)
-    history.append(own, 1)
+@pytest.mark.parametrize(("changed", "buckets", "skipped"), [(1, 8, 0.8), (1000, 1500, 0.48)])
+def test_a_batch_reads_only_its_users_buckets_of_the_history(
+    spark, empty_dir, tmp_path, changed, buckets, skipped
+):
+    def usage(users):
+        rows = spark.range(users).selectExpr(
+            "'wa' AS channel", "concat('u', id) AS uid", "id AS visit_cnt", "1 AS load_day"
+        )
+        no_rows = union_tagged("channel", Inputs.from_tables(spark, empty_dir).user_logs())
+        return union_all([no_rows, rows])
+
+    history = LogHistory(spark, str(tmp_path))
+    with session_settings(spark, {BUCKET_ROWS_SETTING: 40}):
+        history.append(usage(40 * buckets - 1), 0)
+    history.append(usage(changed), 1)
 
     # All other buckets are damaged on purpose, so reading any of them would fail.
-    (bucket,) = {path.parent.name for path in tmp_path.glob("batch=1/*/*/part-*")}
+    stored = spark.read.parquet(f"{tmp_path}/batch=0").where(f"visit_cnt < {changed}")
+    needed = {f"bucket={bucket}" for (bucket,) in rows_of(stored.select("bucket"))}
     parts = list(tmp_path.glob("batch=0/*/*/part-*"))
-    others = [path for path in parts if path.parent.name != bucket]
+    others = [path for path in parts if path.parent.name not in needed]
     for path in others:
         path.write_bytes(b"damaged")
-    changed = history.matrix_of_changed_users([1], Layout())
-    assert len(others) > 0.8 * len(parts)
-    assert rows_of(changed.select("uid", "rows_seen")) == [(uid, 2 * own.count())]
+    assert len(parts) == buckets and len(others) > skipped * buckets
+    matrix = history.matrix_of_changed_users([1], Layout())
+    expected = [(f"u{user}", 2, 2.0 * user) for user in range(changed)]
+    assert_same_rows(matrix.select("uid", "rows_seen", "wa_visit_cnt_sum"), expected)

@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sample_tables import AWKWARD_TEXTS
-from tests.support import assert_same_rows, csv_parts, session_settings
+from tests.support import assert_same_rows, csv_parts, failing_once, session_settings
 from usagerank.errors import InvalidInput
 from usagerank.operators.ranking import rank_users
 from usagerank.operators.reshape import small_table
 from usagerank.sources.csv_files import read_csv, write_csv, write_ranking
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.tables import write_by_load_day, write_table
-from usagerank.sources.versioned import AppendTable, KeyedTable, Selection
+from usagerank.sources.versioned import BUCKET_ROWS_SETTING, AppendTable, KeyedTable, Selection
 
 
 def test_a_matrix_survives_the_round_trip(spark, tmp_path):
@@ -122,27 +122,46 @@ def test_an_append_table_ignores_repeated_and_unfinished_batches(spark, tmp_path
     assert_same_rows(table.read(), [(0,), (1,), (0,)])
 
 
-def test_merged_batches_replace_their_originals_for_readers(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), cluster_by="id", merge_every=2)
-    for batch in range(5):
-        table.append(spark.range(batch, 400), batch)
+def opened_folders(table):
+    return {path.split(f"{table.folder}/")[1].split("/")[0] for path in table.read().inputFiles()}
+
+
+def test_a_snapshot_replaces_the_earlier_batches_for_readers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), cluster_by="id", snapshot_every=2)
+    with session_settings(spark, {BUCKET_ROWS_SETTING: 150}):
+        for batch in range(5):
+            table.append(spark.range(batch, 400), batch)
     expected = [(value,) for batch in range(5) for value in range(batch, 400)]
     assert_same_rows(table.read(), expected)
-    paths = table.read().inputFiles()
-    opened = {path.split(tmp_path.name)[1].split("/bucket")[0] for path in paths}
-    assert opened == {"/merged/merged/batch=3", "/batch=4"}
+    assert opened_folders(table) == {"snapshot=3", "batch=4"}
+    buckets = [len(list(tmp_path.glob(f"{name}/bucket=*"))) for name in ("batch=4", "snapshot=3")]
+    assert buckets == [3, 11]
     for count in (0, 3, 300):
         selected = table.read(only=Selection(spark.range(count), "id"))
         assert_same_rows(selected, [row for row in expected if row[0] < count])
 
 
+def test_an_unfinished_snapshot_is_ignored_and_made_up_for(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), snapshot_every=2)
+    table.append(spark.range(1), 0)
+    with failing_once(AppendTable, "read"), pytest.raises(OSError, match="simulated"):
+        table.append(spark.range(1, 2), 1)
+    spark.range(9).write.parquet(f"{tmp_path}/snapshot=1")
+    assert_same_rows(table.read(), [(0,), (1,)])
+    table.append(spark.range(2, 3), 3)
+    assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    assert opened_folders(table) == {"snapshot=3"}
+    with pytest.raises(ValueError, match="comes before"):
+        table.append(spark.range(1), 2)
+
+
 def test_a_keyed_table_keeps_the_newest_rows_across_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2), {}
     for batch, (first, last) in enumerate([(0, 4), (2, 6), (3, 4), (0, 0), (0, 1), (5, 7)]):
         table.upsert(spark.range(first, last).withColumn("value", F.lit(batch)), batch)
         expected |= dict.fromkeys(range(first, last), batch)
         assert_same_rows(table.read(), expected.items())
-    assert table.superseded_folders() == [f"{tmp_path}/batch={batch}" for batch in range(4)]
+    assert opened_folders(table) == {"snapshot=5"}
 
 
 def test_a_keyed_table_gains_columns_and_refuses_to_go_back(spark, tmp_path):

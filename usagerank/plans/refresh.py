@@ -17,7 +17,7 @@ from usagerank.runtime import materialize
 from usagerank.sources import files
 from usagerank.sources.versioned import AppendTable, KeyedTable, Selection
 
-BATCHES_PER_MERGE = 16
+BATCHES_PER_SNAPSHOT = 16
 
 _STORED_COLUMNS = list(dict.fromkeys(name for spec in SPECS.values() for name in spec.columns))
 
@@ -26,11 +26,11 @@ class LogHistory:
     """All log rows so far, with times decoded and only the columns that the features read.
 
     Exact medians and distinct counts cannot be updated from their old values, so a user with new
-    rows is recomputed from here. The rows are clustered by user, so that most others are skipped.
+    rows is recomputed from here. Only the buckets that hold such a user are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = AppendTable(spark, folder, cluster_by="uid", merge_every=BATCHES_PER_MERGE)
+        self.table = AppendTable(spark, folder, "uid", BATCHES_PER_SNAPSHOT)
 
     def append(self, rows: DataFrame, batch: int, notes: Any = None) -> None:
         """Store the rows of all three logs, told apart by ``channel``, as one batch."""
@@ -38,14 +38,14 @@ class LogHistory:
         self.table.append(slim, batch, ["channel"], notes)
 
     def logs(self, batches: Sequence[int]) -> Logs:
-        return _by_channel(self.table.read(batches))
+        return _by_channel(self.table.read_batches(batches))
 
     def matrix_of_changed_users(self, batches: Sequence[int], layout: Layout) -> DataFrame:
         """The features of the users who have a row in ``batches``, over their whole history.
 
         Before them stand ``uid``, ``rows_seen``, ``usage_rows`` and ``last_load_day``.
         """
-        rows = materialize(self.table.read(only=Selection(self.table.read(batches), "uid")))
+        rows = materialize(self.table.read(only=Selection(self.table.read_batches(batches), "uid")))
         heavy = HeavyKeys.find(rows, ["uid"])
         users = rows.groupBy("uid").agg(
             F.count("*").alias("rows_seen"),

@@ -1,21 +1,19 @@
 """Parquet tables that grow by numbered batches, for jobs that must be safe to repeat.
 
-Each batch is a folder ``batch=N`` and counts only once it is committed. A writer that stops
-leaves the table as it was, and writing a committed batch again changes nothing. There is one
-writer per table, and nothing is ever deleted.
-
-A table that is clustered by a column keeps each batch in hash buckets of that column, sorted by it.
-Reading a :class:`Selection` of its values then skips whole buckets, and Parquet pages within them.
+Each batch is a plain Parquet folder ``batch=N`` and counts only once it has a commit marker. A
+writer that stops leaves the table as it was, and writing a committed batch again changes nothing.
+There is one writer per table, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from usagerank.operators.reshape import union_all
 from usagerank.operators.skew import lookup_join
@@ -23,14 +21,8 @@ from usagerank.runtime import materialize
 from usagerank.sources import files
 from usagerank.sources.tables import write_table
 
-BUCKETS_SETTING = "spark.usagerank.buckets"
-DEFAULT_BUCKETS = 8
-
-# So many values are few enough to be a filter that Parquet checks against its page statistics.
-MAX_LISTED_VALUES = 256
-
-_BATCH = "batch"
-_BUCKET = "bucket"
+BUCKET_ROWS_SETTING = "spark.usagerank.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
 
 
 class Selection:
@@ -41,148 +33,131 @@ class Selection:
         self.values = materialize(rows.select(column).dropna().distinct())
         self.size = self.values.count()
 
-    def buckets(self, count: int) -> list[int]:
-        return self.values.agg(F.collect_set(_bucket_of(self.column, count))).first()[0]
-
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the values."""
-        if self.size <= MAX_LISTED_VALUES:
-            return rows.where(F.col(self.column).isin([row[0] for row in self.values.collect()]))
         joined = lookup_join(rows, self.values, [self.column], "left_semi", table_size=self.size)
         return joined.select(*rows.columns)
 
+    def in_buckets(self, count: int) -> Column:
+        """A partition filter for those of ``count`` hash buckets that hold one of the values."""
+        wanted = self.values.select(_bucket_of(self.column, count)).distinct().collect()
+        return F.expr(f"bucket IN ({', '.join(str(row[0]) for row in wanted) or 'NULL'})")
+
+
+@dataclass
+class AppendTable:
+    """A table whose rows are those of all its batches.
+
+    After ``snapshot_every`` batches, one Spark job rewrites the table as ``snapshot=N``, where
+    readers then start. With ``cluster_by``, a folder is partitioned into as many hash buckets of
+    that column as its rows call for, so reading some values costs the same however many there are.
+    """
+
+    spark: SparkSession
+    folder: str
+    cluster_by: str | None = None
+    snapshot_every: int | None = None
+
+    def append(
+        self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), notes: Any = None
+    ) -> None:
+        """Add rows. ``notes`` is any JSON value to commit together with them."""
+        if self.has(batch):
+            return
+        snapshot = next(self._committed("snapshot"), None)
+        self._require_after(snapshot, batch)
+        rows = materialize(rows) if self.cluster_by else rows
+        size = rows.count() if self.cluster_by else 0
+        self._write(rows, size, self._path(batch), partition_by, notes)
+        if self.snapshot_every and len(recent := self.batches(snapshot)) >= self.snapshot_every:
+            size = self.read().count() if self.cluster_by else 0
+            self._write(self.read(), size, self._path(recent[-1], "snapshot"), partition_by)
+
+    def read(self, only: Selection | None = None) -> DataFrame:
+        """The whole table, or ``only`` some of it. A column added later is null in older rows."""
+        if only is None and self.snapshot_every is None:
+            return self._current(self.read_batches(self.batches(), "batch")).drop("batch")
+        parts = [self._open(path, number, only) for number, path in self._live().items()]
+        if not parts:
+            raise FileNotFoundError(f"{self.folder} holds no committed batch")
+        rows = only.narrow(union_all(parts)) if only else union_all(parts)
+        return (self._current(rows) if len(parts) > 1 else rows).drop("batch")
 
-class _BatchFolders:
-    def __init__(self, spark: SparkSession, folder: str, cluster_by: str | None = None):
-        self.spark = spark
-        self.folder = folder
-        self.cluster_by = cluster_by
+    def read_batches(self, batches: Sequence[int], numbered: str | None = None) -> DataFrame:
+        """What some batches of equal columns added, with their number as ``numbered``."""
+        if not batches:
+            raise FileNotFoundError(f"{self.folder} holds no committed batch")
+        rows = self._scan(self.folder, [self._path(batch) for batch in batches]).drop("bucket")
+        return rows.withColumnRenamed("batch", numbered) if numbered else rows.drop("batch")
 
     def batches(self, after: int | None = None) -> list[int]:
         """The committed batch numbers, ascending. Those up to ``after`` are not looked at."""
-        return sorted(self._newest_first(after))
+        return sorted(self._committed("batch", after))
 
     def last_batch(self) -> int | None:
-        return next(self._newest_first(), None)
+        return next(self._committed("batch"), None)
 
     def has(self, batch: int) -> bool:
         return files.is_committed(self.spark, self._path(batch))
 
     def notes(self, batch: int) -> Any:
-        return self._record(batch)["notes"]
+        return files.commit_record(self.spark, self._path(batch))["notes"]
 
-    def _newest_first(self, after: int | None = None) -> Iterator[int]:
-        prefix = f"{_BATCH}="
-        names = files.list_names(self.spark, self.folder)
-        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        later = (number for number in numbers if after is None or number > after)
-        return filter(self.has, sorted(later, reverse=True))
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return versions
 
-    def _path(self, batch: int) -> str:
-        return files.join(self.folder, f"{_BATCH}={batch}")
+    def _require_after(self, last: int | None, batch: int) -> None:
+        if last is not None and batch < last:
+            raise ValueError(f"batch {batch} comes before batch {last} of {self.folder}")
+
+    def _path(self, number: int, kind: str = "batch") -> str:
+        return files.join(self.folder, f"{kind}={number}")
+
+    def _committed(self, kind: str, after: int | None = None) -> Iterator[int]:
+        """The numbers of the committed batches or snapshots, newest first."""
+        names = (name.partition("=") for name in files.list_names(self.spark, self.folder))
+        numbers = sorted((int(number) for own, _, number in names if own == kind), reverse=True)
+        later = (number for number in numbers if after is None or number > after)
+        return (n for n in later if files.is_committed(self.spark, self._path(n, kind)))
 
-    def _record(self, batch: int) -> dict[str, Any]:
-        return files.commit_record(self.spark, self._path(batch))
+    def _live(self) -> dict[int, str]:
+        """The folders that a reader needs, newest first."""
+        snapshot = next(self._committed("snapshot"), None)
+        live = {batch: self._path(batch) for batch in self._committed("batch", snapshot)}
+        return live if snapshot is None else live | {snapshot: self._path(snapshot, "snapshot")}
 
     def _write(
-        self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **record: Any
+        self, rows: DataFrame, size: int, path: str, partition_by: Sequence[str], notes: Any = None
     ) -> None:
-        record["schema"] = rows.schema.jsonValue()
+        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+        buckets, schema = 1 + size // bucket_rows, rows.schema.jsonValue()
         if self.cluster_by:
-            record["buckets"], partition_by = self._bucket_count(), [*partition_by, _BUCKET]
+            partition_by = [*partition_by, "bucket"]
             rows = (
-                rows.withColumn(_BUCKET, _bucket_of(self.cluster_by, record["buckets"]))
+                rows.withColumn("bucket", _bucket_of(self.cluster_by, buckets))
                 .hint("rebalance", *partition_by)
                 .sortWithinPartitions(*partition_by, self.cluster_by)
             )
-        write_table(rows, self._path(batch), partition_by)
-        files.commit(self.spark, self._path(batch), record)
+        write_table(rows, path, partition_by)
+        files.commit(self.spark, path, {"schema": schema, "buckets": buckets, "notes": notes})
 
-    def _bucket_count(self) -> int:
-        """The session's setting decides for a new table, which then keeps that number."""
-        if (last := self.last_batch()) is not None:
-            return self._record(last)["buckets"]
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-
-    def _read(self, batches: Sequence[int], only: Selection | None = None) -> DataFrame:
-        """Read by the newest batch's schema, so that columns added later are null before it."""
-        if not batches:
-            raise FileNotFoundError(f"{self.folder} holds no committed batch")
-        record = self._record(batches[-1])
-        schema = StructType.fromJson(record["schema"]).add(_BATCH, LongType())
-        columns = list(schema.names)
-        if self.cluster_by:
-            schema.add(_BUCKET, IntegerType())
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        rows = reader.parquet(*map(self._path, batches))
-        if only is None:
-            return rows.select(*columns)
-        if only.column == self.cluster_by:
-            rows = rows.where(F.col(_BUCKET).isin(only.buckets(record["buckets"])))
-        return only.narrow(rows.select(*columns))
+    def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
+        """The committed columns, which even an empty batch has, then ``batch`` and ``bucket``."""
+        stored = StructType.fromJson(files.commit_record(self.spark, paths[-1])["schema"])
+        schema = stored.add("batch", "long").add("bucket", "integer")
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return rows.select(*schema.names)
 
+    def _open(self, path: str, number: int, only: Selection | None) -> DataFrame:
+        rows = self._scan(path, [path]).withColumn("batch", F.lit(number))
+        buckets = files.commit_record(self.spark, path).get("buckets", 1)
+        if only and only.column == self.cluster_by and buckets > 1:
+            rows = rows.where(only.in_buckets(buckets))
+        return rows.drop("bucket")
 
-class AppendTable(_BatchFolders):
-    """A table whose rows are those of all its batches.
-
-    With ``merge_every``, so many batches at a time are copied into one batch of a table of the same
-    kind in ``merged``. A reader then opens a number of batches that grows only logarithmically.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        cluster_by: str | None = None,
-        merge_every: int | None = None,
-    ):
-        super().__init__(spark, folder, cluster_by)
-        self.merge_every = merge_every
 
-    def append(
-        self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), notes: Any = None
-    ) -> None:
-        """Add rows. ``notes`` is any JSON value to commit together with them."""
-        if self.has(batch):
-            return
-        merged_up_to = self._merged_up_to()
-        if merged_up_to is not None and batch < merged_up_to:
-            raise ValueError(f"batch {batch} comes before batch {merged_up_to} of {self.folder}")
-        self._write(rows, batch, partition_by, notes=notes)
-        if self.merge_every and len(recent := self.batches(merged_up_to)) >= self.merge_every:
-            self._merged().append(self.read(recent), recent[-1], partition_by)
-
-    def read(
-        self, batches: Sequence[int] | None = None, only: Selection | None = None
-    ) -> DataFrame:
-        """The rows of the given batches, by default of all, and of ``only`` some values."""
-        if batches is not None:
-            return self._read(batches, only).drop(_BATCH)
-        merged_up_to = self._merged_up_to()
-        recent = self.batches(merged_up_to)
-        if merged_up_to is None:
-            return self.read(recent, only)
-        older = self._merged().read(only=only)
-        return union_all([older, self.read(recent, only)]) if recent else older
-
-    def read_numbered(self, name: str) -> DataFrame:
-        """All rows, with the number of their batch in a column of this name."""
-        return self._read(self.batches()).withColumnRenamed(_BATCH, name)
-
-    def _merged(self) -> AppendTable:
-        folder = files.join(self.folder, "merged")
-        return AppendTable(self.spark, folder, self.cluster_by, self.merge_every)
-
-    def _merged_up_to(self) -> int | None:
-        return self._merged().last_batch() if self.merge_every else None
-
-
-class KeyedTable(_BatchFolders):
-    """A table with one row per key, in which a later batch replaces the rows of its keys.
-
-    A batch stores only the changed rows. Every ``snapshot_every`` batches the whole table is
-    stored instead, which bounds the number of folders that a reader has to merge.
-    """
+class KeyedTable(AppendTable):
+    """A table with one row per key, in which a later batch replaces the rows of its keys."""
 
     def __init__(
         self,
@@ -192,51 +167,19 @@ class KeyedTable(_BatchFolders):
         snapshot_every: int = 8,
         cluster_by: str | None = None,
     ):
-        super().__init__(spark, folder, cluster_by)
+        super().__init__(spark, folder, cluster_by, snapshot_every)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
     def upsert(self, changes: DataFrame, batch: int, notes: Any = None) -> None:
-        """Insert or replace rows. ``notes`` is any JSON value to commit together with them."""
-        if self.has(batch):
-            return
-        live = self._live_batches()
-        if live and batch < live[-1]:
-            raise ValueError(f"batch {batch} comes before batch {live[-1]} of {self.folder}")
-        compact = len(live) >= self.snapshot_every
-        if compact:
-            numbered = changes.withColumn(_BATCH, F.lit(batch))
-            changes = self._newest(numbered.unionByName(self._read(live), allowMissingColumns=True))
-        self._write(changes, batch, snapshot=compact or not live, notes=notes)
-
-    def read(self, only: Selection | None = None) -> DataFrame:
-        """The current row of each key, or of those with ``only`` some values of a key column."""
-        live = self._live_batches()
-        versions = self._read(live, only)
-        return self._newest(versions) if len(live) > 1 else versions.drop(_BATCH)
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """What one batch stored: its changes or, for a snapshot, the whole table."""
-        return self._read([batch]).drop(_BATCH)
+        """Insert or replace rows. Only the changes are written."""
+        if not self.has(batch):
+            self._require_after(self.last_batch(), batch)
+            self.append(changes, batch, notes=notes)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
+    def _current(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
         ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop(_BATCH, "_age")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, for a retention job to remove."""
-        live = self._live_batches()
-        return [self._path(batch) for batch in self.batches() if batch not in live]
-
-    def _live_batches(self) -> list[int]:
-        """The newest snapshot and the batches after it."""
-        live: list[int] = []
-        for batch in self._newest_first():
-            live.insert(0, batch)
-            if self._record(batch)["snapshot"]:
-                break
-        return live
+        return ranked.where(F.col("_age") == 1).drop("_age")
 
 
 def _bucket_of(column: str, count: int) -> Column:

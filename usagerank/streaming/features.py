@@ -40,11 +40,10 @@ class PartnerTotalsStream(StreamJob):
         """One row per changed user, from the current totals of all their partners."""
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_state_changes(self.totals, rows.withColumn("changed_in", F.lit(batch)), batch)
+        upsert_state_changes(self.totals, rows, batch)
         if self.users.has(batch):
             return
-        stored = self.totals.read_batch(batch)
-        changed = Selection(stored.where(F.col("changed_in") == batch), "uid")
+        changed = Selection(self.totals.read_batches([batch]), "uid")
         self.users.upsert(self.roll_up(self.totals.read(only=changed), changed), batch)
 
     def result(self) -> DataFrame:

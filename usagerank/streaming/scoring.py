@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from usagerank.operators.ranking import predicted_label
 from usagerank.operators.reshape import union_tagged
-from usagerank.plans.refresh import BATCHES_PER_MERGE, LogHistory
+from usagerank.plans.refresh import BATCHES_PER_SNAPSHOT, LogHistory
 from usagerank.plans.scoring_job import TrainedModel
 from usagerank.runtime import materialize
 from usagerank.sources.inputs import Inputs
@@ -26,7 +26,7 @@ class ScoringRosterStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.roster = AppendTable(spark, self.path("roster"), "uid", BATCHES_PER_MERGE)
+        self.roster = AppendTable(spark, self.path("roster"), "uid", BATCHES_PER_SNAPSHOT)
 
     def transform(self, streams: Inputs) -> DataFrame:
         return streams.user_log("wa", ["score"]).select("uid", "load_day")
