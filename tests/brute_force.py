@@ -57,6 +57,46 @@ def boosted_probabilities(x: np.ndarray, y: np.ndarray, is_fit: np.ndarray, sett
     return history
 
 
+def exact_tree(x, y, others, max_depth: int, min_leaf_rows: int, node: int = 1) -> list[tuple]:
+    """``(node, depth, feature, threshold, users, positives, prob, others)`` by plain recursion."""
+
+    def impurity(labels):
+        return labels.sum() * (len(labels) - labels.sum()) / len(labels)
+
+    depth, options = node.bit_length() - 1, []
+    for feature, column in enumerate(x.T if depth < max_depth else ()):
+        values = np.unique(column)
+        for threshold in (values[:-1] + values[1:]) / 2:
+            sides = y[column <= threshold], y[column > threshold]
+            if min(map(len, sides)) >= min_leaf_rows:
+                options.append((impurity(y) - sum(map(impurity, sides)), feature, threshold))
+    counts = len(y), int(y.sum()), y.mean(), len(others)
+    best = max((drop for drop, *_ in options), default=0)
+    if best <= 1e-6:
+        return [(node, depth, None, None, *counts)]
+    feature, threshold = min(rule for drop, *rule in options if drop >= best * (1 - 1e-9))
+    found = [(node, depth, feature, threshold, *counts)]
+    for side in (0, 1):
+        own, own_others = ((rows[:, feature] > threshold) == side for rows in (x, others))
+        limits = max_depth, min_leaf_rows
+        found += exact_tree(x[own], y[own], others[own_others], *limits, 2 * node + side)
+    return found
+
+
+def isotonic(scores: np.ndarray, labels: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The least-squares rising fit by its max-min formula, interpolated ``at`` other scores."""
+    points = np.unique(scores)
+
+    def mean(low, high):
+        return labels[(low <= scores) & (scores <= high)].mean()
+
+    fitted = [
+        max(min(mean(low, high) for high in points[place:]) for low in points[: place + 1])
+        for place in range(len(points))
+    ]
+    return np.interp(at, points, fitted)
+
+
 def log_loss(y: np.ndarray, p: np.ndarray) -> float:
     return float(-np.mean(np.log(np.where(y == 1, p, 1 - p))))
 

@@ -12,6 +12,7 @@ from tests.quick_stack import QUICK_STACK
 from tests.sample_tables import WORKED_CASE, awkward_rows
 from tests.support import data_folder, rows_of, write_tables
 from usagerank.plans.scoring_job import TrainedModel, train_stack
+from usagerank.queries import models
 from usagerank.runtime import build_session
 
 
@@ -61,6 +62,14 @@ def quick_model(spark, mixed_dir, tmp_path_factory) -> tuple[str, TrainedModel]:
     return folder, train_stack(spark, mixed_dir, folder, QUICK_STACK)
 
 
+@pytest.fixture
+def quick_models(monkeypatch) -> None:
+    """Let the model queries use the small stack."""
+    monkeypatch.setattr(models, "STACK", QUICK_STACK)
+    for name in models.BASE_MODELS:
+        monkeypatch.setitem(models.BASE_MODELS, name, QUICK_STACK.base[f"p_{name}"])
+
+
 def write_mixed_tables(folder: Path, scale: str) -> str:
     supplied = Path(data_folder(scale))
     tables = {

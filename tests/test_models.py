@@ -83,6 +83,23 @@ def test_the_whole_stack_on_users_it_never_saw(run, folds):
     assert 0.7 < users.auc[0] < 0.95
 
 
+def test_calibration_brings_the_stacks_scores_to_the_scale_of_the_labels(run, scoring_users):
+    users = run(models.calibrated_scores)
+    held_out, scored = (users[users.side == side].set_index("uid") for side in ("holdout", "score"))
+    evaluated = run(models.stack_holdout_evaluation).set_index("uid").sort_index()
+    assert held_out.prob.sort_index().equals(evaluated.prob)
+    assert sorted(scored.index) == scoring_users and scored.prob.between(0.47, 0.53).all()
+    assert scored.calibrated.mean() == pytest.approx(held_out.label.mean(), abs=0.06)
+
+
+def test_detection_improves_until_it_equals_that_on_the_whole_history(run):
+    weekly = run(models.detection_backtest)
+    aucs = weekly.groupby("week_index").auc.first()
+    last = weekly[weekly.week_index == aucs.index[-1]].set_index("uid").sort_index()
+    assert last.prob.equals(run(models.stack_holdout_evaluation).set_index("uid").sort_index().prob)
+    assert aucs.iloc[0] < aucs.iloc[-1] < 0.95
+
+
 def assert_best_point_is_marked(scores, point):
     assert list(scores.mean_auc) == pytest.approx(list(scores.groupby(point).auc.transform("mean")))
     assert sorted(scores.fold[scores.is_best]) == [0, 1, 2, 3, 4]

@@ -16,13 +16,6 @@ from usagerank.operators.reshape import melt
 from usagerank.queries import baselines, blocks, estimates, logs, matrices, models
 
 
-@pytest.fixture
-def quick_models(monkeypatch):
-    monkeypatch.setattr(models, "STACK", QUICK_STACK)
-    for name in models.BASE_MODELS:
-        monkeypatch.setitem(models.BASE_MODELS, name, QUICK_STACK.base[f"p_{name}"])
-
-
 def test_pivots_are_stored_as_wide_tables(spark, worked_dir, tmp_path):
     blocks.count_pivot(spark, worked_dir, str(tmp_path))
     blocks.sum_pivot(spark, worked_dir, str(tmp_path))

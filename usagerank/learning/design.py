@@ -54,15 +54,18 @@ def spread_for_scoring(rows: DataFrame) -> DataFrame:
 
 def feature_cells(rows: DataFrame, *keep: str) -> DataFrame:
     """``(keep, feature, value)`` for each cell, where ``feature`` is its index in the array."""
-    value = F.col("value")
-    comparable = F.when(value == F.rint(value), value).otherwise(F.round(value, COMPARED_DECIMALS))
     cells = rows.select(*keep, F.posexplode("features").alias("feature", "value"))
-    return cells.withColumn("value", comparable)
+    return cells.withColumn("value", comparable(F.col("value")))
+
+
+def comparable(value: Column) -> Column:
+    """The value rounded half up to ``COMPARED_DECIMALS``. Whole numbers skip the slow rounding."""
+    return F.when(value == F.rint(value), value).otherwise(F.round(value, COMPARED_DECIMALS))
 
 
 def feature_name(features: Sequence[str]) -> Column:
-    """The name for the index in the column ``feature``."""
-    return F.lit(list(features))[F.col("feature")].alias("feature")
+    """The name for the index in the column ``feature``, or null where there is none."""
+    return F.get(F.lit(list(features)), "feature").alias("feature")
 
 
 def require_unique_users(rows: DataFrame, name: str) -> None:

@@ -10,30 +10,34 @@ from pyspark.sql import functions as F
 
 from usagerank.learning.base import NO_FOLD, Learner, array_mean, fit_all
 from usagerank.learning.boosting import Boosting
-from usagerank.learning.design import feature_name, spread_for_scoring
+from usagerank.learning.calibration import Calibration
+from usagerank.learning.design import feature_name, pack_features, spread_for_scoring
+from usagerank.learning.exact_tree import ExactTree
 from usagerank.learning.selection import (
     best_of,
     cross_validate,
     parameter_grid,
     require_both_classes_per_fold,
 )
-from usagerank.learning.stacking import BaseModels
+from usagerank.learning.stacking import BaseModels, FittedStack
 from usagerank.learning.storage import save_fitted
+from usagerank.operators.folds import stratified_folds
 from usagerank.operators.metrics import cumulative_gains, roc_auc
 from usagerank.operators.ranking import predicted_label
 from usagerank.operators.reshape import small_table, union_tagged
+from usagerank.plans.backtest import backtest
 from usagerank.plans.end_to_end import run_end_to_end
 from usagerank.plans.feature_job import run_feature_job
-from usagerank.plans.features import one_side, users_of_both_sides
+from usagerank.plans.features import matrix_and_layout, one_side, users_of_both_sides
 from usagerank.plans.ranking_job import run_ranking_job
-from usagerank.plans.scoring_job import score_logs, train_stack
+from usagerank.plans.scoring_job import TrainedModel, score_logs, train_stack
 from usagerank.plans.telecom import BOOSTED_TREES, FINAL_MODEL, FOREST, STACK
 from usagerank.queries.matrices import Design, design_of, training_design
 from usagerank.runtime import materialize, output_folder
 from usagerank.sources import files
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CHANNELS
-from usagerank.sources.tables import store
+from usagerank.sources.tables import store, table_path
 
 HOLDOUT_FOLD = 0
 
@@ -139,9 +143,8 @@ def stack_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     The stack's own cross-validated AUC can be optimistic, because the base models behind the
     final model's fit rows have seen its validation rows.
     """
-    rows, set_aside = training_design(spark, data_dir).rows, F.col("fold") == HOLDOUT_FOLD
-    stack, _ = STACK.fit(materialize(STACK.assign_folds(rows.where(~set_aside).drop("fold"))))
-    scored = materialize(stack.score(spread_for_scoring(rows.where(set_aside))))
+    stack, set_aside = _fit_without_holdout(training_design(spark, data_dir).rows)
+    scored = materialize(stack.score(spread_for_scoring(set_aside)))
     auc = F.lit(roc_auc(scored, score="prob").first()["auc"]).cast("double")
     return scored.select(
         "uid", "label", *STACK.base, "prob", predicted_label().alias("predicted"), auc.alias("auc")
@@ -154,6 +157,49 @@ def ranking_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains.withColumnRenamed("part", "tenth")
 
 
+def calibrated_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Calibrate the stack on the users it never saw, and give those and the scoring users a rate.
+
+    The stack's own ``prob`` stays near one half. ``calibrated`` is the share of positives to expect
+    at that score. The scoring users' values are stored, and so is the calibration.
+    """
+    inputs = Inputs.from_tables(spark, data_dir)
+    users = users_of_both_sides(stratified_folds(inputs.roster()), inputs.scoring_roster())
+    rows = design_of(users, inputs).rows
+    stack, set_aside = _fit_without_holdout(one_side(rows, "train"))
+    sides = {"holdout": set_aside, "score": one_side(rows, "score")}
+    scored = stack.score(spread_for_scoring(union_tagged("side", sides)))
+    scored = materialize(scored.select("side", "uid", "label", "prob"))
+
+    calibration = Calibration.fit(one_side(scored, "holdout"))
+    calibrated = calibration.apply(scored)
+    folder = output_folder(spark, output_dir, "calibrated")
+    store(one_side(calibrated, "score"), table_path(folder, "calibrated_scores"))
+    calibration.save(files.join(folder, "calibration"))
+    return calibrated
+
+
+def detection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the users that the stack never saw after each week, on the rows delivered by then."""
+    inputs = Inputs.from_tables(spark, data_dir)
+    matrix, layout = matrix_and_layout(stratified_folds(inputs.roster()), inputs.user_logs())
+    stack, set_aside = _fit_without_holdout(materialize(pack_features(matrix).drop("imputed")))
+    logs = {channel: inputs.log(channel) for channel in CHANNELS}
+    weekly = backtest(TrainedModel(layout, stack), set_aside.select("uid", "label"), logs)
+    return weekly.withColumnRenamed("period", "week_index")
+
+
+def exact_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable tree within the forest's limits, with both sides' users under each rule."""
+    inputs = Inputs.from_tables(spark, data_dir)
+    users = users_of_both_sides(inputs.roster(), inputs.scoring_roster())
+    rows, features = design_of(users, inputs)
+    tree = ExactTree(FOREST.max_depth, FOREST.min_leaf_rows).grow(one_side(rows, "train"))
+    return tree.describe(features, one_side(rows, "score"), "score_users")
+
+
 def log_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each log is worth: out-of-fold probabilities and AUC from its features alone."""
     rows, features = _stacking_design(spark, data_dir)
@@ -220,6 +266,13 @@ def _fit_with_holdout(spark: SparkSession, data_dir: str, learner: Learner) -> D
     return scored.select("uid", "label", (F.col("fold") == HOLDOUT_FOLD).alias("held_out"), "prob")
 
 
+def _fit_without_holdout(rows: DataFrame) -> tuple[FittedStack, DataFrame]:
+    """The stack of all other users, in folds made anew, and the rows that were set aside."""
+    set_aside = F.col("fold") == HOLDOUT_FOLD
+    stack, _ = STACK.fit(materialize(STACK.assign_folds(rows.where(~set_aside).drop("fold"))))
+    return stack, rows.where(set_aside)
+
+
 def _fold_models_and_scoring_rows(spark: SparkSession, data_dir: str) -> tuple[BaseModels, Design]:
     inputs = Inputs.from_tables(spark, data_dir)
     users = users_of_both_sides(STACK.assign_folds(inputs.roster()), inputs.scoring_roster())
