@@ -42,8 +42,9 @@ def texts():
     [
         (queries.benchmark_overlap, queries_sql.BENCHMARK_HITS),
         (queries.similar_documents, queries_sql.JACCARD_COMPONENTS),
+        (queries.highest_products, queries_sql.HIGHEST_PRODUCTS),
     ],
-    ids=["benchmark", "similar"],
+    ids=["benchmark", "similar", "products"],
 )
 def test_a_query_matches_its_sql(spark, query, sql):
     assert_matches_sql(query(spark, data_folder("sf0.01")), sql, data_folder("sf0.01"))

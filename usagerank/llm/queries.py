@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, over the tables of one folder.
 
-Each query takes ``(spark, data_dir)``, covers its whole table and returns one row per input row.
+Each query takes ``(spark, data_dir)`` and covers its whole table.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from usagerank.llm.quality import GatedAttention
 from usagerank.llm.sentence_pieces import PieceModel
 from usagerank.llm.sharding import VectorPacking
 from usagerank.llm.token_files import TokenWriter, read_documents
+from usagerank.llm.top_k_search import NormBucketSearch
 from usagerank.llm.toxicity import FactorizationMachine, ToxicityModel
 from usagerank.llm.training import is_held_out
 from usagerank.llm.url_filter import RuleMiner, judge_urls, listed_verdicts
 from usagerank.llm.urls import ALLOW, BLOCK, SiteRule
+from usagerank.llm.vectors import quantize
 from usagerank.runtime import output_folder
 from usagerank.sources.tables import table_path
 
@@ -158,6 +160,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(width=3, percent=90).link(read_table(spark, data_dir, "documents"))
 
 
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others of highest inner product, in steps of 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 64).alias("embedding"))
+    return NormBucketSearch(k=20).search(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

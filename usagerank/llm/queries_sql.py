@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated by brute force in SQL for DuckDB."""
+"""What four of the corpus queries return, stated by brute force in SQL for DuckDB."""
 
 # Expects links(id, other) in both directions, and gives each linked id's count and component.
 _GROUPS = """
@@ -89,3 +89,19 @@ SELECT doc_id, len(w) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
        hits.n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+HIGHEST_PRODUCTS = """
+WITH usable AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM usable q JOIN usable c ON len(q.vector) = len(c.vector)
+    WHERE q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
