@@ -3,14 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import combinations, product
+from itertools import combinations, compress, product
 
 import pytest
 
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, rows_of
+from usagerank.llm import url_filter
 from usagerank.llm.queries import SITE_RULES
-from usagerank.llm.url_filter import RuleMiner, judge_urls
+from usagerank.llm.url_filter import MinedRules, RuleMiner, judge_urls
 from usagerank.operators.reshape import small_table
 
 MINER = RuleMiner(min_support=0.03, min_confidence=0.85)
@@ -70,23 +71,83 @@ def subsets(tokens, largest):
     return (part for size in range(1, largest + 1) for part in combinations(tokens, size))
 
 
-def assert_same_rules(rules, expected):
-    found = rules.selectExpr("array_join(tokens, ' ')", "verdict", "confidence", "support")
+def assert_same_rules(mined, expected):
+    """A rule over items stands for one rule for each choice among their tokens."""
+    tokens = defaultdict(list)
+    for token, item in rows_of(mined.items):
+        tokens[item].append(token)
+    found = [
+        (" ".join(sorted(choice)), *measures)
+        for items, *measures, _ in rows_of(mined.rules)
+        for choice in product(*map(tokens.get, items))
+    ]
     assert_same_rows(found, expected)
 
 
+def judged_by_scanning(tokens, rules):
+    fitting = [
+        (confidence, support, verdict, body.split())
+        for body, verdict, confidence, support in rules
+        if tokens.issuperset(body.split())
+    ]
+    confidence, _, verdict, evidence = max(fitting, default=(None, None, "allow", []))
+    return verdict, " ".join(evidence) or None, confidence
+
+
 def test_mined_rules_equal_brute_force(rules, examples):
     expected = brute_force_rules(examples)
     assert ("host:free path:pills", "block") in [rule[:2] for rule in expected]
     assert_same_rules(rules, expected)
 
 
-def test_the_level_wise_search_finds_the_same_rules(spark, examples):
+@pytest.mark.parametrize("head", [0, 4])
+def test_support_from_tails_gives_the_same_rules(spark, examples, head):
     rows = [(i, url, verdict) for i, (url, _, verdict) in enumerate(examples)]
-    mined = replace(MINER, fp_growth_items=0).mine(labelled(spark, rows))
+    mined = replace(MINER, fp_growth_items=head).mine(labelled(spark, rows))
     assert_same_rules(mined, brute_force_rules(examples))
 
 
+def test_a_few_long_urls_leave_all_mining_to_fp_growth(spark, examples, monkeypatch):
+    everything = set().union(*(tokens for _, tokens, _ in examples))
+    long_url = "http://free.shop.news.test/pills/books/games?p=1&2&3"
+    mixed = examples[:396] + [(long_url, everything, verdict) for verdict in ["block", "allow"] * 2]
+    monkeypatch.delattr(url_filter, "_grow")
+    rows = labelled(spark, [(i, url, verdict) for i, (url, _, verdict) in enumerate(mixed)])
+    assert_same_rules(replace(MINER, fp_growth_items=5).mine(rows), brute_force_rules(mixed))
+
+
+def test_the_index_gives_the_verdicts_of_a_scan_of_all_rules(spark, monkeypatch):
+    """Confidence and support take two values each, so that most verdicts come from ties."""
+    draw, names = random.Random(0), [f"path:t{i}" for i in range(9)]
+    bodies = draw.sample(list(subsets(names, 3)), 70)
+    rules = [
+        (list(body), *map(draw.choice, (["allow", "block"], [0.9, 1.0], [0.1, 0.2])), body[0])
+        for body in bodies
+    ]
+    items = small_table(spark, [(name, name) for name in names], "token string, item string")
+    held = [draw.sample(names, draw.randint(0, 6)) for _ in range(200)]
+    urls = ["http://a.test/" + "/".join(name[5:] for name in own) for own in held]
+    monkeypatch.setattr(url_filter, "_LISTED_RULES", 3)
+    mined = MinedRules(small_table(spark, rules, url_filter.RULES), items)
+    judged = judge_urls(pages(spark, list(enumerate(urls))), mined).drop("host", "path", "rule")
+    plain = [(" ".join(body), *measures) for body, *measures, _ in rules]
+    expected = [(i, *judged_by_scanning(set(own), plain)) for i, own in enumerate(held)]
+    assert_same_rows(judged, expected)
+
+
+def test_groups_of_inseparable_tokens_are_not_multiplied_out(spark):
+    groups = ["/".join(f"{letter}{i}" for i in range(40)) for letter in "abc"]
+    rows = [
+        (1, "http://x.test/" + "/".join(compress(groups, held)), "block" if all(held) else "allow")
+        for held in product([0, 1], repeat=3)
+    ]
+    mined = RuleMiner().mine(labelled(spark, rows * 5))
+    assert rows_of(mined.rules.select("items")) == [(["path:a0", "path:b0", "path:c0"],)]
+    judged = judge_urls(pages(spark, [(1, "http://y/c7/a39/b2/a4"), (2, "http://y/a1/b1")]), mined)
+    expected = [(1, "block", "path:a39 path:b2 path:c7"), (2, "allow", None)]
+    assert_same_rows(judged.select("page_id", "verdict", "evidence"), expected)
+
+
 def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark):
     """Two hosts and two paths matter only in pairs, beside eleven tokens that each lean."""
     draw, examples = random.Random(0), []
@@ -141,5 +202,6 @@ def test_a_repeated_url_of_many_tokens_does_not_blow_up_mining(spark):
     crowded = "http://spam.test/" + "/".join(f"w{i}" for i in range(60))
     rows = [(1, crowded, "block")] * 10 + [(2, "http://fine.test/", "allow")] * 20
     mined = RuleMiner().mine(labelled(spark, [*rows, (3, None, "allow")]))
-    found = sorted(rows_of(mined.selectExpr("verdict", "size(tokens)", "support")))
-    assert found == [("allow", 1, 20 / 31)] + [("block", 1, 10 / 31)] * 61
+    blocking = ["host:spam", *(f"path:w{i}" for i in range(60))]
+    expected = [(token, "block", 1.0, 10 / 31) for token in blocking]
+    assert_same_rules(mined, [("host:fine", "allow", 1.0, 20 / 31), *expected])

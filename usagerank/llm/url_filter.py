@@ -1,14 +1,20 @@
 """URL filtering by class association rules (Liu, Hsu and Ma, KDD 1998), in Spark alone.
 
-FP-growth finds the combinations of URL tokens that go with a verdict, or a level-wise search where
-URLs are too long for it. Rules are pruned by support, confidence and redundancy, and an inverted
-index brings each URL to the few rules it can match.
+FP-growth finds the combinations of URL tokens that go with a verdict. Rules are pruned by support,
+confidence and redundancy, and an inverted index brings each URL to the few rules it can match.
+
+FP-growth lists all 2^n subsets of n items that often come together, so two things keep n small
+without losing a rule. Tokens that occur in the same examples are one item. And an example enters
+FP-growth with its commonest items, its *head*; the support that it gives through the others, its
+*tail*, is added by joins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -19,7 +25,17 @@ from usagerank.operators.reshape import union_all
 from usagerank.operators.skew import lookup_join
 from usagerank.runtime import materialize
 
-RULES = "tokens array<string>, verdict string, confidence double, support double, anchor string"
+RULES = "items array<string>, verdict string, confidence double, support double, anchor string"
+
+# A row of the inverted index lists about so many rules at most.
+_LISTED_RULES = 256
+
+
+class MinedRules(NamedTuple):
+    rules: DataFrame
+    """The ``RULES``, where ``anchor`` is a rule's rarest item."""
+    items: DataFrame
+    """``(token, item)``. A URL has an item if it has any of that item's tokens."""
 
 
 @dataclass(frozen=True)
@@ -29,10 +45,7 @@ class RuleMiner:
     A rule needs the share ``min_support`` of the examples and at least ``min_examples`` of them.
     Its confidence must reach ``min_confidence`` and exceed the overall share of its verdict.
     About ``max_training_rows`` examples are drawn by a hash of their id, each with all its tokens.
-
-    Tokens that occur in the same examples are mined as one item. FP-growth lists all 2^n subsets of
-    n items that come together, so it is used only if no example has over ``fp_growth_items`` of
-    them. The level-wise search that is used otherwise gives the same rules.
+    A head has ``fp_growth_items`` items at most, which has no effect on the rules.
     """
 
     min_support: float = 0.005
@@ -47,8 +60,8 @@ class RuleMiner:
         id_column: str = "page_id",
         url: str = "url",
         verdict: str = "verdict",
-    ) -> DataFrame:
-        """The ``RULES``, where ``anchor`` is a rule's rarest token.
+    ) -> MinedRules:
+        """All rules that are strong enough, and more confident than any of their parts.
 
         Rows whose verdict is neither allow nor block are ignored, and repeated rows count each
         time. Unless both verdicts occur there is nothing to tell apart, and there are no rules.
@@ -67,26 +80,53 @@ class RuleMiner:
 
         items = materialize(_frequent_items(examples, needed))
         baskets = materialize(_baskets(examples, items))
-        if _longest(baskets, "items") <= self.fp_growth_items:
-            proposed = self._by_fp_growth(baskets, needed, total)
-        else:
-            proposed = _by_levels(baskets, needed, total)
+        counted = self._frequent_rules(baskets, items, math.ceil(needed), total)
+        agreeing = F.col("agreeing")
+        proposed = counted.withColumns(
+            {"confidence": agreeing / F.col("count"), "support": agreeing / total}
+        )
         overall = F.when(F.col("verdict") == BLOCK, blocked).otherwise(total - blocked) / total
         strong = (F.col("confidence") >= self.min_confidence) & (F.col("confidence") > overall)
-        rules = materialize(_anchored(proposed.where(strong), items))
-        return materialize(_expanded(materialize(_without_redundant(rules)), items))
+        rules = proposed.where(strong).select("items", "verdict", "confidence", "support", "anchor")
+        tokens = items.select(F.explode("tokens").alias("token"), "item")
+        return MinedRules(materialize(_without_redundant(materialize(rules))), tokens)
 
-    def _by_fp_growth(self, baskets: DataFrame, needed: float, total: int) -> DataFrame:
+    def _frequent_rules(
+        self, baskets: DataFrame, items: DataFrame, needed: int, total: int
+    ) -> DataFrame:
+        """Rules with the ``count`` of examples that match and the ``agreeing`` ones among those.
+
+        Either tails give a rule less than half of the support that it needs, and FP-growth finds
+        it from the rest, or they give more, and it is grown from its anchor.
+        """
+        beyond = F.slice("items", self.fp_growth_items + 1, F.size("items"))
+        tails = baskets.withColumn("item", F.explode(beyond))
+        by_item = tails.groupBy("item", "verdict").agg(F.sum("repeats").alias("repeats"))
+        most, half = by_item.agg(F.max("repeats")).first()[0] or 0, (needed + 1) // 2
+        found = self._by_fp_growth(baskets, needed - min(most, half - 1), total)
+        rules = materialize(_anchored(found, items))
+        if most:
+            rules = _with_support_of(tails, rules).where(F.col("agreeing") >= needed)
+        if most >= half:
+            grown = _grow(baskets, self.fp_growth_items, needed, half)
+            rules = union_all([rules, *grown]).distinct()
+        return rules
+
+    def _by_fp_growth(self, baskets: DataFrame, needed: int, total: int) -> DataFrame:
         repeated = baskets.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        with_verdict = repeated.select(F.array_append("items", F.col("verdict")).alias("items"))
+        head = F.array_append(F.slice("items", 1, self.fp_growth_items), F.col("verdict"))
         # FP-growth rounds the share up to a count, which must not overshoot by a rounding error.
-        miner = FPGrowth(minSupport=(needed - 1e-6) / total, minConfidence=self.min_confidence)
-        return (
-            miner.fit(materialize(with_verdict))
-            .associationRules.withColumn("verdict", F.col("consequent")[0])
-            .where(F.col("verdict").isin(ALLOW, BLOCK))
-            .select(F.array_sort("antecedent").alias("tokens"), "verdict", "confidence", "support")
+        miner = FPGrowth(minSupport=(needed - 0.5) / total)
+        verdicts = F.lit([ALLOW, BLOCK])
+        sets = materialize(
+            miner.fit(materialize(repeated.select(head.alias("items")))).freqItemsets.select(
+                F.array_sort(F.array_except("items", verdicts)).alias("items"),
+                F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
+                "freq",
+            )
         )
+        bodies = sets.where(F.isnull("verdict")).selectExpr("items", "freq AS count")
+        return sets.dropna().withColumnRenamed("freq", "agreeing").join(bodies, "items")
 
 
 def listed_verdicts(
@@ -104,23 +144,37 @@ def listed_verdicts(
 
 def judge_urls(
     pages: DataFrame,
-    mined_rules: DataFrame,
+    mined: MinedRules,
     site_rules: Sequence[SiteRule] = (),
     id_column: str = "page_id",
     url: str = "url",
 ) -> DataFrame:
     """Each row's id, ``host``, ``path``, ``rule``, ``verdict``, ``evidence`` and ``confidence``.
 
-    The longest site ``rule`` that fits decides. Otherwise the best mined rule does, whose tokens
-    are the ``evidence``: the most confident, then the best supported, then block before allow.
+    The longest site ``rule`` that fits decides. Otherwise the best mined rule does: the most
+    confident, then the best supported, then block before allow, then the last ``evidence`` in sort
+    order. The evidence is the URL's first token, in that order, of each of the rule's items.
+
     A URL that no rule matches is allowed, as is one that is null or has no ``://``, whose host and
     path are empty. URLs of any length are used whole, and every row is judged by its own URL,
     whatever its id. Other columns are ignored, and an empty table gives no rows.
     """
     listed = listed_verdicts(pages, site_rules, id_column, url)
     unlisted = listed.where(F.col("rule").isNull()).select("url").distinct()
-    matched = _matches(unlisted.withColumn("tokens", tokens_of(F.col("url"))), mined_rules)
-    best = materialize(matched.groupBy("url").agg(F.max("match").alias("match")))
+    tokens = unlisted.withColumn("token", F.explode(tokens_of(F.col("url"))))
+    held = (
+        lookup_join(tokens, mined.items, ["token"], "inner", table_size=mined.items.count())
+        .groupBy("url", "item")
+        .agg(F.min("token").alias("token"))
+        .groupBy("url")
+        .agg(F.map_from_entries(F.collect_list(F.struct("item", "token"))).alias("own"))
+        .withColumn("items", F.map_keys("own"))
+    )
+    evidence = F.array_sort(F.transform("match.items", lambda item: F.col("own")[item]))
+    merits = "match.confidence", "match.support", "match.verdict"
+    choice = F.struct(*merits, evidence.alias("tokens"))
+    matched = _matches(held.withColumn("item", F.explode("items")), mined.rules)
+    best = materialize(matched.groupBy("url").agg(F.max(choice).alias("match")))
     return listed.join(best, "url", "left").select(
         id_column,
         "host",
@@ -132,20 +186,29 @@ def judge_urls(
     )
 
 
-def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row once per rule within its ``tokens``, with that rule as ``match``.
+def _matches(probes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each probe once per rule that is anchored at its ``item`` and lies within its ``items``.
 
-    The index lists a rule under its rarest token only, so common tokens have short lists.
+    The index lists a rule under its rarest item only, so common items have short lists. A list
+    that is long all the same is spread over several rows.
     """
-    rule = F.struct("confidence", "support", "verdict", "tokens", "anchor")
-    index = rules.groupBy(F.col("anchor").alias("token")).agg(F.collect_list(rule).alias("rules"))
-    probes = rows.withColumn("token", F.explode("tokens"))
+    parts = F.ceil(F.count("*") / _LISTED_RULES).alias("parts")
+    anchors, size = rules.groupBy(F.col("anchor").alias("item")).agg(parts), rules.count()
+    index = (
+        rules.select(F.col("anchor").alias("item"), F.struct("*").alias("rule"))
+        .join(anchors, "item")
+        .groupBy("item", (F.pmod(F.hash("rule.items"), "parts") + 1).alias("part"))
+        .agg(F.collect_list("rule").alias("rules"))
+    )
+    spread = lookup_join(probes, anchors, ["item"], "inner", table_size=size).withColumn(
+        "part", F.explode(F.expr("sequence(1L, parts)"))
+    )
 
-    def is_contained(candidate: Column) -> Column:
-        return F.forall(candidate["tokens"], lambda token: F.array_contains("tokens", token))
+    def is_contained(rule: Column) -> Column:
+        return F.forall(rule["items"], lambda item: F.array_contains("items", item))
 
-    return lookup_join(probes, index, ["token"], "inner", table_size=rules.count()).select(
-        *rows.columns, F.explode(F.filter("rules", is_contained)).alias("match")
+    return lookup_join(spread, index, ["item", "part"], "inner", table_size=size).select(
+        *probes.columns, F.explode(F.filter("rules", is_contained)).alias("match")
     )
 
 
@@ -154,12 +217,8 @@ def _counts() -> tuple[Column, Column]:
     return F.sum("repeats").alias("count"), F.sum(blocks).alias("blocked")
 
 
-def _longest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.max(F.size(column))).first()[0] or 0
-
-
 def _frequent_items(examples: DataFrame, needed: float) -> DataFrame:
-    """The frequent tokens that share all their examples, as ``members`` of their first ``token``.
+    """The frequent ``tokens`` that share all their examples, as one ``item`` named by the first.
 
     Sets of examples are compared by their size and the sum of their 64-bit hashes.
     """
@@ -170,112 +229,120 @@ def _frequent_items(examples: DataFrame, needed: float) -> DataFrame:
         .agg(F.sum("repeats").alias("count"), F.sum("example").alias("examples"))
         .where(F.col("count") >= needed)
         .groupBy("count", "examples")
-        .agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+        .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
         .drop("examples")
     )
 
 
 def _baskets(examples: DataFrame, items: DataFrame) -> DataFrame:
-    """How often each verdict comes with each sorted list of ``items``, which may be empty."""
+    """How often each verdict comes with each list of ``items``, commonest first, or with none."""
     tokens = examples.select(
         "verdict",
         "repeats",
         F.xxhash64("tokens").alias("example"),
         F.explode_outer("tokens").alias("token"),
     )
-    names = items.select("token", F.col("token").alias("item"))
+    names = items.select(F.col("item").alias("token"), F.struct("count", "item").alias("ranked"))
     return (
         lookup_join(tokens, names, ["token"], table_size=items.count())
         .groupBy("verdict", "repeats", "example")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list("ranked"), asc=False)["item"].alias("items"))
         .groupBy("verdict", "items")
         .agg(F.sum("repeats").alias("repeats"))
     )
 
 
-def _by_levels(baskets: DataFrame, needed: float, total: int) -> DataFrame:
-    """Grow rules by one item at a time, for as long as any has support and counterexamples."""
-    held = baskets.withColumn("tokens", F.array().cast("array<string>"))
-    allowed = F.col("count") - F.col("blocked")
-    agreeing = F.when(F.col("verdict") == BLOCK, F.col("blocked")).otherwise(allowed)
+def _with_support_of(tails: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the examples that hold a rule, but whose head lacks its anchor."""
+    agrees = F.when(F.col("verdict") == F.col("match.verdict"), F.col("repeats")).otherwise(0)
+    added = _matches(tails, rules).select(
+        "match.items",
+        "match.verdict",
+        "match.anchor",
+        F.col("repeats").alias("count"),
+        agrees.alias("agreeing"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("count", "agreeing"))
+    return rules.unionByName(added).groupBy("items", "verdict", "anchor").agg(*sums)
+
+
+def _grow(baskets: DataFrame, head_items: int, needed: int, from_tails: int) -> list[DataFrame]:
+    """For each length, the rules that get at least ``from_tails`` of their support from tails.
+
+    A rule grows from its anchor by ever commoner items, for as long as it has counterexamples.
+    """
+    held = baskets.select("*", F.posexplode("items").alias("place", "anchor")).selectExpr(
+        "verdict AS label",
+        "repeats",
+        f"IF(place >= {head_items}, repeats, 0) AS in_tail",
+        "array(anchor) AS items",
+        "slice(items, 1, place) AS commoner",
+    )
     levels: list[DataFrame] = []
     while True:
-        held = held.select("*", F.posexplode("items").alias("place", "item")).select(
-            "verdict",
-            "repeats",
-            F.array_append("tokens", F.col("item")).alias("tokens"),
-            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
-        )
+        agrees = F.col("label") == F.col("verdict")
         rules = (
-            held.groupBy("tokens")
-            .agg(*_counts())
-            .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
-            .where(agreeing >= needed)
-            .withColumn("against", F.col("count") - agreeing)
+            held.withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+            .groupBy("items", "verdict")
+            .agg(
+                F.sum("repeats").alias("count"),
+                F.sum(F.when(agrees, F.col("repeats"))).alias("agreeing"),
+                F.sum(F.when(agrees, F.col("in_tail"))).alias("in_tail"),
+            )
+            .where(f"agreeing >= {needed} AND in_tail >= {from_tails}")
+            .drop("in_tail")
         )
         levels.append(materialize(_sharper(rules, levels[-1]) if levels else rules))
-        growing = levels[-1].where(F.col("against") > 0).select("tokens").distinct()
+        growing = levels[-1].where("agreeing < count").select("items").distinct()
         if not (size := growing.count()):
             break
-        held = lookup_join(held, growing, ["tokens"], "left_semi", table_size=size)
-    confidence, support = agreeing / F.col("count"), agreeing / total
-    return union_all(levels).select(
-        "tokens", "verdict", confidence.alias("confidence"), support.alias("support")
-    )
+        held = materialize(lookup_join(held, growing, ["items"], "left_semi", table_size=size))
+        longer = {"items": "array_append(items, item)", "commoner": "slice(commoner, 1, place)"}
+        held = held.select("*", F.posexplode("commoner").alias("place", "item")).select(
+            *(F.expr(longer.get(name, name)).alias(name) for name in held.columns)
+        )
+    named = {"anchor": F.col("items")[0], "items": F.array_sort("items")}
+    return [level.withColumns(named) for level in levels]
 
 
 def _sharper(rules: DataFrame, shorter: DataFrame) -> DataFrame:
-    """The rules in which every item rules out a counterexample that the others let through.
+    """The rules in which each item after the anchor rules out a counterexample of the others.
 
     An item that rules out none cannot raise the confidence of this rule or of any that contains it,
     so all of those are redundant.
     """
-    parts = shorter.select("tokens", "verdict", "against").toDF("part", "verdict", "against_part")
+    parts = shorter.selectExpr("items AS part", "verdict", "count - agreeing AS against_part")
     return (
-        rules.withColumn("token", F.explode("tokens"))
-        .withColumn("part", F.array_remove("tokens", F.col("token")))
+        rules.withColumn("item", F.explode(F.slice("items", 2, F.size("items"))))
+        .withColumn("part", F.array_remove("items", F.col("item")))
         .join(parts, ["part", "verdict"])
-        .where(F.col("against") < F.col("against_part"))
+        .where("count - agreeing < against_part")
         .groupBy(*rules.columns)
         .agg(F.count("*").alias("useful"))
-        .where(F.col("useful") == F.size("tokens"))
+        .where(F.col("useful") == F.size("items") - 1)
         .drop("useful")
     )
 
 
 def _anchored(rules: DataFrame, items: DataFrame) -> DataFrame:
+    ranks = items.select("item", F.struct("count", "item").alias("ranked"))
+    each = rules.withColumn("item", F.explode("items"))
     return (
-        rules.withColumn("token", F.explode("tokens"))
-        .join(items, "token")
-        .groupBy(*rules.columns)
-        .agg(F.min(F.struct("count", "token"))["token"].alias("anchor"))
-    )
-
-
-def _expanded(rules: DataFrame, items: DataFrame) -> DataFrame:
-    """Each rule once for every way to choose one member of each of its items, rarest first."""
-    chosen = (
-        rules.withColumn("token", F.explode("tokens"))
-        .join(items, "token")
+        lookup_join(each, ranks, ["item"], "inner", table_size=items.count())
         .groupBy(*rules.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "members")))["members"].alias("choices"))
+        .agg(F.min("ranked")["item"].alias("anchor"))
     )
-    picks = [f"pick_{place}" for place in range(max(1, _longest(rules, "tokens")))]
-    for place, pick in enumerate(picks):
-        chosen = chosen.withColumn(pick, F.explode_outer(F.get("choices", place)))
-    tokens = F.array_sort(F.array_compact(F.array(*picks)))
-    return chosen.withColumns({"tokens": tokens, "anchor": F.col(picks[0])}).select(*rules.columns)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop each rule of which a part gives the same verdict with at least its confidence."""
     makes_redundant = (
-        (F.size("match.tokens") < F.size("tokens"))
+        (F.size("match.items") < F.size("items"))
         & (F.col("match.verdict") == F.col("verdict"))
         & (F.col("match.confidence") >= F.col("confidence"))
     )
     return (
-        _matches(rules, rules)
+        _matches(rules.withColumn("item", F.explode("items")), rules)
         .groupBy(*rules.columns)
         .agg(F.bool_or(makes_redundant).alias("redundant"))
         .where(~F.col("redundant"))
@@ -283,5 +350,6 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     )
 
 
-def _no_rules(any_table: DataFrame) -> DataFrame:
-    return any_table.limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{RULES}>>")))
+def _no_rules(any_table: DataFrame) -> MinedRules:
+    rules = any_table.limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{RULES}>>")))
+    return MinedRules(rules, rules.selectExpr("anchor AS token", "anchor AS item"))
