@@ -9,8 +9,9 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, linked_groups, lower_ascii, prose
 from tests.support import assert_same_rows, lose_executor_data, rows_of, session_settings
 from usagerank.llm import components
-from usagerank.llm.count_tree import CountTree, can_link, count_vectors
+from usagerank.llm.count_tree import CountTree, count_vectors
 from usagerank.llm.jaccard_join import JaccardJoin
+from usagerank.llm.set_pages import PageSearch
 from usagerank.operators.reshape import small_table
 from usagerank.operators.skew import HEAVY_ROWS_SETTING
 
@@ -65,24 +66,63 @@ def test_links_equal_brute_force(spark, join, heavy_rows):
         assert_same_rows(join.link(documents(spark, rows)), expected)
 
 
-def test_pages_within_one_group_of_near_copies_do_not_all_meet(spark, monkeypatch):
-    draw, meetings, counts = random.Random(0), JaccardJoin._meetings, []
+@pytest.fixture
+def counts(monkeypatch):
+    """For each search, how many times a page goes to a meeting."""
+    meetings, found = PageSearch._meetings, []
+
+    def counted(*arguments):
+        seats = meetings(*arguments)
+        found.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(PageSearch, "_meetings", counted)
+    return found
+
+
+def filled(template, values):
+    return " ".join(values.get(place, word) for place, word in enumerate(template))
+
+
+def test_groups_among_filled_templates_equal_brute_force(spark):
+    """Values are common, rare or unique, so that links are few and rest on all kinds of tokens."""
+    draw, texts = random.Random(1), []
+    template = [f"t{place}" for place in range(70)]
+    for _ in range(500):
+        values = {place: f"v{draw.randrange(2 ** (place // 9))}" for place in range(9, 60, 9)}
+        edits = {draw.randrange(70): draw.choice(["", prose(draw, 1)]) for _ in range(2)}
+        texts.append(filled(template, values | (edits if draw.random() < 0.2 else {})))
+    rows, join = list(enumerate(texts)), JaccardJoin(3, 80, page_rows=32)
+    expected = [(*row[:3], row[4]) for row in expected_links(rows, join)]
+    assert 50 < sum(kept for *_, kept in expected) < 450
+    assert_same_rows(join.group(documents(spark, rows)), expected)
+
+
+def test_meetings_grow_in_proportion_to_unlinked_templated_texts(spark, counts):
+    """One template is filled in fixed places, and the other anywhere."""
+    draw, join, totals = random.Random(0), JaccardJoin(3, 90, page_rows=64), []
+    fixed, free = ([f"{name}{place}" for place in range(302)] for name in "ab")
+    for size in (400, 1200):
+        texts = [filled(fixed, dict.fromkeys(range(15, 290, 32), f"u{i}")) for i in range(size)]
+        for i in range(size):
+            texts.append(filled(free, dict.fromkeys(draw.sample(range(3, 300, 3), 5), f"u{i}")))
+        assert join.group(documents(spark, enumerate(texts))).where("NOT kept").isEmpty()
+        totals.append(sum(counts) - sum(totals))
+    assert 20 < totals[1] <= 4 * totals[0], totals
+
+
+def test_pages_within_one_group_of_near_copies_do_not_all_meet(spark, counts):
+    draw = random.Random(0)
     original = prose(draw, 60)
     texts = [f"{original} {prose(draw, 2)}" for _ in range(400)]
     # These link only with the original itself, which lies many pages before them.
     texts += [f"{original} {prose(draw, 14)}" for _ in range(3)] + [original]
     texts += [f"{original} {prose(draw, 16)}" for _ in range(3)] + edited_families(draw)[:40]
 
-    def counted(*arguments):
-        seats = meetings(*arguments)
-        counts.append(seats.count())
-        return seats
-
-    monkeypatch.setattr(JaccardJoin, "_meetings", counted)
     rows, join = list(enumerate(texts)), JaccardJoin(page_rows=8)
     expected = [(doc_id,) for doc_id, *_, kept in expected_links(rows, join) if kept]
     assert_same_rows(join.deduplicate(documents(spark, rows)).select("doc_id"), expected)
-    assert len(counts) == 2 and sum(counts) < 50 * 50 / 3
+    assert sum(counts) < 50 * 50 / 6
 
 
 def test_one_row_of_each_group_stays_even_if_executors_are_lost(spark, monkeypatch):
@@ -111,10 +151,12 @@ def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():
     sets = [draw.integers(-(2**63), 2**63, draw.integers(80, 120)) for _ in range(150)]
     sets += [tokens[: -draw.integers(1, 30)] for tokens in sets[:50]]
     points, everyone = count_vectors(sets), np.arange(len(sets))
-    found = np.concatenate(list(CountTree.load(points, everyone).search(everyone, 80)), axis=1)
-
     sizes = points.sum(axis=1)
-    allowed = can_link(np.minimum(points[:, None], points).sum(axis=2), sizes[:, None], sizes, 80)
+    tree = CountTree.load(points, 80 * sizes, everyone)
+    found = np.concatenate(list(tree.search(everyone, 180)), axis=1)
+
+    bounds = np.minimum(points[:, None], points).sum(axis=2)
+    allowed = 100 * bounds >= 80 * (sizes[:, None] + sizes - bounds)
     assert sorted(map(tuple, found.T)) == sorted(map(tuple, np.argwhere(allowed)))
     assert len(sets) < allowed.sum() <= len(sets) + 100
 

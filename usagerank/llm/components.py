@@ -12,12 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagerank.runtime import materialize
+from usagerank.runtime import materialize, new_run_folder
+from usagerank.sources.tables import store
 
 FINGERPRINT = "struct<high: long, low: long>"
 LINK_SUMMARY = f"fingerprint {FINGERPRINT}, first_id long, root long, links long"
 
 
+def store_step(rows: DataFrame) -> DataFrame:
+    """Write one step of a long chain of joins as a table in the shared folder.
+
+    A checkpoint would inherit the size that Spark estimated for its plan. Every join multiplies
+    such estimates, until planning spends minutes on their digits. A table is measured anew.
+    """
+    return store(rows, new_run_folder(rows.sparkSession, "step"))
+
+
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes in memory, the smallest node that the edges lead to."""
     roots = np.arange(count)
@@ -99,7 +109,7 @@ def label_rows(members: DataFrame, classes: DataFrame, summaries: DataFrame) ->
 
 def _store_downward(edges: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, as ``(high, low)``."""
-    return materialize(
+    return store_step(
         edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
         .where(F.col("high") > F.col("low"))
         .distinct()

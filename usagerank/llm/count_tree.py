@@ -28,43 +28,38 @@ def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
     return np.array(rows, np.int32)
 
 
-def can_link(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * overlap >= percent * (size + other - overlap)
-
-
 @dataclass(frozen=True)
 class CountTree:
-    """A node: its ``members``, their box's ``upper`` corner and their ``smallest`` set size."""
+    """A node: its ``members`` and their box's ``upper`` corner.
+
+    Two points link if their overlap, times its worth, covers the ``excess`` of both.
+    """
 
     points: np.ndarray
+    excess: np.ndarray
     members: np.ndarray
     upper: np.ndarray
-    smallest: int
     children: tuple[CountTree, ...]
 
     @classmethod
-    def load(cls, points: np.ndarray, members: np.ndarray) -> CountTree:
+    def load(cls, points: np.ndarray, excess: np.ndarray, members: np.ndarray) -> CountTree:
         """Bulk-load the given rows of ``points``, halving each box along its longest side."""
         own = points[members]
         children = ()
         if len(members) > LEAF_POINTS:
             ordered = members[np.argsort(own[:, np.ptp(own, axis=0).argmax()], kind="stable")]
-            children = tuple(cls.load(points, half) for half in np.array_split(ordered, 2))
-        return cls(points, members, own.max(axis=0), int(own.sum(axis=1).min()), children)
+            children = tuple(cls.load(points, excess, half) for half in np.array_split(ordered, 2))
+        return cls(points, excess, members, own.max(axis=0), children)
 
-    def search(self, probes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-        """Batches of ``[probe rows, member rows]``: all pairs whose bound reaches ``percent``."""
-        vectors = self.points[probes]
-        sizes = vectors.sum(axis=1)
-        bound = np.minimum(vectors, self.upper).sum(axis=1)
-        near = can_link(bound, sizes, np.maximum(self.smallest, bound), percent)
+    def search(self, probes: np.ndarray, worth: int) -> Iterator[np.ndarray]:
+        """Batches of ``[probe rows, member rows]``: all pairs whose bound allows a link."""
+        vectors, owed, own = self.points[probes], self.excess[probes], self.excess[self.members]
+        near = worth * np.minimum(vectors, self.upper).sum(axis=1) >= owed + own.min()
         if not near.any():
             return
         for child in self.children:
-            yield from child.search(probes[near], percent)
+            yield from child.search(probes[near], worth)
         if not self.children:
-            own = self.points[self.members]
-            bounds = np.minimum(vectors[near, None], own).sum(axis=2)
-            surviving = can_link(bounds, sizes[near, None], own.sum(axis=1), percent)
-            rows, columns = np.nonzero(surviving)
+            bounds = np.minimum(vectors[near, None], self.points[self.members]).sum(axis=2)
+            rows, columns = np.nonzero(worth * bounds >= owed[near, None] + own)
             yield np.stack([probes[near][rows], self.members[columns]])

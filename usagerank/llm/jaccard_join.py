@@ -7,10 +7,9 @@ corpus would have to meet every document, so the corpus is first divided, withou
    Documents that agree in a rare group form a *neighbourhood*. Most documents are in none.
 2. A neighbourhood is cut, in order of set size, into *pages* of bounded volume.
 3. A task loads one page into an R-tree and searches it for the documents of another page whose
-   sizes allow a link. Every pair thus meets in at most one task.
+   sizes allow a link.
 
-Counting links takes every such meeting. Where only the groups are wanted, nearby pages meet first,
-and pages that then lie within one group never meet. A huge group then takes linear work.
+A neighbourhood of many pages is a crowd, which :mod:`usagerank.llm.crowds` divides further.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 
 from usagerank.functions.hashing import mix
 from usagerank.llm import arrays, components
-from usagerank.llm.count_tree import CountTree, can_link, count_vectors
+from usagerank.llm.crowds import search_crowds
+from usagerank.llm.set_pages import PageSearch
 from usagerank.llm.texts import hash_strings, keyed_texts, map_texts, split_words
-from usagerank.operators.ordering import running_totals
 from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.runtime import materialize
 
@@ -35,8 +34,9 @@ _SKETCH = (
     f"struct<size: long, fingerprint: {components.FINGERPRINT},"
     " scales: array<struct<scale: int, spare: int, seals: array<long>>>>"
 )
-_INCIDENCE_CELLS = 1 << 22
-_NEARBY_PAGES = 3
+
+# A neighbourhood of more pages than this is a crowd.
+_FEW_PAGES = 3
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,12 @@ class JaccardJoin:
         """
         return self._label(documents, id_column, text, all_links=True)
 
+    def group(
+        self, documents: DataFrame, id_column: str = "doc_id", text: str = "text"
+    ) -> DataFrame:
+        """As :meth:`link` without ``n_links``, whose work grows with the square of a group."""
+        return self._label(documents, id_column, text, all_links=False).drop("n_links")
+
     def deduplicate(
         self, documents: DataFrame, id_column: str = "doc_id", text: str = "text"
     ) -> DataFrame:
@@ -108,8 +114,7 @@ class JaccardJoin:
             .withColumn("first_id", F.col("key.id").cast("long"))
         )
         neighbours = classes.join(_neighbourhoods(sketches.where("usable"), classes), "first_id")
-        paged = self._pages(neighbours.withColumn("group", F.lit(None).cast("long")))
-        summaries = (self._search_pages if all_links else self._search_until_grouped)(keyed, paged)
+        summaries = self._search(keyed, neighbours, all_links)
         members = sketches.select(
             "id", "size", F.when(F.col("usable"), F.col("fingerprint")).alias("fingerprint")
         )
@@ -121,96 +126,24 @@ class JaccardJoin:
             "kept",
         )
 
-    def _pages(self, neighbours: DataFrame) -> DataFrame:
-        """Give each class its ``page`` in its neighbourhood, by known ``group`` and size."""
-        volume = F.greatest("size", F.lit(-(-self.page_shingles // self.page_rows)))
-        placed = materialize(neighbours.withColumn("volume", volume))
-        order = ["group", "size", "fingerprint"]
-        totals = running_totals(placed, ["neighbourhood"], order, ["volume"])
-        page = F.expr(f"(running_volume - 1) div {self.page_shingles}").alias("page")
-        return materialize(totals.select(*neighbours.columns, page))
-
-    def _search_until_grouped(self, keyed: DataFrame, paged: DataFrame) -> DataFrame:
-        """Link summaries that give the same components as all links do."""
-        crowded = paged.where(F.col("page") > _NEARBY_PAGES).select("neighbourhood").distinct()
-        nearby = self._search_pages(keyed, paged, reach=_NEARBY_PAGES)
-        if crowded.isEmpty():
-            return nearby
-
-        nearby = materialize(nearby)
-        found = components.connected_components(nearby.select("first_id", "root"))
-        members = materialize(
-            paged.join(materialize(crowded), "neighbourhood")
-            .join(found.toDF("first_id", "component"), "first_id", "left")
-            .withColumn("component", F.coalesce("component", "first_id"))
-        )
-        fills_a_page = (F.count("*") > self.page_rows) | (F.sum("size") > self.page_shingles)
-        group = F.when(fills_a_page, F.col("component")).alias("group")
-        groups = members.groupBy("component").agg(group)
-        regrouped = members.drop("group", "page").join(materialize(groups), "component")
-        return nearby.union(self._search_pages(keyed, self._pages(regrouped)))
-
-    def _search_pages(
-        self, keyed: DataFrame, paged: DataFrame, reach: int | None = None
-    ) -> DataFrame:
-        """The link summaries from the meetings of pages that are at most ``reach`` apart."""
-        shingled = (
-            lookup_join(keyed, paged.select("key"), ["key"], "left_semi", table_size=paged.count())
-            .distinct()
-            .select("key", map_texts(self._shingle_lists, "text", "array<long>").alias("shingles"))
-        )
-        seats = paged.join(self._meetings(paged, reach), ["neighbourhood", "page"])
-
-        def search(rows: pa.Table) -> pa.Table:
-            return components.summarize_links(rows, *self._links_between_pages(rows))
-
-        return (
-            shingled.join(seats, "key")
-            .groupBy("neighbourhood", "indexed", "probing")
-            .applyInArrow(search, components.LINK_SUMMARY)
-        )
-
-    def _meetings(self, paged: DataFrame, reach: int | None) -> DataFrame:
-        """A row for each ``page`` of each pair ``(indexed, probing)`` whose sizes allow a link.
-
-        Pages that hold nothing but one known group meet only the pages after the last of these.
-        """
-        is_one_group = (F.count("group") == F.count("*")) & (F.min("group") == F.max("group"))
-        last_in_group = F.max("page").over(Window.partitionBy("neighbourhood", "group"))
-        first = F.when(F.isnull("group"), F.col("page")).otherwise(last_in_group + 1)
-        last = F.max("page").over(Window.partitionBy("neighbourhood"))
-        pages = materialize(
-            paged.groupBy("neighbourhood", "page")
-            .agg(
-                F.min("size").alias("smallest"),
-                F.max("size").alias("largest"),
-                F.when(is_one_group, F.min("group")).alias("group"),
-            )
-            .withColumns({"last": F.least(last, F.col("page") + F.lit(reach)), "first": first})
-        )
-        partners = pages.selectExpr(
-            "neighbourhood", "page AS probing", "smallest AS low", "largest AS high"
+    def _search(self, keyed: DataFrame, neighbours: DataFrame, all_links: bool) -> DataFrame:
+        search = PageSearch(self.percent, self.page_rows, self.page_shingles)
+        paged = search.pages(search.seats(neighbours, F.col("size")))
+        beyond = paged.where(F.col("page") >= _FEW_PAGES).select("neighbourhood")
+        crowded = materialize(beyond.distinct())
+        if not (count := crowded.count()):
+            return search.search(self._with_shingles(keyed, paged), paged)
+        ordinary, crowds = (
+            lookup_join(paged, crowded, ["neighbourhood"], how, table_size=count)
+            for how in ("left_anti", "left_semi")
         )
-        return (
-            pages.where(F.col("first") <= F.col("last"))
-            .withColumn("probing", F.explode(F.sequence("first", "last")))
-            .join(partners, ["neighbourhood", "probing"])
-            .where(100 * F.least("largest", "high") >= self.percent * F.greatest("smallest", "low"))
-            .select("neighbourhood", F.col("page").alias("indexed"), "probing")
-            .withColumn("page", F.explode(F.array_distinct(F.array("indexed", "probing"))))
-        )
-
-    def _links_between_pages(self, rows: pa.Table) -> np.ndarray:
-        offsets, shingles = arrays.flatten(rows["shingles"])
-        sets = np.split(shingles, offsets[1:-1])
-        page, indexed, probing = (rows[name].to_numpy() for name in ("page", "indexed", "probing"))
+        found = search.search(self._with_shingles(keyed, ordinary), ordinary)
+        return found.union(search_crowds(search, self._with_shingles(keyed, crowds), all_links))
 
-        tree = CountTree.load(count_vectors(sets), np.flatnonzero(page == indexed))
-        found = tree.search(np.flatnonzero(page == probing), self.percent)
-        pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        if indexed[0] == probing[0]:
-            pairs = pairs[:, pairs[0] < pairs[1]]
-        return pairs[:, can_link(_overlaps(sets, pairs), *np.diff(offsets)[pairs], self.percent)]
+    def _with_shingles(self, keyed: DataFrame, classes: DataFrame) -> DataFrame:
+        texts = lookup_join(keyed, classes, ["key"], "inner", table_size=classes.count()).distinct()
+        shingles = map_texts(self._shingle_lists, "text", "array<long>")
+        return texts.select(*classes.columns, shingles.alias("shingles"))
 
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted distinct shingle hashes of each text."""
@@ -318,38 +251,6 @@ def _with_holders(postings: DataFrame) -> DataFrame:
     return counted.unionByName(lookup_join(crowded, table, ["seal"], "inner", heavy, table.count()))
 
 
-def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
-    """The exact intersection size of each pair, by one matrix product per cluster of pairs."""
-    overlaps = np.zeros(pairs.shape[1], np.int64)
-    roots = components.local_roots(len(sets), *pairs)
-    root_of_pair = roots[pairs[0]]
-    for root in np.flatnonzero(np.bincount(roots) > 1):
-        members, own = np.flatnonzero(roots == root), root_of_pair == root
-        table = _overlap_table([sets[member] for member in members])
-        overlaps[own] = table[tuple(np.searchsorted(members, pairs[:, own]))]
-    return overlaps
-
-
-def _overlap_table(sets: list[np.ndarray]) -> np.ndarray:
-    """The intersection sizes of different sets, from their incidence matrix in bounded strips."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
-    same = np.diff(shingles[order]) == 0
-    as_before, as_next = np.append(False, same), np.append(same, False)
-    is_shared = as_before | as_next
-    rows, columns = rows[is_shared], np.cumsum(~as_before[is_shared]) - 1
-
-    table = np.zeros((len(sets), len(sets)), np.int64)
-    total, strip = columns.max(initial=-1) + 1, _INCIDENCE_CELLS // len(sets)
-    for first in range(0, total, strip):
-        cells = slice(*np.searchsorted(columns, [first, first + strip]))
-        incidence = np.zeros((len(sets), min(strip, total - first)), np.float32)
-        incidence[rows[cells], columns[cells] - first] = 1
-        table += (incidence @ incidence.T).astype(np.int64)
-    return table
-
-
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
