@@ -3,10 +3,13 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import linked_groups, with_clashes
 from tests.support import assert_same_rows, rows_of
+from usagerank.llm import dense_clusters
 from usagerank.llm.embedding_dedup import ProjectionForest
+from usagerank.llm.spill_trees import SpillTrees
 from usagerank.operators.reshape import small_table
 
 
@@ -21,7 +24,8 @@ def at_cosine(draw, vector, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
-def test_links_equal_brute_force_with_deep_trees_and_a_tiled_cluster(spark):
+@pytest.mark.parametrize("cell_rows", [1000, 110], ids=["one cell", "trunks"])
+def test_links_equal_brute_force_with_deep_trees_and_a_tiled_cluster(spark, cell_rows):
     draw = np.random.default_rng(0)
     vectors = list(draw.normal(size=(200, 24)))
     vectors += [3 * at_cosine(draw, vectors[i % 60], draw.uniform(0.9, 1)) for i in range(120)]
@@ -31,7 +35,7 @@ def test_links_equal_brute_force_with_deep_trees_and_a_tiled_cluster(spark):
     units = [(i, (np.array(vector) / np.linalg.norm(vector), label)) for i, vector, label in rows]
     groups = linked_groups(units, lambda a, b: a[1] == b[1] and a[0] @ b[0] >= 0.93)
     expected = [(i, links, first, i == first) for (i, _), (links, first) in zip(units, groups)]
-    forest = ProjectionForest(recall=0.99999, leaf_rows=30, tile_rows=50)
+    forest = ProjectionForest(0.93, 0.99999, leaf_rows=30, tile_rows=50, cell_values=24 * cell_rows)
     assert_same_rows(forest.link(embeddings(spark, rows), group="label"), expected)
 
 
@@ -46,6 +50,59 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     assert len(dropped) >= 0.995 * 1500
 
 
+def in_a_cone(draw, count):
+    """Unit vectors at a mean cosine of 0.8. Each of the first 500 has a partner among the last."""
+    units = np.array([at_cosine(draw, np.ones(64), math.sqrt(0.8)) for _ in range(count - 500)])
+    return np.vstack([units, [at_cosine(draw, unit, 0.9301) for unit in units[:500]]])
+
+
+def test_vectors_of_a_common_direction_take_a_small_share_of_all_pairs(monkeypatch):
+    draw, close_pairs, compared = np.random.default_rng(2), SpillTrees._close_pairs, []
+
+    def counted(trees, units, leaves):
+        compared.append(leaves.size * (leaves.shape[1] - 1))
+        return close_pairs(trees, units, leaves)
+
+    monkeypatch.setattr(SpillTrees, "_close_pairs", counted)
+    forest = ProjectionForest()
+    links = forest._trees.find_links(in_a_cone(draw, 20_000), forest.recall, range(16, 513), draw)
+    assert np.count_nonzero(np.diff(links.pairs, axis=0) == 19_500) >= 0.97 * 500
+    assert sum(compared) < 0.15 * 20_000**2
+
+
+def test_trunks_give_even_cells_and_keep_the_recall(spark, monkeypatch):
+    units, cells, sizes = in_a_cone(np.random.default_rng(3), 4000), ProjectionForest._cells, []
+
+    def measured(*arguments):
+        seats = cells(*arguments)
+        sizes.extend(size for _, size in seats.groupBy("cell").count().collect())
+        return seats
+
+    monkeypatch.setattr(ProjectionForest, "_cells", measured)
+    rows = embeddings(spark, [(i, list(unit), 0) for i, unit in enumerate(units)])
+    found = ProjectionForest(cell_values=64 * 600, sample_rows=500).link(rows)
+    everything = np.count_nonzero(units @ units.T >= 0.93) - len(units)
+    assert 0.95 * everything <= found.groupBy().sum("n_links").first()[0] <= everything
+    assert 450 < min(sizes) and max(sizes) < 700
+
+
+def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw, ring_pairs, compared = np.random.default_rng(4), dense_clusters._ring_pairs, []
+
+    def counted(*arguments):
+        pairs = ring_pairs(*arguments)
+        compared.append(pairs.where("NOT whole").count())
+        return pairs
+
+    monkeypatch.setattr(dense_clusters, "_ring_pairs", counted)
+    vectors = [at_cosine(draw, np.ones(16), 0.998) for _ in range(900)]
+    vectors += [scale * np.ones(16) for scale in range(1, 601)]
+    rows = embeddings(spark, [(i, list(vector), 0) for i, vector in enumerate(vectors)])
+    found = ProjectionForest(tile_rows=100, cell_values=16 * 500).link(rows)
+    assert_same_rows(found, [(i, 1499, 0, i == 0) for i in range(1500)])
+    assert compared == [0]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(i, vector, 0) for i, vector in enumerate(unusable * 2)]

@@ -1,18 +1,17 @@
 """Near duplicates among embeddings, from a forest of random-projection spill trees.
 
-Each node splits its vectors by a random hyperplane, and a vector close to the plane spills into
-both children (Liu et al., NIPS 2004). Vectors are compared within leaves, by exact cosine. A node's
-plane derives from its 64-bit name, so no tree is stored or fitted, and the chance that a split
-parts two vectors depends on their angle alone.
+Each node splits its vectors at their median along a random direction, and those nearest the median
+spill into both children (Liu et al., NIPS 2004). Vectors are compared within leaves, by exact
+cosine. Medians keep the trees balanced even where all vectors point much the same way.
+
+Only the top of a tree costs a shuffle. A few *trunks* divide a large group into *cells* that fit
+into a task, and each task grows the many lower trees of its cell in memory.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,37 +19,49 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagerank.functions.hashing import mix
 from usagerank.llm import arrays, components
+from usagerank.llm.dense_clusters import count_cluster_links, unit_vectors
+from usagerank.llm.spill_trees import SpillTrees
+from usagerank.llm.vectors import is_finite
+from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.runtime import materialize
 from usagerank.shipping import ship_library
 
-_ROUTED_CELLS = 1 << 18
-_RETRY_LEVELS = 3
+_END = ["fingerprint", "first_id", "copies"]
+_END_TYPE = f"struct<fingerprint: {components.FINGERPRINT}, first_id: long, copies: long>"
+_SIZE = ["cell", "dimensions", "count", "levels"]
+_EVEN_CELLS = HeavyKeys(("cell",), ())
 
 
 @dataclass(frozen=True)
 class ProjectionForest:
     """Links vectors of one group whose cosine is at least ``threshold``.
 
-    ``spill`` is the share of vectors that go both ways at a split. Trees are deep enough for leaves
-    of ``leaf_rows``, and there are as many, ``min_trees`` at least, as find a pair exactly at the
-    threshold with probability ``recall``. A leaf that still exceeds ``tile_rows`` is split further
-    up to ``retries`` times. What is left, a tight cluster, is compared in full, in tiles.
+    ``spill`` is the share of a node that goes both ways. Cells hold about ``cell_values`` numbers
+    at most, and leaves ``leaf_rows`` vectors. A trunk's medians come from about ``sample_rows``
+    vectors per node, and all vectors are then routed. Clusters are compared by ``tile_rows``.
+
+    There are as many trunks as bring a pair exactly at the threshold into one cell with probability
+    ``recall``, and as many trees in a cell, from ``min_trees`` on, as find it there with that
+    probability. Both chances are measured on the data, and both numbers stop at ``max_trees``.
     """
 
     threshold: float = 0.93
-    recall: float = 0.999
-    spill: float = 0.1
-    min_trees: int = 8
-    leaf_rows: int = 256
-    tile_rows: int = 768
-    retries: int = 2
+    recall: float = 0.99
+    spill: float = 0.04
+    min_trees: int = 16
+    max_trees: int = 512
+    leaf_rows: int = 16
+    tile_rows: int = 2048
+    cell_values: int = 1 << 22
+    sample_rows: int = 2048
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 <= self.spill < 1):
-            raise ValueError("threshold, recall and spill must lie between 0 and 1")
+        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 <= self.spill <= 0.5):
+            raise ValueError("threshold and recall must lie between 0 and 1, and spill up to 0.5")
+        if not 1 <= self.min_trees <= self.max_trees or self.leaf_rows < 2:
+            raise ValueError("there must be at least one tree, and room for two rows in a leaf")
 
     def link(
         self,
@@ -79,152 +90,140 @@ class ProjectionForest:
             .groupBy("fingerprint", "group", "vector")
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("dimensions", F.size("vector"))
+            .withColumn("cell", F.xxhash64("group", "dimensions"))
         )
-        summaries = self._compare_in_leaves(classes, self._leaves(classes))
+
+        def search(cell: pa.Table) -> pa.Table:
+            return self._search_cell(cell)
+
+        cells = self._cells(classes).groupBy("group", "dimensions", "cell")
+        edges = cells.applyInArrow(search, f"one {_END_TYPE}, other {_END_TYPE}, dense boolean")
+        summaries = self._count_links(classes, materialize(edges.distinct()))
         labelled = components.label_rows(rows.select("id", "fingerprint"), classes, summaries)
         return labelled.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")
 
-    def trees_for(self, depth: Column) -> Column:
-        """How many trees of a depth reach the recall. Without any split, one is enough."""
-        found_by_one = F.pow(1 - self._parting_chance(), depth + self.retries * _RETRY_LEVELS)
-        needed = F.ceil(math.log1p(-self.recall) / F.log1p(-found_by_one))
-        return F.when(depth == 0, 1).otherwise(F.greatest(needed, F.lit(self.min_trees)))
-
-    def _leaves(self, classes: DataFrame) -> DataFrame:
-        """``(fingerprint, node, count)`` for each vector's leaves of two or more vectors."""
-        sizes = materialize(classes.groupBy("group", "dimensions").count())
-        descending = (
-            classes.join(sizes, ["group", "dimensions"])
-            .withColumn("levels", self._levels())
-            .withColumn("tree", F.explode(F.sequence(F.lit(1), self.trees_for(F.col("levels")))))
-            .withColumn("node", F.xxhash64(F.lit(self.seed), "group", "dimensions", "tree"))
-        )
-        leaves = []
-        for retry in range(self.retries + 1):
-            reached = materialize(
-                descending.select("fingerprint", "vector", "node", "levels").mapInArrow(
-                    self._descend, f"fingerprint {components.FINGERPRINT}, node long"
-                )
+    @property
+    def _trees(self) -> SpillTrees:
+        return SpillTrees(self.threshold, self.spill, self.leaf_rows)
+
+    def _cells(self, classes: DataFrame) -> DataFrame:
+        """Each class in each ``cell`` that it reaches. A group that fits is one cell."""
+        room = F.greatest(self.cell_values / F.col("dimensions"), F.lit(self.leaf_rows))
+        levels = F.ceil(F.log(room / F.count("*")) / math.log(self._trees.shrinkage))
+        sizes = classes.groupBy("cell", "dimensions").agg(F.count("*"), levels)
+        large = materialize(sizes.toDF(*_SIZE).where("levels > 0"))
+        groups, depth = large.agg(F.count("*"), F.max("levels")).first()
+        if not groups:
+            return classes
+
+        def plan(sample: pa.Table) -> pa.Table:
+            return sample.select(_SIZE)[:1].append_column("trunks", [[self._trunks(sample)]])
+
+        def joined(table: DataFrame, how: str = "inner") -> DataFrame:
+            return lookup_join(classes, table, ["cell", "dimensions"], how, table_size=groups)
+
+        samples = joined(large).where(self._is_sampled(0)).groupBy("cell", "dimensions")
+        plans = materialize(samples.applyInArrow(plan, f"{large.schema.toDDL()}, trunks long"))
+        trunks = joined(plans).withColumn("trunk", F.explode(F.expr("sequence(1L, trunks)")))
+        project = F.arrow_udf(lambda *columns: self._project(*columns), "array<double>")
+        start = {"sides": project("vector", "trunk", "levels"), "cell": F.xxhash64("cell", "trunk")}
+        sample = trunks.where(self._is_sampled(F.col("levels") - 1)).withColumns(start)
+        seats = self._descend(trunks.withColumns(start), sample.drop("vector"), depth)
+        return joined(large, "left_anti").unionByName(seats.select(*classes.columns))
+
+    def _descend(self, seats: DataFrame, sample: DataFrame, depth: int) -> DataFrame:
+        """Fit each level's medians on the sample, and send both down to the next."""
+        shares = [1 - self._trees.shrinkage, self._trees.shrinkage]
+        for level in range(depth):
+            # Multiples of one vector would all go the same way without this nudge.
+            side = F.get("sides", level) + F.xxhash64("fingerprint", "cell") * 2.0**-93
+            sample = materialize(sample.where(F.col("levels") > level))
+            nodes = sample.where(self._is_sampled(level)).groupBy("cell")
+            cuts = components.store_step(nodes.agg(F.percentile(side, shares).alias("cuts")))
+            children = F.array(
+                F.when(F.isnull("cuts"), F.col("cell")),
+                F.when(side <= F.col("cuts")[1], F.xxhash64("cell", F.lit(0))),
+                F.when(side > F.col("cuts")[0], F.xxhash64("cell", F.lit(1))),
             )
-            sizes = materialize(reached.groupBy("node").count().where(F.col("count") > 1))
-            crowded = F.col("count") > self.tile_rows
-            if retry == self.retries or sizes.where(crowded).count() == 0:
-                break
-            leaves.append(reached.join(sizes.where(~crowded), "node"))
-            descending = (
-                reached.join(sizes.where(crowded), "node")
-                .withColumn("levels", F.least(self._levels(), F.lit(_RETRY_LEVELS)))
-                .join(classes, "fingerprint")
+            size = cuts.count()
+            seats, sample = (
+                lookup_join(rows, cuts, ["cell"], heavy=_EVEN_CELLS, table_size=size)
+                .withColumn("cell", F.explode(F.array_compact(children)))
+                .drop("cuts")
+                for rows in (seats, sample)
             )
-        return reduce(DataFrame.unionByName, leaves, reached.join(sizes, "node"))
-
-    def _compare_in_leaves(self, classes: DataFrame, leaves: DataFrame) -> DataFrame:
-        """The link summaries of all leaves. A task holds one leaf, or two tiles of a large one."""
-        place = F.struct("node", F.ceil(F.col("count") / self.tile_rows).alias("tiles"))
-        seats = (
-            leaves.groupBy("fingerprint")
-            .agg(F.collect_list(place).alias("places"))
-            .join(classes, "fingerprint")
-            .select(*classes.columns, F.col("places.node").alias("leaves"), F.inline("places"))
-            .withColumn("tile", F.pmod("fingerprint.low", "tiles"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .withColumn("low_tile", F.least("tile", "partner"))
-            .withColumn("high_tile", F.greatest("tile", "partner"))
-            .drop("tiles", "partner")
-        )
-
-        def compare(rows: pa.Table) -> pa.Table:
-            return components.summarize_links(rows, *self._links_in_leaf(rows))
-
-        meetings = seats.groupBy("group", "dimensions", "node", "low_tile", "high_tile")
-        return meetings.applyInArrow(compare, components.LINK_SUMMARY)
-
-    def _links_in_leaf(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The links that this leaf reports: those of pairs that share no leaf of a smaller name."""
-        tile = rows["tile"].to_numpy()
-        node, low, high = (rows[name][0].as_py() for name in ("node", "low_tile", "high_tile"))
-        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-        vectors, lengths = _scaled(rows["vector"])
-        cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
-        close = cosines >= self.threshold
-        if low == high:
-            close = np.triu(close, 1)
-        if close.any():
-            offsets, leaves = arrays.flatten(rows["leaves"])
-            earlier = leaves < node
-            names, column = np.unique(leaves[earlier], return_inverse=True)
-            inside = np.zeros((len(rows), len(names)), np.float32)
-            inside[arrays.owners_of(offsets)[earlier], column] = 1
-            some, other = close.any(axis=1), close.any(axis=0)
-            close[np.ix_(some, other)] &= inside[left[some]] @ inside[right[other]].T == 0
-        first, second = np.nonzero(close)
-        return left[first], right[second]
-
-    def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"]).to_numpy()
-            for dimensions in np.unique(lengths):
-                alike = batch.filter(lengths == dimensions)
-                step = max(1, _ROUTED_CELLS // dimensions)
-                for start in range(0, len(alike), step):
-                    yield self._route(alike[start : start + step])
-
-    def _route(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The nodes that each vector reaches ``levels`` splits below its ``node``."""
-        vectors, lengths = _scaled(rows["vector"])
-        levels, margin = rows["levels"].to_numpy(), self._margin()
-        owner, node = np.arange(len(rows)), rows["node"].to_numpy().view(np.uint64)
-        for level in range(levels.max()):
-            done = levels[owner] <= level
-            moving, at = owner[~done], node[~done]
-            names, plane = np.unique(at, return_inverse=True)
-            normals = _normals(names, vectors.shape[1])[plane]
-            side = np.einsum("ij,ij->i", vectors[moving], normals) / lengths[moving]
-            below, above = side <= margin, side > -margin
-            owner = np.concatenate([owner[done], moving[below], moving[above]])
-            node = np.concatenate([node[done], mix(at[below]), mix(~at[above])])
-        reached = {"fingerprint": rows["fingerprint"].take(owner), "node": node.view(np.int64)}
-        return pa.record_batch(reached)
-
-    def _levels(self) -> Column:
-        """The splits that bring ``count`` vectors down to ``leaf_rows``."""
-        splits = F.log(F.col("count") / self.leaf_rows) / math.log(2 / (1 + self.spill))
-        return F.greatest(F.ceil(splits), F.lit(0))
-
-    def _margin(self) -> float:
-        """A unit vector's projection is standard normal, and spills within this much of 0."""
-        return NormalDist().inv_cdf((1 + self.spill) / 2)
-
-    def _parting_chance(self) -> float:
-        """An upper bound on the chance that a split parts a pair at the threshold.
-
-        The pair's midpoint and gap are independent normals. It is parted when the midpoint lies in
-        a window as wide as the gap less both margins.
-        """
-        normal = NormalDist()
-        gap, midpoint = math.sqrt(2 - 2 * self.threshold), math.sqrt((1 + self.threshold) / 2)
-        band = 2 * self._margin() / gap
-        window = 2 * gap * (normal.pdf(band) - band * normal.cdf(-band))
-        return max(window * normal.pdf(0) / midpoint, 1e-9)
+        return seats
+
+    def _is_sampled(self, level: Column | int) -> Column:
+        node_rows = F.col("count") * F.pow(self._trees.shrinkage, level)
+        return F.pmod("fingerprint.high", F.lit(1 << 53)) / 2.0**53 * node_rows < self.sample_rows
+
+    def _trunks(self, sample: pa.Table) -> int:
+        """How many trunks a group needs, from the probes that trees of a sample of it keep."""
+        units = unit_vectors(_in_fixed_order(sample)["vector"])
+        levels, random = sample["levels"][0].as_py(), np.random.default_rng(self.seed)
+        if not (depth := min(levels, self._trees.depth_for(len(units)))):
+            return self.min_trees
+        kept = np.mean([self._trees.grow(units, depth, random)[1] for _ in range(self.min_trees)])
+        chance = np.clip(kept ** (levels / depth), 1e-9, self.recall)
+        return min(math.ceil(math.log1p(-self.recall) / math.log1p(-chance)), self.max_trees)
+
+    def _project(self, vectors: pa.Array, trunks: pa.Array, levels: pa.Array) -> pa.Array:
+        """Each vector along the direction of each level of its trunk."""
+        kinds = np.column_stack([pc.list_value_length(vectors), trunks])
+        sides = np.zeros((len(vectors), levels.to_numpy().max()))
+        for size, trunk in np.unique(kinds, axis=0):
+            own = (kinds == (size, trunk)).all(axis=1)
+            normals = np.random.default_rng([self.seed, trunk]).normal(size=(sides.shape[1], size))
+            sides[own] = unit_vectors(vectors.filter(own)) @ normals.T
+        return arrays.matrix_to_lists(sides)
+
+    def _search_cell(self, cell: pa.Table) -> pa.Table:
+        """The links outside clusters, and a ``dense`` edge from a cluster's first to the rest."""
+        cell, random = _in_fixed_order(cell), np.random.default_rng(self.seed)
+        trees = range(self.min_trees, self.max_trees + 1)
+        links = self._trees.find_links(unit_vectors(cell["vector"]), self.recall, trees, random)
+        members = np.flatnonzero(links.roots != np.arange(len(cell)))
+        one, other = np.hstack([links.pairs, [links.roots[members], members]])
+        ends = pa.StructArray.from_arrays([cell[name].combine_chunks() for name in _END], _END)
+        dense = np.arange(len(one)) >= links.pairs.shape[1]
+        return pa.table({"one": ends.take(one), "other": ends.take(other), "dense": dense})
+
+    def _count_links(self, classes: DataFrame, edges: DataFrame) -> DataFrame:
+        """Link summaries, in which every link counts once, whichever cells found it."""
+        spokes = edges.where("dense").selectExpr("one.first_id AS one", "other.first_id AS other")
+        if spokes.isEmpty():
+            return _summaries(edges)
+        found = components.connected_components(spokes)
+        clusters = materialize(found.union(found.select("component", "component").distinct()))
+        roots = clusters.toDF("first_id", "root")
+        members = lookup_join(classes, roots, ["first_id"], "inner", table_size=clusters.count())
+        members = members.withColumn("cluster", F.xxhash64("root", "cell"))
+        listed = edges.where("NOT dense")
+        for end in ("one", "other"):
+            own = clusters.toDF(f"{end}_id", f"{end}_root")
+            listed = listed.join(own, F.col(f"{end}.first_id") == F.col(f"{end}_id"), "left")
+        outside = listed.where("(one_root = other_root) IS NOT TRUE")
+        within = count_cluster_links(materialize(members), self.threshold, self.tile_rows)
+        return _summaries(outside).union(within)
+
+
+def _summaries(links: DataFrame) -> DataFrame:
+    def seen_from(end: str, partner: str) -> Column:
+        own = f"{end}.fingerprint, {end}.first_id"
+        return F.expr(f"struct({own}, {partner}.first_id AS root, {partner}.copies AS links)")
+
+    return links.select(F.inline(F.array(seen_from("one", "other"), seen_from("other", "one"))))
+
+
+def _in_fixed_order(classes: pa.Table) -> pa.Table:
+    """An order that is random, but the same in every cell and after every retry."""
+    return classes.take(pc.sort_indices(pc.struct_field(classes["fingerprint"], "low")))
 
 
 def _fingerprint() -> Column:
     """A 128-bit hash of the group and vector, or null for a row that can link with nothing."""
-    finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    usable = finite & F.exists("vector", lambda value: value != 0)
+    usable = is_finite("vector") & F.exists("vector", lambda value: value != 0)
     halves = (F.xxhash64(F.lit(half), "group", "vector").alias(half) for half in ("high", "low"))
-    return F.when(F.col("id").isNotNull() & F.col("group").isNotNull() & usable, F.struct(*halves))
-
-
-def _scaled(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as doubles and their lengths, scaled by powers of two so that no square overflows."""
-    vectors = arrays.lists_to_matrix(lists).astype(np.float64)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
-
-
-def _normals(nodes: np.ndarray, dimensions: int) -> np.ndarray:
-    """A row of standard normal numbers for each node name, by the Box-Muller transform."""
-    bits = mix(nodes[:, None] ^ mix(np.arange(dimensions)))
-    radius = np.sqrt(-2 * np.log(((bits >> np.uint64(32)) + 0.5) / 2**32))
-    return radius * np.cos(bits.astype(np.uint32) * (2 * np.pi / 2**32))
+    known = F.col("id").isNotNull() & F.col("group").isNotNull()
+    return F.when(known & usable, F.struct(*halves).cast(components.FINGERPRINT))
