@@ -1,100 +1,137 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, ICDM 2010).
 
-Every term has a weight and a short factor vector. Two terms in one text add the dot product of
-their vectors to its log odds. So an insult beside the mention of a group can score high although
-each is harmless alone, which no sum of per-term weights can express.
+A term has a weight and a short factor vector. Two terms in one text add the dot product of their
+vectors to its log odds. So an insult beside the mention of a group can score high although each is
+harmless alone, which no sum of per-term weights can express.
 
-The terms are words, their stems, and repeats of either within a short stretch. A stem that harmless
-texts use now and then is thus told from a tirade, however much other text surrounds it.
+No weight or factor is negative, and a lasso penalty makes most of them zero. A text therefore
+scores at least as high as any passage of it, and harmless words neither hide nor feign toxicity.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import pairwise
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagerank.functions.hashing import mix
-from usagerank.llm import arrays, training
-from usagerank.llm.texts import Words, from_utf8, hash_strings, map_texts, split_words, utf8
-from usagerank.runtime import materialize
+from usagerank.llm import training
+from usagerank.llm.terms import TermIndex
+from usagerank.llm.texts import map_texts, slices, whole_text
+from usagerank.shipping import ship_library
 
-STEM_LETTERS = (3, 4, 5, 7)
-REPEAT_WITHIN_WORDS = 64
+_BLOCK_BYTES = 4 << 20
 
-_BATCH_ROWS = 256
-_NUMBERED_ROWS = 512
-_FLAT_SLOPE = 0.01
-_SYMBOL_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
-_BLANK_ASCII_SYMBOLS = np.array(
-    [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
-)
+# Larger sums are first added up among the executors.
+_COLLECTED_VALUES = 1 << 19
+
+_WEIGHT_RATE, _FACTOR_RATE, _BIAS_RATE = 0.2, 0.05, 0.5
+_MOMENTUM = 0.7
+_STEEPEST = 4.0
+
+# While fitting, a value this small has no way back; afterwards one below the second has no effect.
+_VANISHED, _NEGLIGIBLE = 1e-6, 0.01
+
+# A new factor keeps the entries of at least this share of its largest, and they add up to so much.
+_SEED_SHARE, _SEED_SUM = 0.4, 5.0
+
+
+class Table(NamedTuple):
+    """A column of ``values`` for each of the sorted ``slots``. All other slots hold zeros."""
+
+    slots: np.ndarray
+    values: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Table:
+        return Table(self.slots[kept], self.values[:, kept])
+
+
+class Examples(NamedTuple):
+    """A block of labelled texts, cached on an executor."""
+
+    terms: TermIndex
+    labels: np.ndarray
+
+
+_ZEROS = Table(np.zeros(0, np.int32), np.zeros((1, 0)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: one weight and one row of factors for each hash in the sorted ``terms``."""
+    """A fitted machine. Its size is bounded by the table of slots, and is usually far smaller."""
 
-    terms: np.ndarray
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
+    bias: float
+    weights: Table = _ZEROS
+    factors: Table = _ZEROS
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic.
+        """The probability that the whole text is toxic, however long it is.
 
-        A null or empty text scores as one without any known term. The score depends on the text
-        alone, so repeated rows score alike and no other column can interfere.
+        A null or empty text scores as one without any known term, which is the lowest score. Texts
+        with the same terms tie, so repeated rows score alike, and no other column can interfere.
         """
         return map_texts(self._probabilities, text, "double")
 
+    def log_odds(self, terms: TermIndex) -> np.ndarray:
+        return self._forward(terms)[0]
+
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        owners, found = _occurrences(texts)
-        places = np.searchsorted(self.terms, found)
-        known = places < len(self.terms)
-        known[known] = self.terms[places[known]] == found[known]
-        lists = _split(*_by_text(owners[known], places[known], len(texts)))
-        return pa.array(training.sigmoid(self.log_odds(lists)[0]))
-
-    def log_odds(self, lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each list of places in ``terms``: its log odds, its summed factors and their scale.
-
-        Interactions are divided by the number of terms present. Otherwise their sum would grow
-        with the square of a text's length.
+        terms = TermIndex.of(texts, np.append(self.weights.slots, self.factors.slots))
+        return pa.array(training.sigmoid(self.log_odds(terms)))
+
+    def _forward(self, terms: TermIndex) -> tuple:
+        """The log odds, each text's summed factors, and the entries of both tables."""
+        weighted, factored = terms.entries(self.weights.slots), terms.entries(self.factors.slots)
+        factors = self.factors.values
+        (linear,) = _sums(*weighted, self.weights.values, terms.texts)
+        (squares,) = _sums(*factored, (factors**2).sum(axis=0, keepdims=True), terms.texts)
+        summed = _sums(*factored, factors, terms.texts)
+        odds = self.bias + linear + 0.5 * ((summed**2).sum(axis=0) - squares)
+        return odds, summed, weighted, factored
+
+    def pulls(self, block: Examples) -> list[np.ndarray]:
+        """How hard the harmless texts pull each value down, and the toxic ones pull it up.
+
+        These two lie on the last axis, and their difference is the gradient of the log loss.
         """
-        linear, squares = np.zeros((2, len(lists)))
-        summed = np.zeros((len(lists), self.factors.shape[1]))
-        for row, present in enumerate(lists):
-            factors = self.factors.take(present, axis=0)
-            summed[row] = np.ones(len(present), factors.dtype) @ factors
-            linear[row], squares[row] = self.weights.take(present).sum(), np.vdot(factors, factors)
-        scale = 1 / np.maximum([len(present) for present in lists], 1)
-        pairs = 0.5 * ((summed**2).sum(axis=1) - squares)
-        return self.bias + linear + scale * pairs, summed, scale
+        odds, summed, weighted, factored = self._forward(block.terms)
+        errors = np.abs(block.labels - training.sigmoid(odds))[None]
+
+        def by_class(entries: tuple, amounts: np.ndarray, table: Table) -> np.ndarray:
+            (texts, places), size = entries, len(table.slots)
+            sums = _sums(2 * places + block.labels[texts], texts, amounts, 2 * size)
+            return sums.reshape(len(amounts), size, 2)
+
+        own = self.factors.values[..., None] * by_class(factored, errors, self.factors)
+        return [
+            np.bincount(block.labels, errors[0], 2),
+            by_class(weighted, errors, self.weights),
+            np.maximum(by_class(factored, errors * summed, self.factors) - own, 0),
+        ]
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
     """How a ``ToxicityModel`` is fitted.
 
-    Spark draws at most ``max_training_rows`` labelled documents and lists the distinct terms of
-    each. These lists are collected for the fit, at four bytes an entry. Every term in them gets a
-    weight and factors of its own, however rare it is.
+    The terms of at most ``max_training_rows`` labelled documents stay on the executors. Each step
+    is one Spark job that sums a gradient over all of them, so only sums per slot are collected.
     """
 
     max_training_rows: int = 25_000
     rank: int = 8
-    penalty: float = 0.15
-    factor_penalty: float = 0.3
-    steps: int = 1000
-    rate: float = 0.1
-    damping: float = 0.002
+    penalty: float = 0.1
+    factor_penalty: float = 0.5
+    steps: int = 45
     seed: int = 7
 
     def fit(
@@ -105,7 +142,7 @@ class FactorizationMachine:
         id_column: str = "doc_id",
         text: str = "text",
     ) -> ToxicityModel:
-        """Learn from the documents that ``labels`` marks 0 or 1.
+        """Learn from the whole texts of the documents that ``labels`` marks 0 or 1.
 
         Without examples of both classes every text gets the same score, which is below one half
         unless all examples are toxic.
@@ -114,168 +151,132 @@ class FactorizationMachine:
         sample = training.labelled_sample(
             documents, labels, marks, self.max_training_rows, id_column, text
         )
-        rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if toxic in (0, rows):
-            bias = np.log([(toxic + 0.5) / (rows - toxic + 1)])
-            return ToxicityModel(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, 0)))
-
-        term_sets = map_texts(_term_sets, "text", "binary").alias("terms")
-        listed = materialize(sample.select("draw", "label", term_sets))
-        # One partition at a time, so that the lists are never held twice.
-        examples = [
-            (draw, mark, np.frombuffer(packed, np.int32).copy())
-            for draw, mark, packed in listed.toLocalIterator()
-        ]
-        _, marked, lists = zip(*sorted(examples, key=lambda example: example[0]))
-        return self._descend(_number_in_place(lists), lists, np.array(marked, np.float32))
-
-    def _descend(
-        self, terms: np.ndarray, lists: Sequence[np.ndarray], labels: np.ndarray
-    ) -> ToxicityModel:
-        """Minimise log loss, with a lasso penalty on the weights and a ridge on the factors.
-
-        Toxicity is taken to come from terms that are present, so no weight is negative: padding
-        an insult with harmless words must not hide it. A step moves only the factors of the terms
-        in its batch, and charges them the ridge of the steps that they sat out.
+        totals = F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.octet_length("text"))
+        rows, toxic, size = sample.agg(*totals).first()
+        prior = math.log((toxic + 0.5) / (rows - toxic + 1))
+        if toxic in (0, rows) or not size:
+            return ToxicityModel(prior)
+
+        ship_library(documents.sparkSession)
+        texts = sample.select(whole_text("text"), "label").coalesce(2 + size // _BLOCK_BYTES)
+        blocks = texts.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._fit_blocks(blocks, prior, toxic)
+        finally:
+            blocks.unpersist()
+
+    def _fit_blocks(self, blocks: RDD, prior: float, toxic: int) -> ToxicityModel:
+        """See what weights alone leave unexplained, aim the factors at that, and then fit both.
+
+        The factors go first, or weights on rare terms would learn the examples of a pair by heart.
         """
-        random = np.random.default_rng(self.seed)
-        model = ToxicityModel(
-            terms,
-            bias=np.array([training.prior_log_odds(labels)], np.float32),
-            weights=np.zeros(len(terms), np.float32),
-            factors=random.normal(0, 0.1, (len(terms), self.rank)).astype(np.float32),
-        )
-        unpaid_steps = np.zeros(len(terms), np.float32)
-
-        def gradients() -> tuple[np.ndarray, np.ndarray, training.RowGradient]:
-            np.maximum(model.weights, 0, out=model.weights)
-            batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            chosen = [lists[row] for row in batch]
-            odds, summed, scale = model.log_odds(chosen)
-            error = (training.sigmoid(odds) - labels[batch]) / len(batch)
-            sizes = np.array([len(present) for present in chosen])
-            used, places = _renumbered(np.concatenate(chosen, dtype=np.intp), len(terms))
-
-            def by_term(by_row: np.ndarray) -> np.ndarray:
-                return np.bincount(places, np.repeat(by_row, sizes)).astype(np.float32)
-
-            by_weight = np.full_like(model.weights, self.penalty / len(labels))
-            by_weight[used] += by_term(error)
-            np.add(unpaid_steps, 1, out=unpaid_steps)
-            pull, ridge = error * scale, self.factor_penalty / len(labels) * unpaid_steps[used]
-            unpaid_steps[used] = 0
-            by_factor = model.factors.take(used, axis=0)
-            by_factor *= (ridge - by_term(pull))[:, None]
-            by_factor += np.stack([by_term(pull * column) for column in summed.T]).T
-            return error.sum(keepdims=True), by_weight, training.RowGradient(used, by_factor)
-
-        parameters = model.bias, model.weights, model.factors
-        training.minimize(parameters, gradients, self.steps, self.rate, self.damping)
-        np.maximum(model.weights, 0, out=model.weights)
-        self._raise_weights(model, lists, labels)
-        order = np.argsort(terms)
-        return ToxicityModel(terms[order], model.bias, model.weights[order], model.factors[order])
-
-    def _raise_weights(
-        self, model: ToxicityModel, lists: Sequence[np.ndarray], labels: np.ndarray
-    ) -> None:
-        """Raise one weight after another, steepest first, while the penalised loss falls.
-
-        A rare insult is in too few batches to get its full weight from their steps.
+        # Nothing pulls up a slot that no toxic text holds, so its values are zero in any case.
+        held = blocks.map(_toxic_holders).treeReduce(_merge_counts)
+        if not len(held.slots):
+            return ToxicityModel(prior)
+        even = np.full(held.values.shape, toxic / held.values.sum())
+        start = ToxicityModel(prior - 1, Table(held.slots, even))
+        additive = self._descend(blocks, start, self.steps // 3)
+        factors = self._first_factors(blocks, additive, held.where(held.values[0] > 1))
+        paired = self._descend(blocks, ToxicityModel(prior - 1, factors=factors), self.steps // 3)
+        fitted = self._descend(blocks, replace(paired, weights=start.weights), self.steps)
+        tables = fitted.weights, fitted.factors
+        return ToxicityModel(fitted.bias, *(t.where(t.values.max(0) > _NEGLIGIBLE) for t in tables))
+
+    def _descend(self, blocks: RDD, model: ToxicityModel, steps: int) -> ToxicityModel:
+        """Multiply each value by a power of its pull up over its pull down, penalty included.
+
+        Unlike added steps, these suit rare and common terms alike, so a few dozen are enough.
         """
-        offsets, holders = _holders(lists, len(model.terms))
-        odds, slopes = model.log_odds(lists)[0], np.full(len(model.terms), -float(self.penalty))
-        for present, missing in zip(lists, labels - training.sigmoid(odds)):
-            slopes[present] += missing
-        for term in np.argsort(-slopes, kind="stable")[: np.sum(slopes > _FLAT_SLOPE)]:
-            rows = holders[offsets[term] : offsets[term + 1]]
-            while True:
-                scores = training.sigmoid(odds[rows])
-                if (slope := (labels[rows] - scores).sum() - self.penalty) <= _FLAT_SLOPE:
-                    break
-                # Unlike Newton's step, this one cannot pass the minimum.
-                step = np.log1p(slope / (scores @ (1 - scores) + _FLAT_SLOPE))
-                model.weights[term] += step
-                odds[rows] += step
-
-
-def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The lower-cased words, and for each distinct one the hashes of itself and of its stems.
-
-    Stems let a rare inflection share the evidence of its relatives.
-    """
-    lowered = pc.utf8_lower(texts)
-    offsets, data = utf8(pc.replace_substring_regex(lowered, _SYMBOL_BEYOND_ASCII, " "))
-    words = split_words(from_utf8(offsets, _BLANK_ASCII_SYMBOLS[data]))
-    hashes = [hash_strings(words.distinct)]
-    for letters in STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
-        hashes.append(mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()])
-    return words, (np.stack(hashes) >> np.uint64(33)).view(np.int64)
+        weight_speed = factor_speed = bias_speed = 0.0
+        for step in range(steps):
+            size = 2 * (model.weights.values.size + model.factors.values.size)
+            by_bias, by_weight, by_factor = _total(blocks, model.pulls, size)
+            pace = min(1, 4 * (1 - step / steps))
+            bias_speed = bias_speed / 2 + _BIAS_RATE * _urge(by_bias + 1e-3, 0)
+            weight_speed = _MOMENTUM * weight_speed + _WEIGHT_RATE * _urge(by_weight, self.penalty)
+            factor_urge = _urge(by_factor, self.factor_penalty)
+            factor_speed = _MOMENTUM * factor_speed + _FACTOR_RATE * factor_urge
+            # Pairs grow with the square of the factors, so large factors move in small steps.
+            fastest = 1 / (1 + 30 * model.factors.values)
+            factor_speed = np.clip(factor_speed, -fastest, fastest)
+            weights, weight_speed = _advance(model.weights, weight_speed, pace)
+            factors, factor_speed = _advance(model.factors, factor_speed, pace)
+            model = ToxicityModel(model.bias + pace * float(bias_speed), weights, factors)
+        return model
+
+    def _first_factors(self, blocks: RDD, additive: ToxicityModel, counts: Table) -> Table:
+        """Factors along the directions in which pairs lower the loss fastest.
+
+        Those are the leading eigenvectors of the terms' co-occurrences, weighted by the errors of
+        ``additive`` (Blondel et al., ECML 2015). They are found by subspace iteration, and each
+        gives one factor for its positive entries and one for its negative ones.
+        """
+        if len(counts.slots) < 2:
+            return _ZEROS
+        shape = min(self.rank, len(counts.slots)), len(counts.slots)
+        image = np.random.default_rng(self.seed).normal(size=shape) * counts.values
+        for _ in range(self.steps // 4 + 1):
+            basis = np.linalg.qr(image.astype(np.float32).T)[0].T
+            product = partial(_co_occurrence_product, additive, Table(counts.slots, basis))
+            (image,) = _total(blocks, product, basis.size)
+        leading = np.linalg.eigh(basis @ image.T)[1][:, ::-1].T @ image
+        leading /= np.abs(leading).max(axis=1, keepdims=True, initial=1e-30)
+        factors = np.stack([leading, -leading], axis=1).reshape(-1, shape[1])[: self.rank]
+        factors = np.where(factors > _SEED_SHARE, factors, 0).astype(np.float64)
+        factors *= _SEED_SUM / np.maximum(factors.sum(axis=1, keepdims=True), 1)
+        return Table(counts.slots, factors).where(factors.any(axis=0))
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and term. A repeat has the complement of the plain hash."""
-    words, hashes = _hashed_words(texts)
-    term_and_place = (hashes << 32).take(words.codes, axis=1) | np.arange(len(words.codes))
-    ordered = np.sort(term_and_place, axis=None)
-    owners = arrays.owners_of(words.offsets).take(ordered & 0xFFFFFFFF)
-    terms, gaps = (ordered >> 32).astype(np.int32), np.diff(ordered)
-    # A short word has the same stem at several lengths, and that is no repeat.
-    repeats = np.flatnonzero((gaps > 0) & (gaps <= REPEAT_WITHIN_WORDS) & (np.diff(owners) == 0))
-    owners, terms = np.append(owners, owners[repeats]), np.append(terms, ~terms[repeats])
-    first = (np.diff(owners, prepend=-1) != 0) | (np.diff(terms, prepend=0) != 0)
-    return owners[first], terms[first]
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, labels in (batch.columns for batch in batches):
+        for part in slices(pc.binary_length(texts).to_numpy(), _BLOCK_BYTES):
+            block = Examples(TermIndex.of(texts[part]), labels[part].to_numpy())
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _by_text(owners: np.ndarray, values: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and contents of each text's list of 32-bit values."""
-    pairs = np.sort(owners << 32 | values.astype(np.uint32))
-    return np.searchsorted(pairs >> 32, np.arange(texts + 1)), pairs.astype(np.int32)
+def _total(blocks: RDD, compute: Callable[[Examples], list], size: int) -> list[np.ndarray]:
+    """The sums over all blocks of some arrays, which hold ``size`` values together."""
+    parts = blocks.map(lambda block: [part.astype(np.float32) for part in compute(block)])
+    depth = 1 if size <= _COLLECTED_VALUES else 3
+    return parts.treeReduce(lambda one, other: list(map(np.add, one, other)), depth)
 
 
-def _split(offsets: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-    return [values[start:stop] for start, stop in pairwise(offsets)]
+def _toxic_holders(block: Examples) -> Table:
+    slots = block.terms.slots
+    texts, places = block.terms.entries(slots)
+    counts = _sums(places, texts, block.labels[None], len(slots))
+    return Table(slots, counts).where(counts[0] > 0)
 
 
-def _term_sets(texts: pa.Array) -> pa.Array:
-    """Each text's terms as the bytes of 32-bit integers."""
-    offsets, terms = _by_text(*_occurrences(texts), len(texts))
-    return pa.array([found.tobytes() for found in _split(offsets, terms)], pa.binary())
+def _merge_counts(one: Table, other: Table) -> Table:
+    slots, places = np.unique(np.append(one.slots, other.slots), return_inverse=True)
+    return Table(slots, np.bincount(places, np.append(one.values, other.values))[None])
 
 
-def _number_in_place(lists: Sequence[np.ndarray]) -> np.ndarray:
-    """Return all distinct terms, and replace each entry of the lists by its place among them.
+def _co_occurrence_product(model: ToxicityModel, basis: Table, block: Examples) -> list[np.ndarray]:
+    """Each text counts with its error over its number of terms, so that long ones do not rule."""
+    (texts, places), size = block.terms.entries(basis.slots), len(basis.slots)
+    errors = block.labels - training.sigmoid(model.log_odds(block.terms))
+    errors = errors[None] / np.maximum(np.bincount(texts, minlength=len(errors)), 1)
+    summed = _sums(texts, places, basis.values, block.terms.texts)
+    with_itself = basis.values * _sums(places, texts, errors, size)
+    return [_sums(places, texts, errors * summed, size) - with_itself]
 
-    Terms are numbered as they first appear, which keeps those of one text close in memory.
-    """
-    terms = np.zeros(0, np.int32)
-    for start in range(0, len(lists), _NUMBERED_ROWS):
-        part = lists[start : start + _NUMBERED_ROWS]
-        offsets = len(terms) + arrays.offsets_of([len(found) for found in part])
-        places, terms = pd.factorize(np.concatenate([terms, *part]))
-        for found, numbered in zip(part, _split(offsets, places)):
-            found[:] = numbered
-    return terms
-
-
-def _holders(lists: Sequence[np.ndarray], terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and contents of each term's list of the rows that hold it."""
-    counts = np.zeros(terms, np.int32)
-    for present in lists:
-        counts[present] += 1
-    offsets = arrays.offsets_of(counts)
-    holders, free = np.empty(offsets[-1], np.min_scalar_type(len(lists))), offsets[:-1].copy()
-    for row, present in enumerate(lists):
-        holders[free[present]] = row
-        free[present] += 1
-    return offsets, holders
-
-
-def _renumbered(values: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, all below ``bound``, and each value's place among them."""
-    seen, places = np.zeros(bound, bool), np.empty(bound, np.intp)
-    seen[values] = True
-    distinct = np.flatnonzero(seen)
-    places[distinct] = np.arange(len(distinct))
-    return distinct, places.take(values)
+
+def _sums(targets: np.ndarray, sources: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each of the rows, its entries at ``sources`` added up by ``targets``."""
+    return np.stack([np.bincount(targets, row.take(sources), size) for row in rows])
+
+
+def _urge(pulls: np.ndarray, penalty: float) -> np.ndarray:
+    ratio = (pulls[..., 1] + 1e-12) / (pulls[..., 0] + penalty + 1e-12)
+    return np.clip(np.log(ratio), -_STEEPEST, _STEEPEST)
+
+
+def _advance(table: Table, speed: np.ndarray, pace: float) -> tuple[Table, np.ndarray]:
+    """The table after one step, in which no value more than doubles, and the speeds that remain."""
+    moved = Table(table.slots, table.values * np.exp(pace * np.minimum(speed, math.log(2))))
+    alive = moved.values.max(axis=0) > _VANISHED * min(1, moved.values.max(initial=0))
+    return moved.where(alive), speed[:, alive]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,14 +12,6 @@ from usagerank.runtime import materialize
 
 _SAMPLE_PARTITIONS = 12
 _DRAWS = 1 << 53
-_CACHED_ROWS = 4096
-
-
-class RowGradient(NamedTuple):
-    """The gradient for some distinct rows of a matrix. Its other rows sit the step out."""
-
-    rows: np.ndarray
-    values: np.ndarray
 
 
 def is_held_out(id_column: str, folds: int, fold: int) -> Column:
@@ -93,40 +84,16 @@ def prior_log_odds(labels: np.ndarray) -> float:
 
 def minimize(
     parameters: Sequence[np.ndarray],
-    gradients: Callable[[], Sequence[np.ndarray | RowGradient]],
+    gradients: Callable[[], Sequence[np.ndarray]],
     steps: int,
     rate: float,
-    damping: float = 1e-8,
 ) -> None:
-    """Update ``parameters`` in place by Adam, with a rate that falls linearly to zero.
-
-    Gradients smaller than ``damping`` are not scaled up, so that faint evidence takes small steps.
-    """
+    """Update ``parameters`` in place by Adam, with a rate that falls linearly to zero."""
     means = [np.zeros_like(parameter) for parameter in parameters]
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
         size = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for gradient, *state in zip(gradients(), parameters, means, squares):
-            move = _move_rows if isinstance(gradient, RowGradient) else _move
-            move(state, gradient, size, damping)
-
-
-def _move(state: Sequence[np.ndarray], gradient: np.ndarray, size: float, damping: float) -> None:
-    parameter, mean, square = state
-    mean += 0.1 * (gradient - mean)
-    square += 0.001 * (gradient**2 - square)
-    parameter -= size * mean / (np.sqrt(square) + damping)
-
-
-def _move_rows(
-    state: Sequence[np.ndarray], gradient: RowGradient, size: float, damping: float
-) -> None:
-    """Move the rows in blocks that stay in the processor's cache."""
-    for start in range(0, len(gradient.rows), _CACHED_ROWS):
-        rows, values = (field[start : start + _CACHED_ROWS] for field in gradient)
-        blocks = [matrix.take(rows, axis=0) for matrix in state]
-        _move(blocks, values, size, damping)
-        for matrix, block in zip(state, blocks):
-            # Seen as one opaque value, a row is stored faster than number by number.
-            whole_row = f"V{block[0].nbytes}"
-            matrix.view(whole_row).put(rows, block.view(whole_row))
+        for gradient, parameter, mean, square in zip(gradients(), parameters, means, squares):
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            parameter -= size * mean / (np.sqrt(square) + 1e-8)
