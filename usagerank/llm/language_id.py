@@ -8,9 +8,10 @@ fitted against all the others.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from usagerank.llm.training import labelled_sample
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_BATCH_ROWS = 64
+_BATCH_ROWS = 32
+_PASSAGE_BYTES = 8192
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _BLANK_ASCII_NON_LETTERS = np.array(
     [byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8
@@ -37,36 +39,47 @@ class Spectrum:
     """The lower-cased n-grams of 1 to ``longest`` characters, hashed to ``bits`` bits."""
 
     longest: int = 4
-    bits: int = 15
+    bits: int = 20
 
-    def presence(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Batches of rows that say which n-grams each whole text holds."""
+    def grams(self, texts: pa.Array) -> list[np.ndarray]:
+        """The sorted distinct hashes of each whole text's n-grams."""
         offsets, data = utf8(pc.utf8_lower(texts))
-        letters = from_utf8(offsets, _BLANK_ASCII_NON_LETTERS[data])
-        for start in range(0, len(letters), _BATCH_ROWS):
-            batch = letters[start : start + _BATCH_ROWS].to_pylist()
-            present = np.zeros((len(batch), 1 << self.bits), bool)
-            for row, text in zip(present, batch):
-                characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-                grams = np.ones(len(characters) + 1, np.uint32)
-                for length in range(self.longest):
-                    grams = (grams[:-1] + characters[length:]) * _HASH_MULTIPLIER
-                    row[grams >> np.uint32(32 - self.bits)] = True
-            yield present
-
-    def project(self, directions: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """The products of each text's unit presence vector with the columns of ``directions``."""
-        return np.concatenate(
-            [
-                present.astype(directions.dtype) @ directions / _lengths(present)
-                for present in self.presence(texts)
-            ]
-        )
+        found = []
+        for text in from_utf8(offsets, _BLANK_ASCII_NON_LETTERS[data]).to_pylist():
+            characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+            by_length = [np.ones(len(characters) + 1, np.uint32)]
+            for length in range(self.longest):
+                by_length.append((by_length[-1][:-1] + characters[length:]) * _HASH_MULTIPLIER)
+            hashes = np.sort(np.concatenate(by_length[1:]) >> np.uint32(32 - self.bits))
+            found.append(hashes[np.append(True, hashes[1:] != hashes[:-1])])
+        return found
+
+    def project(
+        self, known: np.ndarray, directions: Callable[[np.ndarray], np.ndarray], texts: pa.Array
+    ) -> np.ndarray:
+        """The products of each text's unit presence vector with some directions.
+
+        ``directions`` gives their rows at places of the ``known`` n-grams, and they are zero at all
+        others. A batch of texts takes one matrix product, over the n-grams that occur in it.
+        """
+        place_of = np.zeros(1 << self.bits, np.int32)
+        place_of[known] = np.arange(1, len(known) + 1)
+        products = []
+        for start in range(0, len(texts), _BATCH_ROWS):
+            places = [place_of[grams] for grams in self.grams(texts[start : start + _BATCH_ROWS])]
+            occurs = np.zeros(len(known) + 1, bool)
+            occurs[np.concatenate([[0], *places])] = True
+            columns, rows = np.cumsum(occurs) - 1, directions(np.flatnonzero(occurs[1:]))
+            present = np.zeros((len(places), len(rows) + 1), rows.dtype)
+            for row, own in zip(present, places):
+                row[columns[own]] = 1
+            products.append(present[:, 1:] @ rows / np.sqrt([[len(own)] for own in places]))
+        return np.concatenate(products)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The fitted regressions, as one column of n-gram ``weights`` per language.
+    """The fitted regressions, as one column of ``weights`` per language, for the ``grams``.
 
     A text's outputs are its kernel values with the landmarks times their coefficients. The
     landmarks are multiplied into the coefficients beforehand, which gives the same outputs from
@@ -75,11 +88,15 @@ class LanguageModel:
 
     spectrum: Spectrum
     languages: tuple[str, ...]
+    grams: np.ndarray
     weights: np.ndarray
 
     def predict(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` and its ``score``, its share of the positive outputs.
 
+        Presence ignores how often an n-gram occurs, so one foreign quotation would weigh as much as
+        a book around it. Long texts are therefore scored by passages, each weighted by its letters.
+
         A null text, a text without a letter and a model without languages give ``und`` and 0.
         Ties go to the first language in sort order. The result depends on the whole text alone, so
         repeated rows agree and no other column can interfere.
@@ -100,7 +117,9 @@ class LanguageModel:
         return found["lang"].isin(*languages) & (found["score"] >= min_score)
 
     def _predictions(self, texts: pa.Array) -> pa.Array:
-        outputs = self.spectrum.project(self.weights, texts)
+        starts, passages, letters = _passages(texts)
+        outputs = self.spectrum.project(self.grams, partial(self.weights.take, axis=0), passages)
+        outputs = np.add.reduceat(letters[:, None] * outputs, starts)
         positive = np.maximum(outputs, 0)
         scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
         best = pa.array(self.languages).take(outputs.argmax(axis=1))
@@ -114,8 +133,8 @@ class StringKernelRidge:
     """How a ``LanguageModel`` is fitted.
 
     At most ``max_training_rows`` documents are drawn, evenly over the languages, and ``landmarks``
-    of them span the model. Executors compute the kernel values. One bitmap per landmark and that
-    rows-by-landmarks matrix are collected. Allow some twenty landmarks per language.
+    of them span the model. Executors compute the kernel values. The landmarks' n-gram hashes and
+    that rows-by-landmarks matrix are collected. Allow some twenty landmarks per language.
     """
 
     spectrum: Spectrum = Spectrum()
@@ -136,22 +155,25 @@ class StringKernelRidge:
             documents, documents, language, self.max_training_rows, id_column, text, balanced=True
         ).where(F.col("text").rlike(_LETTER))
 
-        bitmap = map_texts(self._bitmaps, "text", "array<tinyint>").alias("bitmap")
         draws = [row["draw"] for row in sample.select("draw").orderBy("draw").head(self.landmarks)]
         if not draws:
-            return LanguageModel(self.spectrum, (), np.zeros((0, 0)))
-        chosen = sample.where(F.col("draw") <= draws[-1]).select("draw", bitmap).toArrow()
-        bitmaps = arrays.lists_to_matrix(chosen.sort_by("draw")["bitmap"]).view(np.uint8)
+            return LanguageModel(self.spectrum, (), np.zeros(0, int), np.zeros((0, 0)))
+        grams = map_texts(self._gram_lists, "text", "array<int>").alias("grams")
+        chosen = sample.where(F.col("draw") <= draws[-1]).select("draw", grams).toArrow()
+        landmarks = _Landmarks.of(*arrays.flatten(chosen.sort_by("draw")["grams"]))
 
-        row = map_texts(partial(self._kernel_rows, bitmaps), "text", "array<double>")
+        row = map_texts(partial(self._kernel_rows, landmarks), "text", "array<double>")
         table = sample.select("draw", "label", row.alias("row")).toArrow().sort_by("draw")
         kernel = arrays.lists_to_matrix(table["row"])
         languages, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
         coefficients = self._solve(kernel, np.eye(len(languages))[classes])
 
-        landmarks = np.unpackbits(bitmaps, axis=1)
-        weights = np.einsum("lg,lc->gc", landmarks, coefficients / _lengths(landmarks))
-        return LanguageModel(self.spectrum, tuple(languages), weights)
+        scaled = coefficients / landmarks.lengths[:, None]
+        strips = np.array_split(np.arange(len(landmarks.grams)), 1 + len(landmarks.grams) // 4096)
+        weights = np.concatenate([landmarks.presence(strip) @ scaled for strip in strips])
+        # Sums of multiples of one power of two are exact, so no output depends on its batch.
+        weights = np.ldexp(np.rint(np.ldexp(weights, 32)), -32)
+        return LanguageModel(self.spectrum, tuple(languages), landmarks.grams, weights)
 
     def _solve(self, kernel: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The landmarks' coefficients. The first rows of ``kernel`` are the landmarks' own."""
@@ -163,16 +185,42 @@ class StringKernelRidge:
         normal = features.T @ features + self.ridge * np.eye(features.shape[1])
         return whitening @ np.linalg.solve(normal, features.T @ targets)
 
-    def _bitmaps(self, texts: pa.Array) -> pa.Array:
-        packed = [np.packbits(present, axis=1) for present in self.spectrum.presence(texts)]
-        return arrays.matrix_to_lists(np.concatenate(packed).view(np.int8))
-
-    def _kernel_rows(self, bitmaps: np.ndarray, texts: pa.Array) -> pa.Array:
-        landmarks = np.unpackbits(bitmaps, axis=1)
-        shared = self.spectrum.project(landmarks.T.astype(np.float32), texts)
-        return arrays.matrix_to_lists(shared / _lengths(landmarks).T)
-
-
-def _lengths(present: np.ndarray) -> np.ndarray:
-    """The Euclidean lengths of 0/1 rows, as a column."""
-    return np.sqrt([[np.count_nonzero(row)] for row in present])
+    def _gram_lists(self, texts: pa.Array) -> pa.Array:
+        return pa.array([grams.astype(np.int32) for grams in self.spectrum.grams(texts)])
+
+    def _kernel_rows(self, landmarks: _Landmarks, texts: pa.Array) -> pa.Array:
+        shared = self.spectrum.project(landmarks.grams, landmarks.presence, texts)
+        return arrays.matrix_to_lists(shared / landmarks.lengths)
+
+
+class _Landmarks(NamedTuple):
+    grams: np.ndarray
+    holders: np.ndarray
+    """For each of the n-grams, one bit per landmark."""
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, offsets: np.ndarray, hashes: np.ndarray) -> _Landmarks:
+        grams, count = np.flatnonzero(np.bincount(hashes)), len(offsets) - 1
+        holders = np.zeros((len(grams), -(-count // 8)), np.uint8)
+        for landmark, own in enumerate(np.split(hashes, offsets[1:-1])):
+            holders[grams.searchsorted(own), landmark // 8] |= 128 >> landmark % 8
+        return cls(grams, holders, np.sqrt(np.diff(offsets)))
+
+    def presence(self, places: np.ndarray) -> np.ndarray:
+        return np.unpackbits(self.holders[places], 1, len(self.lengths)).astype(np.float32)
+
+
+def _passages(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Where each text's passages start, those passages, which cover it, and their letter bytes."""
+    offsets, data = utf8(texts)
+    counts = 1 + np.diff(offsets) // _PASSAGE_BYTES
+    starts = arrays.offsets_of(counts)
+    text = arrays.owners_of(starts)
+    place = np.arange(len(text)) - starts[text]
+    cuts = offsets[text] + np.diff(offsets)[text] * place // counts[text]
+    for _ in range(3):
+        cuts[place > 0] += data[cuts[place > 0]] & 0xC0 == 0x80
+    cuts, is_letter = np.append(cuts, len(data)), _BLANK_ASCII_NON_LETTERS[data] != ord(" ")
+    letters = [np.count_nonzero(part) for part in np.split(is_letter, cuts[1:-1])]
+    return starts[:-1], from_utf8(cuts, data), np.array(letters)
