@@ -1,20 +1,28 @@
 """The toxicity, language and quality models. All texts are made up for the tests."""
 
+import math
+import pickle
 import random
+import re
+from dataclasses import replace
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
+from usagerank.functions.hashing import mix
 from usagerank.llm.language_id import Spectrum, StringKernelRidge
 from usagerank.llm.passages import MEASUREMENTS, measure_passages
-from usagerank.llm.quality import GatedAttention, Network
-from usagerank.llm.toxicity import FactorizationMachine, ToxicityModel
+from usagerank.llm.quality import GatedAttention, Network, QualityModel
+from usagerank.llm.terms import TermIndex
+from usagerank.llm.toxicity import Examples, FactorizationMachine, Table, ToxicityModel
 from usagerank.llm.training import labelled_sample
 from usagerank.operators.reshape import small_table
 
@@ -44,18 +52,21 @@ def assert_scores_odd_texts(spark, model):
     assert applied(spark, model.score, []) == []
 
 
-def test_the_machine_learns_pairs_that_no_additive_model_can(spark):
+@pytest.mark.parametrize("fillers", [4, 200])
+def test_the_machine_learns_pairs_that_no_additive_model_can(spark, fillers):
     """Each word is toxic in half of its texts, and only the combination tells in which."""
     draw = random.Random(0)
 
-    def example():
+    def example(length):
         insult, group = draw.randrange(2), draw.randrange(2)
-        words = [["vermin", "useless"][insult], ["Martians", "robots"][group], prose(draw, 4)]
+        words = [["vermin", "useless"][insult], ["Martians", "robots"][group], prose(draw, length)]
         return ", ".join(draw.sample(words, 3)), int(insult == group)
 
-    model = fit(spark, FactorizationMachine(), [example() for _ in range(1200)] + [(None, 0)])
-    texts, labels = zip(*(example() for _ in range(300)))
-    assert np.mean((np.array(applied(spark, model.score, texts)) >= 0.5) == labels) > 0.97
+    examples = [example(fillers) for _ in range(1200)]
+    model = fit(spark, FactorizationMachine(), [*examples, (None, 0), (ODD_TEXTS[-1], 0)])
+    for length in (4, 50, 2000):
+        texts, labels = zip(*(example(length) for _ in range(300)))
+        assert np.mean((np.array(applied(spark, model.score, texts)) >= 0.5) == labels) > 0.97
     assert_scores_odd_texts(spark, model)
 
 
@@ -88,13 +99,69 @@ def test_the_machine_learns_every_word_of_a_large_toxic_vocabulary(spark):
     assert max(applied(spark, model.score, [prose(draw, 13) for _ in range(800)])) < 0.5
 
 
-def test_the_machine_adds_up_every_pair_once():
-    draw = np.random.default_rng(0)
-    model = ToxicityModel(None, np.ones(1), draw.random(9), draw.normal(size=(9, 3)))
-    present = draw.random((20, 9)) < 0.4
-    for row, found in zip(present, model.log_odds(list(map(np.flatnonzero, present)))[0]):
-        pairs = sum(a @ b for a, b in combinations(model.factors[row], 2))
-        assert found == pytest.approx(1 + model.weights[row].sum() + pairs / max(1, row.sum()))
+def slots_by_loop(text):
+    last_seen, slots = {}, set()
+    for place, word in enumerate(re.findall(r"[^\W_]+", text.lower())):
+        stems = np.array([xxh3_64_intdigest(word[:n].encode()) for n in (3, 4, 5, 7)], np.uint64)
+        hashes = xxh3_64_intdigest(word.encode()), *mix(stems)
+        for slot in {int(hashed) >> 42 for hashed in hashes}:
+            slots |= {slot, 2**22 - 1 - slot} if place - last_seen.get(slot, -99) <= 64 else {slot}
+            last_seen[slot] = place
+    return slots
+
+
+@pytest.fixture(scope="module")
+def random_machine():
+    """Some texts, and a model with values for a part of their slots."""
+    draw, values = random.Random(0), np.random.default_rng(0)
+    texts = [prose(draw, length, "abcÉя") for length in (1, 2, 9, 30, 90)] + ["", "a_b, A-B!"]
+    texts += [f"verminous {'x ' * gap}verminly" for gap in (63, 64)]
+    slots = np.array(sorted(set().union(*map(slots_by_loop, texts))), np.int32)
+    factored = slots[values.random(len(slots)) < 0.5]
+    weights = Table(slots, 0.02 * values.random((1, len(slots))))
+    factors = Table(factored, 0.02 * values.random((3, len(factored))))
+    return texts, ToxicityModel(-2.0, weights.where(slots % 9 > 0), factors)
+
+
+def test_toxicity_scores_equal_a_loop_over_terms_and_pairs(spark, random_machine):
+    texts, model = random_machine
+    weights, factors = (dict(zip(t.slots, t.values.T)) for t in (model.weights, model.factors))
+    for text, found in zip(texts, applied(spark, model.score, texts)):
+        slots = slots_by_loop(text)
+        pairs = sum(factors[a] @ factors[b] for a, b in combinations(slots & factors.keys(), 2))
+        odds = model.bias + sum(weights[slot][0] for slot in slots & weights.keys()) + pairs
+        assert found == pytest.approx(1 / (1 + math.exp(-odds)), rel=1e-9)
+
+
+def test_the_machines_gradients_equal_finite_differences(random_machine):
+    texts, model = random_machine
+    block = Examples(TermIndex.of(pa.array(texts)), np.arange(len(texts)) % 2)
+
+    def loss(name, step):
+        table = getattr(model, name)
+        moved = replace(model, **{name: Table(table.slots, table.values + step)})
+        return np.logaddexp(0, moved.log_odds(block.terms) * (1 - 2 * block.labels)).sum()
+
+    for name, pulls in zip(("weights", "factors"), model.pulls(block)[1:]):
+        step = 1e-7 * np.random.default_rng(0).normal(size=pulls.shape[:2])
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert change == pytest.approx(np.sum(step * (pulls[..., 0] - pulls[..., 1])), rel=1e-5)
+
+
+def test_what_the_machine_collects_does_not_grow_with_the_texts(spark, monkeypatch):
+    draw, collect, largest = random.Random(0), RDD.collect, []
+
+    def measured(rdd):
+        result = collect(rdd)
+        largest[-1] = max(largest[-1], len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    for words in (300, 3000):
+        largest.append(0)
+        examples = [(prose(draw, words, "abc"), i % 2) for i in range(200)]
+        fit(spark, FactorizationMachine(steps=3), examples)
+    assert 0 < largest[1] < 1.3 * largest[0]
 
 
 def test_attention_finds_the_one_bad_passage_of_a_document(spark):
@@ -105,7 +172,8 @@ def test_attention_finds_the_one_bad_passage_of_a_document(spark):
         parts = [prose(draw, 16, "abc$|#" if i == bad else "abcdefgh") for i in range(passages)]
         return " ".join(parts), bad
 
-    training = [example(draw.randint(1, 8)) for _ in range(400)] + [(None, None)]
+    training = [example(draw.randint(1, 8)) for _ in range(400)]
+    training += [(None, None), (prose(draw, 9000), None)]
     learner = GatedAttention(passage_words=16, max_training_passages=1500, steps=300)
     model = fit(spark, learner, [(text, int(bad is None)) for text, bad in training])
     texts, places = zip(*(example(12) for _ in range(100)))
@@ -132,6 +200,25 @@ def test_the_attention_gradients_equal_finite_differences():
         assert (loss(up) - loss(down)) / 2 == pytest.approx(np.sum(slope * step), rel=1e-4)
 
 
+def test_quality_scores_equal_a_loop_over_passages(spark):
+    draw, values = random.Random(0), np.random.default_rng(0)
+    shapes = [(MEASUREMENTS, 4), (4,), (4, 3), (4, 3), (3,), (4,), (1,)]
+    net = Network(*(0.5 * values.normal(size=shape) for shape in shapes))
+    model = QualityModel(8, values.random(MEASUREMENTS) / 10, net)
+    texts = [prose(draw, length) for length in (0, 3, 8, 9, 70)] + ["same " * 32]
+    found = applied(spark, model.assess, texts)
+    for text, assessment in zip(texts, found):
+        passages = measure_passages(pa.array([text]), 8)[1]
+        codes = [np.tanh((row - model.centre) @ net.encoder + net.encoder_bias) for row in passages]
+        gated = [np.tanh(code @ net.content) / (1 + np.exp(-code @ net.gate)) for code in codes]
+        heed = [math.exp(row @ net.attention) for row in gated]
+        pooled = sum(share / sum(heed) * code for share, code in zip(heed, codes))
+        odds = pooled @ net.output + net.output_bias[0]
+        assert assessment["attention"] == pytest.approx([share / sum(heed) for share in heed])
+        assert assessment["score"] == pytest.approx(1 / (1 + math.exp(-odds)))
+    assert found[-1]["attention"][1:] == pytest.approx([found[-1]["attention"][1]] * 3)
+
+
 def test_passages_do_not_depend_on_the_neighbouring_texts():
     texts = pa.array([text or "" for text in ODD_TEXTS] + ["a b c a b c"])
     offsets, together = measure_passages(texts, 64)
@@ -177,14 +264,38 @@ def test_languages_of_unseen_texts(spark):
     assert applied(spark, untrained.predict, ["abc"]) == [{"lang": "und", "score": 0.0}]
 
 
+def ngrams(text):
+    return {f" {text} "[i : i + n] for n in (1, 2, 3) for i in range(len(text) + 3 - n)}
+
+
 def test_the_kernel_counts_shared_ngrams_of_all_lengths():
     texts = ["banana", "bandana", "ананас"]
-    grams = [{f" {t} "[i : i + n] for n in (1, 2, 3) for i in range(len(t) + 3 - n)} for t in texts]
-    (present,) = Spectrum(longest=3, bits=22).presence(pa.array(texts))
-    shared = [[np.count_nonzero(a & b) for a in present] for b in present]
+    grams, hashes = list(map(ngrams, texts)), Spectrum(longest=3).grams(pa.array(texts))
+    shared = [[len(np.intersect1d(a, b)) for a in hashes] for b in hashes]
     assert shared == [[len(a & b) for a in grams] for b in grams]
 
 
+def test_with_every_text_as_a_landmark_the_fit_is_plain_kernel_ridge(spark):
+    draw, languages = random.Random(0), ["aa", "bb", "ru"] * 12
+    rows = [(i, prose(draw, 6, ALPHABETS[lang]), lang) for i, lang in enumerate(languages)]
+    unseen = [prose(draw, 5, "abcdefgаб") for _ in range(30)]
+
+    def kernel(texts):
+        known = [ngrams(text) for _, text, _ in rows]
+        return [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in known] for a in map(ngrams, texts)]
+
+    gram = kernel([text for _, text, _ in rows]) + 0.3 * np.eye(36)
+    outputs = kernel(unseen) @ np.linalg.solve(gram, np.eye(3)[np.arange(36) % 3])
+    learner = StringKernelRidge(Spectrum(longest=3, bits=22), landmarks=36, ridge=0.3)
+    model = learner.fit(small_table(spark, rows, "doc_id long, text string, lang string"))
+    for found, own in zip(applied(spark, model.predict, unseen), outputs):
+        assert found["lang"] == languages[own.argmax()]
+        assert found["score"] == pytest.approx(own.max() / np.maximum(own, 0).sum(), rel=1e-6)
+
+    tied = replace(model, weights=model.weights[:, [2, 0, 0]])
+    assert applied(spark, tied.predict, [rows[0][1]])[0]["lang"] == "bb"
+
+
 def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     table = spark.range(3000).selectExpr("id", "string(id) AS text", "id % 100 = 0 AS rare")
     first, second = (

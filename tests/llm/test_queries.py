@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -13,7 +14,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.brute_force import pairwise_auc
-from tests.support import assert_matches_sql, assert_same_rows, data_folder
+from tests.llm.corpora import documents
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of
 from usagerank.llm import queries, queries_sql
 
 
@@ -70,6 +72,14 @@ def test_held_out_languages(spark):
     assert len(found) == 1000 and (unseen["lang_pred"] == unseen["lang"]).mean() > 0.98
 
 
+def test_a_very_long_text_of_one_language_keeps_a_high_score(spark):
+    table = supplied("documents", "sf0.1").to_pandas()
+    joined = " ".join(table["text"][table["lang"] == "en"][:1000])
+    prediction = queries.language_model(spark, data_folder("sf0.1")).predict("text")
+    ((found,),) = rows_of(documents(spark, [(1, joined)]).select(prediction))
+    assert found["lang"] == "en" and found["score"] > 0.75, found
+
+
 @pytest.mark.parametrize(
     ("query", "label", "threshold"),
     [(queries.toxicity_scores, "toxic", 0.5), (queries.quality_scores, "quality", 0.3)],
@@ -90,7 +100,9 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
     pq.write_table(supplied("documents", "sf0.001"), tmp_path / "documents.parquet")
     folders = data_folder("sf0.001"), str(tmp_path)
     before, after = (queries.toxicity_model(spark, folder) for folder in folders)
-    assert before.weights.any() and (before.weights == after.weights).all()
+    assert before.bias == after.bias and before.weights.values.any()
+    for one, other in zip(before.weights + before.factors, after.weights + after.factors):
+        assert np.array_equal(one, other)
 
 
 def test_token_sequences_match_the_library(spark, texts, tokenizer_dir, tmp_path):
@@ -131,3 +143,14 @@ def test_every_page_gets_a_verdict_and_mined_rules_decide_unlisted_ones(spark):
     assert len(found) == 250 and (listed["verdict"] == listed["rule"].map(verdicts)).all()
     assert set(unlisted["verdict"]) == {"allow", "block"}
     assert unlisted["evidence"][unlisted["verdict"] == "block"].notna().all()
+
+
+def test_url_rules_can_be_learned_from_a_table_of_labels(spark):
+    pages = spark.read.parquet(f"{data_folder('sf0.1')}/pages.parquet")
+    marked = pages.selectExpr("page_id", "IF(url ILIKE '%casino%', 'block', 'allow') AS verdict")
+    judged = queries.url_verdicts(spark, data_folder("sf0.1"), marked.where("page_id % 3 > 0"))
+    unseen = judged.where("page_id % 3 = 0 AND rule IS NULL").select("page_id", "verdict")
+    truth = dict(rows_of(marked))
+    outcomes = Counter((truth[page_id], verdict) for page_id, verdict in rows_of(unseen))
+    assert outcomes["block", "block"] > 4 * outcomes["block", "allow"]
+    assert outcomes["allow", "block"] == 0

@@ -1,6 +1,7 @@
 """Vector bin packing: balance, whole groups, slots and written shards."""
 
 import random
+from hashlib import md5
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -42,6 +43,30 @@ def test_all_dimensions_balance_over_many_lanes_whatever_the_row_order(spark):
     assert (found["slot"] == found.groupby("shard").cumcount()).all()
 
 
+def packed_by_loop(rows, shards):
+    """Each text's shard: largest demand first, into the fitting shard of highest dot product."""
+    groups = {}
+    for _, text, size, words in rows:
+        groups[text] = [a + b for a, b in zip(groups.get(text, (0, 0, 0)), (size, words, 1))]
+    capacity = [sum(column) / shards for column in zip(*groups.values())]
+    demands = {text: [a / b for a, b in zip(own, capacity)] for text, own in groups.items()}
+    room, found = [[1.0, 1.0, 1.0] for _ in range(shards)], {}
+    for text in sorted(demands, key=lambda t: (-sum(demands[t]), md5(t.encode()).digest())):
+        demand = demands[text]
+        needed = min(demand[0], max(own[0] for own in room))
+        fitting = [shard for shard in range(shards) if room[shard][0] >= needed]
+        best = max(fitting, key=lambda shard: sum(a * b for a, b in zip(room[shard], demand)))
+        room[best], found[text] = [a - b for a, b in zip(room[best], demand)], best
+    return found
+
+
+def test_the_shards_equal_those_of_a_plain_greedy_loop(spark):
+    # The last groups tie in demand, and all shards tie at the start.
+    rows = varied_rows(200) + [(-i, f"tie{i}", 500, 50) for i in range(1, 30)]
+    found = assign(spark, rows, VectorPacking(shards=5)).select("text", "shard")
+    assert set(rows_of(found)) == set(packed_by_loop(rows, 5).items())
+
+
 @pytest.mark.parametrize("hot_size", [8, 2000], ids=["many rows", "many bytes"])
 def test_a_group_of_a_third_of_the_rows_stays_whole_and_the_rest_evens_out(spark, hot_size):
     rows = varied_rows(2000) + [(-i, "hot", hot_size, 1) for i in range(1, 1100)]

@@ -91,8 +91,8 @@ class QualityModel:
         """A struct of the ``score``, the probability of label 1, and each passage's ``attention``.
 
         Every passage of a text counts, however long the text. A null or empty text is one empty
-        passage. The result depends on the text alone, so repeated rows agree and no other column
-        can interfere.
+        passage. Passages that tie get equal attention. The result depends on the text alone, so
+        repeated rows agree and no other column can interfere.
         """
         return map_texts(self._assessments, text, "struct<score: double, attention: array<double>>")
 

@@ -17,6 +17,7 @@ from usagerank.llm.language_id import LanguageModel, StringKernelRidge
 from usagerank.llm.quality import GatedAttention
 from usagerank.llm.sentence_pieces import PieceModel
 from usagerank.llm.sharding import VectorPacking
+from usagerank.llm.texts import use_small_batches
 from usagerank.llm.token_files import TokenWriter, read_documents
 from usagerank.llm.top_k_search import NormBucketSearch
 from usagerank.llm.toxicity import FactorizationMachine, ToxicityModel
@@ -52,7 +53,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, and mark the quarter that the model never saw."""
     prediction = language_model(spark, data_dir).predict("text")
     return (
-        read_table(spark, data_dir, "documents")
+        open_corpus(spark, data_dir)
         .select("doc_id", _held_out(LANGUAGE_HOLDOUT), prediction.alias("found"))
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
     )
@@ -72,10 +73,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page: by the site list, or by rules mined from the listed pages."""
+def url_verdicts(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page: by the site list, or else by mined rules.
+
+    The rules learn from ``labels (page_id, verdict)``. Without those they learn from the pages that
+    the site list decides, and can then only extend that list to similar URLs.
+    """
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, RuleMiner().mine(listed_verdicts(pages, SITE_RULES)), SITE_RULES)
+    if labels is None:
+        labelled = listed_verdicts(pages, SITE_RULES)
+    else:
+        labelled = pages.select("page_id", "url").join(labels["page_id", "verdict"], "page_id")
+    return judge_urls(pages, RuleMiner().mine(labelled), SITE_RULES)
 
 
 def token_sequences(
@@ -87,7 +96,7 @@ def token_sequences(
     """Write the corpus as Arrow token files, and read back each document's place and checksum."""
     folder = output_folder(spark, output_dir, "token-sequences")
     writer = TokenWriter(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=2)
-    writer.write(read_table(spark, data_dir, "documents"), folder)
+    writer.write(open_corpus(spark, data_dir), folder)
     return read_documents(spark, folder).select(
         F.col("id").alias("doc_id"),
         "start",
@@ -103,7 +112,7 @@ def piece_round_trip(
     pieces = piece_model(tokenizer_dir).round_trip("text")
     listing = F.array_join(F.col("pieces.ids").cast("array<string>"), " ")
     return (
-        read_table(spark, data_dir, "documents")
+        open_corpus(spark, data_dir)
         .select("doc_id", pieces.alias("pieces"))
         .select(
             "doc_id",
@@ -117,7 +126,7 @@ def piece_round_trip(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, and mark the fifth whose labels the model never saw."""
     score = toxicity_model(spark, data_dir).score("text")
-    return _classified(read_table(spark, data_dir, "documents"), score, TOXIC_FROM)
+    return _classified(open_corpus(spark, data_dir), score, TOXIC_FROM)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +135,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     A document's size is its UTF-8 bytes plus 8 for its record header.
     """
     text = F.coalesce("text", F.lit(""))
-    measured = read_table(spark, data_dir, "documents").select(
+    measured = open_corpus(spark, data_dir).select(
         "doc_id",
         (F.octet_length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -150,14 +159,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for quality, and mark the fifth whose labels the model never saw."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = open_corpus(spark, data_dir)
     model = GatedAttention().fit(documents, _training_labels(spark, data_dir))
     return _classified(documents, model.score("text"), GOOD_FROM)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
-    return JaccardJoin(width=3, percent=90).link(read_table(spark, data_dir, "documents"))
+    return JaccardJoin(width=3, percent=90).group(open_corpus(spark, data_dir))
 
 
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +180,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def open_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, in a session that is set up for working on whole texts."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
-    documents = read_table(spark, data_dir, "documents")
+    documents = open_corpus(spark, data_dir)
     return StringKernelRidge().fit(documents.where(~_held_out(LANGUAGE_HOLDOUT)))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    documents = read_table(spark, data_dir, "documents")
+    documents = open_corpus(spark, data_dir)
     return FactorizationMachine().fit(documents, _training_labels(spark, data_dir))
 
 

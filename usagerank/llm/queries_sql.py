@@ -52,7 +52,7 @@ links AS (
     WHERE 100 * common >= 90 * (a.size + b.size - common)
 ),{_GROUPS}
 SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(g.component_id, doc_id) AS component_id,
-       coalesce(n_links, 0) AS n_links, coalesce(g.component_id, doc_id) = doc_id AS kept
+       coalesce(g.component_id, doc_id) = doc_id AS kept
 FROM documents LEFT JOIN sizes s ON s.id = doc_id LEFT JOIN groups g ON g.id = doc_id
 """
 

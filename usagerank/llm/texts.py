@@ -89,13 +89,12 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def prepare_tasks(spark: SparkSession) -> None:
-    """Ship the library, and make Arrow batches small unless the session has chosen their size.
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless it has chosen their size. Jobs call this.
 
     Spark's default suits narrow rows. A batch of texts and its results are held several times over
     outside the heap, in the executor and in its Python workers.
     """
-    ship_library(spark)
     spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
 
 
@@ -110,7 +109,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, retur
         parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
-    prepare_tasks(SparkSession.active())
+    ship_library(SparkSession.active())
     return over_slices(whole_text(text))
 
 

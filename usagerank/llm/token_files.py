@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.llm import arrays
-from usagerank.llm.texts import BATCH_BYTES, prepare_tasks, slices, whole_text
+from usagerank.llm.texts import BATCH_BYTES, slices, whole_text
 from usagerank.llm.tokenizing import TextEncoder
 from usagerank.operators.ordering import running_totals
 from usagerank.runtime import materialize
+from usagerank.shipping import ship_library
 from usagerank.sources import files
 
 MANIFEST = "manifest.parquet"
@@ -121,7 +122,7 @@ class TokenWriter:
         if files.exists(spark, manifest):
             raise FileExistsError(manifest)
         files.make_folder(spark, folder)
-        prepare_tasks(spark)
+        ship_library(spark)
 
         encoder = TextEncoder(self.tokenizer_path)
         id_type = np.uint16 if max(encoder.largest_id, self.end_id) < 1 << 16 else np.uint32
@@ -237,7 +238,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             stored = TokenFile(files.join(location, entry["file"]))
             yield from stored.documents(entry["first_token"])
 
-    prepare_tasks(spark)
+    ship_library(spark)
     manifest = spark.read.parquet(files.join(folder, MANIFEST)).select("file", "first_token")
     one_each = manifest.repartitionByRange(max(1, manifest.count()), "first_token")
     return one_each.mapInArrow(read, "id long, start long, ids array<int>, crc32 long")
