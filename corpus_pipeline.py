@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from usagerank.llm import queries
 from usagerank.llm.decontamination import Decontamination
 from usagerank.llm.jaccard_join import JaccardJoin
+from usagerank.llm.texts import use_small_batches
 from usagerank.runtime import build_session, output_folder
 from usagerank.sources.tables import store, table_path
 
@@ -23,8 +24,9 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts hold no term, and so stay."""
-    return docs.where(queries.toxicity_model(spark, sf_dir).score("text") < queries.TOXIC_FROM)
+    """Drop the documents that score as toxic. Null and empty texts stay, whatever was learned."""
+    is_harmless = queries.toxicity_model(spark, sf_dir).score("text") < queries.TOXIC_FROM
+    return docs.where(is_harmless | F.isnull("text") | (F.col("text") == ""))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +56,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text is encoded as an empty one: the end id alone.
     """
+    use_small_batches(spark)
     pieces = queries.piece_model().round_trip("text")
     return docs.select("doc_id", "text", pieces.alias("pieces")).select(
         "doc_id",
@@ -75,7 +78,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as a new table in ``output_dir``."""
     folder = output_folder(spark, output_dir, "corpus-pipeline")
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = queries.open_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), table_path(folder, name))
     return docs
