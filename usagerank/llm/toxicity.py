@@ -31,8 +31,8 @@ from usagerank.shipping import ship_library
 
 _BLOCK_BYTES = 4 << 20
 
-# Larger sums are first added up among the executors.
-_COLLECTED_VALUES = 1 << 19
+# Partial sums of up to this size in all are collected. Larger ones are first added by a shuffle.
+_COLLECTED_BYTES = 64 << 20
 
 _WEIGHT_RATE, _FACTOR_RATE, _BIAS_RATE = 0.2, 0.05, 0.5
 _MOMENTUM = 0.7
@@ -158,7 +158,9 @@ class FactorizationMachine:
             return ToxicityModel(prior)
 
         ship_library(documents.sparkSession)
-        texts = sample.select(whole_text("text"), "label").coalesce(2 + size // _BLOCK_BYTES)
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        tasks = max(2, min(cores, size // _BLOCK_BYTES))
+        texts = sample.select(whole_text("text"), "label").coalesce(tasks)
         blocks = texts.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -175,7 +177,7 @@ class FactorizationMachine:
         held = blocks.map(_toxic_holders).treeReduce(_merge_counts)
         if not len(held.slots):
             return ToxicityModel(prior)
-        even = np.full(held.values.shape, toxic / held.values.sum())
+        even = np.full(held.values.shape, toxic / held.values.sum(), np.float32)
         start = ToxicityModel(prior - 1, Table(held.slots, even))
         additive = self._descend(blocks, start, self.steps // 3)
         factors = self._first_factors(blocks, additive, held.where(held.values[0] > 1))
@@ -218,13 +220,13 @@ class FactorizationMachine:
         shape = min(self.rank, len(counts.slots)), len(counts.slots)
         image = np.random.default_rng(self.seed).normal(size=shape) * counts.values
         for _ in range(self.steps // 4 + 1):
-            basis = np.linalg.qr(image.astype(np.float32).T)[0].T
+            basis = np.linalg.qr(image.astype(np.float32).T)[0].T.astype(np.float16)
             product = partial(_co_occurrence_product, additive, Table(counts.slots, basis))
             (image,) = _total(blocks, product, basis.size)
         leading = np.linalg.eigh(basis @ image.T)[1][:, ::-1].T @ image
         leading /= np.abs(leading).max(axis=1, keepdims=True, initial=1e-30)
         factors = np.stack([leading, -leading], axis=1).reshape(-1, shape[1])[: self.rank]
-        factors = np.where(factors > _SEED_SHARE, factors, 0).astype(np.float64)
+        factors = np.where(factors > _SEED_SHARE, factors, 0)
         factors *= _SEED_SUM / np.maximum(factors.sum(axis=1, keepdims=True), 1)
         return Table(counts.slots, factors).where(factors.any(axis=0))
 
@@ -238,9 +240,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _total(blocks: RDD, compute: Callable[[Examples], list], size: int) -> list[np.ndarray]:
     """The sums over all blocks of some arrays, which hold ``size`` values together."""
-    parts = blocks.map(lambda block: [part.astype(np.float32) for part in compute(block)])
-    depth = 1 if size <= _COLLECTED_VALUES else 3
-    return parts.treeReduce(lambda one, other: list(map(np.add, one, other)), depth)
+    shared = blocks.context.broadcast(compute)
+    parts = blocks.map(lambda block: [part.astype(np.float32) for part in shared.value(block)])
+    depth = 1 if 4 * size * blocks.getNumPartitions() <= _COLLECTED_BYTES else 3
+    try:
+        return parts.treeReduce(lambda one, other: list(map(np.add, one, other)), depth)
+    finally:
+        shared.destroy()
 
 
 def _toxic_holders(block: Examples) -> Table:
@@ -252,7 +258,8 @@ def _toxic_holders(block: Examples) -> Table:
 
 def _merge_counts(one: Table, other: Table) -> Table:
     slots, places = np.unique(np.append(one.slots, other.slots), return_inverse=True)
-    return Table(slots, np.bincount(places, np.append(one.values, other.values))[None])
+    counts = np.bincount(places, np.append(one.values, other.values))
+    return Table(slots, counts.astype(np.int32)[None])
 
 
 def _co_occurrence_product(model: ToxicityModel, basis: Table, block: Examples) -> list[np.ndarray]:
@@ -260,8 +267,9 @@ def _co_occurrence_product(model: ToxicityModel, basis: Table, block: Examples)
     (texts, places), size = block.terms.entries(basis.slots), len(basis.slots)
     errors = block.labels - training.sigmoid(model.log_odds(block.terms))
     errors = errors[None] / np.maximum(np.bincount(texts, minlength=len(errors)), 1)
-    summed = _sums(texts, places, basis.values, block.terms.texts)
-    with_itself = basis.values * _sums(places, texts, errors, size)
+    vectors = basis.values.astype(np.float64)
+    summed = _sums(texts, places, vectors, block.terms.texts)
+    with_itself = vectors * _sums(places, texts, errors, size)
     return [_sums(places, texts, errors * summed, size) - with_itself]
 
 
