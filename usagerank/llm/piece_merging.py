@@ -1,9 +1,14 @@
-"""Byte-pair merging of many words at once, on flat arrays of symbols."""
+"""Byte-pair merging of many words at once, on flat arrays of symbols.
+
+A word takes one round per merge, so the work grows with the square of its length. Long words
+therefore go through the rounds as overlapping windows. That is exact: pieces are a word's encoding
+if and only if every two neighbours are the encoding of their own symbols, so two encodings that
+have one piece in the same place can be joined there.
+"""
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -11,7 +16,7 @@ import pandas as pd
 from usagerank.llm.arrays import offsets_of
 
 ABSORBED = -1
-LONGEST_VECTORISED_WORD = 512
+WINDOW, OVERLAP = 128, 32
 
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -32,13 +37,44 @@ class MergeTable:
         """
         result = np.full(len(symbols), ABSORBED, np.int64)
         lengths = np.diff(offsets)
-        ordinary = lengths <= LONGEST_VECTORISED_WORD
-        places = np.flatnonzero(np.repeat(ordinary, lengths))
-        self._merge_in_rounds(lengths[ordinary], symbols[places], places, result)
-        for start, stop in zip(offsets[:-1][~ordinary], offsets[1:][~ordinary]):
-            result[start:stop] = self._merge_by_queue(symbols[start:stop].tolist())
+        short = lengths <= WINDOW
+        places = np.flatnonzero(np.repeat(short, lengths))
+        self._merge_in_rounds(lengths[short], symbols[places], places, result)
+
+        spans = list(map(slice, offsets[:-1][~short], offsets[1:][~short]))
+        words = [symbols[span].astype(np.int64) for span in spans]
+        known = self._merge_windows(
+            word[at : at + WINDOW] for word in words for at in range(0, len(word), WINDOW - OVERLAP)
+        )
+        for span, word in zip(spans, words):
+            self._join_windows(word, known, result[span])
         return result
 
+    def _merge_windows(self, windows: Iterable[np.ndarray]) -> dict[bytes, np.ndarray]:
+        """What each distinct window merges into, by its content."""
+        contents = list({window.tobytes() for window in windows})
+        symbols = np.frombuffer(b"".join(contents), np.int64).copy()
+        lengths = np.array([len(content) // symbols.itemsize for content in contents], np.int64)
+        result = np.full(len(symbols), ABSORBED, np.int64)
+        self._merge_in_rounds(lengths, symbols, np.arange(len(symbols)), result)
+        return dict(zip(contents, np.split(result, offsets_of(lengths)[1:])))
+
+    def _join_windows(
+        self, word: np.ndarray, known: dict[bytes, np.ndarray], result: np.ndarray
+    ) -> None:
+        done = 0
+        while done < len(word):
+            for start, stop in _next_windows(result, done):
+                window = word[start:stop]
+                if window.tobytes() not in known:
+                    known.update(self._merge_windows([window]))
+                merged, earlier = known[window.tobytes()], result[start:done]
+                shared = np.flatnonzero((earlier != ABSORBED) & (earlier == merged[: done - start]))
+                if start == 0 or len(shared):
+                    seam, done = shared[0] if start else 0, start + len(merged)
+                    result[start + seam : done] = merged[seam:]
+                    break
+
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(left << 32 | right)
 
@@ -68,29 +104,18 @@ class MergeTable:
             changed = np.concatenate([at - 1, at])
             pairs[changed] = self._find(symbols[changed], symbols.take(changed + 1, mode="wrap"))
 
-    def _merge_by_queue(self, symbols: list[int]) -> list[int]:
-        """The same merges for one very long word, where rounds would take quadratic time."""
-        end = len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        pairs: list[int | None] = [None] * end
-        queue: list[tuple[int, int, int]] = []
-
-        def offer(at: int) -> None:
-            key = symbols[at] << 32 | symbols[after[at]] if after[at] < end else -1
-            pairs[at] = self._pairs.get_loc(key) if key in self._pairs else None
-            if pairs[at] is not None:
-                heapq.heappush(queue, (int(self._ranks[pairs[at]]), at, pairs[at]))
-
-        for start in range(end):
-            offer(start)
-        while queue:
-            _, at, pair = heapq.heappop(queue)
-            if pairs[at] != pair:
-                continue
-            second = after[at]
-            symbols[at], symbols[second], pairs[second] = int(self._results[pair]), ABSORBED, None
-            after[at], before[after[second]] = after[second], at
-            offer(at)
-            if before[at] >= 0:
-                offer(before[at])
-        return symbols
+
+def _next_windows(merged: np.ndarray, done: int) -> Iterator[tuple[int, int]]:
+    """Windows that reach beyond ``done``: the planned one, then ever wider ones from a piece on.
+
+    The planned one fails where it is out of step with a repeating pattern, such as a run of spaces.
+    The others then repeat too, and so are merged only once.
+    """
+    step, back = WINDOW - OVERLAP, OVERLAP
+    start = max(0, done - OVERLAP) // step * step
+    yield start, start + WINDOW
+    while True:
+        start, back = max(0, done - back), 2 * back
+        while merged[start] == ABSORBED:
+            start -= 1
+        yield start, done + step
