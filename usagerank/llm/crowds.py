@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from usagerank.llm import components
 from usagerank.llm.set_pages import PageSearch
+from usagerank.operators.ordering import running_totals
 from usagerank.operators.skew import lookup_join
 from usagerank.runtime import materialize
 
 _MEMBER = ["fingerprint", "first_id", "copies", "component", "group", "excess", "volume"]
 
-# Blocks of which so many fit into a page are hashed together.
-_SMALL_BLOCKS_PER_PAGE = 8
+# A block is small if so many of it fit into a page.
+_SMALL_BLOCKS_PER_PAGE = 4
 
 
 def search_crowds(search: PageSearch, crowds: DataFrame, all_links: bool) -> DataFrame:
@@ -80,34 +81,40 @@ def _search_blocks(
     seats = materialize(_block_seats(search, members))
     if seats.isEmpty():
         return seats.selectExpr("fingerprint", "first_id", "first_id AS root", "0L AS links")
+    regrouped = (
+        _joined(seats, _destinations(search, seats, may_repeat_pairs))
+        .groupBy(F.col("destination").alias("neighbourhood"), *_MEMBER)
+        .agg(F.max("capacity").alias("capacity"))
+    )
+    return search.search(sets, search.pages(regrouped))
+
+
+def _destinations(search: PageSearch, seats: DataFrame, may_repeat_pairs: bool) -> DataFrame:
+    """The new neighbourhood of each ``block``. Small blocks share one that fits into a page.
+
+    Blocks can overlap so much that it is cheaper to keep all their members together.
+    """
 
     def cost(volume: Column, total: Column) -> Column:
         return volume.cast("double") * F.ceil(total / search.page_tokens)
 
-    # Blocks can overlap so much that it is cheaper to keep their members together.
-    volume = F.col("volume")
-    is_small = F.col("total") * _SMALL_BLOCKS_PER_PAGE <= search.page_tokens
-    is_cheaper = F.sum("cost") < cost(F.sum(volume), F.sum(volume))
+    is_cheaper = F.sum("cost") < cost(F.sum("volume"), F.sum("volume"))
     plans = (
         seats.groupBy("neighbourhood", "fingerprint", "volume")
-        .agg(
-            F.sum(cost(volume, F.col("total"))).alias("cost"),
-            F.sum(F.when(is_small, volume)).alias("small"),
-        )
+        .agg(F.sum(cost(F.col("volume"), F.col("total"))).alias("cost"))
         .groupBy("neighbourhood")
-        .agg(
-            (is_cheaper & F.lit(may_repeat_pairs)).alias("by_blocks"),
-            F.ceil(1.25 * F.sum("small") / search.page_tokens).alias("lanes"),
-        )
+        .agg((is_cheaper & F.lit(may_repeat_pairs)).alias("by_blocks"))
     )
-    lane = F.xxhash64("neighbourhood", F.pmod("block", "lanes"))
-    target = F.when(~F.col("by_blocks"), F.col("neighbourhood")).when(is_small, lane)
-    regrouped = (
-        _joined(seats, plans)
-        .groupBy(target.otherwise(F.col("block")).alias("neighbourhood"), *_MEMBER)
-        .agg(F.max("capacity").alias("capacity"))
+    small = search.page_tokens // _SMALL_BLOCKS_PER_PAGE
+    blocks = seats.selectExpr("neighbourhood", "block", f"IF(total <= {small}, total, 0) AS packed")
+    placed = running_totals(blocks.distinct(), ["neighbourhood"], ["block"], ["packed"])
+    shared = F.xxhash64("neighbourhood", F.expr(f"running_packed div {search.page_tokens - small}"))
+    destination = (
+        F.when(~F.col("by_blocks"), F.col("neighbourhood"))
+        .when(F.col("packed") > 0, shared)
+        .otherwise(F.col("block"))
     )
-    return search.search(sets, search.pages(regrouped))
+    return _joined(placed, plans).select("block", destination.alias("destination"))
 
 
 def _block_seats(search: PageSearch, members: DataFrame) -> DataFrame:
