@@ -129,10 +129,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified(open_corpus(spark, data_dir), score, TOXIC_FROM)
 
 
-def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into 24 shards of near equal bytes, words and rows, with copies together.
+def balanced_shards(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Deal the documents into 24 shards of near equal bytes, tokens and rows, with copies together.
 
-    A document's size is its UTF-8 bytes plus 8 for its record header.
+    A document's size is its UTF-8 bytes plus 8 for its record header. Tokens are SentencePiece ids.
     """
     text = F.coalesce("text", F.lit(""))
     measured = open_corpus(spark, data_dir).select(
@@ -140,10 +142,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.sha2(text, 256).alias("digest"),
-        F.regexp_count(text, F.lit(r"\S+")).alias("words"),
+        piece_model(tokenizer_dir).count("text").alias("n_tokens"),
     )
     assigned = VectorPacking(shards=24).assign(
-        measured, group="digest", size="size", tokens="words", order="doc_id"
+        measured, group="digest", size="size", tokens="n_tokens", order="doc_id"
     )
     return assigned.select(
         "doc_id",
@@ -153,7 +155,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
-        "words",
+        "n_tokens",
     )
 
 

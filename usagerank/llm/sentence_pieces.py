@@ -91,6 +91,10 @@ class PieceModel:
         """
         return map_texts(self.encode_batch, text, "array<int>")
 
+    def count(self, text: Column | str) -> Column:
+        """The number of ids that :meth:`encode` gives, without moving them."""
+        return map_texts(lambda texts: pc.list_value_length(self.encode_batch(texts)), text, "int")
+
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids.
 
