@@ -3,7 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from usagerank.operators import skew
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def large_table_joins(monkeypatch) -> None:
+    """Join as if no lookup table were small enough to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)

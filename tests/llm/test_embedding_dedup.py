@@ -86,6 +86,7 @@ def test_trunks_give_even_cells_and_keep_the_recall(spark, monkeypatch):
     assert 450 < min(sizes) and max(sizes) < 700
 
 
+@pytest.mark.usefixtures("large_table_joins")
 def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     draw, ring_pairs, compared = np.random.default_rng(4), dense_clusters._ring_pairs, []
 

@@ -84,6 +84,7 @@ def filled(template, values):
     return " ".join(values.get(place, word) for place, word in enumerate(template))
 
 
+@pytest.mark.usefixtures("large_table_joins")
 def test_groups_among_filled_templates_equal_brute_force(spark):
     """Values are common, rare or unique, so that links are few and rest on all kinds of tokens."""
     draw, texts = random.Random(1), []

@@ -72,6 +72,7 @@ def test_ties_swaps_and_a_long_chain_of_forms_while_executors_are_lost(spark, mo
     assert {("mmm", "mmmm", "m" * 9, 1, 1, 2), ("dog", None, "dog", 2, 1, None)} < set(found)
 
 
+@pytest.mark.usefixtures("large_table_joins")
 def test_a_beginning_that_all_words_share_leaves_no_large_block(spark):
     words = spark.range(20_000).selectExpr("concat('thesamebeginning', hex(hash(id))) word", "2 n")
     sizes = SpellingVariants(block_words=100)._blocks(words).groupBy("block").count()

@@ -38,6 +38,7 @@ def best_by_scanning(queries, candidates, k, skip_own=True):
     return found
 
 
+@pytest.mark.usefixtures("large_table_joins")
 def test_pages_out_of_reach_are_skipped_and_nothing_is_lost(spark, monkeypatch):
     draw, meet, probes = np.random.default_rng(0), NormBucketSearch._meet, []
     vectors = np.rint(draw.normal(size=(900, 6)) * draw.lognormal(2, 1, (900, 1))).astype(int)

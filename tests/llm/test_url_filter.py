@@ -107,6 +107,7 @@ def test_support_from_tails_gives_the_same_rules(spark, examples, head):
     assert_same_rules(mined, brute_force_rules(examples))
 
 
+@pytest.mark.usefixtures("large_table_joins")
 def test_a_few_long_urls_leave_all_mining_to_fp_growth(spark, examples, monkeypatch):
     everything = set().union(*(tokens for _, tokens, _ in examples))
     long_url = "http://free.shop.news.test/pills/books/games?p=1&2&3"
