@@ -39,6 +39,12 @@ def test_a_local_session_uses_a_folder_that_its_caller_named(monkeypatch, variab
     assert [shared_folder(session)] == [shared_folder(session)] == chosen == [expected]
 
 
+def test_executors_in_processes_of_their_own_need_a_shared_folder():
+    session, _ = stand_in_session("local-cluster[3,2,1024]", None)
+    with pytest.raises(RuntimeError, match="shared storage"):
+        shared_folder(session)
+
+
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "nightly")

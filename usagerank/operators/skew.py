@@ -88,7 +88,7 @@ def lookup_join(
     """
     if table_size is not None and table_size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"the join keys {list(keys)} need the same types on both sides")
     heavy = heavy or HeavyKeys.find(rows, keys)
     if not heavy.hashes:

@@ -54,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
             in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/usagerank"
             folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or in_warehouse
