@@ -163,27 +163,33 @@ class StringKernelRidge:
         landmarks = _Landmarks.of(*arrays.flatten(chosen.sort_by("draw")["grams"]))
 
         row = map_texts(partial(self._kernel_rows, landmarks), "text", "array<double>")
-        table = sample.select("draw", "label", row.alias("row")).toArrow().sort_by("draw")
-        kernel = arrays.lists_to_matrix(table["row"])
-        languages, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
-        coefficients = self._solve(kernel, np.eye(len(languages))[classes])
+        kernel = sample.select("draw", "label", row.alias("row"))
+        languages, coefficients = self._solve(kernel.toArrow(), len(landmarks.lengths))
+        pa.default_memory_pool().release_unused()
 
         scaled = coefficients / landmarks.lengths[:, None]
-        strips = np.array_split(np.arange(len(landmarks.grams)), 1 + len(landmarks.grams) // 4096)
+        strips = np.array_split(np.arange(len(landmarks.grams)), 1 + len(landmarks.grams) // 512)
         weights = np.concatenate([landmarks.presence(strip) @ scaled for strip in strips])
         # Sums of multiples of one power of two are exact, so no output depends on its batch.
         weights = np.ldexp(np.rint(np.ldexp(weights, 32)), -32)
         return LanguageModel(self.spectrum, tuple(languages), landmarks.grams, weights)
 
-    def _solve(self, kernel: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The landmarks' coefficients. The first rows of ``kernel`` are the landmarks' own."""
-        spread, axes = np.linalg.eigh(kernel[: kernel.shape[1]])
+    def _solve(self, kernel: pa.Table, landmarks: int) -> tuple[np.ndarray, np.ndarray]:
+        """The languages and their coefficients. The rows drawn first are the landmarks' own."""
+        last = np.sort(kernel["draw"].to_numpy())[landmarks - 1]
+        own = kernel.filter(pc.less_equal(kernel["draw"], last)).sort_by("draw")
+        spread, axes = np.linalg.eigh(arrays.lists_to_matrix(own["row"]))
         # Equal landmarks leave directions without spread, which carry nothing.
         used = spread > 1e-8 * spread[-1]
         whitening = axes[:, used] / np.sqrt(spread[used])
-        features = kernel @ whitening
-        normal = features.T @ features + self.ridge * np.eye(features.shape[1])
-        return whitening @ np.linalg.solve(normal, features.T @ targets)
+
+        languages = np.unique(kernel["label"].to_numpy())
+        normal, targets = self.ridge * np.eye(used.sum()), np.zeros((used.sum(), len(languages)))
+        for rows in filter(len, kernel.to_batches(256)):
+            features = arrays.lists_to_matrix(rows["row"]) @ whitening
+            normal += features.T @ features
+            targets += features.T @ (np.asarray(rows["label"])[:, None] == languages)
+        return languages, whitening @ np.linalg.solve(normal, targets)
 
     def _gram_lists(self, texts: pa.Array) -> pa.Array:
         return pa.array([grams.astype(np.int32) for grams in self.spectrum.grams(texts)])
@@ -201,7 +207,7 @@ class _Landmarks(NamedTuple):
 
     @classmethod
     def of(cls, offsets: np.ndarray, hashes: np.ndarray) -> _Landmarks:
-        grams, count = np.flatnonzero(np.bincount(hashes)), len(offsets) - 1
+        grams, count = np.unique(hashes), len(offsets) - 1
         holders = np.zeros((len(grams), -(-count // 8)), np.uint8)
         for landmark, own in enumerate(np.split(hashes, offsets[1:-1])):
             holders[grams.searchsorted(own), landmark // 8] |= 128 >> landmark % 8

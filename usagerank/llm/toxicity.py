@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -24,15 +24,15 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usagerank.llm import training
+from usagerank.llm import arrays, training
 from usagerank.llm.terms import TermIndex
 from usagerank.llm.texts import map_texts, slices, whole_text
 from usagerank.shipping import ship_library
 
 _BLOCK_BYTES = 4 << 20
 
-# Partial sums of up to this size in all are collected. Larger ones are first added by a shuffle.
-_COLLECTED_BYTES = 64 << 20
+# Longer sums are added up on the executors, in pieces of this many values.
+_PIECE_VALUES = 1 << 17
 
 _WEIGHT_RATE, _FACTOR_RATE, _BIAS_RATE = 0.2, 0.05, 0.5
 _MOMENTUM = 0.7
@@ -193,8 +193,8 @@ class FactorizationMachine:
         """
         weight_speed = factor_speed = bias_speed = 0.0
         for step in range(steps):
-            size = 2 * (model.weights.values.size + model.factors.values.size)
-            by_bias, by_weight, by_factor = _total(blocks, model.pulls, size)
+            shapes = [(*table.values.shape, 2) for table in (model.weights, model.factors)]
+            by_bias, by_weight, by_factor = _total(blocks, model.pulls, (2,), *shapes)
             pace = min(1, 4 * (1 - step / steps))
             bias_speed = bias_speed / 2 + _BIAS_RATE * _urge(by_bias + 1e-3, 0)
             weight_speed = _MOMENTUM * weight_speed + _WEIGHT_RATE * _urge(by_weight, self.penalty)
@@ -218,17 +218,19 @@ class FactorizationMachine:
         if len(counts.slots) < 2:
             return _ZEROS
         shape = min(self.rank, len(counts.slots)), len(counts.slots)
-        image = np.random.default_rng(self.seed).normal(size=shape) * counts.values
+        image = np.random.default_rng(self.seed).standard_normal(shape, np.float32)
+        image *= counts.values
         for _ in range(self.steps // 4 + 1):
-            basis = np.linalg.qr(image.astype(np.float32).T)[0].T.astype(np.float16)
+            basis = _orthonormalize(image).astype(np.float16)
             product = partial(_co_occurrence_product, additive, Table(counts.slots, basis))
-            (image,) = _total(blocks, product, basis.size)
+            (image,) = _total(blocks, product, basis.shape)
         leading = np.linalg.eigh(basis @ image.T)[1][:, ::-1].T @ image
         leading /= np.abs(leading).max(axis=1, keepdims=True, initial=1e-30)
-        factors = np.stack([leading, -leading], axis=1).reshape(-1, shape[1])[: self.rank]
+        large = Table(counts.slots, leading).where((np.abs(leading) > _SEED_SHARE).any(axis=0))
+        factors = np.array([sign * row for row in large.values for sign in (1, -1)])[: self.rank]
         factors = np.where(factors > _SEED_SHARE, factors, 0)
         factors *= _SEED_SUM / np.maximum(factors.sum(axis=1, keepdims=True), 1)
-        return Table(counts.slots, factors).where(factors.any(axis=0))
+        return Table(large.slots, factors).where(factors.any(axis=0))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,15 +240,32 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _total(blocks: RDD, compute: Callable[[Examples], list], size: int) -> list[np.ndarray]:
-    """The sums over all blocks of some arrays, which hold ``size`` values together."""
-    shared = blocks.context.broadcast(compute)
-    parts = blocks.map(lambda block: [part.astype(np.float32) for part in shared.value(block)])
-    depth = 1 if 4 * size * blocks.getNumPartitions() <= _COLLECTED_BYTES else 3
+def _total(blocks: RDD, compute: Callable[[Examples], list], *shapes: tuple) -> list[np.ndarray]:
+    """The sums over all blocks of some arrays, which are always added in the same order."""
+    bounds = arrays.offsets_of([math.prod(shape) for shape in shapes])
+    shared, pieces = blocks.context.broadcast(compute), math.ceil(bounds[-1] / _PIECE_VALUES)
+
+    def partial_sums(task: int, own: Iterator[Examples]) -> list[tuple]:
+        total = np.zeros(bounds[-1], np.float32)
+        for block in own:
+            total += np.concatenate(shared.value(block), axis=None)
+        return [(piece, (task, part)) for piece, part in enumerate(np.array_split(total, pieces))]
+
+    parts = blocks.mapPartitionsWithIndex(partial_sums)
     try:
-        return parts.treeReduce(lambda one, other: list(map(np.add, one, other)), depth)
+        if pieces == 1:
+            total = sum(_in_order(parts.values().collect()))
+        else:
+            sums = parts.groupByKey(pieces).mapValues(lambda by_task: sum(_in_order(by_task)))
+            total = np.concatenate(_in_order(sums.collect()))
+            sums.cleanShuffleDependencies(blocking=True)
     finally:
         shared.destroy()
+    return [part.reshape(shape) for part, shape in zip(np.split(total, bounds[1:]), shapes)]
+
+
+def _in_order(numbered: Iterable[tuple[int, np.ndarray]]) -> list[np.ndarray]:
+    return [values for _, values in sorted(numbered)]
 
 
 def _toxic_holders(block: Examples) -> Table:
@@ -278,6 +297,15 @@ def _sums(targets: np.ndarray, sources: np.ndarray, rows: np.ndarray, size: int)
     return np.stack([np.bincount(targets, row.take(sources), size) for row in rows])
 
 
+def _orthonormalize(rows: np.ndarray) -> np.ndarray:
+    """Gram-Schmidt in place, which needs no copy of the long rows."""
+    for place, row in enumerate(rows):
+        for earlier in rows[:place]:
+            row -= (earlier @ row) * earlier
+        row /= max(np.linalg.norm(row), 1e-15)
+    return rows
+
+
 def _urge(pulls: np.ndarray, penalty: float) -> np.ndarray:
     ratio = (pulls[..., 1] + 1e-12) / (pulls[..., 0] + penalty + 1e-12)
     return np.clip(np.log(ratio), -_STEEPEST, _STEEPEST)
