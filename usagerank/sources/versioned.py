@@ -44,7 +44,7 @@ class Selection:
         return F.expr(f"bucket IN ({', '.join(str(row[0]) for row in wanted) or 'NULL'})")
 
 
-@dataclass
+@dataclass(eq=False)
 class AppendTable:
     """A table whose rows are those of all its batches.
 
