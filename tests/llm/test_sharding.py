@@ -43,6 +43,19 @@ def test_all_dimensions_balance_over_many_lanes_whatever_the_row_order(spark):
     assert (found["slot"] == found.groupby("shard").cumcount()).all()
 
 
+@pytest.mark.parametrize("bytes_per_token", [3, None], ids=["tokens follow bytes", "no tokens"])
+def test_rows_balance_too_when_a_few_texts_hold_much_of_the_bytes(spark, bytes_per_token):
+    draw = random.Random(0)
+    sizes = [int(draw.lognormvariate(7, 1.2)) for _ in range(10_000)] + [200_000] * 3
+    rows = [
+        (i, f"t{i}", size, bytes_per_token and size // bytes_per_token)
+        for i, size in enumerate(sizes)
+    ]
+    found = loads(assign(spark, rows, VectorPacking(shards=24)).toArrow().to_pandas())
+    spread = (found.max() - found.min()) / found.mean()
+    assert spread["length"] < 0.005 and spread["slot"] < 0.02
+
+
 def packed_by_loop(rows, shards):
     """Each text's shard: largest demand first, into the fitting shard of highest dot product."""
     groups = {}

@@ -5,11 +5,13 @@ placed whole, largest first, each where the dot product of its demand with the r
 highest. Bytes are the binding limit: a shard that they do not fit is taken only if none fits.
 
 One greedy pass would be one task. So the few large groups are placed first, and the others are
-hashed into lanes of bounded size. Each lane packs into its own part of every shard's room.
+hashed into lanes of bounded size. Each lane packs into its own part of every shard's room. There,
+groups that weigh most in different dimensions take turns, so that all three fill at one pace.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -83,7 +85,7 @@ class VectorPacking:
         is_large = fullest > 1 / _LARGE_PARTS
 
         def pack_large(lane: pa.Table) -> pa.Table:
-            return _pack(lane, capacity, np.ones((self.shards, len(_DIMENSIONS))))
+            return _pack(lane, capacity, np.ones((self.shards, len(_DIMENSIONS))), _largest_first)
 
         large = groups.where(is_large)
         first = materialize(large.groupBy(F.lit("large")).applyInArrow(pack_large, _PLACED))
@@ -93,7 +95,7 @@ class VectorPacking:
         shares = np.column_stack([_level_shares(column) for column in room.T])
 
         def pack_lane(lane: pa.Table) -> pa.Table:
-            return _pack(lane, capacity, shares * _demands(lane, capacity).sum(axis=0))
+            return _pack(lane, capacity, shares * _demands(lane, capacity).sum(axis=0), _in_turns)
 
         lane = F.pmod(F.xxhash64("group"), count // self.lane_groups + 1)
         rest = groups.where(~is_large).groupBy(lane).applyInArrow(pack_lane, _PLACED)
@@ -113,12 +115,35 @@ def _demands(groups: pa.Table, capacity: np.ndarray) -> np.ndarray:
     return np.column_stack([groups[name].to_numpy() for name in _DIMENSIONS]) / capacity
 
 
-def _pack(groups: pa.Table, capacity: np.ndarray, room: np.ndarray) -> pa.Table:
+def _largest_first(demands: np.ndarray) -> np.ndarray:
+    return np.argsort(-demands.sum(axis=1), kind="stable")
+
+
+def _in_turns(demands: np.ndarray) -> np.ndarray:
+    """One queue per dimension, each largest first, merged so that they run out together.
+
+    A group queues where it has its largest share of the total. In a single queue all short texts
+    would come last, when the shards that lack rows have no bytes left for them.
+    """
+    order, totals = _largest_first(demands), demands.sum(axis=0)
+    queues = (demands[order] / np.where(totals > 0, totals, 1)).argmax(axis=1)
+    progress = np.zeros(len(order))
+    for queue, length in enumerate(np.bincount(queues)):
+        progress[queues == queue] = np.arange(1, length + 1) / (length + 1)
+    return order[np.argsort(progress, kind="stable")]
+
+
+def _pack(
+    groups: pa.Table,
+    capacity: np.ndarray,
+    room: np.ndarray,
+    order_of: Callable[[np.ndarray], np.ndarray],
+) -> pa.Table:
     """Place groups into ``room``, a row per shard, measured in parts of one shard's capacity."""
     groups = groups.sort_by("group")
     demands, byte_room = _demands(groups, capacity), room[:, 0]
     shards = np.zeros(len(groups), np.int32)
-    for index in np.argsort(-demands.sum(axis=1), kind="stable"):
+    for index in order_of(demands):
         demand = demands[index]
         shard = (room @ demand).argmax()
         if byte_room[shard] < demand[0]:
