@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from usagerank.errors import InvalidInput
 from usagerank.operators.blocks import FeatureSpec
 from usagerank.plans.end_to_end import STAGES, run_end_to_end
+from usagerank.plans.evaluation_job import EvaluationFiles, evaluate_model
 from usagerank.plans.feature_job import run_feature_job
 from usagerank.plans.ranking_job import run_ranking_job
 from usagerank.plans.refresh import FeatureTable
@@ -75,9 +76,18 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     train_stack(spark, _source(spark, options), options.model)
 
 
+def _evaluate(spark: SparkSession, options: Namespace) -> None:
+    """Measure and calibrate a saved stack on labelled users that it has not seen."""
+    source = _source(spark, options)
+    evaluate_model(spark, source, options.model, options.output, options.period_days)
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Rank the users of the scoring logs with a saved stack."""
-    score_logs(spark, _source(spark, options), options.model, options.output, options.single_file)
+    source, calibration = _source(spark, options), None
+    if options.evaluation:
+        calibration = EvaluationFiles(options.evaluation).calibration_for(spark, options.model)
+    score_logs(spark, source, options.model, options.output, options.single_file, calibration)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -152,7 +162,10 @@ def _parser() -> ArgumentParser:
     run = command(_run, "work_folder", parents=[source])
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     command(_train, "model", parents=[source])
-    command(_score, "model", "output", parents=[source, result])
+    evaluate = command(_evaluate, "model", "output", parents=[source])
+    evaluate.add_argument("--period-days", type=int, help="also backtest, in periods this long")
+    score = command(_score, "model", "output", parents=[source, result])
+    score.add_argument("--evaluation", help="calibrate the scores by this output of 'evaluate'")
     ingest = command(_ingest, "input", "warehouse")
     ingest.add_argument("delivery", type=int, help="a number that is loaded only once")
     refresh = command(_refresh, "table", parents=[source])
