@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.brute_force import boosted_probabilities, log_loss, pairwise_auc, tree_values
-from tests.support import lose_executor_data, rows_of, session_settings
+from tests.support import failing_once, lose_executor_data, rows_of, session_settings
 from usagerank.learning import boosting, ensembles, forest, passes, shards, trees
 from usagerank.learning.base import NO_FOLD, fit_all
 from usagerank.learning.binning import Binning
@@ -25,6 +25,7 @@ from usagerank.learning.spark_ml import SparkMlLearner
 from usagerank.learning.storage import load_fitted, save_fitted
 from usagerank.operators.reshape import small_table
 from usagerank.runtime import materialize
+from usagerank.sources import files
 
 SECOND_ORDER = Boosting(trees=4, learning_rate=0.3, max_depth=4, min_leaf_hessian=3, max_bins=None)
 FIRST_ORDER = Boosting(
@@ -243,12 +244,13 @@ def test_cell_shards_hold_every_user_once_under_each_models_cuts(sample):
     assert len(blocks) == 3 and sum(len(block.users) for block in blocks) == len(found) < 300
 
 
-def test_unsampled_boosting_routes_and_sums_rows_in_tasks_only(sample, monkeypatch):
+def test_unsampled_boosting_routes_sums_and_splits_in_tasks_only(sample, monkeypatch):
     settings, is_fit = replace(SECOND_ORDER, trees=2), sample.fold != 1
     with monkeypatch.context() as local:
         # Tasks import the library anew, so these are missing in this process alone.
         local.delattr(trees.Trees, "descend")
         local.delattr(trees.Frontier, "histogram")
+        local.delattr(trees.Frontier, "best_splits")
         _, losses = settings.fit_with_losses(sample.rows, held_out=1)
     history = boosted_probabilities(sample.x, sample.y, is_fit, settings)
     expected = [[log_loss(sample.y[rows], p[rows]) for rows in (is_fit, ~is_fit)] for p in history]
@@ -355,3 +357,70 @@ def test_each_features_credit_equals_a_walk_down_every_tree(sample, learner):
                     node = child
     explained = sorted(rows_of(fitted.explain(sample.rows).select("uid", "contributions")))
     assert np.array([row[1] for row in explained]) == pytest.approx(expected, abs=1e-12)
+
+
+def test_each_split_learns_the_side_of_missing_values(spark, sample, tmp_path):
+    draw, x = np.random.default_rng(1), sample.x.copy()
+    # Feature 0 is unknown mostly for positives, feature 1 mostly for the others, and 4 always.
+    chances = [0.05 + 0.3 * sample.y, 0.4 - 0.35 * sample.y, 0.1, 0, 1]
+    absent = draw.random(x.shape) < np.column_stack(np.broadcast_arrays(*chances))
+    marked = x.astype(object)
+    marked[absent] = draw.choice([-999.0, np.nan, None], absent.sum())
+    records = [(f"u{i:03}", sample.y[i], sample.fold[i], list(marked[i])) for i in range(600)]
+    rows = small_table(spark, records, "uid string, label int, fold int, features array<double>")
+
+    settings = replace(SECOND_ORDER, trees=3, missing=-999)
+    save_fitted(spark, settings.fit(rows, [1]), str(tmp_path))
+    model = load_fitted(spark, str(tmp_path))
+    low, high = (np.where(absent, end, x) for end in (-np.inf, np.inf))
+    either, *one_sided = (
+        boosted_probabilities(filled, sample.y, sample.fold != 1, settings)[-1]
+        for filled in (np.hstack([low, high]), low, high)
+    )
+    assert probabilities(model.score(rows)) == pytest.approx(either, rel=1e-9)
+    assert not any(np.allclose(either, other) for other in one_sided)
+
+    explained = sorted(rows_of(model.explain(rows).select("uid", "score", "contributions")))
+    assert trees.sigmoid(np.array([row[1] for row in explained])) == pytest.approx(either)
+    assert len(explained[0][2]) == len(model.importance()) == 5 and model.importance()[4] == 0
+
+
+@pytest.fixture
+def planted(monkeypatch) -> list[int]:
+    """The number of each tree that boosting starts to grow."""
+    plant, numbers = boosting._Run._plant, []
+
+    def recorded(run, index, salt):
+        numbers.append(index)
+        return plant(run, index, salt)
+
+    monkeypatch.setattr(boosting._Run, "_plant", recorded)
+    return numbers
+
+
+@pytest.mark.parametrize("learner", [SAMPLED, FIRST_ORDER], ids=["sampled", "cells"])
+def test_a_resumed_fit_equals_an_unbroken_one(sample, tmp_path, planted, learner):
+    whole, whole_losses = replace(learner, trees=4).fit_with_losses(sample.rows, 1)
+    stored = replace(learner, snapshot_folder=str(tmp_path), trees_per_snapshot=2)
+    with failing_once(files, "commit", afterwards=True), pytest.raises(OSError):
+        replace(stored, trees=3).fit_with_losses(sample.rows, 1)
+
+    planted.clear()
+    resumed, losses = replace(stored, trees=4).fit_with_losses(sample.rows.repartition(3), 1)
+    assert planted == [2, 3]
+    assert np.array(losses) == pytest.approx(np.array(whole_losses), rel=1e-12)
+    assert resumed.importance() == pytest.approx(whole.importance(), rel=1e-12)
+    expected = probabilities(whole.score(sample.rows))
+    assert probabilities(resumed.score(sample.rows)) == pytest.approx(expected, rel=1e-12)
+
+
+def test_only_complete_snapshots_of_the_same_fit_are_resumed(sample, tmp_path, planted):
+    learner = replace(SAMPLED, trees=1, snapshot_folder=str(tmp_path), trees_per_snapshot=1)
+    with failing_once(files, "commit"), pytest.raises(OSError):
+        learner.fit(sample.rows)
+    learner.fit(sample.rows)
+    learner.fit(sample.rows.where("uid <> 'u007'"))
+    replace(learner, seed=1).fit(sample.rows)
+    assert planted == [0, 0, 0, 0]
+    both = learner.fit(sample.rows, [NO_FOLD, 0])
+    assert len(planted) == 5 and [len(model.groups) for model in both.models] == [1, 1]

@@ -20,36 +20,65 @@ GRID_BITS = 16
 CUT_MARGIN = 1e-9
 
 _LARGEST_ON_GRID = 1e290
+_LARGEST_DOUBLE = np.finfo(np.float64).max
 
 
 class Binning:
-    """Rising cuts per feature. A value's bin is the number of cuts below it."""
+    """Rising cuts per column. A value's bin is the number of cuts below it.
 
-    def __init__(self, cuts: Sequence[Sequence[float]]):
+    Without a ``missing`` marker, the columns are the features. With one, all features come twice:
+    first with their missing values below all others, and then with them above. By choosing a
+    column, a split thus also chooses their side.
+    """
+
+    def __init__(self, cuts: Sequence[Sequence[float]], missing: float | None = None):
         self.cuts = [np.unique(np.asarray(values, dtype=float)) for values in cuts]
+        self.missing, self.columns_per_feature = missing, 1 if missing is None else 2
+        self.features = len(self.cuts) // self.columns_per_feature
         self.width = 1 + max(map(len, self.cuts), default=0)
         self.bin_type = np.min_scalar_type(self.width - 1)
 
+    @classmethod
+    def of_features(cls, cuts: Sequence[Sequence[float]], missing: float | None) -> Binning:
+        if missing is None:
+            return cls(cuts)
+        ends = -_LARGEST_DOUBLE, _LARGEST_DOUBLE
+        return cls([[*values, end] for end in ends for values in cuts], missing)
+
+    def columns_of(self, features: np.ndarray) -> np.ndarray:
+        return np.add.outer(np.arange(self.columns_per_feature) * self.features, features).ravel()
+
+    def by_feature(self, by_column: np.ndarray) -> np.ndarray:
+        """Add up what the last axis holds for the columns of each feature."""
+        return sum(np.split(np.asarray(by_column), self.columns_per_feature, axis=-1))
+
     def apply(self, features: pa.Array) -> np.ndarray:
         """The matrix of bins for an Arrow column of feature arrays."""
-        return self.bins_of(features.flatten().to_numpy().reshape(len(features), -1))
+        values = features.flatten().to_numpy(zero_copy_only=False)
+        return self.bins_of(values.reshape(len(features), -1))
 
     def bins_of(self, values: np.ndarray) -> np.ndarray:
+        if self.missing is not None:
+            absent = np.isnan(values) | (values == self.missing)
+            values = np.hstack([np.where(absent, end, values) for end in (-np.inf, np.inf)])
         bins = np.empty((len(values), len(self.cuts)), self.bin_type)
         for index, cuts in enumerate(self.cuts):
             bins[:, index] = np.searchsorted(cuts, values[:, index])
         return bins
 
 
-def find_binnings(rows: DataFrame, max_bins: int | None, held_out: Sequence[int]) -> list[Binning]:
+def find_binnings(
+    rows: DataFrame, max_bins: int | None, held_out: Sequence[int], missing: float | None = None
+) -> list[Binning]:
     """For each held-out fold, cuts at the quantiles of the other folds' rows, in one pass.
 
     With ``max_bins=None`` every value is a cut. That is meant for counts and codes: k different
-    counts take at least k(k-1)/2 log rows, so they stay few.
+    counts take at least k(k-1)/2 log rows, so they stay few. If there is a ``missing`` marker,
+    neither it nor null nor NaN counts towards a quantile.
     """
 
     def cut(tally: pa.Table) -> pa.Table:
-        ordered = tally.sort_by("value")
+        ordered = tally.drop_null().sort_by("value")
         value, fold, count = (ordered[name].to_numpy() for name in ("value", "fold", "count"))
         cuts = [_cuts(value[fold != one], count[fold != one], max_bins) for one in held_out]
         lists = pa.array([cuts], pa.list_(pa.list_(pa.float64())))
@@ -57,6 +86,8 @@ def find_binnings(rows: DataFrame, max_bins: int | None, held_out: Sequence[int]
 
     ship_library(rows.sparkSession)
     value = F.col("value") if max_bins is None else _on_grid(F.col("value"))
+    if missing is not None:
+        value = F.when(~F.isnan("value") & (F.col("value") != missing), value)
     found = sorted(
         with_fold(rows)
         .select("fold", F.posexplode("features").alias("feature", "value"))
@@ -66,7 +97,8 @@ def find_binnings(rows: DataFrame, max_bins: int | None, held_out: Sequence[int]
         .applyInArrow(cut, "feature int, cuts array<array<double>>")
         .collect()
     )
-    return [Binning([row.cuts[model] for row in found]) for model in range(len(held_out))]
+    by_model = ([row.cuts[model] for row in found] for model in range(len(held_out)))
+    return [Binning.of_features(cuts, missing) for cuts in by_model]
 
 
 def with_fold(rows: DataFrame) -> DataFrame:

@@ -11,18 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.learning.base import NO_FOLD, Learner
 from usagerank.learning.binning import Binning, find_binnings
 from usagerank.learning.ensembles import Ensemble, TreeModels
 from usagerank.learning.passes import Block, Model, Request, open_passes
 from usagerank.learning.shards import draw_salts
+from usagerank.learning.snapshots import Snapshots, digest_of
 from usagerank.learning.trees import Frontier, Growth, SplitRule, Trees, sigmoid
 
 # A level's histogram is summed, and its splits are chosen, in parts of about this many cells.
@@ -69,6 +70,17 @@ class Boosting(Learner):
     min_improvement: float | None = None
     """Stop after the first tree that lowers the held-out fold's loss by less than this."""
     seed: int = 0
+    missing: float | None = None
+    """A marker for unknown values, which null and NaN then are too. Each split learns on which
+    side they do best, and sends them left if its node has none."""
+    snapshot_folder: str | None = field(default=None, repr=False)
+    """Where to store the fit every ``trees_per_snapshot`` trees. A fit of the same rows with the
+    same settings, or with more trees, goes on from there and gives the same model as a new one."""
+    trees_per_snapshot: int = field(default=50, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.trees_per_snapshot < 1:
+            raise ValueError("trees_per_snapshot must be at least 1")
 
     def fit(self, rows: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> TreeModels:
         return self.fit_together([self], rows, held_out)[0]
@@ -77,16 +89,16 @@ class Boosting(Learner):
     def fit_together(
         cls, learners: Sequence[Boosting], rows: DataFrame, held_out: Sequence[int]
     ) -> list[TreeModels]:
-        if len({learner.max_bins for learner in learners}) > 1:
+        if len({(learner.max_bins, learner.missing) for learner in learners}) > 1:
             return super().fit_together(learners, rows, held_out)
-        binnings = find_binnings(rows, learners[0].max_bins, held_out)
+        binnings = find_binnings(rows, learners[0].max_bins, held_out, learners[0].missing)
         grid = [[_Run(learner, *own) for own in zip(held_out, binnings)] for learner in learners]
         _finish([run for runs in grid for run in runs], rows, binnings)
         return [TreeModels(tuple(held_out), [run.model for run in runs]) for runs in grid]
 
     def fit_with_losses(self, rows: DataFrame, held_out: int) -> tuple[TreeModels, list[Losses]]:
         """Fit on all folds but one, and report the losses after each tree that was grown."""
-        (binning,) = find_binnings(rows, self.max_bins, [held_out])
+        (binning,) = find_binnings(rows, self.max_bins, [held_out], self.missing)
         run = _Run(self, held_out, binning, track_losses=True)
         _finish([run], rows, [binning])
         return TreeModels((held_out,), [run.model]), run.losses[1:]
@@ -141,11 +153,22 @@ class _Run:
         self.gains = np.zeros(len(binning.cuts))
         self.losses: list[Losses] = []
         """Before the first tree, and after each."""
+        self.snapshots: Snapshots | None = None
 
     @property
     def model(self) -> Ensemble:
         return Ensemble(self.binning, self.trees, self.base_log_odds, self.gains.tolist())
 
+    def resume(self, spark: SparkSession, rows_digest: str) -> None:
+        """Take over the trees that an equal fit has stored, and store the further ones."""
+        settings = self.settings
+        identity = replace(settings, trees=0), self.held_out, self.track_losses, rows_digest
+        self.snapshots = Snapshots.of(spark, settings.snapshot_folder, *identity)
+        if stored := self.snapshots.latest(settings.trees):
+            model, losses = stored
+            self.trees, self.gains = list(model.groups), np.array(model.gains)
+            self.losses = [Losses(*pair) for pair in losses]
+
     def steps(self) -> Generator[Request, list, None]:
         """Boost. Each ``yield`` asks for one pass over the rows and gets back its outcome."""
         settings = self.settings
@@ -155,7 +178,8 @@ class _Run:
         if not settings.second_order:
             self.base_log_odds = math.log(max(positives, 1e-9) / max(fit_users - positives, 1e-9))
 
-        for index, salt in enumerate(draw_salts(settings.seed, settings.trees)):
+        grown = len(self.trees)
+        for index, salt in enumerate(draw_salts(settings.seed, settings.trees)[grown:], grown):
             growth = self._plant(index, salt)
             while not growth.finished:
                 request, take = self._next_pass(growth, salt)
@@ -172,6 +196,8 @@ class _Run:
             growth.average_inner_nodes()
             self.trees.append(growth.trees)
             self.gains += growth.gains
+            if self.snapshots and len(self.trees) % settings.trees_per_snapshot == 0:
+                self.snapshots.save(self.model, self.losses)
 
         if self.track_losses:
             [groups] = yield self._group_sums()
@@ -184,10 +210,11 @@ class _Run:
 
     def _plant(self, index: int, salt: np.uint64) -> Growth:
         settings, seed = self.settings, (self.settings.seed, index)
-        allowed = settings.columns or range(len(self.binning.cuts))
+        allowed = settings.columns or range(self.binning.features)
         count = max(1, int(settings.features_per_tree * len(allowed)))
-        columns = np.sort(np.random.default_rng(seed).choice(allowed, count, replace=False))
-        tried = settings.features_per_split or count
+        features = np.sort(np.random.default_rng(seed).choice(allowed, count, replace=False))
+        columns = self.binning.columns_of(features)
+        tried = (settings.features_per_split or count) * self.binning.columns_per_feature
         return Growth(np.array([salt]), settings.split_rule, self.binning, columns, tried)
 
     def _next_pass(self, growth: Growth, salt: np.uint64) -> tuple[Request, Callable]:
@@ -219,6 +246,10 @@ def _finish(runs: Sequence[_Run], rows: DataFrame, binnings: Sequence[Binning])
     """Take all runs to their end, with one pass over the rows for each step of all of them."""
     if not binnings[0].cuts:
         return
+    if resumable := [run for run in runs if run.settings.snapshot_folder]:
+        digest = digest_of(rows)
+        for run in resumable:
+            run.resume(rows.sparkSession, digest)
     steps = [run.steps() for run in runs]
     requests = dict(enumerate(map(next, steps)))
     samples_users = any(run.settings.rows_per_tree < 1 for run in runs)

@@ -33,7 +33,7 @@ class Ensemble(NamedTuple):
     groups: Sequence[Trees]
     base_log_odds: float | None
     gains: Sequence[float]
-    """For each feature, the total gain of the splits on it."""
+    """For each column of the binning, the total gain of the splits on it."""
 
     @property
     def tree_weight(self) -> float:
@@ -112,7 +112,7 @@ class TreeModels(Fitted):
 
     def importance(self) -> list[float]:
         """Each feature's share of the gain of all splits; all 0 if nothing was split."""
-        gains = np.sum([model.gains for model in self.models], axis=0)
+        gains = np.sum([model.binning.by_feature(model.gains) for model in self.models], axis=0)
         return (gains / (gains.sum() or 1)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -126,6 +126,7 @@ class TreeModels(Fitted):
         description = {
             "held_out": self.held_out,
             "cuts": [[cuts.tolist() for cuts in model.binning.cuts] for model in self.models],
+            "missing": self.models[0].binning.missing,
             "models": [{"base_log_odds": m.base_log_odds, "gains": m.gains} for m in self.models],
         }
         files.write_json(spark, files.join(folder, "models.json"), description)
@@ -136,7 +137,7 @@ class TreeModels(Fitted):
 
         def load_model(number: int) -> Ensemble:
             table = spark.read.parquet(files.join(folder, f"trees_{number}")).toArrow()
-            binning = Binning(description["cuts"][number])
+            binning = Binning(description["cuts"][number], description.get("missing"))
             return Ensemble(binning, _from_table(table), **description["models"][number])
 
         models = map_concurrently(spark, load_model, range(len(description["models"])))
@@ -169,14 +170,15 @@ def _add_credits(weights: Sequence[float], share: Sequence[Ensemble], sums: Colu
         table = _to_matrix(before)
         for model, weight in zip(share, weights):
             bins = model.binning.apply(features)
-            table = sum((weight * trees.credits(bins) for trees in model.groups), table)
+            credits = (model.binning.by_feature(trees.credits(bins)) for trees in model.groups)
+            table = sum((weight * each for each in credits), table)
         return _to_lists(table)
 
     return F.arrow_udf(add, "array<double>")("features", sums)
 
 
 def _to_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 def _to_lists(table: np.ndarray) -> pa.Array:

@@ -23,8 +23,8 @@ Block = Shard | CellShard
 MIN_PARTITION_WORK = 15_000
 MAX_PARTITION_ROWS = 1_000_000
 
-# Partial sums of up to this size in all are collected, which saves a shuffle. Larger ones are
-# added up and used on the executors.
+# Partial sums over sampled users are collected up to this size in all, which saves a shuffle.
+# Larger ones are added up and used on the executors.
 MAX_COLLECTED_BYTES = 8 << 20
 
 # Finished trees travel with each pass until one of these is reached, and are then applied for good.
@@ -65,8 +65,8 @@ class ShardPasses:
     checkpoint.
     """
 
-    def __init__(self, shards: RDD, models: Sequence[Model], rows: int):
-        self.models = models
+    def __init__(self, shards: RDD, models: Sequence[Model], rows: int, collected_bytes: int):
+        self.models, self.collected_bytes = models, collected_bytes
         self.applied = [0] * len(models)
         self.waiting_passes = self.updates = 0
         self.partitions = shards.getNumPartitions()
@@ -81,7 +81,7 @@ class ShardPasses:
         tables, finish = self.state.flatMap(answer), partial(_finish, _finishers(requests))
         size = 8 * self.partitions * sum(request.numbers for request in requests.values())
         try:
-            if size <= MAX_COLLECTED_BYTES:
+            if size <= self.collected_bytes:
                 return _by_model(map(finish, _add_up(tables.mapPartitions(_add_up).collect())))
             parts = sum(len(request.finishers) for request in requests.values())
             sums = tables.mapValues(_compress).reduceByKey(_add, min(parts, self.partitions))
@@ -112,7 +112,8 @@ def open_passes(
     """Prepare the rows for boosting.
 
     Unless trees sample them, users with the same bins, label and fold are alike to every tree. They
-    then become one weighted row, and a pass costs as much as there are kinds of users.
+    then become one weighted row, and a pass costs as much as there are kinds of users. Histograms
+    of such rows can be as large as the rows themselves, so they always stay on the executors.
     """
     spark, pack = rows.sparkSession, pack_shards if samples_users else pack_cells
     shared_folder(spark)
@@ -121,7 +122,8 @@ def open_passes(
     worthwhile = math.ceil(size * len(models) / MIN_PARTITION_WORK)
     busy = min(spark.sparkContext.defaultParallelism, worthwhile)
     partitions = max(2, busy, math.ceil(size / MAX_PARTITION_ROWS))
-    return ShardPasses(pack(stored, binnings, partitions), models, size)
+    collected_bytes = MAX_COLLECTED_BYTES if samples_users else 0
+    return ShardPasses(pack(stored, binnings, partitions), models, size, collected_bytes)
 
 
 def _chained(first: Callable, second: Callable, block: Block, tree_sums: np.ndarray) -> Iterator:

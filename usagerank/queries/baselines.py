@@ -22,6 +22,7 @@ from usagerank.operators.reshape import small_table, union_tagged
 from usagerank.plans.features import one_side, users_of_both_sides
 from usagerank.plans.telecom import FINAL_MODEL
 from usagerank.runtime import materialize, output_folder
+from usagerank.sources import files
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import CONTACT_CHANNELS
 
@@ -92,9 +93,14 @@ def second_order_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_early_stop(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Boost until the loss on fold 0 levels off, save the trees and list the loss after each."""
-    model, losses = EARLY_STOPPING.fit_with_losses(_labelled_users(spark, data_dir), held_out=0)
-    save_fitted(spark, model, output_folder(spark, output_dir, "boosted-trees"))
+    """Boost until the loss on fold 0 levels off, save the trees and list the loss after each.
+
+    A stopped run that is given the same ``output_dir`` goes on from its last snapshot.
+    """
+    folder = output_folder(spark, output_dir, "boosted-trees")
+    learner = replace(EARLY_STOPPING, snapshot_folder=files.join(folder, "snapshots"))
+    model, losses = learner.fit_with_losses(_labelled_users(spark, data_dir), held_out=0)
+    save_fitted(spark, model, folder)
     rows = [(index, *loss) for index, loss in enumerate(losses, start=1)]
     return small_table(spark, rows, "round_index int, fit_loss double, holdout_loss double")
 
