@@ -73,6 +73,8 @@ SQL_OF = {
     baselines.rate_model_oof: baselines_sql.OUT_OF_FOLD_RATES,
     baselines.rate_model_fold_means: baselines_sql.MEAN_RATES,
     baselines.best_grid_point: baselines_sql.RATE_GRID_SCORES,
+    baselines.second_order_boosting: baselines_sql.BOOSTED_PROBABILITIES,
+    baselines.boosting_early_stop: baselines_sql.LOSS_AFTER_EACH_TREE,
     streams.stream_text_ingest: streams_sql.LINE_OUTCOMES,
     streams.stream_call_features: streams_sql.CALL_FEATURES,
     streams.stream_message_pivots: streams_sql.MESSAGE_PIVOTS,

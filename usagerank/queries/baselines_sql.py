@@ -1,4 +1,4 @@
-"""The rate-model queries of :mod:`usagerank.queries.baselines` in DuckDB's SQL."""
+"""The queries of :mod:`usagerank.queries.baselines` in DuckDB's SQL."""
 
 from usagerank.queries.shared_sql import FOLDS, LOGS, auc_by
 
@@ -47,3 +47,65 @@ SELECT *, grid_index IS NOT DISTINCT FROM (
     SELECT min(grid_index) FROM means WHERE mean_auc >= (SELECT max(mean_auc) FROM means) - 1e-9
 ) AS is_best
 FROM means"""
+
+
+
+def _gain(feature: str) -> str:
+    """The gain of splitting a row's node at the row's value; null if that is no allowed split."""
+    below = f"OVER (PARTITION BY node ORDER BY {feature})"
+    g, h = f"sum(g) {below}", f"sum(h) {below}"
+    return f"""CASE WHEN is_fit AND least({h}, node_h - {h}) >= 11 - 1e-10 THEN
+        pow({g}, 2) / ({h} + 1) + pow(node_g - {g}, 2) / (node_h - {h} + 1)
+        - pow(node_g, 2) / (node_h + 1) END AS {feature}_gain"""
+
+
+def _cut(feature: str) -> str:
+    """The feature's lowest value among the best splits of a row's node."""
+    is_best = f"{feature}_gain > 1e-6 AND {feature}_gain >= best * (1 - 1e-9)"
+    return f"min({feature}) FILTER ({is_best}) OVER (PARTITION BY node)"
+
+
+def _mean_loss(log_odds: str, group: str, over: str = "") -> str:
+    loss = f"users * ln(1 + exp({log_odds} * (1 - 2 * label)))"
+    return f"sum({loss}) FILTER ({group}) {over} / sum(users) FILTER ({group}) {over}"
+
+
+def _boosting_steps(is_fit: str, goes_on: str) -> str:
+    """``steps`` has each kind of user at each ``depth`` of each tree. Depth 6 adds the leaves."""
+    return f"""WITH RECURSIVE {LOGS}, {FOLDS},
+counted AS (
+    SELECT uid, label, {is_fit} AS is_fit,
+           count(*) FILTER (channel = 'voice' AND in_out = 0) AS sent_calls,
+           count(*) FILTER (channel = 'sms' AND in_out = 0) AS sent_messages
+    FROM folds LEFT JOIN contacts USING (uid) GROUP BY ALL
+),
+steps (sent_calls, sent_messages, label, is_fit, users, trees, depth, node, log_odds, fall) AS (
+    SELECT sent_calls, sent_messages, label, is_fit, count(*), 0, 0, 1, 0::DOUBLE, 1::DOUBLE
+    FROM counted GROUP BY sent_calls, sent_messages, label, is_fit
+    UNION ALL
+    SELECT sent_calls, sent_messages, label, is_fit, users, trees + depth // 6, (depth + 1) % 7,
+           if(depth = 6, 1, 2 * node + coalesce(sent_calls > {_cut("sent_calls")},
+               sent_messages > {_cut("sent_messages")}, false)::INTEGER),
+           moved,
+           if(depth = 6, {_mean_loss("log_odds", "NOT is_fit", "OVER ()")}
+               - {_mean_loss("moved", "NOT is_fit", "OVER ()")}, fall)
+    FROM (SELECT *, max(greatest(sent_calls_gain, sent_messages_gain)) OVER (PARTITION BY node)
+                    AS best
+    FROM (SELECT *, {_gain("sent_calls")}, {_gain("sent_messages")},
+                 log_odds - if(depth = 6, 0.01 * node_g / (node_h + 1), 0) AS moved
+    FROM (SELECT *, sum(g) OVER (PARTITION BY node) AS node_g,
+                 sum(h) OVER (PARTITION BY node) AS node_h
+    FROM (SELECT *, 1 / (1 + exp(-log_odds)) AS p, if(is_fit, users * (p - label), 0) AS g,
+                 if(is_fit, users * p * (1 - p), 0) AS h
+    FROM steps WHERE {goes_on}))))
+)"""
+
+
+BOOSTED_PROBABILITIES = f"""{_boosting_steps("true", "trees < 5")}
+SELECT uid, label, 1 / (1 + exp(-log_odds)) AS prob
+FROM counted JOIN steps USING (sent_calls, sent_messages, label) WHERE trees = 5"""
+
+LOSS_AFTER_EACH_TREE = f"""{_boosting_steps("fold <> 0", "trees < 1000 AND fall >= 0.0005")}
+SELECT trees AS round_index, {_mean_loss("log_odds", "is_fit")} AS fit_loss,
+       {_mean_loss("log_odds", "NOT is_fit")} AS holdout_loss
+FROM steps WHERE depth = 0 AND trees > 0 GROUP BY trees HAVING min(is_fit) < max(is_fit)"""
