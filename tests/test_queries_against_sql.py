@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql, session_settings, write_tables
 from usagerank.operators import skew
 from usagerank.queries import (
     baselines,
@@ -134,3 +134,13 @@ def test_on_empty_tables(spark, empty_dir, query):
 )
 def test_with_fewer_users_than_folds(spark, worked_dir, query):
     assert_matches_sql(query(spark, worked_dir), SQL_OF[query], worked_dir)
+
+
+def test_a_pivot_of_many_types_is_stored_with_a_column_for_each(spark, tmp_path):
+    usage = [(f"u{i % 7}", "app", i % 5 or None, 1, 1, 1, i % 150 - 3, "01", 1) for i in range(400)]
+    untyped = [("u9", "app", 1, 1, 1, 1, None, "01", 1)]
+    folder = write_tables(tmp_path / "logs", {"wa_train": usage, "wa_score": untyped})
+    cells = blocks.sum_pivot(spark, folder, str(tmp_path / "out"))
+    assert_matches_sql(cells, SQL_OF[blocks.sum_pivot], folder)
+    stored = spark.read.parquet(str(tmp_path / "out" / "wa_type.parquet"))
+    assert stored.columns == ["uid", *(f"wa_type_{kind}" for kind in range(-3, 147))]

@@ -217,10 +217,12 @@ def _over_values(measure: TopTotal | Totals, value: Column) -> Column:
     if isinstance(measure, TopTotal):
         return F.max(F.when(value.isNotNull(), total))
 
+    known = list(map(F.lit, measure.values))
+
     def in_order(totals: Column) -> Column:
-        return F.transform(F.lit(list(measure.values)), lambda one: _or_zero(totals[one]))
+        return F.transform(F.array(*known), lambda one: _or_zero(totals[one]))
 
-    entries = F.collect_set(F.when(value.isin(*measure.values), F.struct(value, total)))
+    entries = F.collect_set(F.when(value.isin(*known), F.struct(value, total)))
     # Passing the map through a one-element array builds it once, rather than once per value.
     cells = F.transform(F.array(F.map_from_entries(entries)), in_order)[0]
     return F.when(F.count(value) > 0, cells)

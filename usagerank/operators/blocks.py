@@ -24,7 +24,7 @@ from usagerank.operators.aggregates import (
     aggregate,
     present,
 )
-from usagerank.operators.reshape import column, melt, quoted, union_all
+from usagerank.operators.reshape import column, many_columns, melt, quoted, union_all
 from usagerank.operators.sketches import estimate_distinct, estimate_median
 from usagerank.operators.skew import HeavyKeys
 from usagerank.runtime import materialize
@@ -115,16 +115,21 @@ class Pivot(Block):
         return F.coalesce(summand(self.summed), F.lit(0)) if self.summed else F.lit(1)
 
     def own_table(self, wide: DataFrame, key: str, categories: Categories) -> DataFrame:
-        """This pivot's columns of a wide table, for the keys that have a category."""
-        cells = [column(name) for name in self.features(categories)]
-        return wide.select(key, *cells).where(F.coalesce(*cells, F.lit(None)).isNotNull())
+        """This pivot's columns of a wide table without gaps, for the keys that have a category."""
+        cells = list(map(quoted, self.features(categories)))
+        has_category = f"{cells[0]} IS NOT NULL" if cells else "false"
+        return wide.where(has_category).selectExpr(quoted(key), *cells)
 
     def long_form(self, wide: DataFrame, key: str, categories: Categories) -> DataFrame:
         """:meth:`own_table` as ``(key, category, total)``, for integer categories and cells."""
-        cells = F.array(*map(column, self.features(categories)))
-        by_category = F.map_from_arrays(F.lit(list(categories[self.name])), cells)
-        entries = F.explode(by_category.cast("map<int,bigint>")).alias("category", "total")
-        return self.own_table(wide, key, categories).select(key, entries)
+        cells = ", ".join(map(quoted, self.features(categories)))
+        values = f"CAST(array({', '.join(map(str, categories[self.name]))}) AS array<int>)"
+        return (
+            self.own_table(wide, key, categories)
+            .selectExpr(quoted(key), f"CAST(array({cells}) AS array<bigint>) AS _cells")
+            .selectExpr(quoted(key), "posexplode_outer(_cells) AS (_index, total)")
+            .selectExpr(quoted(key), f"{values}[_index] AS category", "total")
+        )
 
     def fill_gaps(self, wide: DataFrame, categories: Categories) -> DataFrame:
         """Set null cells to 0 in rows that were computed before their category was known."""
@@ -309,6 +314,8 @@ class FeatureSpec:
                 cells += [cell.format(f"{name}[{index}]") for index in range(len(measure.values))]
             else:
                 cells.append(cell.format(name))
+        if any(isinstance(measure, Totals) for measure in measures):
+            return table.selectExpr(quoted(self.key), many_columns(cells, features))
         return table.selectExpr(quoted(self.key), *cells).toDF(self.key, *features)
 
     def cells(self, log: DataFrame) -> DataFrame:
@@ -355,7 +362,9 @@ class FeatureSpec:
         probed = rows.withColumn("_hash", probe if find_heavy else F.lit(None).cast("long"))
         columns = [column(name) for name in (*names, "_hash")]
         is_category = F.isnull("_hash")
-        heaviest_first = Window.partitionBy(is_category).orderBy(F.desc("_rows"), "_hash")
+        # Only the heavy keys are ranked together. Each category is a partition of its own.
+        ranked_with = Window.partitionBy(is_category, *columns[:-1])
+        heaviest_first = ranked_with.orderBy(F.desc("_rows"), "_hash")
         found = (
             probed.groupingSets([[one] for one in columns], *columns)
             .agg(F.count("*").alias("_rows"))

@@ -22,6 +22,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def many_columns(expressions: Sequence[str], names: Sequence[str]) -> str:
+    """One select item that gives a named column for each SQL expression.
+
+    Planning a projection takes time that grows with the square of its aliases. The columns of a
+    generator are not aliases, so there can be thousands.
+    """
+    return f"inline(array(struct({', '.join(expressions)}))) AS ({', '.join(map(quoted, names))})"
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows, such as a model's scores."""
     fields = StructType.fromDDL(schema)

@@ -158,7 +158,9 @@ def _store_pivots(inputs: Inputs, channel: str, names: Sequence[str], folder: st
     """Compute some pivots of a log together, store each on its own and list their cells."""
     spec, log = SPECS[channel].only(*names), inputs.log(channel)
     categories = spec.find_categories(log)
-    wide = materialize(spec.compute(log, categories))
+    wide = spec.compute(log, categories)
+    if len(spec.pivots) > 1:
+        wide = materialize(wide)
     tables = map_concurrently(
         log.sparkSession,
         lambda p: store(p.own_table(wide, "uid", categories), table_path(folder, p.name)),
