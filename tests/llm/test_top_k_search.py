@@ -101,3 +101,36 @@ def test_doubles_and_empty_sides(spark):
     assert_same_rows(search.search(rows, rows), best_by_scanning(usable, usable, 2))
     assert rows_of(search.search(rows, rows.limit(0))) == []
     assert rows_of(search.search(rows.limit(0), rows)) == []
+
+
+def searched_in_memory(queries, candidates, k, bucket_rows):
+    sides = [Vectors.of(*map(np.array, zip(*rows))) for rows in (queries, candidates)]
+    no_bars = np.full(len(queries), -LONGEST - 1)
+    best = BestScores(k, no_bars, no_bars)
+    search_page(*sides, best, bucket_rows, skip_own=True)
+    return [(queries[row][0], int(i), int(score)) for row, score, i in zip(*best.won())]
+
+
+@pytest.mark.parametrize("size", [0, 3, 1440, 1460, 2**12, 2**25 - 9, 2**25, 2**30 - 9, 2**30])
+def test_nearly_equal_scores_keep_their_order_at_the_limit_of_each_number_type(size):
+    draw = np.random.default_rng(size)
+    vectors = draw.choice([-size, size], (120, 1)) + draw.integers(-2, 3, (120, 4))
+    rows = list(zip(draw.permutation(120).tolist(), vectors.tolist()))
+    expected = [(query, i, score) for query, _, i, score in best_by_scanning(rows[:30], rows, 7)]
+    assert searched_in_memory(rows[:30], rows, 7, bucket_rows=32) == expected
+
+
+def test_a_large_group_of_copies_costs_as_much_as_its_first_few(monkeypatch):
+    # Both groups have one length, and the smallest id of the first comes more than k times.
+    rows = [(i, [3, 4, 0] if i % 2 else [0, 4, 3]) for i in range(900, 0, -1)]
+    rows += [(1, [3, 4, 0])] * 4
+    queries, search, searched = rows[895:900], norm_buckets.Bucket.search, []
+
+    def counted(bucket, *arguments):
+        searched.extend(bucket.vectors.ids)
+        return search(bucket, *arguments)
+
+    monkeypatch.setattr(norm_buckets.Bucket, "search", counted)
+    expected = [(query, i, score) for query, _, i, score in best_by_scanning(queries, rows, 3)]
+    assert searched_in_memory(queries, rows, 3, bucket_rows=5) == expected
+    assert set(searched) == set(range(1, 9))

@@ -26,6 +26,7 @@ _FOCUS_COORDINATES = 4
 _COORDINATES_FROM_COSINE = 0.7
 _STRIP_QUERIES = 256
 _LONGS = np.iinfo(np.int64)
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
 
 # A product of two scattered rows costs about as much as so many cells of a matrix product.
 _PAIR_COST = 16
@@ -57,16 +58,20 @@ class BestScores:
         self.scores, self.ids = (np.repeat(column, k, axis=1) for column in self._start)
 
     def offer_table(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Take in a row of ``scores`` for each of the queries, with a column for each id."""
-        better = _beats(scores, ids, self.scores[queries, -1:], self.ids[queries, -1:])
-        crowded = np.flatnonzero(np.count_nonzero(better, axis=1) > self.k)
-        if len(crowded):
-            own = scores[crowded]
-            better[crowded] &= own >= np.partition(own, -self.k, axis=1)[:, [-self.k]]
-        rows, columns = np.nonzero(better)
+        """Take in a row of ``scores`` for each of the queries, with a column for each id.
+
+        The table is read in its own type. Rounding a bar to that type cannot lift it over a score.
+        """
+        reaching = scores >= self.scores[queries, -1:].astype(scores.dtype)
+        if np.count_nonzero(reaching) > 2 * self.k * len(queries):
+            reaching &= scores >= np.partition(scores, -self.k, axis=1)[:, [-self.k]]
+        rows, columns = np.divmod(np.flatnonzero(reaching), len(ids))
         self.offer_pairs(queries[rows], scores[rows, columns], ids[columns])
 
     def offer_pairs(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        scores = scores.astype(self.scores.dtype)
+        better = _beats(scores, ids, self.scores[queries, -1], self.ids[queries, -1])
+        queries, scores, ids = queries[better], scores[better], ids[better]
         touched, owners = np.unique(queries, return_inverse=True)
         owners = np.append(np.repeat(np.arange(len(touched)), self.k), owners)
         scores, ids = np.append(self.scores[touched], scores), np.append(self.ids[touched], ids)
@@ -109,7 +114,9 @@ class Bucket:
         asking, found = queries.take(rows), self.vectors.take(slice(long_enough))
         scores = _products(lambda left, right: left @ right.T, asking, found)
         if self.skip_own:
-            scores[asking.ids[:, None] == found.ids] = lowest_score(scores.dtype)
+            asked = np.flatnonzero(np.isin(found.ids, asking.ids))
+            own_rows, own = np.nonzero(asking.ids[:, None] == found.ids[asked])
+            scores[own_rows, asked[own]] = lowest_score(scores.dtype)
         best.offer_table(rows, scores, found.ids)
 
     def _prune_by_coordinates(
@@ -165,7 +172,7 @@ def search_page(
     queries: Vectors, page: Vectors, best: BestScores, bucket_rows: int, skip_own: bool
 ) -> None:
     """Raise ``best`` by the page's buckets, longest first, until no query can reach the next."""
-    order = np.lexsort((page.ids, -page.lengths))
+    order = _longest_first(page, best.k)
     for start in range(0, len(order), bucket_rows):
         bucket = Bucket(page.take(order[start : start + bucket_rows]), skip_own)
         if not bucket.search(queries, best):
@@ -174,7 +181,20 @@ def search_page(
 
 def lowest_score(kind: np.dtype) -> float | int:
     """A score below that of any pair."""
-    return -np.inf if kind == np.float64 else _LONGS.min
+    return -np.inf if np.issubdtype(kind, np.floating) else _LONGS.min
+
+
+def _longest_first(page: Vectors, k: int) -> np.ndarray:
+    """The rows by falling length, without the copies of a vector that can be in no result.
+
+    Copies tie for every query, and a query skips one id at most. So only their first k + 1 can win.
+    """
+    tags = np.einsum("ij,j->i", page.values, np.sin(1 + np.arange(page.values.shape[1])))
+    order = np.lexsort((page.ids, tags, -page.lengths))
+    ids, values, _ = page.take(order)
+    new_vector = np.append(True, (values[1:] != values[:-1]).any(axis=1))
+    ids_so_far = np.cumsum(new_vector | np.append(True, ids[1:] != ids[:-1]))
+    return order[ids_so_far - np.maximum.accumulate(ids_so_far * new_vector) <= k]
 
 
 def _beats(
@@ -184,12 +204,15 @@ def _beats(
 
 
 def _products(multiply: Callable, left: Vectors, right: Vectors) -> np.ndarray:
-    """Inner products. Those of integers use the fastest type in which they are exact."""
+    """Inner products. Those of integers come in the fastest type in which they are exact.
+
+    No partial sum, in whatever order, exceeds the product of the two lengths.
+    """
     if left.values.dtype == np.float64:
         return multiply(left.values, right.values)
     largest = left.lengths.max(initial=0) * right.lengths.max(initial=0)
-    kind = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+    kind = next((kind for kind, limit in _EXACT_BELOW.items() if largest < limit), object)
     products = multiply(left.values.astype(kind), right.values.astype(kind))
     if kind is object:
-        products = np.clip(products, -_LONGS.max, _LONGS.max)
-    return products.astype(np.int64)
+        return np.clip(products, -_LONGS.max, _LONGS.max).astype(np.int64)
+    return products
