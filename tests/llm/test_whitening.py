@@ -9,7 +9,7 @@ from tests.llm.corpora import with_clashes
 from tests.support import lose_executor_data, rows_of
 from usagerank.errors import InvalidInput
 from usagerank.llm import whitening
-from usagerank.llm.whitening import CholeskyWhitening
+from usagerank.llm.whitening import CholeskyWhitening, WhiteningModel
 from usagerank.operators.reshape import small_table
 
 
@@ -93,3 +93,26 @@ def test_no_variance_gives_no_components(spark, copies):
     model = CholeskyWhitening().fit(rows)
     assert (model.count, len(model.explained)) == (copies, 0)
     assert transformed(rows, model) == [[]] * copies
+
+
+def test_a_saved_model_restores_what_it_whitened(spark, tmp_path):
+    vectors, axes = with_spreads(np.array([7, 3, 1, 0.01]), rows=50)
+    rows = table(spark, [*(vectors + 40).tolist(), None, [1.0], [math.nan] * 4])
+    fitted = CholeskyWhitening().fit(rows)
+    with pytest.raises(InvalidInput, match="no complete model"):
+        WhiteningModel.load(spark, str(tmp_path))
+    fitted.save(spark, str(tmp_path))
+    model = WhiteningModel.load(spark, str(tmp_path))
+    assert model.count == 50 and (model.components == fitted.components).all()
+
+    for kept in (None, 2):
+        white = rows.withColumn("embedding", fitted.transform("embedding", kept))
+        found = sorted(rows_of(white.select("vec_id", model.restore("embedding", kept))))
+        expected = vectors @ axes[:kept].T @ axes[:kept] + 40
+        assert np.array([row[1] for row in found[:50]]) == pytest.approx(expected, abs=1e-9)
+        assert [row[1] for row in found[50:]] == [None] * 3
+
+
+def test_a_model_without_components_can_be_saved(spark, tmp_path):
+    WhiteningModel(1, np.ones(3), np.zeros((0, 3)), np.zeros(0)).save(spark, str(tmp_path))
+    assert WhiteningModel.load(spark, str(tmp_path)).components.shape == (0, 3)

@@ -11,12 +11,13 @@ lost task simply reads its rows again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from usagerank.llm import arrays
 from usagerank.llm.vectors import is_finite
 from usagerank.runtime import materialize
 from usagerank.shipping import ship_library
+from usagerank.sources import files
+from usagerank.sources.tables import store
 
 _ROUNDING = np.finfo(np.float64).eps
 
@@ -58,16 +61,33 @@ class WhiteningModel:
         It depends on the vector alone, so no other column can interfere.
         """
         mean, scaled = self.mean, (self.components.T / np.sqrt(self.variances))[:, :components]
+        return _map_vectors(lambda rows: (rows - mean) @ scaled, vector, len(mean))
 
-        @F.arrow_udf("array<double>")
-        def project(vectors: pa.Array) -> pa.Array:
-            present = vectors.is_valid().to_numpy(zero_copy_only=False)
-            centred = arrays.flatten(vectors)[1].reshape(present.sum(), len(mean)) - mean
-            places = pa.array(np.cumsum(present) - 1, mask=~present)
-            return arrays.matrix_to_lists(centred @ scaled).take(places)
+    def restore(self, whitened: str, components: int | None = None) -> Column:
+        """Undo :meth:`transform` with the same ``components``, but for what lay along the others.
 
-        ship_library(SparkSession.active())
-        return project(F.when(self.fits(vector), F.col(vector)))
+        The result is null for a vector that is not finite or has another number of entries.
+        """
+        mean, scaled = self.mean, (self.components * np.sqrt(self.variances)[:, None])[:components]
+        return _map_vectors(lambda rows: rows @ scaled + mean, whitened, len(scaled))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write into a new folder, so that later vectors and queries get the same coordinates."""
+        axes = arrays.matrix_to_lists(self.components)
+        table = spark.createDataFrame(pa.table({"at": np.arange(len(axes)), "axis": axes}))
+        store(table, files.join(folder, "components"))
+        moments = {"mean": self.mean.tolist(), "variances": self.variances.tolist()}
+        files.commit(spark, folder, {"count": self.count, **moments})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> WhiteningModel:
+        if not files.is_committed(spark, folder):
+            raise InvalidInput(f"{folder} holds no complete model")
+        record = files.commit_record(spark, folder)
+        mean, variances = np.array(record["mean"]), np.array(record["variances"])
+        axes = spark.read.parquet(files.join(folder, "components")).toArrow().sort_by("at")
+        components = arrays.flatten(axes["axis"])[1].reshape(len(variances), len(mean))
+        return cls(record["count"], mean, components, variances)
 
 
 @dataclass(frozen=True)
@@ -122,14 +142,15 @@ class CholeskyWhitening:
 
     def _centre(self, embeddings: DataFrame, vector: str) -> tuple[DataFrame, int, np.ndarray]:
         """The vectors to learn from, their number and their mean."""
-        rows = embeddings.select(F.col(vector).alias("vector")).where(is_finite("vector"))
-        lowest, highest = F.min("value"), F.max("value")
+        rows = embeddings.select(F.col(vector).alias("vector"))
+        ship_library(rows.sparkSession)
+        sums = "size long, at long, rows long, total double, low double, high double"
+        mean = F.sum("total") / F.sum("rows")
         entries = materialize(
-            rows.select(F.size("vector").alias("size"), F.posexplode("vector").alias("at", "value"))
-            .withColumn("value", F.col("value").cast("double"))
+            rows.mapInArrow(_entry_sums, sums)
             .groupBy("size", "at")
             # The bounds keep the mean of a constant entry exact, however its sum was rounded.
-            .agg(F.count("*"), F.greatest(lowest, F.least(F.avg("value"), highest)))
+            .agg(F.sum("rows"), F.greatest(F.min("low"), F.least(mean, F.max("high"))))
             .toDF("size", "at", "count", "mean")
         )
         commonest = entries.orderBy(F.desc("count"), "size").first()
@@ -142,14 +163,47 @@ class CholeskyWhitening:
         return rows.where(F.size("vector") == size), count, np.array([row[1] for row in means])
 
 
+def _finite_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The finite vectors of each batch that are not empty, as a matrix for each size."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
+        for size in np.unique(sizes[sizes > 0]):
+            matrix = arrays.lists_to_matrix(batch["vector"].filter(sizes == size))
+            if (finite := np.isfinite(matrix).all(axis=1)).any():
+                yield matrix[finite].astype(np.float64, copy=False)
+
+
+def _entry_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for matrix in _finite_matrices(batches):
+        count, size = matrix.shape
+        keys = {"size": np.full(size, size), "at": np.arange(size), "rows": np.full(size, count)}
+        sums = {"total": matrix.sum(axis=0), "low": matrix.min(axis=0), "high": matrix.max(axis=0)}
+        yield pa.record_batch(keys | sums)
+
+
+def _map_vectors(change: Callable[[np.ndarray], np.ndarray], vector: str, size: int) -> Column:
+    """Apply a function of a matrix to the finite vectors of one size. All others give null."""
+
+    @F.arrow_udf("array<double>")
+    def changed(vectors: pa.Array) -> pa.Array:
+        usable = vectors.is_valid().to_numpy(zero_copy_only=False, writable=True)
+        matrix = arrays.flatten(vectors)[1].reshape(usable.sum(), size)
+        usable[np.flatnonzero(usable)] = finite = np.isfinite(matrix).all(axis=1)
+        places = pa.array(np.cumsum(usable) - 1, mask=~usable)
+        return arrays.matrix_to_lists(change(matrix[finite])).take(places)
+
+    ship_library(SparkSession.active())
+    return changed(F.when(F.size(vector) == size, F.col(vector)))
+
+
 def _gram(rows: DataFrame, mean: np.ndarray, factors: Sequence[np.ndarray]) -> np.ndarray:
     """The Gram matrix of the centred rows after dividing them by each of the factors in turn."""
     size = len(mean)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
-        for batch in filter(len, batches):
-            columns = np.ascontiguousarray((arrays.lists_to_matrix(batch["vector"]) - mean).T)
+        for matrix in _finite_matrices(batches):
+            columns = np.ascontiguousarray((matrix - mean).T)
             for factor in factors:
                 _solve_in_place(factor.T, columns)
             total += columns @ columns.T
