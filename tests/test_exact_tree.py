@@ -5,6 +5,7 @@ import pytest
 
 from tests.brute_force import exact_tree
 from tests.support import assert_same_rows, lose_executor_data, rows_of, run_sql
+from usagerank.learning import exact_tree as growing
 from usagerank.learning.exact_tree import ExactTree, Node
 from usagerank.operators.reshape import small_table
 from usagerank.queries import matrices_sql, models
@@ -60,3 +61,17 @@ def test_nothing_to_learn_from_gives_no_nodes_and_one_class_gives_a_leaf(spark):
     assert rows_of(ExactTree().grow(rows.limit(0)).describe(["a"], rows, "others")) == []
     with pytest.raises(ValueError, match="max_depth"):
         ExactTree(max_depth=40)
+
+
+def test_large_nodes_are_searched_in_parts_of_rows_that_are_stored_once(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    x = np.column_stack([draw.integers(0, 6, 300), draw.normal(size=300).round(6), np.ones(300)])
+    y = (x[:, 0] / 2 + x[:, 1] + draw.normal(0, 0.5, 300) > 1.5).astype(int)
+    store, stored = growing.materialize, []
+    monkeypatch.setattr(growing, "materialize", lambda rows: stored.append(rows) or store(rows))
+    monkeypatch.setattr(growing, "PART_ROWS", 50)
+    rows = design(spark, x, y).coalesce(3)
+    found = ExactTree(max_depth=4, min_leaf_rows=5).grow(rows).describe("012", rows, "others")
+    expected = exact_tree(x, y, x, 4, 5)
+    assert_same_rows(found.withColumn("feature", found.feature.cast("int")), expected)
+    assert len(stored) == 1

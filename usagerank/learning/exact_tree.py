@@ -1,30 +1,51 @@
-"""One decision tree that tries every threshold of every feature, with built-in functions only.
+"""One decision tree that tries every threshold of every feature.
 
-Nothing is binned. For each level Spark counts the classes per node, feature and value, and sums
-those counts in value order across tasks. One split per node is collected, so what leaves the
-executors is bounded by the depth, however many users and distinct values there are.
+Nothing is binned. The rows are rounded and stored once. For each level, tasks count the classes per
+node, feature and value, and one shuffle brings these counts together in parts of a bounded size,
+where every threshold is tried. One split per node is collected, so what leaves the executors is
+bounded by the depth, however many users and distinct values there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagerank.learning.base import NO_FOLD
+from usagerank.learning.batches import gathered, to_matrix
+from usagerank.learning.binning import find_binnings
 from usagerank.learning.design import comparable, feature_name
 from usagerank.learning.trees import GAIN_TIE, MIN_GAIN
-from usagerank.operators.metrics import class_counts_by_score
 from usagerank.operators.reshape import small_table
 from usagerank.runtime import materialize
+from usagerank.shipping import ship_library
 
 # Bounds the splits of a level, which are collected and broadcast, to 65,536.
 DEEPEST = 17
 
+# A part holds one feature of about this many users: of several small nodes, or of one range of the
+# values in a large node.
+PART_ROWS = 500_000
+
+# A task counts this many rows at a time.
+BLOCK_ROWS = 100_000
+
 ROOT = 1
 
+_COUNTS = (
+    "feature long, bundle long, stretch long, slot array<int>, value array<double>, "
+    "users array<int>, positives array<int>, users_below long, positives_below long, above double"
+)
+_CANDIDATES = "node long, feature long, threshold double, users long, positives long, drop double"
+
 
 class Node(NamedTuple):
     """Node k has the children 2k, for the rows at or below its threshold, and 2k + 1."""
@@ -93,12 +114,23 @@ class ExactTree:
         A threshold lies midway between two neighbouring values in its node. Among drops that tie,
         the first feature wins, and then the lowest threshold.
         """
-        rows = rows.select(F.lit(ROOT).cast("long").alias("node"), "label", "features")
-        root = Node(ROOT, *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+        ship_library(rows.sparkSession)
+        label = F.when(F.col("label").isin(0, 1), F.col("label").cast("int")).otherwise(-1)
+        rounded = F.transform("features", comparable)
+        rows = materialize(rows.select(label.alias("label"), rounded.alias("features")))
+        *sizes, unlabelled = rows.selectExpr(
+            "count(*)", "count_if(label = 1)", "count_if(label < 0)"
+        ).first()
+        root = Node(ROOT, *sizes)
+        stretches = math.ceil(root.users / PART_ROWS)
+        cuts = find_binnings(rows, stretches, [NO_FOLD])[0].cuts if stretches > 1 else []
         finished, level = [], [root] if root.users else []
-        while open_nodes := [node.number for node in level if self._may_split(node)]:
-            rows = materialize(rows.where(f"node IN ({', '.join(map(str, open_nodes))})"))
-            splits = {split["node"]: split for split in self._best_splits(rows).collect()}
+        while open_nodes := [node for node in level if self._may_split(node)]:
+            # Rows without a label count on no left side, so they stay in the rightmost node's size.
+            if (last := open_nodes[-1]).number == (2 << last.depth) - 1:
+                open_nodes[-1] = last._replace(users=last.users - unlabelled)
+            search = _Search(finished, open_nodes, cuts, self.min_leaf_rows)
+            splits = {split["node"]: split for split in self._best_splits(rows, search).collect()}
             parents, level = level, []
             for index, node in enumerate(parents):
                 if split := splits.get(node.number):
@@ -108,55 +140,137 @@ class ExactTree:
                     level.append(Node(2 * node.number, users, positives))
                     level.append(Node(2 * node.number + 1, *rest))
             finished += parents
-            rows = _step_down(rows, parents)
         return DecisionTree((*finished, *level))
 
     def _may_split(self, node: Node) -> bool:
         is_mixed = 0 < node.positives < node.users
         return is_mixed and node.depth < self.max_depth and node.users >= 2 * self.min_leaf_rows
 
-    def _best_splits(self, rows: DataFrame) -> DataFrame:
+    def _best_splits(self, rows: DataFrame, search: _Search) -> DataFrame:
         """``(node, feature, threshold, users, positives)``, with the counts of the left side."""
-        cells = rows.select("node", "label", F.posexplode("features").alias("feature", "value"))
-        counts = class_counts_by_score(
-            cells.withColumn("value", comparable(F.col("value"))), ["node", "feature"], "value"
+        candidates = (
+            rows.mapInArrow(lambda batches: search.counts(batches), _COUNTS)
+            .groupBy("feature", "bundle", "stretch")
+            .applyInArrow(lambda part: search.best_in(part), _CANDIDATES)
         )
-        left, right, positives = F.col("users"), F.col("others"), F.col("running_positives")
-        imbalance = positives.cast("double") * right - F.col("other_positives") * left
-        candidates = counts.selectExpr(
-            "*",
-            "running_positives + running_negatives AS users",
-            "double(total_positives + total_negatives - users) AS others",
-            "double(total_positives - running_positives) AS other_positives",
-        ).withColumn(
-            "drop",
-            F.when(
-                F.least(left, right) >= self.min_leaf_rows,
-                imbalance * imbalance / (left * right * (left + right)),
-            ),
-        )
-        allowed = candidates.where(F.col("drop") > MIN_GAIN)
-        greatest = allowed.groupBy("node").agg(F.max("drop").alias("greatest"))
-        chosen = (
-            allowed.join(F.broadcast(greatest), "node")
+        return (
+            candidates.withColumn("greatest", F.max("drop").over(Window.partitionBy("node")))
             .where(F.col("drop") >= F.col("greatest") * (1 - GAIN_TIE))
             .groupBy("node")
-            .agg(F.min(F.struct("feature", "score", left, positives)).alias("split"))
+            .agg(F.min(F.struct("feature", "threshold", "users", "positives")).alias("split"))
             .select("node", "split.*")
-            .toDF("node", "feature", "below", "users", "positives")
         )
-        value, below = comparable(F.get("features", "feature")), F.col("below")
-        midpoint = (below + F.min(value)) / 2
-        # Between adjacent doubles the midpoint can round up to the value that has to go right.
-        threshold = F.when(midpoint < F.min(value), midpoint).otherwise(below)
-        return (
-            rows.join(F.broadcast(chosen), "node")
-            .where(value > below)
-            .groupBy(*chosen.columns)
-            .agg(threshold.alias("threshold"))
-            .select("node", "feature", "threshold", "users", "positives")
+
+
+class _Search:
+    """What tasks need to search one level. A slot is the place of an open node, largest first."""
+
+    def __init__(
+        self,
+        finished: Sequence[Node],
+        open_nodes: Sequence[Node],
+        cuts: Sequence[np.ndarray],
+        min_leaf_rows: int,
+    ):
+        self.rules = [node for node in finished if node.feature is not None]
+        self.depth, self.cuts, self.min_leaf_rows = open_nodes[0].depth, cuts, min_leaf_rows
+        ordered = sorted(open_nodes, key=lambda node: -node.users)
+        self.numbers, self.users, self.positives = np.array([node[:3] for node in ordered]).T
+        # In this order, a large node shares its bundle with no other.
+        bundles = (np.cumsum(self.users) - self.users) // PART_ROWS
+        self.first_slots = np.unique(bundles, return_index=True)[1]
+        self.is_large = self.users[self.first_slots] > PART_ROWS
+
+    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each block of rows, one row per part with the block's counts in it."""
+        for block in gathered(batches, BLOCK_ROWS):
+            values = to_matrix(block["features"])
+            slots = self._slots_of(values)
+            live = np.flatnonzero(slots >= 0)
+            slots, label = slots[live], block["label"].to_numpy()[live]
+            for feature in range(values.shape[1] if len(live) else 0):
+                tally = _tally(slots, values[live, feature], label >= 0, label == 1)
+                yield pa.RecordBatch.from_pylist(list(self._parts(feature, *tally)))
+
+    def best_in(self, part: pa.Table) -> pa.Table:
+        """The allowed splits of a part that tie with its best one in their node."""
+        lists = (part[name].combine_chunks() for name in ("slot", "value", "users", "positives"))
+        slot, value, users, positives = _tally(*(one.flatten().to_numpy() for one in lists))
+        first = np.searchsorted(slot, slot)
+
+        def running(counts: np.ndarray, below: str) -> np.ndarray:
+            through = np.cumsum(counts)
+            return through - (through - counts)[first] + part[below].to_numpy().sum()
+
+        left, hits = running(users, "users_below"), running(positives, "positives_below")
+        right = self.users[slot] - left
+        imbalance = hits * right - (self.positives[slot] - hits) * left
+        drop = imbalance * imbalance / np.maximum(left * right * (left + right), 1)
+        drop[np.minimum(left, right) < self.min_leaf_rows] = 0
+        greatest = np.zeros(len(self.users))
+        np.maximum.at(greatest, slot, drop)
+        tied = np.flatnonzero((drop > MIN_GAIN) & (drop >= greatest[slot] * (1 - GAIN_TIE)))
+
+        above = np.append(value, np.fmin.reduce(part["above"].to_numpy()))[tied + 1]
+        midpoint = (value[tied] + above) / 2
+        return pa.table(
+            {
+                "node": self.numbers[slot[tied]],
+                "feature": np.full(len(tied), part["feature"][0].as_py()),
+                # Between adjacent doubles the midpoint can round up to the value that goes right.
+                "threshold": np.where(midpoint < above, midpoint, value[tied]),
+                "users": left[tied].astype(np.int64),
+                "positives": hits[tied].astype(np.int64),
+                "drop": drop[tied],
+            }
         )
 
+    def _slots_of(self, values: np.ndarray) -> np.ndarray:
+        """The slot of the open node that each row reaches, or -1."""
+        size = 2 << self.depth
+        feature, threshold, slots = np.zeros(size, np.intp), np.zeros(size), np.full(size, -1)
+        for node in self.rules:
+            feature[node.number], threshold[node.number] = node.feature, node.threshold
+        slots[self.numbers] = np.arange(len(self.numbers))
+        # Rows go on below their leaf, where no node is open.
+        rows, nodes = np.arange(len(values)), np.full(len(values), ROOT)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + ~(values[rows, feature[nodes]] <= threshold[nodes])
+        return slots[nodes]
+
+    def _parts(
+        self, feature: int, slot: np.ndarray, value: np.ndarray, *counts: np.ndarray
+    ) -> Iterator[dict]:
+        """Cut a tally into parts. Each also learns what lies below it, and the next value above."""
+        slot, users, positives = (numbers.astype(np.int32) for numbers in (slot, *counts))
+        running = np.cumulative_sum(np.stack([users, positives]), axis=1, include_initial=True)
+        bounds = [*np.searchsorted(slot, self.first_slots), len(slot)]
+        for bundle, (start, end) in enumerate(pairwise(bounds)):
+            cuts = self.cuts[feature] if self.is_large[bundle] else []
+            edges = [start, *(start + np.searchsorted(value[start:end], cuts, "right")), end]
+            for stretch, (low, high) in enumerate(pairwise(edges) if start < end else ()):
+                users_below, positives_below = (running[:, low] - running[:, start]).tolist()
+                yield {
+                    "feature": feature,
+                    "bundle": bundle,
+                    "stretch": stretch,
+                    "slot": slot[low:high],
+                    "value": value[low:high],
+                    "users": users[low:high],
+                    "positives": positives[low:high],
+                    "users_below": users_below,
+                    "positives_below": positives_below,
+                    "above": value[high] if high < end else math.nan,
+                }
+
+
+def _tally(slots: np.ndarray, values: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a slot and a value in rising order, and the weights' sums for each."""
+    distinct, ranks = np.unique(values, return_inverse=True)
+    pairs, places = np.unique(slots.astype(np.int64) << 32 | ranks, return_inverse=True)
+    sums = (np.bincount(places, weight) for weight in weights)
+    return pairs >> 32, distinct[pairs & 0xFFFFFFFF], *sums
+
 
 def _step_down(rows: DataFrame, level: Sequence[Node]) -> DataFrame:
     """Move the rows of the level's split nodes to their children. All others stay."""
