@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from usagerank.errors import InvalidInput
 from usagerank.operators.reshape import union_tagged
 from usagerank.operators.skew import HeavyKeys
-from usagerank.plans.features import PIVOTS, Layout, Logs, feature_matrix
+from usagerank.plans.features import NO_HEAVY_USERS, PIVOTS, Layout, Logs, feature_matrix
 from usagerank.plans.telecom import SPECS, with_time_columns
 from usagerank.runtime import materialize
 from usagerank.sources import files
@@ -19,6 +19,10 @@ from usagerank.sources.versioned import AppendTable, KeyedTable, Selection
 
 BATCHES_PER_SNAPSHOT = 16
 
+# From this share of changed users in their buckets, picking out and copying their rows costs more
+# than aggregating the other users' rows as well.
+WHOLE_BUCKET_SHARE = 0.5
+
 _STORED_COLUMNS = list(dict.fromkeys(name for spec in SPECS.values() for name in spec.columns))
 
 
@@ -32,10 +36,12 @@ class LogHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = AppendTable(spark, folder, "uid", BATCHES_PER_SNAPSHOT)
 
-    def append(self, rows: DataFrame, batch: int, notes: Any = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: int, notes: Any = None, size: int | None = None
+    ) -> None:
         """Store the rows of all three logs, told apart by ``channel``, as one batch."""
         slim = with_time_columns(rows).select("channel", "load_day", *_STORED_COLUMNS)
-        self.table.append(slim, batch, ["channel"], notes)
+        self.table.append(slim, batch, ["channel"], notes, size)
 
     def logs(self, batches: Sequence[int]) -> Logs:
         return _by_channel(self.table.read_batches(batches))
@@ -45,13 +51,18 @@ class LogHistory:
 
         Before them stand ``uid``, ``rows_seen``, ``usage_rows`` and ``last_load_day``.
         """
-        rows = materialize(self.table.read(only=Selection(self.table.read_batches(batches), "uid")))
+        changed = Selection(self.table.read_batches(batches), "uid")
+        rows = self.table.read_buckets(changed)
+        (stored_users,) = rows.agg(F.approx_count_distinct("uid")).first()
+        are_few = changed.size < WHOLE_BUCKET_SHARE * stored_users
+        rows = materialize(changed.narrow(rows)) if are_few else rows
         heavy = HeavyKeys.find(rows, ["uid"])
         users = rows.groupBy("uid").agg(
             F.count("*").alias("rows_seen"),
             F.count_if(F.col("channel") == "wa").alias("usage_rows"),
             F.max("load_day").alias("last_load_day"),
         )
+        users = users if are_few else changed.narrow(users, NO_HEAVY_USERS)
         return feature_matrix(users, _by_channel(rows), layout, heavy)
 
 
@@ -109,7 +120,8 @@ class FeatureTable:
         # Hashing skips nulls, so each value is followed by whether it is one.
         content = F.xxhash64(*(part for name in _STORED_COLUMNS for part in (name, F.isnull(name))))
         checksum = F.sum(content.cast("decimal(28,0)")).cast("string")
-        offered = dict(with_time_columns(rows).groupBy(delivery).agg(checksum).collect())
+        found = with_time_columns(rows).groupBy(delivery).agg(checksum, F.count("*")).collect()
+        offered = {name: own for name, own, _ in found}
         changed = sorted(name for name, own in offered.items() if applied.get(name, own) != own)
         if changed:
             raise InvalidInput(f"the deliveries {changed} were already stored with other rows")
@@ -119,7 +131,8 @@ class FeatureTable:
             # The filter on the day alone is one that the scan can use.
             days = {int(name.rpartition("_")[2]) for name in names}
             new_rows = rows.where(F.col("load_day").isin(*days) & delivery.isin(names))
-            self.history.append(new_rows, 0 if last is None else last + 1, applied | offered)
+            size = sum(count for name, _, count in found if name not in applied)
+            self.history.append(new_rows, 0 if last is None else last + 1, applied | offered, size)
         return names
 
 

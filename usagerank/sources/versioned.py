@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from usagerank.operators.reshape import union_all
-from usagerank.operators.skew import lookup_join
+from usagerank.operators.skew import HeavyKeys, lookup_join
 from usagerank.runtime import materialize
 from usagerank.sources import files
 from usagerank.sources.tables import write_table
@@ -33,9 +33,9 @@ class Selection:
         self.values = materialize(rows.select(column).dropna().distinct())
         self.size = self.values.count()
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the values."""
-        joined = lookup_join(rows, self.values, [self.column], "left_semi", table_size=self.size)
+    def narrow(self, rows: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+        """The rows that have one of the values. ``heavy`` saves the search for their heavy keys."""
+        joined = lookup_join(rows, self.values, [self.column], "left_semi", heavy, self.size)
         return joined.select(*rows.columns)
 
     def in_buckets(self, count: int) -> Column:
@@ -59,16 +59,25 @@ class AppendTable:
     snapshot_every: int | None = None
 
     def append(
-        self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), notes: Any = None
+        self,
+        rows: DataFrame,
+        batch: int,
+        partition_by: Sequence[str] = (),
+        notes: Any = None,
+        size: int | None = None,
     ) -> None:
-        """Add rows. ``notes`` is any JSON value to commit together with them."""
+        """Add rows. ``notes`` is any JSON value to commit together with them.
+
+        Their number as ``size`` spares a clustered table a copy of the rows for counting them.
+        """
         if self.has(batch):
             return
         snapshot = next(self._committed("snapshot"), None)
         self._require_after(snapshot, batch)
-        rows = materialize(rows) if self.cluster_by else rows
-        size = rows.count() if self.cluster_by else 0
-        self._write(rows, size, self._path(batch), partition_by, notes)
+        if self.cluster_by and size is None:
+            rows = materialize(rows)
+            size = rows.count()
+        self._write(rows, size or 0, self._path(batch), partition_by, notes)
         if self.snapshot_every and len(recent := self.batches(snapshot)) >= self.snapshot_every:
             size = self.read().count() if self.cluster_by else 0
             self._write(self.read(), size, self._path(recent[-1], "snapshot"), partition_by)
@@ -77,12 +86,14 @@ class AppendTable:
         """The whole table, or ``only`` some of it. A column added later is null in older rows."""
         if only is None and self.snapshot_every is None:
             return self._current(self.read_batches(self.batches(), "batch")).drop("batch")
-        parts = [self._open(path, number, only) for number, path in self._live().items()]
-        if not parts:
-            raise FileNotFoundError(f"{self.folder} holds no committed batch")
+        parts = self._parts(only)
         rows = only.narrow(union_all(parts)) if only else union_all(parts)
         return (self._current(rows) if len(parts) > 1 else rows).drop("batch")
 
+    def read_buckets(self, of: Selection) -> DataFrame:
+        """All rows, as they were stored, of the buckets that hold a selected value."""
+        return union_all(self._parts(of)).drop("batch")
+
     def read_batches(self, batches: Sequence[int], numbered: str | None = None) -> DataFrame:
         """What some batches of equal columns added, with their number as ``numbered``."""
         if not batches:
@@ -126,6 +137,12 @@ class AppendTable:
         live = {batch: self._path(batch) for batch in self._committed("batch", snapshot)}
         return live if snapshot is None else live | {snapshot: self._path(snapshot, "snapshot")}
 
+    def _parts(self, only: Selection | None) -> list[DataFrame]:
+        parts = [self._open(path, number, only) for number, path in self._live().items()]
+        if not parts:
+            raise FileNotFoundError(f"{self.folder} holds no committed batch")
+        return parts
+
     def _write(
         self, rows: DataFrame, size: int, path: str, partition_by: Sequence[str], notes: Any = None
     ) -> None:
