@@ -1,9 +1,11 @@
 """Stored logs and totals are copied and gathered no more than their readers need."""
 
+from tests.support import rows_of
 from usagerank import runtime
 from usagerank.plans import refresh
 from usagerank.sources import versioned
 from usagerank.sources.inputs import Inputs
+from usagerank.streaming.activity import DailyActivityStream
 
 
 def test_a_first_load_makes_no_working_copy_of_the_logs(spark, worked_dir, tmp_path, monkeypatch):
@@ -18,3 +20,16 @@ def test_a_first_load_makes_no_working_copy_of_the_logs(spark, worked_dir, tmp_p
     table = refresh.FeatureTable(spark, str(tmp_path))
     table.refresh(Inputs.from_tables(spark, worked_dir).user_logs())
     assert copied == [["uid"]] and table.read().count() > 0
+
+
+def test_daily_counts_take_as_many_partitions_as_they_need(spark, tmp_path, monkeypatch):
+    job = DailyActivityStream(spark, str(tmp_path))
+    wanted = spark.sparkContext.defaultParallelism + 3
+    rows = spark.range(0, 10 * wanted, 1, 2).selectExpr(
+        "string(id) AS uid", "'sms' AS channel", "1 AS day_index", "1 AS load_day"
+    )
+    job.write_batch(rows, 0)
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 10)
+    result = job.result()
+    assert result.rdd.getNumPartitions() == wanted
+    assert rows_of(result.select("messages")) == [(1,)] * (10 * wanted)

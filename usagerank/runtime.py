@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import os
 import threading
 import uuid
@@ -22,6 +23,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "USAGERANK_LOCAL_DIR"
 MAX_CONCURRENT_JOBS = 10
 
+# An aggregating task holds one entry per group, so this bounds its memory.
+ROWS_PER_PARTITION = 1_000_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -83,6 +87,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_by(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Hash about ``size`` rows by their keys into as many partitions as they call for."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(size / ROWS_PER_PARTITION)), *keys)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

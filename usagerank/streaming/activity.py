@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from usagerank.operators.reshape import union_tagged
 from usagerank.plans.telecom import ROW_COUNT_NAMES, own_day
-from usagerank.runtime import run_concurrently
+from usagerank.runtime import run_concurrently, spread_by
 from usagerank.sources.inputs import Inputs
 from usagerank.sources.schemas import LOG_TABLES
 from usagerank.sources.versioned import AppendTable
-from usagerank.streaming.job import StreamJob
+from usagerank.streaming.job import StreamJob, shuffles_sized_for
 
 NO_DAY = -1
 GRACE_DELIVERIES = 2
@@ -50,13 +50,17 @@ class DailyActivityStream(StreamJob):
             ),
             F.count_if(late).alias("set_aside"),
         )
-        run_concurrently(
-            self.spark,
-            lambda: self.counts.append(counts.repartitionByRange(day, "uid"), batch, ["day_index"]),
-            lambda: self.set_aside.append(rows.where(late), batch),
-        )
+        by_day = counts.repartitionByRange(day, "uid")
+        with shuffles_sized_for(rows):
+            run_concurrently(
+                self.spark,
+                lambda: self.counts.append(by_day, batch, ["day_index"]),
+                lambda: self.set_aside.append(rows.where(late), batch),
+            )
 
     def result(self) -> DataFrame:
         """One row per user and day. A filter on ``day_index`` reads only that day's folders."""
         totals = (F.sum(name).alias(name) for name in (*ROW_COUNT_NAMES.values(), "set_aside"))
-        return self.counts.read().groupBy("uid", "day_index").agg(*totals)
+        # A key has one row per batch at most, so combining before the shuffle would save nothing.
+        counts, keys = self.counts.read(), ("uid", "day_index")
+        return spread_by(counts, counts.count(), *keys).groupBy(*keys).agg(*totals)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A partition of a batch is a file split of bounded size, however large the batch is.
+SHUFFLE_PARTITIONS_PER_SPLIT = 2
+
 
 def open_inbox(spark: SparkSession, inbox: str, batch_bytes: int = 256 << 30) -> Inputs:
     """Streams of the Parquet parts that appear under ``inbox/DELIVERY/TABLE.parquet``.
@@ -81,6 +86,19 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
 
+@contextmanager
+def shuffles_sized_for(batch_rows: DataFrame) -> Iterator[None]:
+    """Let the shuffle partitions of a batch grow with it. A stream has a session of its own."""
+    settings, name = batch_rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = int(settings.get(name))
+    needed = SHUFFLE_PARTITIONS_PER_SPLIT * batch_rows.rdd.getNumPartitions()
+    settings.set(name, max(before, needed))
+    try:
+        yield
+    finally:
+        settings.set(name, before)
+
+
 def upsert_state_changes(table: KeyedTable, changes: DataFrame, batch: int) -> None:
     """Store a batch of a stateful query.
 
