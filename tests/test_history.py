@@ -1,11 +1,15 @@
 """Stored logs and totals are copied and gathered no more than their readers need."""
 
-from tests.support import rows_of
+import pytest
+
+from tests.support import assert_same_rows, rows_of
 from usagerank import runtime
+from usagerank.operators.reshape import small_table
 from usagerank.plans import refresh
 from usagerank.sources import versioned
 from usagerank.sources.inputs import Inputs
 from usagerank.streaming.activity import DailyActivityStream
+from usagerank.streaming.features import TopSiteStream
 
 
 def test_a_first_load_makes_no_working_copy_of_the_logs(spark, worked_dir, tmp_path, monkeypatch):
@@ -33,3 +37,16 @@ def test_daily_counts_take_as_many_partitions_as_they_need(spark, tmp_path, monk
     result = job.result()
     assert result.rdd.getNumPartitions() == wanted
     assert rows_of(result.select("messages")) == [(1,)] * (10 * wanted)
+
+
+@pytest.mark.parametrize("heavy_rows", [4, 100_000])
+def test_site_totals_add_up_over_batches_without_a_state_store(spark, tmp_path, heavy_rows):
+    session = spark.newSession()
+    session.conf.set("spark.usagerank.heavyKeyRows", heavy_rows)
+    job = TopSiteStream(session, str(tmp_path))
+    schema = "uid string, wa_name string, visit_cnt long"
+    batches = [[("u", "a", 4), ("u", "a", 1), ("u", "b", 3), ("v", "a", None)], [("u", "a", -3)]]
+    for batch, visits in enumerate(batches):
+        job.write_batch(small_table(session, visits, schema), batch)
+    assert_same_rows(job.result(), [("u", "b", 3, 2), ("v", "a", 0, 1)])
+    assert_same_rows(job.users.read_batches([1]).select("uid"), [("u",)])

@@ -7,7 +7,7 @@ There is one writer per table, and nothing is ever deleted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -199,5 +199,23 @@ class KeyedTable(AppendTable):
         return ranked.where(F.col("_age") == 1).drop("_age")
 
 
+class TotalsTable(AppendTable):
+    """A table to which each batch adds totals of its own, and which ``merge`` adds up by key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 8,
+        cluster_by: str | None = None,
+    ):
+        super().__init__(spark, folder, cluster_by, snapshot_every)
+        self.merge = merge
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self.merge(versions)
+
+
 def _bucket_of(column: str, count: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")

@@ -1,8 +1,8 @@
-"""Per-user features kept current in Spark's state store.
+"""Per-user features kept current as rows stream in.
 
 Features cover all time and late rows count, so there is no watermark. Rows are combined before
-they reach the state, and what grows with one user's activity is keyed by user and partner. Neither
-a heavy user nor a flood of equal rows therefore piles up in one state partition.
+they are stored, and what grows with one user's activity is keyed by user and partner. Neither a
+heavy user nor a flood of equal rows therefore piles up in one task.
 """
 
 from __future__ import annotations
@@ -12,39 +12,62 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagerank.errors import InvalidInput
 from usagerank.operators.aggregates import leading_partner, partner_totals
 from usagerank.operators.blocks import complete_pivots
+from usagerank.operators.reshape import union_all
+from usagerank.operators.skew import HeavyKeys
+from usagerank.plans.features import NO_HEAVY_USERS
 from usagerank.plans.telecom import SPECS, with_time_columns
+from usagerank.runtime import spread_by
 from usagerank.sources.inputs import Inputs
-from usagerank.sources.versioned import KeyedTable, Selection
-from usagerank.streaming.job import StreamJob, upsert_state_changes
+from usagerank.sources.versioned import KeyedTable, Selection, TotalsTable
+from usagerank.streaming.job import StreamJob, shuffles_sized_for, upsert_state_changes
 
 
 class PartnerTotalsStream(StreamJob):
-    """A job whose :meth:`transform` aggregates by ``uid`` and ``partner``.
+    """A job that keeps totals by ``uid`` and ``partner``.
 
-    Each batch stores the totals that changed, and rolls the users they belong to up anew.
+    Each batch stores the totals of its own rows, and rolls the users they belong to up anew. That
+    reads all their stored totals anyway, so these are the job's only state.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = KeyedTable(
-            spark, self.path("partner_totals"), ["uid", "partner"], cluster_by="uid"
-        )
+        self.totals = TotalsTable(spark, self.path("batch_totals"), self.merge, cluster_by="uid")
         self.users = KeyedTable(spark, self.path("users"), ["uid"])
+        if self.users.last_batch() is not None and self.totals.last_batch() is None:
+            raise InvalidInput(f"{folder} holds users without their totals; start in a new folder")
+
+    @abstractmethod
+    def totals_of(self, rows: DataFrame) -> DataFrame:
+        """One row per user and partner, from the rows of one batch."""
+
+    @abstractmethod
+    def merge(self, totals: DataFrame) -> DataFrame:
+        """One row per user and partner, from the totals of several batches."""
 
     @abstractmethod
     def roll_up(self, totals: DataFrame, changed: Selection) -> DataFrame:
         """One row per changed user, from the current totals of all their partners."""
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        upsert_state_changes(self.totals, rows, batch)
         if self.users.has(batch):
             return
+        with shuffles_sized_for(rows):
+            self.totals.append(self.totals_of(rows), batch)
         changed = Selection(self.totals.read_batches([batch]), "uid")
-        self.users.upsert(self.roll_up(self.totals.read(only=changed), changed), batch)
+        stored = self.totals.read_buckets(changed)
+        heavy = HeavyKeys.find(stored, ["uid"])
+        if heavy.complete:
+            # One shuffle serves the join and both aggregations of all users but the heavy ones.
+            light_rows, heavy_rows = heavy.split(stored)
+            parts = [changed.narrow(spread_by(light_rows, stored.count(), "uid"), NO_HEAVY_USERS)]
+            parts += [changed.narrow(heavy_rows, heavy)] if heavy.hashes else []
+        else:
+            parts = [changed.narrow(stored, heavy)]
+        users = union_all(self.roll_up(self.merge(part), changed) for part in parts)
+        self.users.upsert(users, batch)
 
     def result(self) -> DataFrame:
         return self.users.read()
@@ -60,9 +83,12 @@ class CallFeatureStream(PartnerTotalsStream):
         self.roster = roster
 
     def transform(self, streams: Inputs) -> DataFrame:
-        seconds = F.col("duration")
         calls = with_time_columns(streams.user_log("voice"))
-        return calls.groupBy("uid", F.col("opp_num").alias("partner")).agg(
+        return calls.select("uid", "opp_num", "night", "duration")
+
+    def totals_of(self, rows: DataFrame) -> DataFrame:
+        seconds = F.col("duration")
+        return rows.groupBy("uid", F.col("opp_num").alias("partner")).agg(
             F.count("*").alias("calls"),
             F.sum("night").alias("night_calls"),
             F.count(seconds).alias("timed_calls"),
@@ -72,6 +98,15 @@ class CallFeatureStream(PartnerTotalsStream):
             F.sum((seconds * seconds).cast("decimal(20,0)")).alias("squares"),
         )
 
+    def merge(self, totals: DataFrame) -> DataFrame:
+        counts = ("calls", "night_calls", "timed_calls", "seconds")
+        return totals.groupBy("uid", "partner").agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("shortest").alias("shortest"),
+            F.max("longest").alias("longest"),
+            F.sum("squares").cast(totals.schema["squares"].dataType).alias("squares"),
+        )
+
     def roll_up(self, totals: DataFrame, changed: Selection) -> DataFrame:
         # Whole-number decimals make this difference exact, so the variance loses no digits.
         count, seconds = (F.sum(name).cast("decimal(20,0)") for name in ("timed_calls", "seconds"))
@@ -96,7 +131,13 @@ class TopSiteStream(PartnerTotalsStream):
     reads = ("wa_train", "wa_score")
 
     def transform(self, streams: Inputs) -> DataFrame:
-        return partner_totals(streams.log("wa"), ["uid"], "wa_name", F.col("visit_cnt"))
+        return streams.log("wa").select("uid", "wa_name", "visit_cnt")
+
+    def totals_of(self, rows: DataFrame) -> DataFrame:
+        return partner_totals(rows, ["uid"], "wa_name", F.col("visit_cnt"))
+
+    def merge(self, totals: DataFrame) -> DataFrame:
+        return partner_totals(totals, ["uid"], "partner", F.col("weight"))
 
     def roll_up(self, totals: DataFrame, changed: Selection) -> DataFrame:
         return leading_partner(totals, ["uid"]).selectExpr(
