@@ -2,13 +2,16 @@
 
 import pickle
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from tests.support import rows_of
 from usagerank.learning import ensembles, forest, trees
+from usagerank.learning.binning import Binning
 from usagerank.learning.forest import RandomForest
+from usagerank.learning.shards import Shard, draw_salts
 from usagerank.learning.storage import load_fitted, save_fitted
 from usagerank.runtime import materialize
 
@@ -90,3 +93,15 @@ def test_waves_add_up_to_the_same_importance(in_memory, in_files):
 def test_a_fold_without_fit_rows_gives_single_leaves(rows):
     model = replace(FOREST, trees=2).fit(rows.where("fold = 0"), [0])
     assert not values(model.score(rows)).any()
+
+
+def test_a_block_with_more_copies_than_a_word_counts_is_summed_in_stretches(monkeypatch):
+    draw = np.random.default_rng(0)
+    bins, label = draw.integers(0, 2, (500, 1), np.uint8), draw.integers(0, 2, 500, np.int8)
+    block = Shard(bins, label, None, draw.integers(2**64, size=500, dtype=np.uint64))
+    settings = trees.SplitRule(3), Binning([[0.5]]), np.arange(1), 1
+    group = forest._BaggedGrowth(0, draw_salts(0, 1), *settings)
+    ((_, whole),) = group.histograms(block)
+    monkeypatch.setattr(forest, "_COUNT_BITS", 6)
+    _, counts = reduce(forest._add, group.histograms(block))
+    assert whole.max() > 2**6 and (counts == whole).all()

@@ -52,16 +52,6 @@ _POISSON_QUANTILES = np.searchsorted(
 # Rows with more bootstrap copies than these bits can count are summed in several stretches.
 _COUNT_BITS = 21
 
-# What a row adds, at 2 * copies + label. The three counts share one 64-bit word, so that one
-# scatter-add sums them all.
-_WORDS = np.array(
-    [
-        1 | copies * label << _COUNT_BITS | copies << 2 * _COUNT_BITS
-        for copies in range(len(_POISSON_CDF))
-        for label in (0, 1)
-    ]
-)
-
 SparseHistogram = tuple[np.ndarray, np.ndarray]
 """A bit mask of the filled cells, and for these the rows, positive copies and all copies.
 
@@ -164,16 +154,19 @@ class _BaggedGrowth(Growth):
         """Histograms of the open nodes that add up to the block's."""
         frontier, copies = self.frontier(), bootstrap_copies(block, self.salts)
         samples = [np.flatnonzero(own > 0) for own in copies]
-        kinds = np.concatenate(list(map(np.take, 2 * copies + block.label, samples)))
         rows, roots = np.concatenate(samples), np.arange(len(copies)).repeat([*map(len, samples)])
+        copies = np.concatenate(list(map(np.take, copies, samples)))
         live, slots = frontier.locate(block.bins, rows, roots)
-        rows, kinds = rows[live], kinds[live]
+        rows, copies = rows[live], copies[live].astype(np.int64)
 
+        # The three counts share one 64-bit word, so that one scatter-add sums them all.
+        positives = copies * block.label[rows]
+        words = 1 | positives << _COUNT_BITS | copies << 2 * _COUNT_BITS
         room, ends = 2**_COUNT_BITS - len(_POISSON_CDF), []
-        if (total := (kinds >> 1).sum()) > room:
-            ends = np.searchsorted(np.cumsum(kinds >> 1), np.arange(room, total, room))
-        for own, nodes, kind in zip(*(np.split(field, ends) for field in (rows, slots, kinds))):
-            (sums,) = frontier.histogram(block.bins, own, nodes, _WORDS.take(kind)[np.newaxis])
+        if (total := copies.sum()) > room:
+            ends = np.searchsorted(np.cumsum(copies), np.arange(room, total, room))
+        for own, nodes, amounts in zip(*(np.split(field, ends) for field in (rows, slots, words))):
+            (sums,) = frontier.histogram(block.bins, own, nodes, amounts[np.newaxis])
             filled = sums != 0
             counts = sums.compress(filled) >> _COUNT_BITS * np.arange(3)[:, np.newaxis]
             yield _compact(filled, counts & (2**_COUNT_BITS - 1))
