@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagerank.learning.base import NO_FOLD, Learner
 from usagerank.learning.binning import Binning, find_binnings
+from usagerank.learning.columns import BinColumns
 from usagerank.learning.ensembles import Ensemble, TreeModels
 from usagerank.learning.shards import SHARD_ROWS, Shard, draw_salts, pack_shards
 from usagerank.learning.tree_files import FOREST_SCHEMA, list_tree_files, to_table
-from usagerank.learning.trees import Growth, SplitRule, Trees
+from usagerank.learning.trees import Growth, SplitRule, Trees, pick
 from usagerank.runtime import map_concurrently, new_run_folder
 
 # Deep forests have large histograms, and each partition sends its own. Partitions are therefore
@@ -131,7 +132,7 @@ class RandomForest(Learner):
 
 def bootstrap_copies(shard: Shard, salts: np.ndarray) -> np.ndarray:
     """For each tree's salt and each row, how often the row is in that tree's sample."""
-    return _POISSON_QUANTILES.take(shard.uniform(salts, _DRAW_BITS))
+    return pick(_POISSON_QUANTILES, shard.uniform(salts, _DRAW_BITS))
 
 
 class _BaggedGrowth(Growth):
@@ -150,23 +151,25 @@ class _BaggedGrowth(Growth):
         has_both_classes = (gradient < 0) & (-gradient < hessian)
         return super().may_split(sums, depths) & has_both_classes
 
-    def histograms(self, block: Shard) -> Iterator[SparseHistogram]:
+    def histograms(
+        self, block: Shard, columns: BinColumns | None = None
+    ) -> Iterator[SparseHistogram]:
         """Histograms of the open nodes that add up to the block's."""
+        columns = columns or BinColumns(block.bins)
         frontier, copies = self.frontier(), bootstrap_copies(block, self.salts)
         samples = [np.flatnonzero(own > 0) for own in copies]
-        rows, roots = np.concatenate(samples), np.arange(len(copies)).repeat([*map(len, samples)])
-        copies = np.concatenate(list(map(np.take, copies, samples)))
-        live, slots = frontier.locate(block.bins, rows, roots)
-        rows, copies = rows[live], copies[live].astype(np.int64)
+        entered = [columns.enter(self.trees, root, own) for root, own in enumerate(samples)]
+        kinds = list(map(pick, 2 * copies + block.label, samples))
+        rows, entered, kinds = map(_joined, (samples, entered, kinds))
 
         # The three counts share one 64-bit word, so that one scatter-add sums them all.
-        positives = copies * block.label[rows]
-        words = 1 | positives << _COUNT_BITS | copies << 2 * _COUNT_BITS
+        times, label = np.divmod(np.arange(2 * len(_POISSON_CDF)), 2)
+        words = pick(1 | times * label << _COUNT_BITS | times << 2 * _COUNT_BITS, kinds)
         room, ends = 2**_COUNT_BITS - len(_POISSON_CDF), []
-        if (total := copies.sum()) > room:
-            ends = np.searchsorted(np.cumsum(copies), np.arange(room, total, room))
-        for own, nodes, amounts in zip(*(np.split(field, ends) for field in (rows, slots, words))):
-            (sums,) = frontier.histogram(block.bins, own, nodes, amounts[np.newaxis])
+        if (total := (kinds // 2).sum()) > room:
+            ends = np.searchsorted(np.cumsum(kinds // 2), np.arange(room, total, room))
+        for stretch in zip(*(np.split(field, ends) for field in (rows, entered, words))):
+            sums = columns.sum_from(frontier, *stretch)
             filled = sums != 0
             counts = sums.compress(filled) >> _COUNT_BITS * np.arange(3)[:, np.newaxis]
             yield _compact(filled, counts & (2**_COUNT_BITS - 1))
@@ -219,11 +222,12 @@ def _grow_one_level(blocks: RDD, wave: RDD, homes: dict[int, int]) -> RDD:
 def _histograms(pair: tuple[_Share, tuple[int, Shard | None]]) -> Iterator[tuple]:
     """Histograms by group. The task of the first block also sends the groups themselves."""
     share, (partition, block) = pair
+    columns = None if block is None else BinColumns(block.bins)
     for group in share:
         if partition == 0:
             yield group.number, group
         if block is not None and not group.finished:
-            yield from ((group.number, histogram) for histogram in group.histograms(block))
+            yield from ((group.number, sums) for sums in group.histograms(block, columns))
 
 
 def _split_share(pieces: Iterable[tuple]) -> Iterator[_Share]:
@@ -257,6 +261,10 @@ def _append_trees(spark: SparkSession, wave: RDD, folder: str) -> None:
     packed.mapInArrow(unpack, FOREST_SCHEMA).write.mode("append").parquet(folder)
 
 
+def _joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
 def _compact(filled: np.ndarray, counts: np.ndarray) -> SparseHistogram:
     return np.packbits(filled), counts.astype(np.min_scalar_type(counts.max(initial=0)))
 

@@ -34,7 +34,9 @@ class Shard(NamedTuple):
 
     def uniform(self, salts: np.ndarray, bits: int) -> np.ndarray:
         """For each salt from :func:`draw_salts` and each row, a number below ``2**bits``."""
-        return (np.multiply.outer(salts, self.key) >> np.uint64(64 - bits)).view(np.int64)
+        draws = np.multiply.outer(salts, self.key)
+        draws >>= np.uint64(64 - bits)
+        return draws.view(np.int64)
 
 
 class CellShard(NamedTuple):

@@ -7,7 +7,7 @@ depends on the settings and never on the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ MAX_HISTOGRAM_CELLS = 2**22
 
 # Rows are worked through in pieces that stay in the processor's cache.
 PIECE_ROWS = 6144
+PIECE_CELLS = 262_144
 
 
 class Trees(NamedTuple):
@@ -50,9 +51,9 @@ class Trees(NamedTuple):
 
     def descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches from the matching entry of ``nodes``."""
-        step_down, leaves = self._stepper(bins), np.empty_like(nodes)
-        for piece in _pieces(len(rows)):
-            starts, reached = rows[piece] * bins.shape[1], nodes[piece]
+        step_down, leaves = self.stepper(bins), np.empty_like(nodes)
+        for piece in pieces_of(len(rows), PIECE_ROWS):
+            starts, reached = rows[piece] * bins.shape[1], nodes[piece].astype(np.intp)
             for _ in range(self.depth):
                 _, reached = step_down(starts, reached)
             leaves[piece] = reached
@@ -71,26 +72,26 @@ class Trees(NamedTuple):
 
     def add_credits(self, bins: np.ndarray, credits: np.ndarray) -> None:
         """Add the changes of node value on each row's paths to the flat cells of their features."""
-        step_down, value = self._stepper(bins), self.value.astype(float)
+        step_down, value = self.stepper(bins), self.value.astype(float)
         step = max(1, PIECE_ROWS // self.size)
         for start in range(0, len(bins), step):
             nodes, rows = np.indices((self.size, min(step, len(bins) - start))).reshape(2, -1)
-            starts, level = (start + rows) * bins.shape[1], _pick(value, nodes)
+            starts, level = (start + rows) * bins.shape[1], pick(value, nodes)
             for _ in range(self.depth):
                 cells, nodes = step_down(starts, nodes)
-                before, level = level, _pick(value, nodes)
+                before, level = level, pick(value, nodes)
                 np.add.at(credits, cells, level - before)
 
-    def _stepper(self, bins: np.ndarray) -> Callable:
+    def stepper(self, bins: np.ndarray) -> Callable:
         """A function from the rows' first cells and their nodes to the cells read and children."""
         flat, feature = bins.ravel(), self.feature.astype(np.intp)
         # A bin above the last one carries over into the upper half, which holds the left child.
         jump = (self.left.astype(np.int64) << 32) + (2**32 - 1) - self.last_bin
 
         def step_down(starts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            cells, children = _pick(feature, nodes), _pick(jump, nodes)
+            cells, children = pick(feature, nodes), pick(jump, nodes)
             cells += starts
-            children += _pick(flat, cells)
+            children += pick(flat, cells)
             children >>= 32
             return cells, children
 
@@ -169,32 +170,65 @@ class Frontier(NamedTuple):
         """Which pairs of a row and a tree end in an open node, and that node's index."""
         return self.among(self.trees.descend(bins, rows, roots))
 
-    def among(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which entries of ``nodes`` are open nodes, and their indexes."""
+    def slots(self) -> np.ndarray:
+        """For each node of the trees, its index among the open nodes, or -1."""
         slots = np.full(len(self.trees.left), -1)
         slots[self.nodes] = np.arange(len(self.nodes))
-        reached = _pick(slots, nodes)
+        return slots
+
+    def among(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which entries of ``nodes`` are open nodes, and their indexes."""
+        reached = pick(self.slots(), nodes)
         live = np.flatnonzero(reached >= 0)
-        return live, reached.take(live)
+        return live, pick(reached, live)
 
     def histogram(
         self, bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, statistics: np.ndarray
     ) -> np.ndarray:
         """Sum each line of ``statistics`` into cells, ordered by candidate, node and bin."""
-        candidates = np.ascontiguousarray(self.candidates().T, np.intp)
-        shape = (len(statistics), self.tried, len(self.nodes) * self.width)
-        sums = np.zeros(shape, statistics.dtype)
-        flat = bins.ravel()
-        for piece in _pieces(len(rows)):
-            starts, nodes = rows[piece] * bins.shape[1], slots[piece]
-            first_bin, lines = nodes * self.width, list(enumerate(statistics[:, piece]))
-            for candidate, features in enumerate(candidates):
-                cells = _pick(features, nodes)
-                cells += starts
-                np.add(first_bin, _pick(flat, cells), out=cells)
-                for line, amounts in lines:
-                    np.add.at(sums[line, candidate], cells, amounts)
-        return sums.reshape(len(statistics), -1)
+        _, found = self.read(bins, rows, pick(self.nodes, slots), steps=0)
+        return np.stack(self.tally(slots, found, statistics))
+
+    def read(
+        self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that rows reach in some more steps, and for each candidate their bins there.
+
+        Both are done on a copy of a few rows at a time, so each row is fetched from memory once.
+        """
+        width, slots = bins.shape[1], self.slots()
+        size = max(1, min(len(rows), PIECE_ROWS, PIECE_CELLS // width))
+        copied, starts = np.empty((size, width), bins.dtype), np.arange(size) * width
+        step_down, offsets = self.trees.stepper(copied), starts.repeat(self.tried)
+        candidates = np.ascontiguousarray(self.candidates(), np.intp)
+        reached = np.empty(len(rows), np.intp)
+        found = np.empty((self.tried, len(rows)), bins.dtype)
+        for piece in pieces_of(len(rows), size):
+            own = nodes[piece].astype(np.intp)
+            bins.take(rows[piece], axis=0, out=copied[: len(own)], mode="wrap")
+            for _ in range(steps):
+                _, own = step_down(starts[: len(own)], own)
+            cells = pick(candidates, pick(slots, own)).ravel()
+            cells += offsets[: len(cells)]
+            found[:, piece] = pick(copied.ravel(), cells).reshape(-1, self.tried).T
+            reached[piece] = own
+        return reached, found
+
+    def tally(
+        self, slots: np.ndarray, found: np.ndarray, lines: Sequence[np.ndarray]
+    ) -> list[np.ndarray]:
+        """A histogram of each line of amounts over the bins ``found``. Slot -1 is left out."""
+        cells = len(self.nodes) * self.width
+        sums = [np.zeros((self.tried, self.width + cells), line.dtype) for line in lines]
+        # A piece has to be long enough to be worth loading a candidate's cells into the cache.
+        for piece in pieces_of(len(slots), max(2 * PIECE_ROWS, 2 * cells)):
+            first_bins = (slots[piece] + 1) * self.width
+            first_bins = first_bins.astype(np.min_scalar_type(self.width + cells))
+            for candidate, bins in enumerate(found[:, piece]):
+                places = (first_bins + bins).astype(np.intp)
+                for total, line in zip(sums, lines):
+                    np.add.at(total[candidate], places, line[piece])
+        return [total[:, self.width :].ravel() for total in sums]
 
     def regroup(self, root_histogram: np.ndarray) -> np.ndarray:
         """The histogram of a single tree on a single feature, from that of its root."""
@@ -334,10 +368,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
-def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values at places that are known to exist. This mode skips the slow test of each."""
-    return values.take(places, mode="wrap")
+    return values.take(places, axis=0, mode="wrap")
 
 
-def _pieces(length: int) -> list[slice]:
-    return [slice(start, start + PIECE_ROWS) for start in range(0, length, PIECE_ROWS)]
+def pieces_of(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
