@@ -24,7 +24,16 @@ from usagerank.learning.ensembles import Ensemble, TreeModels
 from usagerank.learning.passes import Block, Model, Request, open_passes
 from usagerank.learning.shards import draw_salts
 from usagerank.learning.snapshots import Snapshots, digest_of
-from usagerank.learning.trees import Frontier, Growth, SplitRule, Trees, sigmoid
+from usagerank.learning.trees import (
+    Frontier,
+    Growth,
+    SplitRule,
+    Trees,
+    paired,
+    pick,
+    sigmoid,
+    unpaired,
+)
 
 # A level's histogram is summed, and its splits are chosen, in parts of about this many cells.
 CELLS_PER_PART = 65_536
@@ -136,9 +145,9 @@ class _Sample(NamedTuple):
             in_sample &= block.uniform(self.salt, 32) < self.share * 2**32
         rows = np.flatnonzero(in_sample)
         live, slots = frontier.locate(block.bins, rows, np.zeros_like(rows))
-        rows = rows.take(live)
-        users, p = block.users.take(rows), sigmoid(self.base_log_odds + tree_sums.take(rows))
-        statistics = np.stack([np.ones_like(p), p - block.label.take(rows), p * (1 - p)])
+        rows = pick(rows, live)
+        users, p = pick(block.users, rows), sigmoid(self.base_log_odds + pick(tree_sums, rows))
+        statistics = np.stack([np.ones_like(p), p - pick(block.label, rows), p * (1 - p)])
         return rows, slots, users * statistics
 
 
@@ -319,15 +328,16 @@ def _grow_branch(growth: Growth, pieces: list[tuple[np.ndarray, np.ndarray]]) ->
     bins, statistics = np.vstack([p[0] for p in pieces]), np.hstack([p[1] for p in pieces])
     # Summing in this order makes the result independent of the order in which pieces arrive.
     order = np.argsort(statistics[1])
-    bins, statistics = bins.take(order, axis=0), statistics.take(order, axis=1)
+    bins, lines = pick(bins, order), [pick(line, order) for line in paired(statistics)]
     rows, nodes = np.arange(len(order)), np.zeros_like(order)
     while not growth.finished:
         frontier = growth.frontier()
         # Rows remember their nodes, so each split moves them one step at most.
-        nodes = growth.trees._replace(depth=1).descend(bins, rows, nodes)
-        live, slots = frontier.among(nodes)
-        histogram = frontier.histogram(bins, rows[live], slots, statistics.take(rows[live], axis=1))
-        if len(frontier.nodes) == len(growth.open_nodes):
-            rows, nodes = rows[live], nodes[live]
+        nodes, found = frontier.read(bins, rows, nodes, steps=1)
+        slots = pick(frontier.slots(), nodes)
+        histogram = unpaired(*frontier.tally(slots, found, lines))
+        live = np.flatnonzero(slots >= 0)
+        if len(live) < len(rows) and len(frontier.nodes) == len(growth.open_nodes):
+            rows, nodes, *lines = (pick(field, live) for field in (rows, nodes, *lines))
         growth.split(*_choose_splits(frontier, histogram))
     return growth.trees, growth.node_rows, growth.gains

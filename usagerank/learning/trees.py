@@ -187,7 +187,7 @@ class Frontier(NamedTuple):
     ) -> np.ndarray:
         """Sum each line of ``statistics`` into cells, ordered by candidate, node and bin."""
         _, found = self.read(bins, rows, pick(self.nodes, slots), steps=0)
-        return np.stack(self.tally(slots, found, statistics))
+        return unpaired(*self.tally(slots, found, paired(statistics)))
 
     def read(
         self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int
@@ -368,6 +368,17 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
+def paired(statistics: np.ndarray) -> list[np.ndarray]:
+    """The counts, and gradient and hessian as one complex number, which one scatter-add sums."""
+    both = np.empty(statistics.shape[1], complex)
+    count, both.real, both.imag = statistics
+    return [count, both]
+
+
+def unpaired(count: np.ndarray, both: np.ndarray) -> np.ndarray:
+    return np.stack([count, both.real, both.imag])
+
+
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values at places that are known to exist. This mode skips the slow test of each."""
     return values.take(places, axis=0, mode="wrap")
