@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,6 +20,10 @@ GRID_BITS = 16
 # each quantile keeps that noise from moving a user into another bin.
 CUT_MARGIN = 1e-9
 
+# Up to this many cuts, comparing a value with all of them is faster than a binary search.
+MAX_COMPARED_CUTS = 64
+
+_COMPARED_ROWS = 2048
 _LARGEST_ON_GRID = 1e290
 _LARGEST_DOUBLE = np.finfo(np.float64).max
 
@@ -62,8 +67,10 @@ class Binning:
             absent = np.isnan(values) | (values == self.missing)
             values = np.hstack([np.where(absent, end, values) for end in (-np.inf, np.inf)])
         bins = np.empty((len(values), len(self.cuts)), self.bin_type)
-        for index, cuts in enumerate(self.cuts):
-            bins[:, index] = np.searchsorted(cuts, values[:, index])
+        for start in range(0, len(values), _COMPARED_ROWS):
+            piece = slice(start, start + _COMPARED_ROWS)
+            for index, cuts in enumerate(self.cuts):
+                bins[piece, index] = _cuts_below(cuts, values[piece, index].astype(float))
         return bins
 
 
@@ -105,6 +112,14 @@ def with_fold(rows: DataFrame) -> DataFrame:
     return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
 
 
+def _cuts_below(cuts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, how many of the rising cuts are smaller. NaN is above all numbers."""
+    if not 0 < len(cuts) <= MAX_COMPARED_CUTS or math.isnan(cuts[-1]):
+        return np.searchsorted(cuts, values)
+    not_below = (cuts[:, np.newaxis] >= values).view(np.uint8)
+    return len(cuts) - not_below.sum(axis=0, dtype=np.uint8)
+
+
 def _on_grid(value: Column) -> Column:
     """Round to ``GRID_BITS`` leading bits, by Veltkamp's splitting."""
     bounded = F.greatest(F.least(value, F.lit(_LARGEST_ON_GRID)), F.lit(-_LARGEST_ON_GRID))
