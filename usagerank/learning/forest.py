@@ -11,7 +11,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -81,18 +81,34 @@ class RandomForest(Learner):
     max_bins: int | None = 32
 
     def fit(self, rows: DataFrame, held_out: Sequence[int] = (NO_FOLD,)) -> TreeModels:
+        return self._fit_depths(rows, held_out, [self.max_depth])[0]
+
+    @classmethod
+    def fit_together(
+        cls, learners: Sequence[RandomForest], rows: DataFrame, held_out: Sequence[int]
+    ) -> list[TreeModels]:
+        """Forests that differ in depth alone have the same upper levels, which are grown once."""
+        depths = [learner.max_depth for learner in learners]
+        deepest = {replace(learner, max_depth=max(depths)) for learner in learners}
+        if len(deepest) != 1 or min(depths) < 1:
+            return super().fit_together(learners, rows, held_out)
+        return deepest.pop()._fit_depths(rows, held_out, depths)
+
+    def _fit_depths(
+        self, rows: DataFrame, held_out: Sequence[int], depths: Sequence[int]
+    ) -> list[TreeModels]:
         spark, users = rows.sparkSession, rows.count()
         binnings = find_binnings(rows, self.max_bins, held_out)
         partitions = max(2, math.ceil(users / PARTITION_ROWS))
         cores = math.ceil(spark.sparkContext.defaultParallelism / len(held_out))
         shards = pack_shards(rows, binnings, partitions).persist(StorageLevel.MEMORY_AND_DISK)
 
-        def fit_without(view: int) -> Ensemble:
+        def fit_without(view: int) -> list[Ensemble]:
             blocks = shards.mapPartitionsWithIndex(partial(_fit_rows, view, held_out[view]))
             blocks.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 blocks.count()
-                return self._grow(spark, blocks, binnings[view], users, cores)
+                return self._grow(spark, blocks, binnings[view], users, cores, depths)
             finally:
                 blocks.unpersist()
 
@@ -101,17 +117,23 @@ class RandomForest(Learner):
             models = map_concurrently(spark, fit_without, range(len(held_out)))
         finally:
             shards.unpersist()
-        return TreeModels(tuple(held_out), models)
+        return [TreeModels(tuple(held_out), list(own)) for own in zip(*models)]
 
     def _grow(
-        self, spark: SparkSession, blocks: RDD, binning: Binning, users: int, cores: int
-    ) -> Ensemble:
-        """One forest, in waves that each have enough shares of the trees to keep ``cores`` busy."""
+        self,
+        spark: SparkSession,
+        blocks: RDD,
+        binning: Binning,
+        users: int,
+        cores: int,
+        depths: Sequence[int],
+    ) -> list[Ensemble]:
+        """A forest of each depth, in waves with enough shares of the trees for ``cores``."""
         partitions = blocks.getNumPartitions()
         group_size = PAIRS_PER_GROUP // min(SHARD_ROWS, users // partitions + 1)
         count = math.ceil(self.trees / max(1, group_size))
         salts = np.array_split(draw_salts(self.seed, self.trees), count)
-        leaves = self.trees * min(2**self.max_depth, users // max(1, self.min_leaf_rows) + 1)
+        leaves = self._most_leaves(self.max_depth, users)
         # Every share makes a task for each block, so more blocks need fewer shares at a time.
         width = min(cores, MAX_TREE_SHARES, math.ceil(TASKS_PER_CORE * cores / partitions))
         waves = math.ceil(leaves / 2 / NODES_PER_TASK / width)
@@ -120,21 +142,42 @@ class RandomForest(Learner):
         columns = np.arange(len(binning.cuts))
         rule = SplitRule(self.max_depth, self.min_leaf_rows)
         plant = partial(_plant, salts, (rule, binning, columns, math.isqrt(len(columns))))
-        folder = new_run_folder(spark, "trees") if 2 * leaves > MAX_COLLECTED_NODES else None
-        groups, gains = [], np.zeros(len(columns))
+        forests = []
+        for depth in depths:
+            is_large = 2 * self._most_leaves(depth, users) > MAX_COLLECTED_NODES
+            folder = new_run_folder(spark, "trees") if is_large else None
+            forests.append(_Forest(spark, binning, depth, folder))
         for first in range(0, len(shares), width):
             wave = _grow_wave(blocks, plant, shares[first : first + width], users > 0)
             try:
-                gains = sum(wave.flatMap(lambda share: [g.gains for g in share]).collect(), gains)
-                if folder:
-                    _append_trees(spark, wave, folder)
-                else:
-                    groups += wave.flatMap(_compact_trees).collect()
+                for forest in forests:
+                    forest.add(wave)
             finally:
                 wave.unpersist()
                 wave.cleanShuffleDependencies()
-        groups = list_tree_files(spark, folder) if folder else groups
-        return Ensemble(binning, groups, base_log_odds=None, gains=gains.tolist())
+        return [forest.model() for forest in forests]
+
+    def _most_leaves(self, depth: int, users: int) -> int:
+        return self.trees * min(2**depth, users // max(1, self.min_leaf_rows) + 1)
+
+
+class _Forest:
+    """The finished trees down to one depth: in ``folder`` if there is one, else in memory."""
+
+    def __init__(self, spark: SparkSession, binning: Binning, depth: int, folder: str | None):
+        self.spark, self.binning, self.depth, self.folder = spark, binning, depth, folder
+        self.groups, self.gains = [], np.zeros(len(binning.cuts))
+
+    def add(self, wave: RDD) -> None:
+        self.gains = sum(wave.flatMap(partial(_gains, self.depth)).collect(), self.gains)
+        if self.folder:
+            _append_trees(self.spark, wave, self.depth, self.folder)
+        else:
+            self.groups += wave.flatMap(partial(_compact_trees, self.depth)).collect()
+
+    def model(self) -> Ensemble:
+        groups = list_tree_files(self.spark, self.folder) if self.folder else self.groups
+        return Ensemble(self.binning, groups, base_log_odds=None, gains=self.gains.tolist())
 
 
 def bootstrap_copies(shard: Shard, salts: np.ndarray) -> np.ndarray:
@@ -152,6 +195,24 @@ class _BaggedGrowth(Growth):
     def __init__(self, number: int, *settings):
         super().__init__(*settings)
         self.number = number
+        self.split_gains = np.zeros(0)
+        """The gain behind each pair of children, in their order."""
+
+    def down_to(self, depth: int) -> tuple[Trees, np.ndarray]:
+        """The trees and gains that growing no deeper than ``depth`` would have given."""
+        if depth >= self.trees.depth:
+            return self.trees, self.gains
+        # Nodes are numbered level by level, so the upper levels are the first nodes.
+        size, left = self.trees.size, self.trees.left
+        last_level, end = 0, size
+        for _ in range(depth):
+            inner = np.flatnonzero(left[:end] != np.arange(end))
+            last_level, end = end, size + 2 * len(inner)
+        upper = (field[:last_level] for field in self.trees[2:])
+        leaves = self._leaves(last_level, self.trees.value[last_level:end])
+        trees = Trees(size, depth, *map(np.concatenate, zip(upper, leaves)))
+        gains = self.split_gains[: len(inner)]
+        return trees, np.bincount(trees.feature[inner], gains, len(self.gains))
 
     def may_split(self, sums: np.ndarray, depths: np.ndarray) -> np.ndarray:
         _, gradient, hessian = sums
@@ -184,7 +245,10 @@ class _BaggedGrowth(Growth):
     def split_by(self, histogram: SparseHistogram) -> None:
         bits, counts = histogram
         cells = np.flatnonzero(np.unpackbits(bits).view(bool))
-        self.split(*self.frontier().best_splits(cells, counts * np.array([[1.0], [-1.0], [1.0]])))
+        sums = counts * np.array([[1.0], [-1.0], [1.0]])
+        *chosen, gain, left = self.frontier().best_splits(cells, sums)
+        self.split(*chosen, gain, left)
+        self.split_gains = np.concatenate([self.split_gains, gain])
 
 
 _Share = list[_BaggedGrowth]
@@ -251,15 +315,19 @@ def _split_share(pieces: Iterable[tuple]) -> Iterator[_Share]:
     yield [groups[number] for number in sorted(groups)]
 
 
-def _compact_trees(share: _Share) -> list[Trees]:
-    return [group.trees.compact(np.float32) for group in share]
+def _gains(depth: int, share: _Share) -> list[np.ndarray]:
+    return [group.down_to(depth)[1] for group in share]
+
+
+def _compact_trees(depth: int, share: _Share) -> list[Trees]:
+    return [group.down_to(depth)[0].compact(np.float32) for group in share]
 
 
-def _append_trees(spark: SparkSession, wave: RDD, folder: str) -> None:
+def _append_trees(spark: SparkSession, wave: RDD, depth: int, folder: str) -> None:
     """Add one file for each share to a table of trees."""
 
     def pack(share: _Share) -> tuple[bytes]:
-        return (pickle.dumps(to_table(_compact_trees(share), share[0].number)),)
+        return (pickle.dumps(to_table(_compact_trees(depth, share), share[0].number)),)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
