@@ -105,3 +105,15 @@ def test_a_block_with_more_copies_than_a_word_counts_is_summed_in_stretches(monk
     monkeypatch.setattr(forest, "_COUNT_BITS", 6)
     _, counts = reduce(forest._add, group.histograms(block))
     assert whole.max() > 2**6 and (counts == whole).all()
+
+
+def test_the_features_are_sent_to_a_scoring_task_once(rows, in_files, monkeypatch):
+    apply, sent = type(rows).mapInArrow, []
+
+    def recorded(table, *arguments):
+        sent.append(table.first())
+        return apply(table, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recorded)
+    in_files.score(rows)
+    assert [list(row).count(row["features"]) for row in sent] == [1]
