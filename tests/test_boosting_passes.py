@@ -33,3 +33,19 @@ def test_branches_are_spread_by_their_rows():
     for (model, part), home in passes._balanced(requests, 2).items():
         loads[home] += sizes[model][part]
     assert loads == [100, 100]
+
+
+def test_no_pass_has_to_decompress_the_rows(spark, monkeypatch):
+    rows = spark.range(0, 200, 1, 2).selectExpr(
+        "string(id) AS uid", "array(double(id)) AS features", "int(id < 70) AS label"
+    )
+    total, levels = passes.ShardPasses.total, []
+
+    def recorded(own, requests):
+        levels.append(own.state.getStorageLevel())
+        return total(own, requests)
+
+    monkeypatch.setattr(passes.ShardPasses, "total", recorded)
+    monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 1)
+    Boosting(trees=2, rows_per_tree=0.9).fit(rows)
+    assert len(levels) > 1 and all(level.deserialized and level.useDisk for level in levels)
