@@ -23,7 +23,7 @@ from usagerank.learning.base import NO_FOLD, Learner
 from usagerank.learning.binning import Binning, find_binnings
 from usagerank.learning.columns import BinColumns
 from usagerank.learning.ensembles import Ensemble, TreeModels
-from usagerank.learning.shards import SHARD_ROWS, Shard, draw_salts, pack_shards
+from usagerank.learning.shards import SHARD_ROWS, SHARD_STORAGE, Shard, draw_salts, pack_shards
 from usagerank.learning.tree_files import FOREST_SCHEMA, list_tree_files, to_table
 from usagerank.learning.trees import Growth, SplitRule, Trees, pick
 from usagerank.runtime import map_concurrently, new_run_folder
@@ -101,11 +101,11 @@ class RandomForest(Learner):
         binnings = find_binnings(rows, self.max_bins, held_out)
         partitions = max(2, math.ceil(users / PARTITION_ROWS))
         cores = math.ceil(spark.sparkContext.defaultParallelism / len(held_out))
-        shards = pack_shards(rows, binnings, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        shards = pack_shards(rows, binnings, partitions).persist(SHARD_STORAGE)
 
         def fit_without(view: int) -> list[Ensemble]:
             blocks = shards.mapPartitionsWithIndex(partial(_fit_rows, view, held_out[view]))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            blocks.persist(SHARD_STORAGE)
             try:
                 blocks.count()
                 return self._grow(spark, blocks, binnings[view], users, cores, depths)
