@@ -1,8 +1,16 @@
 """How often boosting passes over the rows, and how it spreads the branches."""
 
+import gc
+import weakref
+from contextlib import closing
+
+import numpy as np
+
 from usagerank.learning import boosting, passes
 from usagerank.learning.base import NO_FOLD, fit_all
+from usagerank.learning.binning import find_binnings
 from usagerank.learning.boosting import Boosting
+from usagerank.learning.trees import Trees
 from usagerank.runtime import materialize
 
 
@@ -49,3 +57,19 @@ def test_no_pass_has_to_decompress_the_rows(spark, monkeypatch):
     monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 1)
     Boosting(trees=2, rows_per_tree=0.9).fit(rows)
     assert len(levels) > 1 and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_passes_let_go_of_the_trees_that_they_have_applied(spark, monkeypatch):
+    rows = spark.range(0, 10, 1, 2).selectExpr(
+        "string(id) AS uid", "array(double(id)) AS features", "0 AS label"
+    )
+    monkeypatch.setattr(passes, "PASSES_PER_UPDATE", 1)
+    model, binnings, values = passes.Model(0, []), find_binnings(rows, 4, [NO_FOLD]), []
+    request = passes.Request(lambda _, sums: [sums.sum()], [float], 1)
+    with closing(passes.open_passes(rows, binnings, [model], samples_users=True)) as over_rows:
+        for count in (1, 2, 3):
+            model.trees.append(Trees(1, 0, *np.zeros((3, 1), int), np.ones(1)))
+            values.append(weakref.ref(model.trees[-1].value))
+            assert over_rows.total({0: request}) == {0: [10 * count]}
+        gc.collect()
+        assert [value() for value in values] == [None] * 3
