@@ -24,6 +24,7 @@ from usagerank.learning.ensembles import Ensemble, TreeModels
 from usagerank.learning.passes import Block, Model, Request, open_passes
 from usagerank.learning.shards import draw_salts
 from usagerank.learning.snapshots import Snapshots, digest_of
+from usagerank.learning.tree_files import FinishedTrees, each_group
 from usagerank.learning.trees import (
     Frontier,
     Growth,
@@ -104,16 +105,19 @@ class Boosting(Learner):
         if len({(learner.max_bins, learner.missing) for learner in learners}) > 1:
             return super().fit_together(learners, rows, held_out)
         binnings = find_binnings(rows, learners[0].max_bins, held_out, learners[0].missing)
-        grid = [[_Run(learner, *own) for own in zip(held_out, binnings)] for learner in learners]
+        grid = [
+            [_Run(rows.sparkSession, learner, *own) for own in zip(held_out, binnings)]
+            for learner in learners
+        ]
         _finish([run for runs in grid for run in runs], rows, binnings)
-        return [TreeModels(tuple(held_out), [run.model for run in runs]) for runs in grid]
+        return [TreeModels(tuple(held_out), [run.model() for run in runs]) for runs in grid]
 
     def fit_with_losses(self, rows: DataFrame, held_out: int) -> tuple[TreeModels, list[Losses]]:
         """Fit on all folds but one, and report the losses after each tree that was grown."""
         (binning,) = find_binnings(rows, self.max_bins, [held_out], self.missing)
-        run = _Run(self, held_out, binning, track_losses=True)
+        run = _Run(rows.sparkSession, self, held_out, binning, track_losses=True)
         _finish([run], rows, [binning])
-        return TreeModels((held_out,), [run.model]), run.losses[1:]
+        return TreeModels((held_out,), [run.model()]), run.losses[1:]
 
     @property
     def split_rule(self) -> SplitRule:
@@ -155,13 +159,18 @@ class _Run:
     """One model being boosted."""
 
     def __init__(
-        self, settings: Boosting, held_out: int, binning: Binning, track_losses: bool = False
+        self,
+        spark: SparkSession,
+        settings: Boosting,
+        held_out: int,
+        binning: Binning,
+        track_losses: bool = False,
     ):
         self.settings, self.held_out, self.binning = settings, held_out, binning
         self.stops_early = settings.min_improvement is not None and held_out != NO_FOLD
         self.track_losses = track_losses or self.stops_early
         self.base_log_odds = 0.0
-        self.trees: list[Trees] = []
+        self.trees = FinishedTrees(spark)
         self.pending: list[Trees] = []
         """The trees that are not yet part of the sums beside the rows."""
         self.gains = np.zeros(len(binning.cuts))
@@ -169,9 +178,8 @@ class _Run:
         """Before the first tree, and after each."""
         self.snapshots: Snapshots | None = None
 
-    @property
     def model(self) -> Ensemble:
-        return Ensemble(self.binning, self.trees, self.base_log_odds, self.gains.tolist())
+        return Ensemble(self.binning, self.trees.groups(), self.base_log_odds, self.gains.tolist())
 
     def resume(self, spark: SparkSession, rows_digest: str) -> None:
         """Take over the trees that an equal fit has stored, and store the further ones."""
@@ -180,9 +188,10 @@ class _Run:
         self.snapshots = Snapshots.of(spark, settings.snapshot_folder, *identity)
         if stored := self.snapshots.latest(settings.trees):
             model, losses = stored
-            self.trees, self.gains = list(model.groups), np.array(model.gains)
+            self.gains = np.array(model.gains)
             self.losses = [Losses(*pair) for pair in losses]
-            self.pending += self.trees
+            for tree in each_group(model.groups):
+                self._keep(tree)
 
     def steps(self) -> Generator[Request, list, None]:
         """Boost. Each ``yield`` asks for one pass over the rows and gets back its outcome."""
@@ -193,7 +202,7 @@ class _Run:
         if not settings.second_order:
             self.base_log_odds = math.log(max(positives, 1e-9) / max(fit_users - positives, 1e-9))
 
-        grown = len(self.trees)
+        grown = self.trees.count
         for index, salt in enumerate(draw_salts(settings.seed, settings.trees)[grown:], grown):
             growth = self._plant(index, salt)
             while not growth.finished:
@@ -209,16 +218,19 @@ class _Run:
                 for outcome in outcomes:
                     take(*outcome)
             growth.average_inner_nodes()
-            self.trees.append(growth.trees)
-            self.pending.append(growth.trees)
+            self._keep(growth.trees)
             self.gains += growth.gains
-            if self.snapshots and len(self.trees) % settings.trees_per_snapshot == 0:
-                self.snapshots.save(self.model, self.losses)
+            if self.snapshots and self.trees.count % settings.trees_per_snapshot == 0:
+                self.snapshots.save(self.model(), self.losses)
 
         if self.track_losses:
             [groups] = yield self._group_sums()
             self.losses.append(_mean_losses(groups))
 
+    def _keep(self, tree: Trees) -> None:
+        self.trees.append(tree)
+        self.pending.append(tree)
+
     def _has_levelled_off(self) -> bool:
         if not self.stops_early or len(self.losses) < 2:
             return False

@@ -37,7 +37,8 @@ class Snapshots:
         return cls(spark, files.join(parent, name))
 
     def save(self, model: Ensemble, losses: Sequence[Sequence[float]]) -> None:
-        folder = files.join(self.folder, f"{len(model.groups):09}-{uuid.uuid4().hex}")
+        trees = sum(group.size for group in model.groups)
+        folder = files.join(self.folder, f"{trees:09}-{uuid.uuid4().hex}")
         TreeModels((NO_FOLD,), [model]).save(self.spark, folder)
         files.commit(self.spark, folder, {"losses": losses})
 

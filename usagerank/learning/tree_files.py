@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagerank.learning.trees import Trees
+from usagerank.runtime import new_run_folder
 
 FOREST_SCHEMA = (
     "group int, size int, depth int, feature array<int>, last_bin array<int>, left array<int>, "
     "value array<float>"
 )
 
+# Trees that arrive one by one move to the shared folder once they have more nodes than this.
+MAX_HELD_NODES = 100_000
+
 _INDEX_FIELDS = ("feature", "last_bin", "left")
 _GROUPS_PER_READ = 8
 
@@ -43,6 +47,35 @@ class TreeFile(NamedTuple):
                 yield from from_table(batch)
 
 
+class FinishedTrees:
+    """The groups of trees of one growing model, of which only the latest are in memory."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.count = spark, 0
+        self.held: list[Trees] = []
+        self.folder: str | None = None
+
+    def append(self, trees: Trees) -> None:
+        self.held.append(trees)
+        self.count += 1
+        if sum(len(group.left) for group in self.held) > MAX_HELD_NODES:
+            self._write_held()
+
+    def groups(self) -> list[Trees] | list[TreeFile]:
+        """All groups so far: in files if any of them is."""
+        if not self.folder:
+            return list(self.held)
+        if self.held:
+            self._write_held()
+        return list_tree_files(self.spark, self.folder)
+
+    def _write_held(self) -> None:
+        self.folder = self.folder or new_run_folder(self.spark, "trees")
+        table = self.spark.createDataFrame(to_table(self.held, self.count - len(self.held)))
+        table.coalesce(1).write.mode("append").parquet(self.folder)
+        self.held = []
+
+
 def each_group(groups: Iterable[Trees | TreeFile]) -> Iterator[Trees]:
     """All groups in order. Of those in files, only a few are in memory at a time."""
     for group in groups:
