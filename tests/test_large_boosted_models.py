@@ -9,6 +9,7 @@ import pytest
 from tests.test_large_forests import values
 from usagerank.learning import boosting, tree_files
 from usagerank.learning.boosting import Boosting
+from usagerank.learning.storage import load_fitted, save_fitted
 from usagerank.runtime import materialize
 
 # Each tree has 7 nodes, so two of them exceed the bound.
@@ -62,3 +63,14 @@ def test_a_fit_resumes_from_a_snapshot_in_files(rows, in_memory, low_bound, tmp_
     monkeypatch.setattr(boosting._Run, "_plant", recorded)
     assert (values(stored.fit(rows).score(rows)) == values(in_memory.score(rows))).all()
     assert numbers == [2]
+
+
+def test_a_model_saved_from_memory_is_loaded_by_size(spark, rows, in_memory, tmp_path, monkeypatch):
+    save_fitted(spark, in_memory, str(tmp_path))
+    assert not load_fitted(spark, str(tmp_path)).models[0].file_count
+    with monkeypatch.context() as local:
+        local.setattr(tree_files, "MAX_HELD_NODES", HELD_NODES)
+        local.setattr(type(rows), "toArrow", None)
+        loaded = load_fitted(spark, str(tmp_path))
+    assert b"numpy" not in pickle.dumps(loaded.models[0].groups)
+    assert (values(loaded.score(rows)) == values(in_memory.score(rows))).all()

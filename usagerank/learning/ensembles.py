@@ -20,6 +20,7 @@ from usagerank.learning.columns import BinColumns
 from usagerank.learning.tree_files import (
     TreeFile,
     each_group,
+    files_needed,
     from_table,
     in_runs,
     list_tree_files,
@@ -161,10 +162,10 @@ class TreeModels(Fitted):
 
         def load_model(number: int) -> Ensemble:
             saved = files.join(folder, f"trees_{number}")
-            if file_counts[number]:
+            if count := file_counts[number] or files_needed(spark, saved):
                 # The saved model may lie where only Spark's own readers can reach it.
                 shared = new_run_folder(spark, "trees")
-                write_table(in_runs(spark, saved, file_counts[number]), shared)
+                write_table(in_runs(spark, saved, count), shared)
                 groups = list_tree_files(spark, shared)
             else:
                 groups = list(from_table(spark.read.parquet(saved).toArrow().sort_by("group")))

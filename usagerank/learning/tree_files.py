@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ FOREST_SCHEMA = (
     "value array<float>"
 )
 
-# Trees that arrive one by one move to the shared folder once they have more nodes than this.
+# A model that is boosted or loaded moves to the shared folder once it has more nodes than this.
 MAX_HELD_NODES = 100_000
 
 _INDEX_FIELDS = ("feature", "last_bin", "left")
@@ -94,6 +95,12 @@ def list_tree_files(spark: SparkSession, folder: str) -> list[TreeFile]:
     return [TreeFile(folder, *row[:3]) for row in sorted(found, key=lambda row: row["first"])]
 
 
+def files_needed(spark: SparkSession, folder: str) -> int:
+    """In how many files to keep a stored table of trees; 0 if it is small enough for memory."""
+    nodes = spark.read.parquet(folder).agg(F.sum(F.size("last_bin"))).first()[0] or 0
+    return math.ceil(nodes / MAX_HELD_NODES) if nodes > MAX_HELD_NODES else 0
+
+
 def in_runs(spark: SparkSession, folder: str, runs: int) -> DataFrame:
     """A table of trees with one run of the groups in each partition."""
     table = spark.read.parquet(folder)
