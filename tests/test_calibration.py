@@ -1,12 +1,16 @@
 """Isotonic calibration against its max-min formula."""
 
+import pickle
+
 import numpy as np
 import pytest
 
 from tests.brute_force import isotonic
 from tests.support import assert_same_rows, rows_of, session_settings
 from usagerank.errors import InvalidInput
+from usagerank.learning import forest, tree_files
 from usagerank.learning.calibration import Calibration
+from usagerank.learning.stacking import FittedStack
 from usagerank.operators.reshape import small_table
 from usagerank.queries import models
 
@@ -49,3 +53,18 @@ def test_the_query_stores_the_scores_and_the_calibration(spark, mixed_dir, tmp_p
     assert_same_rows(written, scoring_users)
     again = Calibration.load(spark, f"{tmp_path}/calibration").apply(written.drop("calibrated"))
     assert_same_rows(again, scoring_users)
+
+
+def test_a_large_stack_is_calibrated_from_files(spark, mixed_dir, quick_models, monkeypatch):
+    expected = rows_of(models.calibrated_scores(spark, mixed_dir))
+    score, groups = FittedStack.score, []
+
+    def recorded(stack, rows):
+        groups.extend(one.groups for kind in stack.base.fitted.values() for one in kind.models)
+        return score(stack, rows)
+
+    monkeypatch.setattr(FittedStack, "score", recorded)
+    monkeypatch.setattr(forest, "MAX_COLLECTED_NODES", 0)
+    monkeypatch.setattr(tree_files, "MAX_HELD_NODES", 6)
+    assert_same_rows(models.calibrated_scores(spark, mixed_dir), expected)
+    assert len(groups) == 10 and b"numpy" not in pickle.dumps(groups)
