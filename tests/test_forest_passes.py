@@ -1,5 +1,8 @@
 """How a forest reads its rows, level after level."""
 
+from pathlib import Path
+
+from tests.support import lose_executor_data, rows_of
 from usagerank.learning import forest
 
 
@@ -16,3 +19,23 @@ def test_no_level_has_to_decompress_the_rows(spark, monkeypatch):
     monkeypatch.setattr(forest, "_grow_one_level", recorded)
     forest.RandomForest(trees=2, max_depth=2).fit(rows)
     assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_finished_levels_leave_no_histograms_and_are_grown_again_if_lost(spark, monkeypatch):
+    rows = spark.range(0, 200, 1, 2).selectExpr(
+        "string(id) AS uid", "array(double(id)) AS features", "int(id % 40 < 20) AS label"
+    )
+    learner, grow, on_disk = forest.RandomForest(trees=2, max_depth=4), forest._grow_one_level, []
+    expected = sorted(rows_of(learner.fit(rows).score(rows)))
+    disk = getattr(spark._jvm, "org.apache.spark.SparkEnv").get().blockManager().diskBlockManager()
+
+    def recorded(*arguments):
+        folders = map(Path, disk.localDirsString())
+        on_disk.append({file for folder in folders for file in folder.glob("*/shuffle_*.data")})
+        if len(on_disk) == 3:
+            lose_executor_data(spark)
+        return grow(*arguments)
+
+    monkeypatch.setattr(forest, "_grow_one_level", recorded)
+    assert sorted(rows_of(learner.fit(rows).score(rows))) == expected
+    assert len(on_disk) == 4 and on_disk[1] | on_disk[2] <= on_disk[0]
